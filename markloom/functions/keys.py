@@ -13,9 +13,14 @@ def without_blanks(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\s+", "")
 
 
+def upper_without_blanks(text: Column | str) -> Column:
+    # Upper-casing must not be the outer step: Spark shortens lower(upper(x)) to lower(x), which keeps a ``ß``.
+    return without_blanks(F.upper(text))
+
+
 def roster_key(text: Column | str) -> Column:
     """A key as the roster shows it: no blanks, upper case, null if nothing is left."""
-    return F.upper(empty_to_null(without_blanks(text)))
+    return empty_to_null(upper_without_blanks(text))
 
 
 def match_key(text: Column | str) -> Column:

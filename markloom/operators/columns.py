@@ -61,6 +61,11 @@ def highest_by_label(label: str, value: Column, names: Mapping[int | str, str])
     return [F.max(F.when(labels == wanted, value)).alias(name) for wanted, name in names.items()]
 
 
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Append a row of nulls, so that a report over the stacked columns lists each even if there are no rows."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def with_text_in(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows in which none of the columns is null or empty."""
     return rows.where(" AND ".join(f"`{name}` <> ''" for name in columns))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markloom.functions import people
-from markloom.functions.keys import empty_to_null, roster_key, without_blanks
+from markloom.functions.keys import empty_to_null, roster_key, upper_without_blanks
 from markloom.operators.skew import attach
 
 
@@ -50,8 +50,8 @@ def _class_list(rows: DataFrame, origin: str, email: str) -> DataFrame:
 def mailing_list_rules() -> list[tuple[str, Column]]:
     """Ordered column rules that tidy a roster and give each entry a ``NAME <email>`` label."""
     return [
-        ("netid", F.upper(without_blanks("netid"))),
-        ("email", F.upper(without_blanks("email_address"))),
+        ("netid", upper_without_blanks("netid")),
+        ("email", upper_without_blanks("email_address")),
         ("full_name", F.upper(F.trim("full_name"))),
         ("email", F.lower("email")),
         ("mail_label", F.concat("full_name", F.lit(" <"), "email", F.lit(">"))),

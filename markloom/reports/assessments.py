@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.scoring import zero_if_negligible
-from markloom.operators.columns import highest_by_label, to_long, with_text_in
+from markloom.operators.columns import highest_by_label, to_long, with_null_row, with_text_in
 from markloom.operators.distributions import kernel_densities
 from markloom.operators.lines import fit_lines
 from markloom.operators.quantiles import box_fences, box_stats, exact_quantiles, tally
@@ -87,9 +87,7 @@ def late_submissions(sheet: DataFrame, course: Course = STANDARD_COURSE) -> Data
         .groupBy(F.lower("sid").alias("sid"))
         .agg(*((F.unix_micros(F.min(a.time_column)) - F.unix_micros(F.lit(a.due_at))).alias(a.name) for a in items))
     )
-    # A row without submissions keeps every assessment in the report, even if the sheet is empty.
-    nobody = sheet.sparkSession.range(1, numPartitions=1).select()
-    offsets = earliest.unionByName(nobody, allowMissingColumns=True).unpivot("sid", None, "assessment", "offset")
+    offsets = with_null_row(earliest).unpivot("sid", None, "assessment", "offset")
     # All punctual work counts as a delay of 0, so that it collapses before the shuffle.
     delay = F.when(F.col("offset") < 0, 0).otherwise(F.col("offset")) / MICROSECONDS_PER_HOUR
     delays = tally(offsets.withColumn("hours", delay), ["assessment"], "hours")

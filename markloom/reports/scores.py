@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from markloom.course import FAILING_GRADE, STANDARD_COURSE, Course
 from markloom.functions.scoring import zero_if_negligible
 from markloom.operators import distributions, lines
-from markloom.operators.columns import to_long
+from markloom.operators.columns import to_long, with_null_row
 from markloom.operators.quantiles import box_stats
 from markloom.plans.scoring import graded
 
@@ -78,9 +78,11 @@ def weighted_components(results: DataFrame, course: Course = STANDARD_COURSE) ->
 
 def correlations(results: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
     """Pearson's coefficient for each ordered pair of scores, over the students who have both."""
-    pairs = list(combinations_with_replacement([*course.component_scores, "final_score"], 2))
+    scores = [*course.component_scores, "final_score"]
+    pairs = list(combinations_with_replacement(scores, 2))
     entries = [(F.lit(number), *pair) for number, pair in enumerate(pairs)]
-    fits = lines.fit_lines(to_long(results, [], ["pair_no", "a", "b"], entries), ["pair_no"], "a", "b")
+    stacked = to_long(with_null_row(results.select(scores)), [], ["pair_no", "a", "b"], entries)
+    fits = lines.fit_lines(stacked, ["pair_no"], "a", "b")
     # One triangle of the matrix is computed, and mirrored.
     names = F.split(F.lit([" ".join(pair) for pair in pairs])[F.col("pair_no")], " ")
     mirrored = fits.withColumn("names", F.explode(F.array_distinct(F.array(names, F.reverse(names)))))
