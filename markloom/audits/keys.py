@@ -9,11 +9,11 @@ from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import match_key, without_blanks
 from markloom.operators.columns import to_long, with_text_in
 from markloom.operators.components import connected_components
-from markloom.operators.skew import attach
+from markloom.operators.skew import lookup_join
 from markloom.operators.typos import one_edit_pairs
-from markloom.plans.matching import AMBIGUOUS, match_students, roster_keys, sheet_marks
+from markloom.plans.grading import grade_matches
+from markloom.plans.matching import AMBIGUOUS, roster_keys, sheet_marks, strict_sources
 from markloom.plans.quizzes import NAMES, TAKER, course_quiz_rows, quiz_attempts
-from markloom.plans.scoring import score_students
 from markloom.sources.cohort import Cohort
 from markloom.workspace import checkpoint
 
@@ -50,9 +50,9 @@ def ungraded_students(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataF
     links = roster_keys(cohort.roster).dropna(subset="sid").groupBy("sid", "email").count()
     quiz_rows = with_text_in(course_quiz_rows(cohort.quizzes, course), ["email"])
     quiz_emails = quiz_rows.select(F.lower("email").alias("email"), F.lit(True).alias("in_quizzes")).distinct()
-    matched = score_students(match_students(cohort, course), course)
+    matched = grade_matches(strict_sources(cohort, course), course)
     evidence = [
-        attach(links, quiz_emails, ["email"], "left").drop("email"),
+        lookup_join(links, quiz_emails, ["email"], "left").drop("email"),
         cohort.sheet.select(F.lower("sid").alias("sid"), F.lit(True).alias("in_sheet")),
         matched.select("sid", AMBIGUOUS, "final_score"),
     ]
@@ -87,7 +87,7 @@ def orphan_keys(cohort: Cohort) -> DataFrame:
     # Roster keys hold no blanks, so one lookup of the cleaned key tells both whether and how it matches.
     known = enrolled.dropna().distinct().toDF("source_name", "cleaned").withColumn("found", F.lit(True))
     return (
-        attach(used, known, ["source_name", "cleaned"], "left")
+        lookup_join(used, known, ["source_name", "cleaned"], "left")
         .where("found IS NULL OR cleaned <> key_value")
         .select(*keys, "n_rows", F.isnotnull("found").alias("fixable_by_cleaning"))
     )
@@ -104,7 +104,7 @@ def name_mismatches(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFra
 
     # Links that lead nowhere on the sheet are dropped first, so no join grows beyond the pairs to compare.
     links = roster_keys(cohort.roster).select("sid", "email").distinct()
-    links = attach(links, sheet_names.select("sid").distinct(), ["sid"], "left_semi")
+    links = lookup_join(links, sheet_names.select("sid").distinct(), ["sid"], "left_semi")
     first_agrees, last_agrees = (
         without_blanks(F.lower(f"sheet_{name}")) == without_blanks(F.lower(f"quiz_{name}")) for name in NAMES
     )
@@ -139,13 +139,13 @@ def identity_clusters(roster: DataFrame) -> DataFrame:
     links = checkpoint(roster_keys(roster).select("sid", "email").distinct()).dropna(subset="sid")
     # Tying each login to an email's smallest one links the same logins as all pairs would, in linear size.
     owners = links.dropna().groupBy("email").agg(F.min("sid").alias("owner"))
-    owned = checkpoint(attach(links, owners, ["email"], "left").select("sid", "owner"))
+    owned = checkpoint(lookup_join(links, owners, ["email"], "left").select("sid", "owner"))
     roots = connected_components(owned).toDF("sid", "root")
 
     # Each email is counted at its owner only, so that a cluster's emails add up without a distinct count.
     logins = owned.groupBy("sid").agg(F.count_if(F.col("sid") == F.col("owner")).alias("n_owned"))
     members = logins.join(roots, "sid", "left").withColumn("cluster_netid", F.coalesce("root", "sid"))
     sizes = members.groupBy("cluster_netid").agg(F.count("*").alias("n_netids"), F.sum("n_owned").alias("n_emails"))
-    return attach(members, sizes, ["cluster_netid"]).select(
+    return lookup_join(members, sizes, ["cluster_netid"]).select(
         F.col("sid").alias("netid"), "cluster_netid", "n_netids", "n_emails"
     )

@@ -13,7 +13,7 @@ from markloom.operators.columns import to_long
 from markloom.plans.catalogue import with_catalogue_entry
 from markloom.plans.quizzes import course_quiz_rows
 from markloom.plans.sheets import sheet_cells
-from markloom.sources.tables import literal_table
+from markloom.workspace import literal_table
 
 
 def range_violations(sheet: DataFrame, quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from markloom.functions.draws import random_rank
 from markloom.functions.keys import empty_to_null
-from markloom.operators.ranking import number_rows
+from markloom.operators.ranking import SortedRows
 from markloom.operators.skew import repeat_rows
 from markloom.plans.enrolment import with_roster_entry
 from markloom.sources import layout
 from markloom.sources.cohort import write_roster, write_score_sheet
-from markloom.sources.csv_files import CsvSource, csv_writer, with_headers, with_record_numbers, write_csv
+from markloom.sources.csv_files import csv_writer, with_headers, write_csv
 from markloom.sources.filesystem import list_names, rename
 from markloom.workspace import run_together
 
@@ -21,54 +21,61 @@ QUIZ_FOLDER = "quizzes"
 
 
 def export_roster(registrations: DataFrame, output_folder: str) -> DataFrame:
-    """Write the accepted forms as ``roster.csv`` and the others apart. Returns the entries of all forms."""
-    entries = with_roster_entry(registrations).select("registration_id", *layout.ROSTER_HEADERS.values(), "accepted")
+    """Write the accepted forms as ``roster.csv``, and the others apart with their ``problem``.
+
+    Returns the roster entries of all forms, each marked as ``accepted`` or not.
+    """
+    entries = with_roster_entry(registrations)
+    problem = F.when(F.isnull("full_name"), "missing_name").otherwise("bad_student_number")
+    rejected = entries.where("NOT accepted").select(
+        "registration_id", "student_number", "first_name", "last_name", problem.alias("problem")
+    )
     writes = [
         partial(write_roster, entries.where("accepted"), output_folder),
-        partial(write_csv, entries.where("NOT accepted").drop("accepted"), f"{output_folder}/{REJECTED_FORMS_FOLDER}"),
+        partial(write_csv, rejected, f"{output_folder}/{REJECTED_FORMS_FOLDER}"),
     ]
     run_together(registrations.sparkSession, writes)
-    return entries
+    return entries.select("registration_id", *layout.ROSTER_HEADERS.values(), "accepted")
 
 
 def export_score_sheet(sheet: DataFrame, output_folder: str) -> DataFrame:
     """Write ``hw_exam_grades.csv`` sorted by first name, last name and sid across its part files.
 
-    Returns the ``row_no``, names and sid of every record as read back.
+    Returns the ``row_no``, names and sid of every written record.
     """
     identity = list(layout.SHEET_IDENTITY_HEADERS.values())
-    # The input partition breaks ties, so that a name on very many rows is still written by many tasks.
-    ordered = sheet.withColumns(
-        {**{name: empty_to_null(name) for name in identity}, "_origin": F.spark_partition_id()}
-    ).orderBy(*map(F.asc_nulls_last, identity), "_origin")
-    write_score_sheet(ordered, output_folder)
-    written = CsvSource(sheet.sparkSession, f"{output_folder}/{layout.SHEET_FILE}")
-    return with_record_numbers(written.read(", ".join(f"{name} string" for name in identity)))
-
-
-def shuffle_quiz_rows(quizzes: DataFrame) -> DataFrame:
-    """The rows of each ``quiz_n_grades.csv`` with ``quiz_no`` and ``row_no``, a shuffle seeded by that number.
-
-    The order comes from a hash of a row's values and which copy of them it is. It is therefore the same for
-    any input order, and repeats are scattered like all other rows.
-    """
-    values = list(layout.QUIZ_HEADERS.values())
-    counted = quizzes.groupBy(layout.quiz_number("file_name").alias("quiz_no"), *values).count()
-    rows = repeat_rows(counted.dropna(subset="quiz_no"), "count")
-    ranked = rows.select("quiz_no", *values, random_rank(F.col("quiz_no"), *values, "copy_no").alias("rank"))
-    return number_rows(ranked, ["quiz_no"], ["rank", *values], "row_no").select("quiz_no", "row_no", *values)
+    as_written = sheet.withColumns({name: empty_to_null(name) for name in identity})
+    records = SortedRows(as_written, group=[], order=[F.asc_nulls_last(name) for name in identity])
+    write_score_sheet(records.in_order(), output_folder)
+    return records.numbered("row_no").select("row_no", *identity)
 
 
 def export_quiz_files(quizzes: DataFrame, output_folder: str) -> DataFrame:
-    """Write one shuffled ``quiz_n_grades.csv`` per quiz into ``quizzes``. Returns `shuffle_quiz_rows`.
+    """Write one shuffled ``quiz_n_grades.csv`` per quiz into ``quizzes``. Returns the rows with their ``row_no``.
 
     All quizzes are written in one pass, which also clears out the quizzes of an earlier export.
     """
     spark, folder = quizzes.sparkSession, f"{output_folder}/{QUIZ_FOLDER}"
-    shuffled = shuffle_quiz_rows(quizzes)
-    ordered = with_headers(shuffled.orderBy("quiz_no", "row_no"), {"quiz_no": "quiz_no", **layout.QUIZ_HEADERS})
-    csv_writer(ordered).partitionBy("quiz_no").save(folder)
+    records = _shuffled(quizzes)
+    headed = with_headers(records.in_order(), {"quiz_no": "quiz_no", **layout.QUIZ_HEADERS})
+    csv_writer(headed).partitionBy("quiz_no").save(folder)
     for name in list_names(spark, folder):
-        if name.startswith("quiz_no="):
-            rename(spark, f"{folder}/{name}", f"{folder}/{layout.quiz_file(int(name.removeprefix('quiz_no=')))}")
-    return shuffled
+        column, _, number = name.partition("=")
+        if column == "quiz_no":
+            rename(spark, f"{folder}/{name}", f"{folder}/{layout.quiz_file(int(number))}")
+    return records.numbered("row_no").select("quiz_no", "row_no", *layout.QUIZ_HEADERS.values())
+
+
+def _shuffled(quizzes: DataFrame) -> SortedRows:
+    """The rows of each quiz file in a random order that is seeded by its ``quiz_no``.
+
+    The order comes from a hash of a row's values and which copy of them it is. It is therefore the same for
+    any input order, and repeats are scattered like all other rows.
+    """
+    values = list(layout.QUIZ_HEADERS.values())
+    counted = quizzes.groupBy(layout.quiz_number("file_name").alias("quiz_no"), *values).agg(
+        F.count(layout.quiz_number("file_name")).alias("copies")
+    )
+    rows = repeat_rows(counted.where("copies > 0"), "copies")
+    ranked = rows.select("quiz_no", *values, random_rank(F.col("quiz_no"), *values, "copy_no").alias("rank"))
+    return SortedRows(ranked, group=["quiz_no"], order=["rank", *values])

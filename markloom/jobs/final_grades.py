@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from markloom.course import STANDARD_COURSE, Course
-from markloom.plans.matching import ambiguous_sids, match_students, unambiguous
+from markloom.plans.matching import ambiguous_sids, match_students, strict_sources, unambiguous
 from markloom.plans.scoring import score_students
 from markloom.sources.cohort import load_cohort
 from markloom.sources.csv_files import CsvSource, write_csv
@@ -27,7 +27,7 @@ def grade_cohort_files(
 
     Nothing is written if a required file or column is missing or a mark is unreadable.
     """
-    matched = checkpoint(match_students(load_cohort(spark, input_folder, course), course))
+    matched = checkpoint(match_students(strict_sources(load_cohort(spark, input_folder, course), course)))
     outputs = {
         RESULT_FOLDER: score_students(unambiguous(matched), course),
         AMBIGUOUS_FOLDER: ambiguous_sids(matched),

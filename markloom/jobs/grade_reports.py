@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from markloom.course import STANDARD_COURSE, Course
 from markloom.jobs.final_grades import read_results
 from markloom.reports import assessments, scores, sections
-from markloom.sources.tables import SCHEMAS, literal_table
-from markloom.workspace import run_together, save_table, stage_table
+from markloom.sources.tables import SCHEMAS
+from markloom.workspace import literal_table, run_together, save_table, stage_table
 
 
 def write_grade_reports(

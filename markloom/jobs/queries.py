@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markloom.jobs import course_folders, exports, regrade
 from markloom.jobs.synthetic import write_synthetic_cohort
-from markloom.plans.queries import combined_sheet, result_sheet
+from markloom.plans.matching import combine
+from markloom.plans.queries import result_sheet
+from markloom.sources.cohort import read_cohort
 from markloom.sources.tables import read_table
 from markloom.workspace import scratch_folder
 
@@ -69,4 +71,5 @@ def regrade_upsert_job(spark: SparkSession, tables: str, output: str | None = No
 
 def rejected_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """The corrections that regrading would set aside, so that markers can send them again."""
-    return regrade.rejected_corrections(read_table(spark, tables, "sheet_corrections"), combined_sheet(spark, tables))
+    students = combine(read_cohort(spark, tables))
+    return regrade.rejected_corrections(read_table(spark, tables, "sheet_corrections"), students)

@@ -1,6 +1,6 @@
 """Make a repeatable test cohort of any size, and write it as the files that grading reads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Assessment, Course
@@ -8,7 +8,7 @@ from markloom.functions.draws import random_integer
 from markloom.functions.keys import match_key
 from markloom.functions.people import STUDENT_NUMBERS, is_student_number
 from markloom.operators.columns import to_long, with_text_in
-from markloom.operators.ranking import number_rows
+from markloom.operators.ranking import SortedRows
 from markloom.plans.enrolment import with_roster_entry
 from markloom.plans.quizzes import NAMES
 from markloom.sources.cohort import Cohort, write_cohort
@@ -19,6 +19,9 @@ DEFAULT_SEED = 11111
 SECTIONS = (1, 3)
 # The lowest mark that is drawn, in percent of the maximum.
 LOWEST_PERCENT = {"homework": 60, "exam": 60, "quiz": 40}
+# The column of the given names that each of a student's names is drawn from.
+NAME_POOLS = {"first_name": "first_name", "middle_name": "first_name", "last_name": "last_name"}
+SYLLABLE_LETTERS = ("bdfghjklmnprstvz", "aeiou")
 
 
 def write_synthetic_cohort(
@@ -30,11 +33,28 @@ def write_synthetic_cohort(
     return students
 
 
-def draw_students(names: DataFrame, size: int, seed: int = DEFAULT_SEED, course: Course = STANDARD_COURSE) -> DataFrame:
+def invented_names(spark: SparkSession, count: int = 20_000) -> DataFrame:
+    """``first_name`` and ``last_name`` values made of random syllables, for when no real names are at hand."""
+
+    def name(purpose: str, syllables: int) -> Column:
+        letters = [
+            F.substr(F.lit(alphabet), random_integer(0, f"{purpose} {place}", "id", 1, len(alphabet)), F.lit(1))
+            for place, alphabet in enumerate(SYLLABLE_LETTERS * syllables)
+        ]
+        return F.initcap(F.concat(*letters)).alias(purpose)
+
+    return spark.range(count).select(name("first_name", 2), name("last_name", 3))
+
+
+def draw_students(
+    names: DataFrame, size: int, seed: int = DEFAULT_SEED, course: Course = STANDARD_COURSE
+) -> DataFrame:
     """Students 1..size, named from the distinct ``first_name`` and ``last_name`` values of ``names``.
 
     Every draw is a hash of the seed and the student's number, so any cluster makes the same cohort.
     """
+    if size < 0:
+        raise ValueError(f"A cohort cannot have {size} students.")
 
     def draw(purpose: str, low: int, high: int) -> Column:
         return random_integer(seed, purpose, "student_no", low, high)
@@ -43,15 +63,7 @@ def draw_students(names: DataFrame, size: int, seed: int = DEFAULT_SEED, course:
         draws = (draw(a.name, a.max_points * LOWEST_PERCENT[a.category] // 100, a.max_points) for a in items)
         return F.array(*draws).cast("array<int>")
 
-    distinct_names = with_text_in(names.unpivot([], list(NAMES), "pool", "name"), ["name"]).distinct()
-    pools = stage_table(number_rows(distinct_names, ["pool"], ["name"], "name_no"), "names")
-    pool_sizes = dict(pools.groupBy("pool").count().collect())
-
-    students = names.sparkSession.range(1, size + 1).toDF("student_no")
-    for column, pool in {"first_name": "first_name", "middle_name": "first_name", "last_name": "last_name"}.items():
-        choices = pools.where(F.col("pool") == pool).select("name_no", F.col("name").alias(column))
-        students = students.withColumn("name_no", draw(column, 1, pool_sizes.get(pool, 1)))
-        students = students.join(choices, "name_no", "left")
+    students = _with_drawn_names(names.sparkSession.range(1, size + 1).toDF("student_no"), names, seed)
     return students.select(
         "student_no",
         draw("student_number", *STUDENT_NUMBERS).alias("student_number"),
@@ -65,6 +77,18 @@ def draw_students(names: DataFrame, size: int, seed: int = DEFAULT_SEED, course:
     )
 
 
+def _with_drawn_names(students: DataFrame, names: DataFrame, seed: int) -> DataFrame:
+    """Number the distinct first and last names, and join each student with three drawn numbers."""
+    distinct_names = with_text_in(names.unpivot([], list(NAMES), "pool", "name"), ["name"]).distinct()
+    pools = stage_table(SortedRows(distinct_names, ["pool"], ["name"]).numbered("name_no"), "names")
+    pool_sizes = pools.agg(*(F.count_if(F.col("pool") == pool).alias(pool) for pool in NAMES)).first()
+    for column, pool in NAME_POOLS.items():
+        choices = pools.where(F.col("pool") == pool).select("name_no", F.col("name").alias(column))
+        drawn = random_integer(seed, column, "student_no", 1, max(pool_sizes[pool], 1))
+        students = students.withColumn("name_no", drawn).join(choices, "name_no", "left")
+    return students.drop("name_no")
+
+
 def as_cohort(students: DataFrame, course: Course = STANDARD_COURSE) -> Cohort:
     """The records of drawn students who all enrolled, took every quiz and handed in just on time."""
     unset = dict.fromkeys(["modifier", "netid", "email"], F.lit(None).cast("string"))
@@ -76,10 +100,13 @@ def as_cohort(students: DataFrame, course: Course = STANDARD_COURSE) -> Cohort:
 
     cells = {"sid": match_key("netid")}
     for item in course.sheet_assessments:
-        cells |= {item.name: points(item), item.max_column: F.lit(item.max_points), item.time_column: F.lit(item.due_at)}
+        cells[item.name] = points(item)
+        cells[item.max_column] = F.lit(item.max_points)
+        cells[item.time_column] = F.lit(item.due_at)
     sittings = [(F.lit(quiz_file(quiz.number)), points(quiz)) for quiz in course.quizzes]
     takers = roster.withColumn("email", match_key("email_address"))
-    return Cohort(roster, roster.withColumns(cells), to_long(takers, ["email", *NAMES], ["file_name", "grade"], sittings))
+    quizzes = to_long(takers, ["email", *NAMES], ["file_name", "grade"], sittings)
+    return Cohort(roster, roster.withColumns(cells), quizzes)
 
 
 def _with_checked_numbers(students: DataFrame) -> DataFrame:

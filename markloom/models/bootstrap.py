@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from markloom.functions.draws import random_rank
 from markloom.operators.distributions import grid_numbers, grid_position
 from markloom.operators.lines import BAND_POINTS, fit_lines
-from markloom.sources.tables import literal_table
-from markloom.workspace import checkpoint
+from markloom.workspace import checkpoint, literal_table
 
 RESAMPLES = 1_000
 BAND_SHARES = (0.025, 0.975)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.operators.columns import with_text_in
-from markloom.sources.tables import literal_table
+from markloom.workspace import literal_table
 
 _SCHEMA = "assessment string, n_students bigint, raw_mean double, adjusted_mean double"
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.scoring import add_up, clip_to_unit
 from markloom.plans.scoring import graded
-from markloom.sources.tables import literal_table
-from markloom.workspace import checkpoint
+from markloom.workspace import checkpoint, literal_table
 
 # The passes end once no more than this share of students has a nearer centre than their own.
 SETTLED_SHARE = 0.02

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from markloom.operators.lines import fit_lines
-from markloom.sources.tables import literal_table
-from markloom.workspace import checkpoint
+from markloom.workspace import checkpoint, literal_table
 
 # Residuals beyond this size count linearly instead of quadratically.
 HUBER_THRESHOLD = 0.05

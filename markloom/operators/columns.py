@@ -52,13 +52,12 @@ def to_long(
     return rows.select(*keep, F.stack(F.lit(len(entries)), *chain.from_iterable(entries)).alias(*names))
 
 
-def highest_by_label(label: str, value: Column, names: Mapping[int | str, str]) -> list[Column]:
+def highest_by_label(label: str, value: str, names: Mapping[int | str, str]) -> list[Column]:
     """Aggregates that turn long rows wide: each label's highest value, in the column that ``names`` gives it.
 
     They need one shuffle after map-side aggregation, where ``pivot`` needs two and outer joins one per label.
     """
-    labels = F.col(label)
-    return [F.max(F.when(labels == wanted, value)).alias(name) for wanted, name in names.items()]
+    return [F.expr(f"max(if({label} = {wanted!r}, {value}, NULL)) AS {name}") for wanted, name in names.items()]
 
 
 def with_null_row(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markloom.operators.skew import attach
+from markloom.operators.skew import lookup_join
 from markloom.workspace import stage_table
 
 # How many nodes a task holds in memory while it merges the edges that it happens to see together.
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
     parents = links.groupBy("node").agg(F.min("root")).toDF("root", "parent")
-    relinked = attach(links, parents, ["root"], "left")
+    relinked = lookup_join(links, parents, ["root"], "left")
     return relinked.select("node", F.coalesce("parent", "root").alias("root")).distinct()
 
 
@@ -41,7 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return attach(links, least, ["node"]).select(moved, "least").toDF("node", "root").distinct()
+    return lookup_join(links, least, ["node"]).select(moved, "least").toDF("node", "root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -1,21 +1,35 @@
-"""Reducing repeated keys to one row while noting whether the repeats agree."""
+"""Reducing repeated keys to one row while noting whether the repeats agree.
 
-from collections.abc import Sequence
+Rows are compared by a 64-bit fingerprint, so shuffles carry eight bytes instead of every compared column.
+Only rows of the same key are compared: a disagreement goes unseen once in 2**64, however large the table.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def consensus(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """One row per key. The column ``flag`` is true if the key's rows differ in any other column.
+def with_fingerprint(rows: DataFrame, compared: Collection[str], name: str) -> DataFrame:
+    """Add the column ``name``: a hash of those ``compared`` columns that the rows have."""
+    fields = [field for field in rows.schema if field.name in compared]
+    values = [f"`{field.name}`" for field in fields]
+    # The hash skips nulls, and would not tell (null, 5) from (5, null) by itself.
+    gaps = [f"`{field.name}` IS NULL" for field in fields if field.nullable]
+    return rows.withColumn(name, F.expr(f"xxhash64({', '.join([repr(name), *values, *gaps])})"))
+
+
+def consensus(rows: DataFrame, keys: Sequence[str], fingerprint: str) -> DataFrame:
+    """One row per key, whose ``fingerprint`` is null unless all the key's rows have the same one.
 
-    If ``rows`` already has that column, a key with a flagged row stays flagged. The values of a flagged key
-    are those of its least row. Only a key's least and greatest rows are kept while aggregating, so any
-    number of repeats collapses before the shuffle.
+    The other columns of a row without a fingerprint mean nothing. Repeats collapse before the shuffle.
     """
-    values = F.struct(*(name for name in rows.columns if name not in (*keys, flag)))
-    differ = F.min(values) != F.max(values)
-    if flag in rows.columns:
-        differ = differ | F.bool_or(flag)
-    agreed = rows.groupBy(*keys).agg(F.min(values).alias("_values"), differ.alias(flag))
-    return agreed.select(*keys, "_values.*", flag)
+    values = [F.expr(f"min(`{name}`) AS `{name}`") for name in rows.columns if name not in (*keys, fingerprint)]
+    all_agree = f"min({fingerprint}) = max({fingerprint}) AND count({fingerprint}) = count(*)"
+    return rows.groupBy(*keys).agg(*values, F.expr(f"if({all_agree}, min({fingerprint}), NULL) AS {fingerprint}"))
+
+
+def count_variants(rows: DataFrame, keys: Sequence[str], fingerprint: str) -> DataFrame:
+    """Per key: ``n_rows``, and ``n_variants``, the number of different fingerprints among them."""
+    variants = rows.groupBy(*keys, fingerprint).count()
+    return variants.groupBy(*keys).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))

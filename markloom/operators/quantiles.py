@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.operators.ranking import running_totals, sum_of
-from markloom.operators.skew import attach
+from markloom.operators.skew import lookup_join
 from markloom.workspace import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -61,7 +61,7 @@ def box_stats(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     number = F.col(value).cast("double")
     inside = number.between(F.col("fence_low"), F.col("fence_high"))
     return (
-        attach(counts, box_fences(counts, group, value), group)
+        lookup_join(counts, box_fences(counts, group, value), group)
         .groupBy(*group, "n_values", *QUARTILES)
         .agg(
             F.min(F.when(inside, number)).alias("whisker_low"),

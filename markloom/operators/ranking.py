@@ -6,11 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markloom.operators.skew import attach, crowded_keys
-from markloom.workspace import checkpoint
+from markloom.operators.skew import crowded_keys, lookup_join, split_by_keys
+from markloom.workspace import checkpoint, stage_table
 
 # The largest group that one task is allowed to sort for a window.
-MAX_WINDOW_ROWS = 200_000
+MAX_WINDOW_ROWS = 500_000
+
+Order = Sequence[Column | str]
 
 
 class Measure(NamedTuple):
@@ -29,9 +31,7 @@ def max_of(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
-def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
-) -> DataFrame:
+def running_totals(rows: DataFrame, group: Sequence[str], order: Order, measures: Mapping[str, Measure]) -> DataFrame:
     """Add ``<measure>_before``, over a group's earlier rows, and ``<measure>_overall``, over all of them.
 
     Both are null while there is no non-null value. Rows that tie in ``order`` follow each other in any order.
@@ -41,13 +41,55 @@ def running_totals(
     crowded = crowded_keys(rows, group, MAX_WINDOW_ROWS)
     if crowded is None:
         return _by_window(rows, group, order, measures)
-    ordinary = _by_window(attach(rows, crowded, group, "left_anti"), group, order, measures)
-    return ordinary.unionByName(_by_slices(attach(rows, crowded, group, "left_semi"), group, order, measures))
-
-
-def _by_window(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
-) -> DataFrame:
+    ordinary, large = split_by_keys(rows, crowded)
+    in_slices = SortedRows(large, group, order).running_totals(measures)
+    return _by_window(ordinary, group, order, measures).unionByName(in_slices)
+
+
+class SortedRows:
+    """Rows sorted by group and order into slices of even size, so that no group has to fit into one task."""
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Order) -> None:
+        self._columns = rows.columns
+        self._group = group
+        self._slice_key = [*group, "_slice"]
+        # The input partition breaks ties, so even a run of equal rows is cut. The cuts come from a sample;
+        # the checkpoint makes every later reader, and every retried task, see the same slices.
+        ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*group, *order, "_origin")
+        places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        self._slices = checkpoint(ordered.drop("_origin").withColumns(places))
+
+    def in_order(self) -> DataFrame:
+        """The rows, such that writing them gives part files that are in order when taken by name."""
+        return self._slices.sortWithinPartitions(*self._group, "_position").select(self._columns)
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with the column ``name``: the position in the group, from 1, as a 64-bit number."""
+        carried = self._carried({"rows": sum_of(F.lit(1))})
+        number = F.zeroifnull("_rows_before") + (F.col("_position") - F.col("_first_position")) + 1
+        return lookup_join(self._slices, carried, self._slice_key).select(*self._columns, number.alias(name))
+
+    def running_totals(self, measures: Mapping[str, Measure]) -> DataFrame:
+        """Run the window within each slice, then merge in what the group's other slices hold."""
+        merged = {}
+        for name, measure in measures.items():
+            merged[f"{name}_before"] = measure.merge(F.col(f"_{name}_before"), F.col(f"{name}_before"))
+            merged[f"{name}_overall"] = F.col(f"_{name}_overall")
+        within = _by_window(self._slices, self._slice_key, ["_position"], measures)
+        joined = lookup_join(within, self._carried(measures), self._slice_key)
+        return joined.withColumns(merged).select(*self._columns, *merged)
+
+    def _carried(self, measures: Mapping[str, Measure]) -> DataFrame:
+        """One row per group and slice, with ``_<measure>_before`` and ``_<measure>_overall`` over whole slices."""
+        totals = self._slices.groupBy(self._slice_key).agg(
+            F.min("_position").alias("_first_position"),
+            *(measure.aggregate(measure.value).alias(f"_{name}") for name, measure in measures.items()),
+        )
+        of_totals = {f"_{name}": measure._replace(value=F.col(f"_{name}")) for name, measure in measures.items()}
+        return stage_table(_by_window(totals, self._group, ["_slice"], of_totals), "slice-totals")
+
+
+def _by_window(rows: DataFrame, group: Sequence[str], order: Order, measures: Mapping[str, Measure]) -> DataFrame:
     ordered = Window.partitionBy(*group).orderBy(*order)
     frames = {
         "before": ordered.rowsBetween(Window.unboundedPreceding, -1),
@@ -62,45 +104,12 @@ def _by_window(
     )
 
 
-def _by_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    """Run the window within range partitions, then add to each what the earlier partitions hold."""
-    # The input partition breaks ties, so even a run of equal rows is cut. Range bounds come from a sample;
-    # the checkpoint makes both readers below see the same slices.
-    sliced = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*group, *order, "_origin")
-        .withColumn("_slice", F.spark_partition_id())
-        .drop("_origin")
-    )
-    slice_key = [*group, "_slice"]
-    totals = sliced.groupBy(*slice_key).agg(
-        *(measure.aggregate(measure.value).alias(f"_{name}") for name, measure in measures.items())
-    )
-    of_totals = {f"_{name}": measure._replace(value=F.col(f"_{name}")) for name, measure in measures.items()}
-    carried = _by_window(totals, group, ["_slice"], of_totals)
-
-    merged = {}
-    for name, measure in measures.items():
-        merged[f"{name}_before"] = measure.merge(F.col(f"_{name}_before"), F.col(f"{name}_before"))
-        merged[f"{name}_overall"] = F.col(f"_{name}_overall")
-    within = _by_window(sliced, slice_key, order, measures)
-    return attach(within, carried, slice_key).withColumns(merged).select(*rows.columns, *merged)
-
-
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the column ``name``: each row's position in its group, from 1, as a 64-bit number."""
-    counted = running_totals(rows, group, order, {"rows": sum_of(F.lit(1))})
-    return counted.select(*rows.columns, (F.zeroifnull("rows_before") + 1).alias(name))
-
-
-def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_rows(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` and the ``group_size``.
 
-    Spark applies the limit in every map task too, so a large group sends only ``k`` rows from each.
+    For ``k`` below 1,000 Spark applies the limit in every map task too, so a large group sends few rows.
     """
     rows = checkpoint(rows)
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     leaders = rows.withColumn("place", place).where(F.col("place") <= k)
-    return attach(leaders, rows.groupBy(*group).agg(F.count("*").alias("group_size")), group)
+    return lookup_join(leaders, rows.groupBy(*group).agg(F.count("*").alias("group_size")), group)

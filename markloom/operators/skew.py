@@ -1,35 +1,44 @@
 """Building blocks for plans in which one key may hold a large share of all rows."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markloom.workspace import stage_table
+from markloom.workspace import literal_table, stage_table
 
 COPIES_PER_TASK = 100_000
+# The most crowded keys that are written into a plan as constants.
+MAX_LISTED_KEYS = 1_000
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys that hold more than ``limit`` rows, or None if there are none. Counts the rows now.
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int, counted: str = "*") -> DataFrame | None:
+    """The keys with more than ``limit`` rows, or values in ``counted``; None if there are none. Counts them now.
 
-    The keys are stored, so Spark knows their size and broadcasts them only if they are few.
+    A few keys come back as constants and many as a stored table. Either way Spark knows their size, and
+    broadcasts them only if it is small.
     """
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
-    return None if crowded.isEmpty() else stage_table(crowded, "crowded-keys")
+    crowded = rows.groupBy(*keys).agg(F.count(counted).alias("_size")).where(f"_size > {limit}").drop("_size")
+    listed = crowded.take(MAX_LISTED_KEYS + 1)
+    if len(listed) > MAX_LISTED_KEYS:
+        return stage_table(crowded, "crowded-keys")
+    return literal_table(rows.sparkSession, listed, crowded.schema) if listed else None
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, with an aggregate on the same keys. Null matches null.
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not among ``keys``, and those whose key is."""
+    return lookup_join(rows, keys, keys.columns, "left_anti"), lookup_join(rows, keys, keys.columns, "left_semi")
 
-    A plain join reuses the aggregate's partitioning, and adaptive execution then cannot split a skewed
-    partition. Null-safe keys give both sides a shuffle of their own: Spark measures the finished aggregate,
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, with ``lookup`` on equal keys. Null matches null.
+
+    A plain join with an aggregate reuses its partitioning, and adaptive execution then cannot split a skewed
+    partition. Null-safe keys give both sides a shuffle of their own: Spark measures the finished lookup,
     broadcasts it if it is small, and otherwise spreads the hot keys over many tasks.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    equal = reduce(operator.and_, (F.equal_null(key, other) for key, other in renamed.items()))
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 

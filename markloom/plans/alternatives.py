@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.scoring import letter_grade, percent_rounded_up, total_points, weighted_score
 from markloom.operators.scenarios import under_each_setting
-from markloom.plans.grading import grade
-from markloom.plans.matching import match_students_by_email, unambiguous
-from markloom.plans.scoring import graded, mean_homework_share, score_students, with_final_grade
+from markloom.plans.grading import grade, grade_matches
+from markloom.plans.matching import lenient_sources, unambiguous
+from markloom.plans.scoring import graded, mean_homework_share, with_final_grade
 from markloom.sources.cohort import Cohort
 
 
@@ -61,7 +61,7 @@ def _policy_problem(course: Course) -> Column:
 
 def grades_by_email(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFrame:
     """Grades when keys are cleaned alike and names ignored; ``recovered`` marks students that this adds."""
-    lenient = score_students(unambiguous(match_students_by_email(cohort, course)), course)
+    lenient = unambiguous(grade_matches(lenient_sources(cohort, course), course))
     strict = grade(cohort, course).select("sid", "final_grade").toDF("strict_sid", "strict_grade")
     return lenient.join(strict, F.col("sid") == F.col("strict_sid"), "left").select(
         "sid", "quiz_score", "final_score", "final_grade", "strict_grade", F.isnull("strict_sid").alias("recovered")

@@ -42,7 +42,7 @@ def category_scores(combined: DataFrame, catalogue: DataFrame, course: Course =
         .agg(
             F.count("*").alias("n_assessments"),
             F.sum("max_points").alias("attainable"),
-            *highest_by_label("assessment", F.col("max_points"), maxima),
+            *highest_by_label("assessment", "max_points", maxima),
         )
     )
     marks = [(item.points_column, maxima[item.name]) for item in course.assessments]

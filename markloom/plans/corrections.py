@@ -2,34 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.operators.columns import highest_by_label, with_text_in
-from markloom.operators.skew import attach
+from markloom.operators.skew import lookup_join
 from markloom.plans.quizzes import NAMES
 from markloom.sources.layout import points_columns
 
 
-def change() -> Column:
-    """A correction as one value. The greater of two wins: the later change, then the higher log number."""
-    return F.struct("changed_at", "correction_id", "new_points", "new_text")
-
-
 def change_column(target: str) -> str:
-    """The column that holds the winning `change` of a sheet column."""
+    """The column that holds the winning change of a sheet column."""
     return f"{target}_change"
 
 
-def addressed(corrections: DataFrame) -> DataFrame:
-    """The corrections that name a student, with the ``sid`` in lower case."""
-    return with_text_in(corrections, ["sid"]).withColumn("sid", F.lower("sid"))
+def cell_changes(corrections: DataFrame) -> DataFrame:
+    """The lower-cased ``sid``, ``target_column`` and ``change`` of each correction that names a student.
+
+    Of two changes the greater wins: the later one, then the one with the higher log number.
+    """
+    change = F.struct("changed_at", "correction_id", "new_points", "new_text").alias("change")
+    return with_text_in(corrections, ["sid"]).select(F.lower("sid").alias("sid"), "target_column", change)
 
 
 def winning_changes(corrections: DataFrame, targets: Sequence[str]) -> DataFrame:
     """One row per corrected ``sid``, with each target's winning change or null."""
-    winners = highest_by_label("target_column", change(), {target: change_column(target) for target in targets})
-    return addressed(corrections).where(F.col("target_column").isin(*targets)).groupBy("sid").agg(*winners)
+    winners = highest_by_label("target_column", "change", {target: change_column(target) for target in targets})
+    return cell_changes(corrections).where(F.col("target_column").isin(*targets)).groupBy("sid").agg(*winners)
 
 
 def apply_changes(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -46,5 +45,5 @@ def corrected_sheet(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
     """The names and points of every sheet row after the log; its order and repeats don't matter."""
     targets = [*NAMES, *points_columns(sheet.columns)]
     changes = winning_changes(corrections, targets).withColumnRenamed("sid", "login")
-    rows = attach(sheet.withColumn("login", F.lower("sid")), changes, ["login"], "left")
+    rows = lookup_join(sheet.withColumn("login", F.lower("sid")), changes, ["login"], "left")
     return apply_changes(rows, targets).select("sid", *targets, "n_corrected_cells")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from markloom.functions import people
 from markloom.functions.keys import empty_to_null, roster_key, upper_without_blanks
-from markloom.operators.skew import attach
+from markloom.operators.skew import lookup_join
 
 
 def with_roster_entry(forms: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def roster_with_registrations(roster: DataFrame, registrations: DataFrame) -> Da
     """All roster rows followed by all forms; ``already_enrolled`` marks forms whose login is on the roster."""
     enrolled = _class_list(roster, "roster", "email_address")
     logins = enrolled.select("netid").dropna().distinct().withColumn("already_enrolled", F.lit(True))
-    signed_up = attach(_class_list(registrations, "registration", "email"), logins, ["netid"], "left")
+    signed_up = lookup_join(_class_list(registrations, "registration", "email"), logins, ["netid"], "left")
     return enrolled.unionByName(signed_up, allowMissingColumns=True).fillna(False)
 
 

@@ -1,6 +1,6 @@
 """A whole grading run, optionally with a trace of its stages."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.operators.columns import to_long
-from markloom.plans import matching
-from markloom.plans.quizzes import TAKER, course_quiz_rows, quiz_takers
-from markloom.plans.scoring import graded, score_students
+from markloom.operators.consensus import count_variants, with_fingerprint
+from markloom.plans import matching, scoring
+from markloom.plans.quizzes import NAMES, TAKER, course_quiz_rows
 from markloom.sources.cohort import Cohort
 
 STAGES = (
@@ -31,6 +31,21 @@ def grade(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFrame:
     return GradingRun(cohort, course).results
 
 
+def grade_matches(sources: matching.Sources, course: Course = STANDARD_COURSE) -> DataFrame:
+    """`match_students` with scores and letters; ambiguous logins are still there, flagged.
+
+    Each side is scored before the joins, so a report that reads only scores shuffles no single marks.
+    """
+    scored = replace(
+        sources,
+        entries=scoring.with_homework_scores(scoring.with_exam_scores(sources.entries), course),
+        takers=scoring.with_quiz_scores(sources.takers, course),
+    )
+    matched = matching.match_students(scored, compared=sources.columns)
+    marks_first = dict.fromkeys([*sources.columns, *matched.columns])
+    return scoring.with_final_grade(matched.selectExpr(*marks_first), course)
+
+
 class GradingRun:
     """The grading of one cohort. With ``trace`` it also shows where students are lost or multiplied."""
 
@@ -38,28 +53,28 @@ class GradingRun:
         self._cohort = cohort
         self._course = course
         self._trace = trace
-        self.combined = matching.combine(cohort, course)
-        self.results = score_students(self.combined, course)
+        self._sources = matching.strict_sources(cohort, course)
+
+    @cached_property
+    def results(self) -> DataFrame:
+        """One row per student who could be matched beyond doubt."""
+        return matching.unambiguous(grade_matches(self._sources, self._course))
 
     @cached_property
     def stages(self) -> dict[str, DataFrame]:
         """Each stage's rows by name, not computed until they are used; empty unless tracing is on."""
         if not self._trace:
             return {}
-        roster, sheet, quizzes = self._cohort
-        takers = quiz_takers(quizzes, self._course)
-        roster_joined = matching.join_roster_and_sheet(roster, sheet)
-        quizzes_joined = roster_joined.join(takers, list(TAKER)).fillna(0).select(self.combined.columns)
+        columns = self._sources.columns
+        roster_joined = matching.join_roster_and_sheet(self._cohort.roster, self._cohort.sheet)
+        quizzes_joined = roster_joined.join(self._sources.takers, list(TAKER)).fillna(0).select(columns)
         return {
-            "roster_read": roster,
-            "sheet_read": sheet,
-            "quizzes_read": course_quiz_rows(quizzes, self._course),
-            "quizzes_merged": takers,
+            **self._inputs(),
             "roster_joined": roster_joined,
             "quizzes_joined": quizzes_joined,
             "repeats_removed": quizzes_joined.distinct(),
-            "combined": self.combined,
-            "graded": graded(self.results),
+            "combined": self.results.select(columns),
+            "graded": scoring.graded(self.results),
         }
 
     def stage_sizes(self) -> DataFrame:
@@ -70,28 +85,45 @@ class GradingRun:
         """
         if not self._trace:
             raise ValueError("Stage sizes need a run with trace=True.")
-        roster = matching.roster_keys(self._cohort.roster).fillna(0)
-        sheet = matching.sheet_marks(self._cohort.sheet).fillna(0)
-        in_roster = roster.groupBy("sid").agg(F.count("*").alias("in_roster"))
-        in_sheet = sheet.groupBy("sid").agg(F.count("*").alias("in_sheet"))
-        links = matching.link_sources(roster, sheet, self.stages["quizzes_merged"], _count_repeats)
         sizes = [
-            *(_measure(self.stages[name], **{name: F.count("*")}) for name in STAGES[:4]),
-            _measure(in_roster.join(in_sheet, "sid"), roster_joined=F.expr("sum(in_roster * in_sheet)")),
-            _measure(
-                links,
-                quizzes_joined=F.expr("sum(roster_repeats.n_rows * sheet_repeats.n_rows)"),
-                repeats_removed=F.expr("sum(roster_repeats.n_variants * sheet_repeats.n_variants)"),
-            ),
+            *(_measure(rows, **{name: F.count("*")}) for name, rows in self._inputs().items()),
+            self._roster_join_size(),
+            self._quiz_join_sizes(),
             _measure(self.results, combined=F.count("*"), graded=F.count("final_score")),
         ]
         return reduce(DataFrame.unionByName, sizes)
 
+    def _inputs(self) -> dict[str, DataFrame]:
+        return {
+            "roster_read": self._cohort.roster,
+            "sheet_read": self._cohort.sheet,
+            "quizzes_read": course_quiz_rows(self._cohort.quizzes, self._course),
+            "quizzes_merged": self._sources.takers,
+        }
 
-def _count_repeats(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    variants = rows.groupBy(*rows.columns).count()
-    repeats = F.struct(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
-    return variants.groupBy(*keys).agg(repeats.alias(column))
+    def _roster_join_size(self) -> DataFrame:
+        in_roster = matching.roster_keys(self._cohort.roster).selectExpr("sid", "true AS in_roster")
+        in_sheet = self._sources.entries.selectExpr("sid", "false AS in_roster")
+        n_pairs = F.expr("nvl2(sid, count_if(in_roster) * count_if(NOT in_roster), 0) AS n_pairs")
+        return _measure(in_roster.unionByName(in_sheet).groupBy("sid").agg(n_pairs), roster_joined=F.sum("n_pairs"))
+
+    def _quiz_join_sizes(self) -> DataFrame:
+        counted = replace(
+            self._sources,
+            links=_count_repeats(self._sources.links, ["sid", "email"], "roster"),
+            entries=_count_repeats(self._sources.entries, ["sid", *NAMES], "sheet"),
+        )
+        return _measure(
+            matching.pair_students(counted),
+            quizzes_joined=F.expr("sum(roster_rows * sheet_rows)"),
+            repeats_removed=F.expr("sum(roster_variants * sheet_variants)"),
+        )
+
+
+def _count_repeats(rows: DataFrame, keys: list[str], source: str) -> DataFrame:
+    return count_variants(with_fingerprint(rows, rows.columns, "variant"), keys, "variant").toDF(
+        *keys, f"{source}_rows", f"{source}_variants"
+    )
 
 
 def _measure(rows: DataFrame, **sizes: Column) -> DataFrame:

@@ -1,11 +1,11 @@
 """Matching roster, score sheet and quizzes into one row per student.
 
 The roster ties a login to an email, the sheet ties a login to a name, and the quizzes tie an email to a
-name. A student is where all three agree. Joining the raw rows would multiply every repeat, so each source
-is first reduced to one row per tie, with a note of whether its repeats disagreed.
+name. A student is where all three agree. A login with several different matches is ambiguous.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import match_key
 from markloom.operators.columns import with_text_in
-from markloom.operators.consensus import consensus
-from markloom.operators.skew import attach, crowded_keys
-from markloom.plans.quizzes import NAMES, best_grades, course_quiz_rows, quiz_takers
+from markloom.operators.consensus import consensus, with_fingerprint
+from markloom.operators.skew import crowded_keys, lookup_join, split_by_keys
+from markloom.plans.quizzes import NAMES, course_quiz_rows, highest_grades, quiz_takers
 from markloom.sources.cohort import Cohort
 from markloom.sources.layout import mark_columns
 
@@ -23,7 +23,35 @@ AMBIGUOUS = "ambiguous"
 # A login on more roster rows than this is taken to be shared, such as a placeholder.
 SHARED_LOGIN_ROWS = 16
 
-Summary = Callable[[DataFrame, Sequence[str], str], DataFrame]
+
+@dataclass(frozen=True)
+class Sources:
+    """The three sides of a match, with cleaned keys. Each may carry further columns of its own."""
+
+    links: DataFrame
+    """Roster rows: ``sid, email``."""
+    entries: DataFrame
+    """Sheet rows: ``sid`` and the names."""
+    takers: DataFrame
+    """One row for each ``email`` and names. Only links or takers, not both, may have a null email."""
+    names: Sequence[str] = NAMES
+    """The columns in which sheet and quizzes must agree."""
+    scope: Sequence[str] = ()
+    """Columns, such as a course, that all keys are relative to."""
+
+    @property
+    def login(self) -> list[str]:
+        return [*self.scope, "sid"]
+
+    @property
+    def mailbox(self) -> list[str]:
+        return [*self.scope, "email"]
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of all three sides, each once, keys first."""
+        sides = [*self.links.columns, *self.entries.columns, *self.takers.columns]
+        return list(dict.fromkeys([*self.login, *self.names, *sides]))
 
 
 def roster_keys(roster: DataFrame) -> DataFrame:
@@ -33,7 +61,7 @@ def roster_keys(roster: DataFrame) -> DataFrame:
 
 def sheet_marks(sheet: DataFrame) -> DataFrame:
     """The lower-cased ``sid``, names, points and maxima of every sheet row."""
-    return sheet.select(F.lower("sid").alias("sid"), *NAMES, *mark_columns(sheet.columns))
+    return sheet.selectExpr("lower(sid) AS sid", *NAMES, *mark_columns(sheet.columns))
 
 
 def join_roster_and_sheet(roster: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -41,74 +69,77 @@ def join_roster_and_sheet(roster: DataFrame, sheet: DataFrame) -> DataFrame:
     return roster_keys(roster).join(sheet_marks(sheet), "sid")
 
 
-def link_sources(
-    roster: DataFrame,
-    sheet: DataFrame,
-    takers: DataFrame,
-    summarise: Summary,
-    scope: Sequence[str] = (),
-    names: Sequence[str] = NAMES,
-) -> DataFrame:
-    """One row per login, email and names on which the three sources agree. Missing keys never match.
+def strict_sources(cohort: Cohort, course: Course = STANDARD_COURSE) -> Sources:
+    """A cohort as it is matched for its official grades, with missing numbers as 0."""
+    return Sources(
+        links=roster_keys(with_text_in(cohort.roster, ["netid", "email_address"])).fillna(0),
+        entries=sheet_marks(cohort.sheet).fillna(0),
+        takers=quiz_takers(cohort.quizzes, course),
+    )
+
+
+def lenient_sources(cohort: Cohort, course: Course = STANDARD_COURSE) -> Sources:
+    """Like `strict_sources`, but all keys are cleaned as the roster's are, and names play no role."""
+    strict = strict_sources(cohort, course)
+    # Merging each raw spelling first means that it is cleaned once, not once per quiz row.
+    spellings = course_quiz_rows(cohort.quizzes, course).groupBy("email").agg(*highest_grades(course.quiz_numbers))
+    takers = spellings.groupBy(match_key("email")).max().toDF(*spellings.columns).fillna(0)
+    entries = strict.entries.withColumn("sid", match_key("sid")).drop(*NAMES)
+    return Sources(strict.links.dropna(subset="email"), entries, takers, names=())
 
-    ``summarise(rows, keys, column)`` reduces the roster, and then the sheet, to one row per key, and describes
-    the repeats in ``roster_repeats`` and ``sheet_repeats``. ``takers`` already holds one row per email and
-    names. ``scope`` names columns, such as a course, that all keys are relative to.
-    """
-    login, mailbox = [*scope, "sid"], [*scope, "email"]
-    links = summarise(roster.dropna(subset=["sid", "email"]), [*login, "email"], "roster_repeats")
-    entries = summarise(with_text_in(sheet, ["sid", *names]), [*login, *names], "sheet_repeats")
 
-    def sheet_first(some_links: DataFrame) -> DataFrame:
-        return attach(attach(some_links, entries, login), takers, [*mailbox, *names])
+def match_students(sources: Sources, compared: Sequence[str] | None = None) -> DataFrame:
+    """One row per matched login, ``ambiguous`` if its matches differ in a ``compared`` column (default: any)."""
+    pairs = pair_students(sources, sources.columns if compared is None else compared)
+    agreed = consensus(pairs, sources.login, "fingerprint")
+    return agreed.selectExpr(*sources.columns, f"fingerprint IS NULL AS {AMBIGUOUS}")
 
-    def quizzes_first(some_links: DataFrame) -> DataFrame:
-        return attach(attach(some_links, takers, mailbox), entries, [*login, *names])
 
-    shared = crowded_keys(roster.dropna(subset="sid"), login, SHARED_LOGIN_ROWS) if names else None
+def pair_students(sources: Sources, compared: Sequence[str] = ()) -> DataFrame:
+    """The combinations of a link, an entry and a taker that agree, with a ``fingerprint`` of ``compared``.
+
+    Missing keys never match. The roster's logins are counted first. An ordinary login is simply joined, which
+    multiplies its sheet rows by at most `SHARED_LOGIN_ROWS`. The repeats of a shared one are merged instead.
+    """
+    login = sources.login
+    links = with_fingerprint(sources.links, compared, "_link")
+    entries = with_fingerprint(with_text_in(sources.entries, ["sid", *sources.names]), compared, "_entry")
+
+    shared = crowded_keys(sources.links, login, SHARED_LOGIN_ROWS, counted="sid")
     if shared is None:
-        return sheet_first(links)
-
-    # A shared login would pair each of its many emails with each of its many names. Its links go first to
-    # whichever source knows fewer names for them, and the other source only confirms.
-    crowded = attach(links, shared, login, "left_semi")
-    crowded = attach(crowded, entries.groupBy(*login).agg(F.count("*").alias("_in_sheet")), login)
-    crowded = attach(crowded, takers.groupBy(*mailbox).agg(F.count("*").alias("_in_quizzes")), mailbox)
-    few_in_sheet = crowded.where("_in_sheet <= _in_quizzes").select(links.columns)
-    few_in_quizzes = crowded.where("_in_sheet > _in_quizzes").select(links.columns)
-    ordinary = attach(links, shared, login, "left_anti")
-    return sheet_first(ordinary.unionByName(few_in_sheet)).unionByName(quizzes_first(few_in_quizzes))
-
-
-def pair_students(
-    roster: DataFrame, sheet: DataFrame, takers: DataFrame, scope: Sequence[str] = (), names: Sequence[str] = NAMES
-) -> DataFrame:
-    """`link_sources` with each source's other columns, and ``ambiguous`` where repeats of them disagree."""
-    pairs = link_sources(roster, sheet, takers, consensus, scope, names)
-    disagree = F.col("roster_repeats") | F.col("sheet_repeats")
-    return pairs.withColumn(AMBIGUOUS, disagree).drop("roster_repeats", "sheet_repeats")
-
-
-def match_students(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFrame:
-    """One row per matched ``sid`` with missing numbers as 0, and ``ambiguous`` if it has different rows."""
-    pairs = pair_students(
-        roster_keys(cohort.roster).fillna(0), sheet_marks(cohort.sheet).fillna(0), quiz_takers(cohort.quizzes, course)
-    )
-    numbers = [*mark_columns(pairs.columns), *(quiz.points_column for quiz in course.quizzes)]
-    return consensus(pairs.select("sid", *NAMES, "email", "section_id", *numbers, AMBIGUOUS), ["sid"], AMBIGUOUS)
+        candidates = lookup_join(entries, links, login)
+    else:
+        links, shared_links = split_by_keys(links, shared)
+        entries, shared_entries = split_by_keys(entries, shared)
+        of_shared = _shared_login_candidates(replace(sources, links=shared_links, entries=shared_entries))
+        candidates = lookup_join(entries, links, login).unionByName(of_shared)
 
+    taker = [*sources.mailbox, *sources.names]
+    takers = with_fingerprint(sources.takers, set(compared) - set(taker), "_taker")
+    return lookup_join(candidates, takers, taker).selectExpr(*sources.columns, "_link ^ _entry ^ _taker AS fingerprint")
 
-def match_students_by_email(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFrame:
-    """Like `match_students`, but all keys are cleaned as the roster's are, and names play no role."""
-    sheet = cohort.sheet.select(match_key("sid").alias("sid"), *mark_columns(cohort.sheet.columns))
-    attempts = course_quiz_rows(cohort.quizzes, course).withColumn("email", match_key("email"))
-    takers = best_grades(attempts, ["email"], course)
-    pairs = pair_students(roster_keys(cohort.roster).fillna(0), sheet.fillna(0), takers, names=())
-    return consensus(pairs, ["sid"], AMBIGUOUS)
+
+def _shared_login_candidates(sources: Sources) -> DataFrame:
+    """The pairs of a link and an entry that may have a taker, without pairing many emails with many names.
+
+    Each link takes its names from whichever of the sheet and the quizzes knows fewer for it.
+    """
+    login, mailbox, names = sources.login, sources.mailbox, list(sources.names)
+    links = consensus(sources.links, [*login, "email"], "_link")
+    entries = consensus(sources.entries, login + names, "_entry")
+    takers = sources.takers.select(mailbox + names)
+
+    counted = lookup_join(links, takers.groupBy(mailbox).agg(F.count("*").alias("_in_quizzes")), mailbox)
+    counted = lookup_join(counted, entries.groupBy(login).agg(F.count("*").alias("_in_sheet")), login)
+    by_sheet = counted.where("_in_sheet <= _in_quizzes").select(links.columns)
+    by_quizzes = counted.where("_in_sheet > _in_quizzes").select(links.columns)
+    return lookup_join(by_sheet, entries, login).unionByName(
+        lookup_join(lookup_join(by_quizzes, takers, mailbox), entries, login + names)
+    )
 
 
 def unambiguous(matched: DataFrame) -> DataFrame:
-    return matched.where(~F.col(AMBIGUOUS)).drop(AMBIGUOUS)
+    return matched.where(f"NOT {AMBIGUOUS}").drop(AMBIGUOUS)
 
 
 def ambiguous_sids(matched: DataFrame) -> DataFrame:
@@ -118,4 +149,4 @@ def ambiguous_sids(matched: DataFrame) -> DataFrame:
 
 def combine(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFrame:
     """The combined sheet: one filled row for each student who can be graded."""
-    return unambiguous(match_students(cohort, course))
+    return unambiguous(match_students(strict_sources(cohort, course)))

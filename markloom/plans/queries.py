@@ -14,26 +14,21 @@ from markloom.workspace import checkpoint, save_table, scratch_folder
 log = logging.getLogger(__name__)
 
 
-def combined_sheet(spark: SparkSession, tables: str) -> DataFrame:
-    """One filled row per student, as the base of other queries."""
-    return matching.combine(read_cohort(spark, tables))
-
-
 def result_sheet(spark: SparkSession, tables: str) -> DataFrame:
-    """Every student's marks, scores and letter, as the base of other queries."""
+    """Every student's marks, scores and letter: the base of the reports and models."""
     return grade(read_cohort(spark, tables))
 
 
 def combined_student_sheet(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One filled row per student; the ambiguous sids that were left out go to ``output``."""
-    matched = checkpoint(matching.match_students(read_cohort(spark, tables)))
+    matched = checkpoint(matching.match_students(matching.strict_sources(read_cohort(spark, tables))))
     _set_aside(matching.ambiguous_sids(matched), output, "ambiguous_students")
     return matching.unambiguous(matched)
 
 
 def ambiguous_students(spark: SparkSession, tables: str) -> DataFrame:
     """The sids that get no grade because their repeated rows disagree."""
-    return matching.ambiguous_sids(matching.match_students(read_cohort(spark, tables)))
+    return matching.ambiguous_sids(matching.match_students(matching.strict_sources(read_cohort(spark, tables))))
 
 
 def roster_sheet_join(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,7 +88,8 @@ def grades_matched_by_email(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalogue_category_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each student's score in whatever categories the catalogue defines."""
-    return catalogue.category_scores(combined_sheet(spark, tables), read_table(spark, tables, "assessments"))
+    combined = matching.combine(read_cohort(spark, tables))
+    return catalogue.category_scores(combined, read_table(spark, tables, "assessments"))
 
 
 def max_points_totals(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course, quiz_column
@@ -10,6 +10,7 @@ from markloom.functions.keys import empty_to_null, lowered_key
 from markloom.operators.columns import highest_by_label, with_text_in
 from markloom.operators.ranking import max_of, running_totals, sum_of
 from markloom.operators.skew import repeat_rows
+from markloom.sources.cohort import find_quiz_files, load_quiz_files
 from markloom.sources.layout import quiz_file
 
 NAMES = ("first_name", "last_name")
@@ -17,22 +18,32 @@ NAMES = ("first_name", "last_name")
 TAKER = ("email", *NAMES)
 
 
-def course_quiz_rows(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
-    """The rows that came in the course's own quiz files, with ``quiz_no``. Stray files are ignored."""
-    files = {quiz_file(number): number for number in course.quiz_numbers}
+def rows_of_quizzes(quizzes: DataFrame, quiz_numbers: Sequence[int]) -> DataFrame:
+    """The rows that came in the files of these quizzes, with ``quiz_no``. Other files are ignored."""
+    files = {quiz_file(number): number for number in quiz_numbers}
     cases = " ".join(f"WHEN '{name}' THEN {number}" for name, number in files.items())
     own_rows = quizzes.where(F.col("file_name").isin(*files))
     return own_rows.withColumn("quiz_no", F.expr(f"CASE file_name {cases} END"))
 
 
+def course_quiz_rows(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+    """`rows_of_quizzes` for the quizzes that the course counts."""
+    return rows_of_quizzes(quizzes, course.quiz_numbers)
+
+
 def quiz_attempts(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
     """`course_quiz_rows` that name their taker in full, with the email in lower case."""
     return with_text_in(course_quiz_rows(quizzes, course), TAKER).withColumn("email", F.lower("email"))
 
 
+def highest_grades(quiz_numbers: Sequence[int]) -> list[Column]:
+    """Aggregates over attempts: the highest grade in each quiz, in that quiz's column."""
+    return highest_by_label("quiz_no", "grade", {number: quiz_column(number) for number in quiz_numbers})
+
+
 def best_grades(attempts: DataFrame, taker: Sequence[str], course: Course = STANDARD_COURSE) -> DataFrame:
     """One row per taker with the highest grade in each quiz, 0 for a missed one. Also works on a stream."""
-    return attempts.groupBy(*taker).agg(*_highest_grades(course)).fillna(0)
+    return attempts.groupBy(*taker).agg(*highest_grades(course.quiz_numbers)).fillna(0)
 
 
 def quiz_takers(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
@@ -40,19 +51,25 @@ def quiz_takers(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFra
     return best_grades(quiz_attempts(quizzes, course), TAKER, course)
 
 
-def quiz_sheet(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+def load_quiz_sheet(spark: SparkSession, folder: str, fractional_points: bool = False) -> DataFrame:
+    """The `quiz_sheet` of a folder, with one grade column for each ``quiz_n_grades.csv`` that is found in it."""
+    numbers = find_quiz_files(spark, folder)
+    return quiz_sheet(load_quiz_files(spark, folder, numbers, fractional_points), numbers)
+
+
+def quiz_sheet(quizzes: DataFrame, quiz_numbers: Sequence[int]) -> DataFrame:
     """The quizzes side by side as a full outer join would give them, in one shuffle. Missed ones stay null.
 
     Of repeated attempts the highest grade counts. A row that lacks its email or a name matches nothing and
     stays a row of its own.
     """
-    cleaned = course_quiz_rows(quizzes, course).withColumns(
+    cleaned = rows_of_quizzes(quizzes, quiz_numbers).withColumns(
         {"email": lowered_key("email"), **{name: empty_to_null(name) for name in NAMES}}
     )
     anonymous = F.expr(" OR ".join(f"{name} IS NULL" for name in TAKER))
     loose_row = F.when(anonymous, F.struct("quiz_no", "grade")).alias("_loose_row")
     copies = F.greatest(F.count_if(anonymous), F.lit(1)).alias("_copies")
-    merged = cleaned.groupBy(*TAKER, loose_row).agg(*_highest_grades(course), copies)
+    merged = cleaned.groupBy(*TAKER, loose_row).agg(*highest_grades(quiz_numbers), copies)
     return repeat_rows(merged, "_copies").drop("_loose_row", "copy_no")
 
 
@@ -75,7 +92,3 @@ def attempt_history(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> Dat
         F.greatest("best_before", grade).alias("best_so_far"),
         first_best.alias("counted"),
     )
-
-
-def _highest_grades(course: Course) -> list[Column]:
-    return highest_by_label("quiz_no", F.col("grade"), {n: quiz_column(n) for n in course.quiz_numbers})

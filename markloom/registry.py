@@ -1,5 +1,11 @@
 """Every query that runs on a folder of Parquet tables, by name."""
 
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
 from markloom.audits import queries as audits
 from markloom.jobs import queries as jobs
 from markloom.models import queries as models
@@ -8,9 +14,26 @@ from markloom.reports import queries as reports
 from markloom.streaming import queries as streaming
 from markloom.uploads import queries as uploads
 
-QUERIES = {
-    name: function
-    for module in (plans, audits, reports, uploads, models, jobs, streaming)
-    for name, function in vars(module).items()
-    if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
+Query = Callable[..., DataFrame]
+
+
+def _public_functions(module: ModuleType) -> dict[str, Query]:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
+
+
+QUERIES_BY_TOPIC = {
+    "grading": _public_functions(plans),
+    "audits": _public_functions(audits),
+    "reports": _public_functions(reports),
+    "uploads": _public_functions(uploads),
+    "models": _public_functions(models),
+    "jobs": _public_functions(jobs),
+    "streams": _public_functions(streaming),
 }
+QUERIES = {name: query for queries in QUERIES_BY_TOPIC.values() for name, query in queries.items()}
+
+
+def writes_output(query: Query) -> bool:
+    """Whether the query writes tables of its own, into the folder that it takes as ``output``."""
+    return "output" in inspect.signature(query).parameters

@@ -107,7 +107,7 @@ def late_submissions(sheet: DataFrame, course: Course = STANDARD_COURSE) -> Data
 
 def quiz_comparisons(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
     """Compare every two quizzes of the course by the best grades of the students who took both."""
-    best = highest_by_label("quiz_no", F.col("grade"), {quiz.number: quiz.name for quiz in course.quizzes})
+    best = highest_by_label("quiz_no", "grade", {quiz.number: quiz.name for quiz in course.quizzes})
     takers = quiz_attempts(quizzes, course).groupBy(*TAKER).agg(*best)
     pair = ["quiz_a", "quiz_b", "max_a", "max_b"]
     entries = [

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markloom.plans.queries import combined_sheet, result_sheet
+from markloom.plans.matching import combine
+from markloom.plans.queries import result_sheet
 from markloom.reports import assessments, scores, sections, students
+from markloom.sources.cohort import read_cohort
 from markloom.sources.tables import read_table
 
 
@@ -69,7 +71,7 @@ def scatter_sample(spark: SparkSession, tables: str) -> DataFrame:
 
 def student_performance_trends(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each student's homework results rise or fall over the term."""
-    return students.performance_trends(combined_sheet(spark, tables))
+    return students.performance_trends(_combined_sheet(spark, tables))
 
 
 def grade_counts_by_section(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,22 +108,22 @@ def homework_completion_rates(spark: SparkSession, tables: str) -> DataFrame:
 
 def assessment_box_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Box plot figures of every homework, exam and quiz, next to its maximum."""
-    return assessments.boxes(combined_sheet(spark, tables), read_table(spark, tables, "assessments"))
+    return assessments.boxes(_combined_sheet(spark, tables), read_table(spark, tables, "assessments"))
 
 
 def assessment_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """The single marks that the assessment box plots show beyond their whiskers."""
-    return assessments.outliers(combined_sheet(spark, tables))
+    return assessments.outliers(_combined_sheet(spark, tables))
 
 
 def assessment_densities(spark: SparkSession, tables: str) -> DataFrame:
     """The distribution curve of every homework and quiz."""
-    return assessments.densities(combined_sheet(spark, tables), read_table(spark, tables, "assessments"))
+    return assessments.densities(_combined_sheet(spark, tables), read_table(spark, tables, "assessments"))
 
 
 def assessment_means_vs_max(spark: SparkSession, tables: str) -> DataFrame:
     """The mean points of every homework, exam and quiz against its maximum."""
-    return assessments.means_vs_max(combined_sheet(spark, tables), read_table(spark, tables, "assessments"))
+    return assessments.means_vs_max(_combined_sheet(spark, tables), read_table(spark, tables, "assessments"))
 
 
 def late_submissions(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,3 +139,7 @@ def quiz_comparisons(spark: SparkSession, tables: str) -> DataFrame:
 def approx_distinct_quiz_takers(spark: SparkSession, tables: str) -> DataFrame:
     """An estimate of how many different people took each quiz, and any quiz at all."""
     return assessments.approx_quiz_takers(read_table(spark, tables, "quiz_grades"))
+
+
+def _combined_sheet(spark: SparkSession, tables: str) -> DataFrame:
+    return combine(read_cohort(spark, tables))

@@ -7,7 +7,7 @@ from markloom.course import STANDARD_COURSE, Course
 from markloom.operators.columns import to_long
 from markloom.operators.quantiles import QUARTILES, exact_quantiles
 from markloom.operators.ranking import top_rows
-from markloom.operators.skew import attach
+from markloom.operators.skew import lookup_join
 from markloom.plans.matching import roster_keys
 from markloom.plans.scoring import graded
 from markloom.reports.scores import pass_rate
@@ -69,7 +69,7 @@ def homework_completion(roster: DataFrame, sheet: DataFrame, course: Course = ST
         *(F.bool_or(F.isnotnull(item.name) | F.isnotnull(item.time_column)).alias(item.name) for item in homeworks)
     )
     sections = (
-        attach(enrolled, handed_in, ["sid"], "left")
+        lookup_join(enrolled, handed_in, ["sid"], "left")
         .groupBy("section_id")
         .agg(F.count("*").alias("size"), *(F.count_if(item.name).alias(item.name) for item in homeworks))
     )

@@ -1,7 +1,8 @@
 """The three inputs of grading, read from tables or CSV files and written as CSV files."""
 
+import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import roster_key
 from markloom.sources import layout
-from markloom.sources.csv_files import CsvSource, InputError, with_headers, write_csv
-from markloom.sources.filesystem import list_names
+from markloom.sources.csv_files import CsvSource, load_csv, with_headers, write_csv
+from markloom.sources.filesystem import InputError, list_names
 from markloom.sources.tables import read_table
 from markloom.workspace import run_together
 
+log = logging.getLogger(__name__)
+
 ROSTER_KEY_SCHEMA = "netid string, email_address string, section_id bigint"
 
 
@@ -36,16 +39,23 @@ def read_cohort(spark: SparkSession, tables: str) -> Cohort:
 
 
 def load_cohort(spark: SparkSession, folder: str, course: Course = STANDARD_COURSE) -> Cohort:
-    """The cohort in a folder of CSV files. Raises `InputError` if a required file or column is missing."""
+    """The cohort in a folder of CSV files. Raises `InputError` if a required file or column is missing.
+
+    Files of quizzes that the course has no maximum for are left out, with a warning.
+    """
     missing = sorted(set(layout.required_files(course)) - set(list_names(spark, folder)))
     if missing:
         raise InputError(f"{folder} lacks the required files {missing}.")
+    uncounted = [number for number in find_quiz_files(spark, folder) if number not in course.quiz_numbers]
+    if uncounted:
+        log.warning("%s holds the quizzes %s, which the course does not count.", folder, uncounted)
+
+    roster, sheet = f"{folder}/{layout.ROSTER_FILE}", f"{folder}/{layout.SHEET_FILE}"
     marks = [name for item in course.sheet_assessments for name in (item.name, item.max_column)]
-    fractional = course.fractional_points
     loads = [
-        lambda: CsvSource(spark, f"{folder}/{layout.ROSTER_FILE}", layout.ROSTER_HEADERS).read(ROSTER_KEY_SCHEMA),
-        lambda: load_score_sheet(spark, f"{folder}/{layout.SHEET_FILE}", fractional, required=marks),
-        lambda: load_quiz_files(spark, folder, fractional, only=course.quiz_numbers),
+        partial(load_csv, spark, roster, schema=ROSTER_KEY_SCHEMA, aliases=layout.ROSTER_HEADERS),
+        partial(load_score_sheet, spark, sheet, course.fractional_points, required=marks),
+        partial(load_quiz_files, spark, folder, course.quiz_numbers, course.fractional_points),
     ]
     return Cohort(*run_together(spark, loads))
 
@@ -67,8 +77,8 @@ def load_score_sheet(
     source.require(required)
     identity, marks = list(layout.SHEET_IDENTITY_HEADERS.values()), layout.mark_columns(source.columns)
     others = [name for name in source.columns if name not in identity + marks and "submission" not in name]
-    schema = ", ".join(f"`{name}` {'double' if name in marks else 'string'}" for name in identity + marks + others)
-    sheet = source.read(schema)
+    types = {name: "double" if name in marks else "string" for name in identity + marks + others}
+    sheet = source.read(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
     return sheet if fractional_points else sheet.withColumns({name: _whole_points(name) for name in marks})
 
 
@@ -79,10 +89,9 @@ def find_quiz_files(spark: SparkSession, folder: str) -> list[int]:
 
 
 def load_quiz_files(
-    spark: SparkSession, folder: str, fractional_points: bool = False, only: list[int] | None = None
+    spark: SparkSession, folder: str, numbers: Sequence[int], fractional_points: bool = False
 ) -> DataFrame:
-    """The rows of a folder's quiz files, or of the quizzes in ``only``, each with its ``file_name``."""
-    numbers = [number for number in find_quiz_files(spark, folder) if only is None or number in only]
+    """The rows of the quiz files with these numbers, each with its ``file_name``."""
     if not numbers:
         raise InputError(f"{folder} holds no quiz files.")
 

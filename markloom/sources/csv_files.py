@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from markloom.operators.columns import ColumnRules, apply_rules, normalise_headers
-from markloom.sources.filesystem import exists
+from markloom.sources.filesystem import InputError, require_path
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and blanks belong to the value.
 DIALECT = {
@@ -25,17 +25,12 @@ WRITTEN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 MAX_UNSPLIT_BYTES = 256 * 1024 * 1024
 
 
-class InputError(ValueError):
-    """A required file or column is missing."""
-
-
 class CsvSource:
     """A CSV file, or a folder of part files with one header, whose columns are found by header."""
 
     def __init__(self, spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None) -> None:
         """Read the header. Columns are named by `normalise_headers`, which rejects colliding headers."""
-        if not exists(spark, path):
-            raise InputError(f"Required file {path} is missing.")
+        require_path(spark, path)
         first = (
             spark.read.text(path)
             .where("_metadata.file_block_start = 0 AND trim(value) <> ''")
@@ -48,7 +43,10 @@ class CsvSource:
         self._is_large = first.file_size > MAX_UNSPLIT_BYTES
         self.path = path
         self.headers = next(csv.reader([first.value]))
-        self.columns = normalise_headers(self.headers, aliases)
+        try:
+            self.columns = normalise_headers(self.headers, aliases)
+        except ValueError as error:
+            raise InputError(f"{path}: {error}") from error
 
     def require(self, columns: Iterable[str]) -> None:
         missing = [name for name in columns if name not in self.columns]

@@ -4,6 +4,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class InputError(ValueError):
+    """A required file or column is missing, or cannot be told from another."""
+
+
+def require_path(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise InputError(f"Required input {path} is missing.")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.sources.filesystem import create_marker, exists, list_names
+from markloom.workspace import literal_table
 
 _COMMITTED = "_COMMITTED"
 _VERSION = "table_version"
@@ -47,7 +48,7 @@ class KeyedTable:
         if not parts:
             if self._schema is None:
                 raise FileNotFoundError(f"There is no table at {self.path}.")
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return literal_table(self.spark, [], self._schema)
         snapshot, *changes = parts
         rows = self._scan([snapshot]).drop(_VERSION)
         if not changes:

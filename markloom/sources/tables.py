@@ -1,11 +1,6 @@
 """The Parquet tables of raw records. Each is the file or folder ``<name>.parquet`` in a tables folder."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from markloom.course import STANDARD_COURSE
 
@@ -50,10 +45,3 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: i
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{tables}/{{{name}.parquet}}")
     )
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A small table of constants. Going through Arrow keeps it in the plan and needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

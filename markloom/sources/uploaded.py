@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markloom.sources.filesystem import qualified
+from markloom.sources.filesystem import qualified, require_path
 from markloom.sources.tables import SCHEMAS
 
 
@@ -13,6 +13,7 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     In a tree, a course's name is its folder's path below ``location``. Spark does not list files of zero
     bytes, so there such a file counts as missing.
     """
+    require_path(spark, location)
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["course_files"]).parquet(location)
     below_root = F.substr("path", F.lit(len(qualified(spark, location).rstrip("/")) + 2))

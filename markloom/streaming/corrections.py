@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markloom.plans.corrections import addressed, change
+from markloom.plans.corrections import cell_changes
 from markloom.streaming.live_table import LiveTable
 
 # A correction that reaches the log more than a day after it was made is late.
@@ -17,7 +17,7 @@ class LiveLatestCorrections(LiveTable):
     schema = "sid string, target_column string, correction_id bigint, new_points int, new_text string, changed_at timestamp"
 
     def updates(self) -> DataFrame:
-        winners = addressed(self.source).groupBy(*self.keys).agg(F.max(change()).alias("winner"))
+        winners = cell_changes(self.source).groupBy(*self.keys).agg(F.max("change").alias("winner"))
         return winners.select(*self.keys, "winner.*")
 
 

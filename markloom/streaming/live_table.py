@@ -47,12 +47,12 @@ class LiveTable(ABC):
         self.start().awaitTermination()
         return self.read()
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
         """Keep part of a batch for several uses, in place of what the batch before kept.
 
         It is read back outside the stream's own session, where Spark may have turned adaptive execution off.
         """
-        path = f"{self.folder}/current_batch"
+        path = f"{self.folder}/current_batch/{name}"
         return self.table.spark.read.schema(save_table(rows, path).schema).parquet(path)
 
     def _merge(self, batch: DataFrame, batch_no: int) -> None:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
-from markloom.operators.consensus import consensus
-from markloom.operators.skew import attach
-from markloom.plans.matching import AMBIGUOUS, pair_students, roster_keys, sheet_marks, unambiguous
+from markloom.operators.skew import lookup_join
+from markloom.plans.grading import grade_matches
+from markloom.plans.matching import AMBIGUOUS, Sources, roster_keys, sheet_marks, unambiguous
 from markloom.plans.quizzes import TAKER, course_quiz_rows, quiz_takers
-from markloom.plans.scoring import score_students
 from markloom.streaming.live_table import LiveTable
 
 
@@ -37,11 +36,11 @@ class LiveFinalGrades(LiveTable):
         return quiz_takers(self.source, self._course)
 
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        takers, stored = self.stage(batch), self.table.read()
-        roster = attach(self._roster, takers.select("email").distinct(), ["email"], "left_semi")
-        sheet = attach(self._sheet, roster.select("sid").distinct(), ["sid"], "left_semi")
-        scored = score_students(pair_students(roster, sheet, takers), self._course)
-        regraded = consensus(scored.withColumn("taker", F.struct(*TAKER)).select(stored.columns), self.keys, AMBIGUOUS)
+        takers, stored = self.stage(batch, "takers"), self.table.read()
+        # Once stored, the few roster rows of a small batch are broadcast, and the sheet is only scanned.
+        links = self.stage(lookup_join(self._roster, takers.select("email").distinct(), ["email"], "left_semi"), "links")
+        matched = grade_matches(Sources(links, self._sheet, takers), self._course)
+        regraded = matched.withColumn("taker", F.struct(*TAKER)).select(stored.columns)
 
         earlier = stored.select("sid", "taker", AMBIGUOUS).toDF("sid", "earlier_taker", "was_ambiguous")
         ambiguous = F.expr(f"({AMBIGUOUS} OR was_ambiguous OR taker <> earlier_taker) IS TRUE")
@@ -83,7 +82,7 @@ class LiveSectionQuizMeans(LiveTable):
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         # Adding up per email first keeps a shared login from being copied, row by row, into all its sections.
         by_email = _add_up(batch, ["email", "quiz_no"])
-        arrived = self.stage(_add_up(attach(self._sections, by_email, ["email"]), self.keys))
+        arrived = self.stage(_add_up(lookup_join(self._sections, by_email, ["email"]), self.keys), "figures")
         return _add_up(self.table.read().join(arrived, self.keys, "left_semi").unionByName(arrived), self.keys)
 
     def read(self) -> DataFrame:

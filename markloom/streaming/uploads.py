@@ -48,7 +48,7 @@ class LiveCourseGrades(LiveTable):
 
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         earlier = self._waiting.read().join(batch, "course_folder", "left_semi")
-        files = self.stage(earlier.join(batch, list(FILE), "left_anti").unionByName(batch))
+        files = self.stage(earlier.join(batch, list(FILE), "left_anti").unionByName(batch), "files")
         still_waiting = batch.join(complete_folders(files, self._course), "course_folder", "left_anti")
         self._waiting.merge(still_waiting, batch_no)
         return grade_courses(files, self._course).select(

@@ -7,10 +7,9 @@ from markloom.course import STANDARD_COURSE, Course, HomeworkAverage
 from markloom.functions.csv_text import to_mark
 from markloom.functions.scoring import share_or_zero
 from markloom.operators.columns import with_text_in
-from markloom.operators.consensus import consensus
 from markloom.operators.quantiles import exact_quantiles
-from markloom.operators.skew import attach
-from markloom.plans.matching import AMBIGUOUS, pair_students, unambiguous
+from markloom.operators.skew import split_by_keys
+from markloom.plans.matching import Sources, match_students, unambiguous
 from markloom.plans.quizzes import NAMES, TAKER, best_grades
 from markloom.plans.scoring import with_final_grade, with_quiz_scores
 from markloom.sources.layout import quiz_file
@@ -42,13 +41,13 @@ def grade_courses(files: DataFrame, course: Course = STANDARD_COURSE) -> DataFra
         F.zeroifnull("section_number").alias("section_number"),
     )
     attempts = with_text_in(quiz_rows(files_named(files, *map(quiz_file, course.quiz_numbers))), TAKER)
-    takers = best_grades(attempts, ["course_folder", *TAKER], course)
-    pairs = with_quiz_scores(pair_students(roster, _sheet_scores(files, course), takers, ["course_folder"]), course)
+    takers = with_quiz_scores(best_grades(attempts, ["course_folder", *TAKER], course), course)
+    sources = Sources(roster, _sheet_scores(files, course), takers, scope=["course_folder"])
 
-    student = ["course_folder", "sid"]
     compared = ["section_number", *course.exam_scores, "homework_score", "quiz_score"]
-    students = unambiguous(consensus(pairs.select(*student, *compared, AMBIGUOUS), student, AMBIGUOUS))
-    return with_final_grade(attach(students, complete_folders(files, course), ["course_folder"], "left_semi"), course)
+    students = unambiguous(match_students(sources, compared)).select(*sources.login, *compared)
+    _, in_complete_folders = split_by_keys(students, complete_folders(files, course))
+    return with_final_grade(in_complete_folders, course)
 
 
 def _sheet_scores(files: DataFrame, course: Course) -> DataFrame:

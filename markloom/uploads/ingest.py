@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markloom.functions.csv_text import is_well_quoted, to_code, to_instant, to_mark
+from markloom.functions.generators import numbered_elements
 from markloom.functions.keys import lowered_key, roster_key, without_blanks
 from markloom.sources.layout import ASSESSMENT_NUMBER, ROSTER_FILE, SHEET_FILE, quiz_number
 from markloom.uploads.records import files_named, named_records, split_header
@@ -80,16 +81,17 @@ def sheet_records(files: DataFrame) -> DataFrame:
 
 def sheet_rows(files: DataFrame) -> DataFrame:
     """Sheets of any width in long form: one row per record and homework or exam."""
-    cells = sheet_records(files).select("course_folder", "line_no", *SHEET_COLUMNS.values(), "fields", F.inline(F.coalesce("assessments", F.array())))
+    cells = sheet_records(files).select("*", numbered_elements("assessments").alias("place", "cell"))
+    cell = F.col("cell")
     return cells.select(
         "course_folder",
         "line_no",
-        "category",
-        "assessment_no",
+        "cell.category",
+        "cell.assessment_no",
         *SHEET_COLUMNS.values(),
-        to_mark(F.get("fields", "points_at")).alias("points"),
-        to_mark(F.get("fields", "max_at")).alias("max_points"),
-        to_instant(F.get("fields", "time_at")).alias("submitted_at"),
+        to_mark(F.get("fields", cell.points_at)).alias("points"),
+        to_mark(F.get("fields", cell.max_at)).alias("max_points"),
+        to_instant(F.get("fields", cell.time_at)).alias("submitted_at"),
     )
 
 

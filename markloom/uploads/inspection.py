@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER, to_instant
+from markloom.functions.generators import computed_once, numbered_elements
 from markloom.functions.keys import empty_to_null
 from markloom.sources.layout import ASSESSMENT_NUMBER, ROSTER_FILE, SHEET_FILE, quiz_number, required_files
 from markloom.uploads.records import FILE, csv_files, files_named, good_records, split_header
@@ -55,9 +56,9 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     )
     cells = (
         good_records(headed)
-        .select(*FILE, "line_no", "fields", F.posexplode(F.coalesce("header", F.array())).alias("index", "text"))
+        .select(*FILE, "line_no", "fields", numbered_elements("header").alias("index", "text"))
         .withColumn("value", F.get("fields", F.col("index")))
-        .select(*FILE, "line_no", "index", "text", F.explode(F.array(_type_rank(F.col("value")))).alias("rank"))
+        .select(*FILE, "line_no", "index", "text", computed_once(_type_rank(F.col("value"))).alias("rank"))
     )
     narrowest, widest = F.min("rank"), F.max("rank")
     fits_all = (widest <= COLUMN_TYPES.index("double")) | (narrowest == widest)
@@ -101,7 +102,7 @@ def audit_sheet_headers(files: DataFrame) -> DataFrame:
     same_assessment = Window.partitionBy("course_folder", "category", "assessment_no")
     return (
         split_header(files_named(files, SHEET_FILE))
-        .select("course_folder", F.posexplode(F.coalesce("names", F.array())).alias("index", "normal_name"))
+        .select("course_folder", numbered_elements("names").alias("index", "normal_name"))
         .select("course_folder", (F.col("index") + 1).alias("field_no"), name, roles.alias("column_role"))
         .withColumn("category", F.when(is_mark, F.lower(F.regexp_extract(name, assessment, 1))))
         .withColumn("assessment_no", F.when(is_mark, F.regexp_extract(name, assessment, 2).cast("int")))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.functions.csv_text import field_at, is_well_quoted, normal_header, split_fields, split_lines
+from markloom.functions.generators import computed_once, numbered_elements
 from markloom.operators.skew import spread
 
 FILE = ("course_folder", "file_name")
@@ -47,7 +48,7 @@ def split_header(files: DataFrame) -> DataFrame:
 def body_lines(headed: DataFrame) -> DataFrame:
     """One row per non-empty ``line`` of each file of `split_header`, with its ``line_no``."""
     return (
-        headed.select("*", F.posexplode(F.coalesce("body", F.array())).alias("line_no", "line"))
+        headed.select("*", numbered_elements("body").alias("line_no", "line"))
         .where("line <> ''")
         .withColumn("line_no", F.col("header_line_no") + F.col("line_no") + 1)
         .drop("body")
@@ -56,9 +57,8 @@ def body_lines(headed: DataFrame) -> DataFrame:
 
 def good_records(headed: DataFrame) -> DataFrame:
     """The well quoted `body_lines`, split into ``fields``."""
-    # Exploding a one-element array pins the split here. Otherwise each later filter would split the line again.
-    fields = F.explode(F.array(split_fields(F.col("line"))))
-    return body_lines(headed).where(is_well_quoted(F.col("line"))).withColumn("fields", fields)
+    line = F.col("line")
+    return body_lines(headed).where(is_well_quoted(line)).withColumn("fields", computed_once(split_fields(line)))
 
 
 def named_records(headed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
