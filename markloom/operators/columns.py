@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 ColumnRules = Mapping[str, Column] | Iterable[tuple[str, Column]]
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, safe whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def normalise_headers(headers: Sequence[str], aliases: Mapping[str, str] | None = None) -> list[str]:
     """Column names for headers: ``Homework 1 - Max Points`` becomes ``homework_1_max_points``.
 
@@ -67,4 +72,4 @@ def with_null_row(rows: DataFrame) -> DataFrame:
 
 def with_text_in(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows in which none of the columns is null or empty."""
-    return rows.where(" AND ".join(f"`{name}` <> ''" for name in columns))
+    return rows.where(" AND ".join(f"{quoted(name)} <> ''" for name in columns))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import roster_key
+from markloom.operators.columns import quoted
 from markloom.sources import layout
 from markloom.sources.csv_files import CsvSource, load_csv, with_headers, write_csv
 from markloom.sources.filesystem import InputError, list_names
@@ -78,7 +79,7 @@ def load_score_sheet(
     identity, marks = list(layout.SHEET_IDENTITY_HEADERS.values()), layout.mark_columns(source.columns)
     others = [name for name in source.columns if name not in identity + marks and "submission" not in name]
     types = {name: "double" if name in marks else "string" for name in identity + marks + others}
-    sheet = source.read(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    sheet = source.read(", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
     return sheet if fractional_points else sheet.withColumns({name: _whole_points(name) for name in marks})
 
 

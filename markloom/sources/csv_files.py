@@ -4,13 +4,13 @@ The one exception is empty text, which CSV cannot tell from null and which is re
 """
 
 import csv
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from markloom.operators.columns import ColumnRules, apply_rules, normalise_headers
+from markloom.operators.columns import ColumnRules, apply_rules, normalise_headers, quoted
 from markloom.sources.filesystem import InputError, require_path
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and blanks belong to the value.
@@ -65,10 +65,9 @@ class CsvSource:
         wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.require(wanted.names)
         types = {field.name: field.dataType for field in wanted}
-        stored = StructType(
-            [StructField(header, types.get(name, StringType())) for header, name in zip(self.headers, self.columns)]
-        )
-        return reader.csv(self.path, stored, mode="FAILFAST").toDF(*self.columns).select(wanted.names)
+        stored = [StructField(text, types.get(name, StringType())) for text, name in zip(self.headers, self.columns)]
+        records = reader.csv(self.path, StructType(stored), mode="FAILFAST")
+        return records.toDF(*self.columns).selectExpr(*map(quoted, wanted.names))
 
     def _may_span_lines(self) -> bool:
         """Whether a record may hold a line break, in which case Spark cannot split a file between tasks."""
@@ -103,23 +102,3 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a folder of part files. With ``single_file`` one task writes, but all still share the work before."""
     csv_writer(rows.repartition(1) if single_file else rows).save(path)
-
-
-def with_record_numbers(records: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_no`` to freshly read part files: a record's position across its group's files, taken by name."""
-    placed = records.select(
-        "*",
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_arrival"),
-    )
-    block = [*group, "_file", "_block"]
-    # This window sees one row per file block, not the records.
-    earlier = Window.partitionBy(*group).orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy(*block).count().select(*block, F.sum("count").over(earlier).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(*block).orderBy("_arrival"))
-    return (
-        placed.withColumn("_within", within)
-        .join(offsets, block)
-        .select((F.zeroifnull("_offset") + F.col("_within")).alias("row_no"), *records.columns)
-    )

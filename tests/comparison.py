@@ -1,7 +1,9 @@
 """Comparing a Spark result with what DuckDB or plain Python gives."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,13 @@ def assert_matches_sql(result: DataFrame, tables: str, sql: str) -> None:
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000)
