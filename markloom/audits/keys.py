@@ -7,42 +7,35 @@ from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import match_key, without_blanks
+from markloom.functions.scoring import add_up
 from markloom.operators.columns import to_long, with_text_in
 from markloom.operators.components import connected_components
+from markloom.operators.consensus import count_variants
 from markloom.operators.skew import lookup_join
 from markloom.operators.typos import one_edit_pairs
 from markloom.plans.grading import grade_matches
 from markloom.plans.matching import AMBIGUOUS, roster_keys, sheet_marks, strict_sources
 from markloom.plans.quizzes import NAMES, TAKER, course_quiz_rows, quiz_attempts
 from markloom.sources.cohort import Cohort
-from markloom.workspace import checkpoint
+from markloom.workspace import checkpoint, stage_table
 
 _union_all_columns = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
 def duplicate_keys(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFrame:
     """Keys held by several rows, and missing keys as ``""``. ``n_variants`` is 1 if the rows are plain copies."""
-    quiz_key = F.concat(F.lit("quiz_"), "quiz_no", F.lit("_email"))
-    roster_entries = [
-        (F.lit("roster_netid"), match_key("netid")),
-        (F.lit("roster_email"), match_key("email_address")),
+    quiz_key_name = F.concat(F.lit("quiz_"), "quiz_no", F.lit("_email"))
+    checks = [
+        (cohort.roster, F.lit("roster_netid"), match_key("netid")),
+        (cohort.roster, F.lit("roster_email"), match_key("email_address")),
+        (cohort.sheet, F.lit("sheet_sid"), F.lower("sid")),
+        (course_quiz_rows(cohort.quizzes, course), quiz_key_name, F.lower("email")),
     ]
-    variants = [
-        _keyed_variants(cohort.roster, roster_entries),
-        _keyed_variants(cohort.sheet, [(F.lit("sheet_sid"), F.lower("sid"))]),
-        _keyed_variants(course_quiz_rows(cohort.quizzes, course), [(quiz_key, F.lower("email"))]),
+    counts = [
+        count_variants(rows, [name.alias("key_name"), F.coalesce(value, F.lit("")).alias("key_value")])
+        for rows, name, value in checks
     ]
-    return (
-        reduce(DataFrame.unionByName, variants)
-        .fillna("", "key_value")
-        .groupBy("key_name", "key_value")
-        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
-        .where("n_rows > 1 OR key_value = ''")
-    )
-
-
-def _keyed_variants(rows: DataFrame, keys: list[tuple[Column, Column]]) -> DataFrame:
-    return to_long(rows.groupBy(*rows.columns).count(), ["count"], ["key_name", "key_value"], keys)
+    return reduce(DataFrame.unionByName, counts).where("n_rows > 1 OR key_value = ''")
 
 
 def ungraded_students(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFrame:
@@ -96,8 +89,7 @@ def orphan_keys(cohort: Cohort) -> DataFrame:
 def name_mismatches(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFrame:
     """Each way in which a student's name on the sheet differs from the name under their email in the quizzes."""
     sheet_names = with_text_in(sheet_marks(cohort.sheet), ["sid", *NAMES]).select("sid", *NAMES).distinct()
-    # The set holds quiz numbers, so it is no larger than the course has quizzes.
-    n_quizzes = F.array_size(F.collect_set("quiz_no"))
+    n_quizzes = add_up(F.expr(f"int(bool_or(quiz_no = {number}))") for number in course.quiz_numbers)
     quiz_names = quiz_attempts(cohort.quizzes, course).groupBy(*TAKER).agg(n_quizzes)
     quiz_names = quiz_names.toDF("email", "quiz_first_name", "quiz_last_name", "n_quizzes")
     sheet_names = sheet_names.toDF("sid", "sheet_first_name", "sheet_last_name")
@@ -105,21 +97,24 @@ def name_mismatches(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFra
     # Links that lead nowhere on the sheet are dropped first, so no join grows beyond the pairs to compare.
     links = roster_keys(cohort.roster).select("sid", "email").distinct()
     links = lookup_join(links, sheet_names.select("sid").distinct(), ["sid"], "left_semi")
+    return (
+        lookup_join(lookup_join(links, quiz_names, ["email"]), sheet_names, ["sid"])
+        .where("sheet_first_name <> quiz_first_name OR sheet_last_name <> quiz_last_name")
+        .select("sid", "email", *sheet_names.columns[1:], *quiz_names.columns[1:])
+        .withColumn("mismatch_kind", _mismatch_kind())
+    )
+
+
+def _mismatch_kind() -> Column:
     first_agrees, last_agrees = (
         without_blanks(F.lower(f"sheet_{name}")) == without_blanks(F.lower(f"quiz_{name}")) for name in NAMES
     )
-    kind = (
+    return (
         F.when(first_agrees & last_agrees, "case_or_blanks")
         .when(last_agrees, "first_name")
         .when(first_agrees, "last_name")
         .otherwise("both_names")
     )
-    return (
-        links.join(quiz_names, "email")
-        .join(sheet_names, "sid")
-        .where("sheet_first_name <> quiz_first_name OR sheet_last_name <> quiz_last_name")
-        .select("sid", "email", *sheet_names.columns[1:], *quiz_names.columns[1:], kind.alias("mismatch_kind"))
-    )
 
 
 def mistyped_emails(roster: DataFrame, quizzes: DataFrame) -> DataFrame:
@@ -138,14 +133,15 @@ def identity_clusters(roster: DataFrame) -> DataFrame:
     """Group the logins that share an email, directly or through a chain, under the smallest of them."""
     links = checkpoint(roster_keys(roster).select("sid", "email").distinct()).dropna(subset="sid")
     # Tying each login to an email's smallest one links the same logins as all pairs would, in linear size.
-    owners = links.dropna().groupBy("email").agg(F.min("sid").alias("owner"))
-    owned = checkpoint(lookup_join(links, owners, ["email"], "left").select("sid", "owner"))
-    roots = connected_components(owned).toDF("sid", "root")
+    owners = links.dropna().groupBy("email").agg(F.min("sid").alias("owner"), F.count("*").alias("n_logins"))
+    links = lookup_join(links, stage_table(owners.where("n_logins > 1"), "shared-emails"), ["email"], "left")
+    roots = connected_components(links.select("sid", "owner")).toDF("sid", "root")
 
     # Each email is counted at its owner only, so that a cluster's emails add up without a distinct count.
-    logins = owned.groupBy("sid").agg(F.count_if(F.col("sid") == F.col("owner")).alias("n_owned"))
+    logins = links.groupBy("sid").agg(F.expr("count(email) FILTER (WHERE sid = coalesce(owner, sid)) AS n_owned"))
     members = logins.join(roots, "sid", "left").withColumn("cluster_netid", F.coalesce("root", "sid"))
-    sizes = members.groupBy("cluster_netid").agg(F.count("*").alias("n_netids"), F.sum("n_owned").alias("n_emails"))
-    return lookup_join(members, sizes, ["cluster_netid"]).select(
-        F.col("sid").alias("netid"), "cluster_netid", "n_netids", "n_emails"
+    linked = members.dropna(subset="root").groupBy("cluster_netid")
+    sizes = linked.agg(F.count("*").alias("n_netids"), F.sum("n_owned").alias("n_emails"))
+    return lookup_join(members, sizes, ["cluster_netid"], "left").selectExpr(
+        "sid AS netid", "cluster_netid", "coalesce(n_netids, 1) AS n_netids", "coalesce(n_emails, n_owned) AS n_emails"
     )

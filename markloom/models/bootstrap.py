@@ -40,7 +40,9 @@ def bootstrap_band(rows: DataFrame, key: str, x: str, y: str, resamples: int = R
     if line.slope is None:
         return literal_table(rows.sparkSession, [], _BAND_SCHEMA)
 
-    centred = pairs.select(random_rank(seed, key), F.col(x) - line.mean_x, F.col(y) - line.mean_y).toDF("seed", "x", "y")
+    centred = pairs.select(
+        random_rank(seed, key).alias("seed"), (F.col(x) - line.mean_x).alias("x"), (F.col(y) - line.mean_y).alias("y")
+    )
     sums = _resample_sums(centred, resamples).groupBy("resample").agg(*(F.sum(name).alias(name) for name in _SUMS))
     n, sum_x, sum_y, sum_xx, sum_xy = map(F.col, _SUMS)
     spread = n * sum_xx - sum_x * sum_x

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
-from markloom.functions.scoring import add_up, clip_to_unit
+from markloom.functions.scoring import clip_to_unit
 from markloom.plans.scoring import graded
 from markloom.workspace import checkpoint, literal_table
 
@@ -23,6 +23,8 @@ SCORE_STEPS = 2_000
 # Centres are rounded before students are assigned, so that the order of summation cannot change a profile.
 ANCHOR_DIGITS = 10
 
+_SCHEMA = "sid string, final_score double, profile_no int, distance double"
+
 Point = Mapping[str, float]
 
 
@@ -35,7 +37,7 @@ def student_profiles(results: DataFrame, course: Course = STANDARD_COURSE, n_pro
     students = checkpoint(graded(results).select("sid", "final_score", *(clip_to_unit(a).alias(a) for a in axes)))
     centres = _starting_centres(students, axes, n_profiles)
     if not centres:
-        return literal_table(results.sparkSession, [], "sid string, final_score double, profile_no int, distance double")
+        return literal_table(results.sparkSession, [], _SCHEMA)
 
     label, groups = _settle(students, centres, n_profiles)
     ranked = sorted(groups, key=lambda group: (group.mean_score, group.label))

@@ -18,16 +18,16 @@ NODES_PER_MERGE = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a two-column table of edges: each ``node`` with its ``root``, the least node it can reach.
+    """For a two-column table of edges: each ``node`` that has a neighbour, and the least it can reach as ``root``.
 
-    Roots themselves are not listed. The passes run until nothing is left to do, however long the chains.
+    The passes run until nothing is left to do, however long the chains.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
     links = stage_table(_merge_within_tasks(links, NODES_PER_MERGE), "components")
     while not _are_stars(links):
         links = stage_table(_small_star(_large_star(links)), "components")
-    return links
+    return links.unionByName(links.selectExpr("root AS node", "root").distinct())
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Only rows of the same key are compared: a disagreement goes unseen once in 2**64
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,7 +29,7 @@ def consensus(rows: DataFrame, keys: Sequence[str], fingerprint: str) -> DataFra
     return rows.groupBy(*keys).agg(*values, F.expr(f"if({all_agree}, min({fingerprint}), NULL) AS {fingerprint}"))
 
 
-def count_variants(rows: DataFrame, keys: Sequence[str], fingerprint: str) -> DataFrame:
-    """Per key: ``n_rows``, and ``n_variants``, the number of different fingerprints among them."""
-    variants = rows.groupBy(*keys, fingerprint).count()
-    return variants.groupBy(*keys).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
+def count_variants(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Per key: ``n_rows``, and ``n_variants``, the number of different rows among them, compared in full."""
+    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return variants.groupBy(*keys).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))

@@ -1,10 +1,12 @@
 """Least-squares lines, correlations and confidence bands from one mergeable aggregate."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markloom.operators.columns import to_long, with_null_row
 from markloom.operators.distributions import grid_numbers, grid_position
 
 BAND_POINTS = 100
@@ -48,6 +50,21 @@ def _within_one(correlation: Column) -> Column:
     return F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
 
 
+def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_a, column_b, n_pairs, correlation`` for each ordered pair of columns, over the rows that have both."""
+    triangle = [list(pair) for pair in combinations_with_replacement(columns, 2)]
+    entries = [(F.lit(number), *pair) for number, pair in enumerate(triangle)]
+    stacked = to_long(with_null_row(rows.select(*columns)), [], ["pair_no", "a", "b"], entries)
+    fits = fit_lines(stacked, ["pair_no"], "a", "b").withColumn("names", F.get(F.lit(triangle), "pair_no"))
+    mirrored = fits.withColumn("names", F.explode(F.array_distinct(F.array("names", F.reverse("names")))))
+    return mirrored.selectExpr(
+        "names[0] AS column_a",
+        "names[1] AS column_b",
+        "n_pairs",
+        "if(names[0] = names[1], round(correlation), correlation) AS correlation",
+    )
+
+
 def line_points(lines: DataFrame, points: int = BAND_POINTS) -> DataFrame:
     """For each line of `fit_lines` that has a slope: ``point_no, x, fitted`` evenly across its range of x."""
     return (

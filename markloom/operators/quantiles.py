@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from markloom.operators.ranking import running_totals, sum_of
 from markloom.operators.skew import lookup_join
-from markloom.workspace import checkpoint
+from markloom.workspace import checkpoint, stage_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # How many interquartile ranges the fences lie beyond the box.
@@ -37,7 +37,9 @@ def exact_quantiles(
     """
     weight = F.col(frequency) if frequency else F.lit(1)
     ranked = running_totals(rows.where(F.isnotnull(value)), group, [value], {"n": sum_of(weight)})
-    first_rank, last_rank, number = F.zeroifnull("n_before"), F.col("n_overall") - 1, F.col(value).cast("double")
+    number = F.col(value).cast("double")
+    # Ranks count from 0. The value at a rank is the greatest one whose run of ranks starts no later.
+    first_rank, last_rank = F.zeroifnull("n_before"), F.col("n_overall") - 1
     quantiles = []
     for name, share in shares.items():
         position = last_rank * share
@@ -69,3 +71,13 @@ def box_stats(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
             F.sum(F.when(~inside, F.col("frequency")).otherwise(0)).alias("n_outliers"),
         )
     )
+
+
+def box_outliers(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The rows beyond their group's fences, with the ``side`` and the ``fence``. ``rows`` is read twice."""
+    # Stored fences have a known size, so that for a few groups the rows need no shuffle.
+    fences = stage_table(box_fences(tally(rows, group, value), group, value), "fences")
+    too_low, too_high = F.col(value) < F.col("fence_low"), F.col(value) > F.col("fence_high")
+    side = F.when(too_low, "low").otherwise("high").alias("side")
+    fence = F.when(too_low, F.col("fence_low")).otherwise(F.col("fence_high")).alias("fence")
+    return lookup_join(rows, fences, group).where(too_low | too_high).select(*rows.columns, side, fence)

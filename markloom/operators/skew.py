@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from markloom.workspace import literal_table, stage_table
 
 COPIES_PER_TASK = 100_000
+MAX_UNSALTED_ROWS = 1_000
 # The most crowded keys that are written into a plan as constants.
 MAX_LISTED_KEYS = 1_000
+# How many of a key's rows are enough to tell that it is crowded.
+ROWS_TO_ESTIMATE_SIZE = 1_000
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int, counted: str = "*") -> DataFrame | None:
-    """The keys with more than ``limit`` rows, or values in ``counted``; None if there are none. Counts them now.
+    """The keys with more than about ``limit`` rows, or values in ``counted``; None if there are none.
 
+    This runs now, and only decides which of two exact plans a key's rows take, so large sizes are estimated.
     A few keys come back as constants and many as a stored table. Either way Spark knows their size, and
     broadcasts them only if it is small.
     """
+    if limit > ROWS_TO_ESTIMATE_SIZE:
+        rows, limit = rows.sample(ROWS_TO_ESTIMATE_SIZE / limit, seed=0), ROWS_TO_ESTIMATE_SIZE
     crowded = rows.groupBy(*keys).agg(F.count(counted).alias("_size")).where(f"_size > {limit}").drop("_size")
     listed = crowded.take(MAX_LISTED_KEYS + 1)
     if len(listed) > MAX_LISTED_KEYS:
@@ -42,6 +48,26 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides, so that few input rows give very many pairs.
+
+    Adaptive execution sees only input sizes. Here the left rows of a frequent key are dealt out to many tasks,
+    and its right rows are copied to each of them, which is never more copies than they have partners.
+    """
+    frequent = crowded_keys(left, [key], MAX_UNSALTED_ROWS, counted=key)
+    if frequent is None:
+        return left.join(right, key)
+    spark = left.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    frequent = frequent.withColumn("_salts", F.lit(min(4 * tasks, MAX_UNSALTED_ROWS)))
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = left.join(frequent, key, "left").select(*left.columns, own_salt.alias("_salt"))
+    copied = right.join(frequent, key, "left").select(*right.columns, every_salt.alias("_salt"))
+    return dealt.repartition(tasks, key, "_salt").join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def repeat_rows(rows: DataFrame, copies: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says (at least once), numbered by ``copy_no``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.operators.columns import to_long
-from markloom.operators.consensus import count_variants, with_fingerprint
+from markloom.operators.consensus import count_variants
 from markloom.plans import matching, scoring
 from markloom.plans.quizzes import NAMES, TAKER, course_quiz_rows
 from markloom.sources.cohort import Cohort
@@ -62,7 +62,7 @@ class GradingRun:
 
     @cached_property
     def stages(self) -> dict[str, DataFrame]:
-        """Each stage's rows by name, not computed until they are used; empty unless tracing is on."""
+        """Each stage's rows by name; empty unless tracing is on."""
         if not self._trace:
             return {}
         columns = self._sources.columns
@@ -121,9 +121,7 @@ class GradingRun:
 
 
 def _count_repeats(rows: DataFrame, keys: list[str], source: str) -> DataFrame:
-    return count_variants(with_fingerprint(rows, rows.columns, "variant"), keys, "variant").toDF(
-        *keys, f"{source}_rows", f"{source}_variants"
-    )
+    return count_variants(rows, keys).toDF(*keys, f"{source}_rows", f"{source}_variants")
 
 
 def _measure(rows: DataFrame, **sizes: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import match_key
 from markloom.operators.columns import with_text_in
 from markloom.operators.consensus import consensus, with_fingerprint
-from markloom.operators.skew import crowded_keys, lookup_join, split_by_keys
+from markloom.operators.skew import crowded_keys, lookup_join, salted_join, split_by_keys
 from markloom.plans.quizzes import NAMES, course_quiz_rows, highest_grades, quiz_takers
 from markloom.sources.cohort import Cohort
 from markloom.sources.layout import mark_columns
@@ -66,7 +66,7 @@ def sheet_marks(sheet: DataFrame) -> DataFrame:
 
 def join_roster_and_sheet(roster: DataFrame, sheet: DataFrame) -> DataFrame:
     """Every pair of a roster row and a sheet row with the same login. Repeats multiply."""
-    return roster_keys(roster).join(sheet_marks(sheet), "sid")
+    return salted_join(roster_keys(roster), sheet_marks(sheet), "sid")
 
 
 def strict_sources(cohort: Cohort, course: Course = STANDARD_COURSE) -> Sources:

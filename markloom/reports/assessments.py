@@ -10,7 +10,7 @@ from markloom.functions.scoring import zero_if_negligible
 from markloom.operators.columns import highest_by_label, to_long, with_null_row, with_text_in
 from markloom.operators.distributions import kernel_densities
 from markloom.operators.lines import fit_lines
-from markloom.operators.quantiles import box_fences, box_stats, exact_quantiles, tally
+from markloom.operators.quantiles import box_outliers, box_stats, exact_quantiles, tally
 from markloom.plans.catalogue import with_catalogue_entry
 from markloom.plans.quizzes import TAKER, course_quiz_rows, quiz_attempts
 from markloom.plans.sheets import student_points
@@ -37,20 +37,7 @@ def boxes(combined: DataFrame, catalogue: DataFrame, course: Course = STANDARD_C
 
 def outliers(combined: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
     """The single marks that lie beyond the fences of their assessment's box plot."""
-    marks = _marks(checkpoint(student_points(combined, course.assessments)))
-    # One row per assessment of the course.
-    fences = F.broadcast(box_fences(tally(marks, ["assessment"], "points"), ["assessment"], "points"))
-    return (
-        marks.join(fences, "assessment")
-        .where("points NOT BETWEEN fence_low AND fence_high")
-        .selectExpr(
-            "sid",
-            "assessment",
-            "points",
-            "if(points < fence_low, 'low', 'high') AS side",
-            "if(points < fence_low, fence_low, fence_high) AS fence",
-        )
-    )
+    return box_outliers(_marks(checkpoint(student_points(combined, course.assessments))), ["assessment"], "points")
 
 
 def densities(combined: DataFrame, catalogue: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
@@ -81,12 +68,11 @@ def means_vs_max(combined: DataFrame, catalogue: DataFrame, course: Course = STA
 
 def late_submissions(sheet: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
     """How often and how far each homework and exam was late, by each student's earliest submission."""
-    items = course.sheet_assessments
-    earliest = (
-        with_text_in(sheet, ["sid"])
-        .groupBy(F.lower("sid").alias("sid"))
-        .agg(*((F.unix_micros(F.min(a.time_column)) - F.unix_micros(F.lit(a.due_at))).alias(a.name) for a in items))
-    )
+    after_due_time = [
+        (F.unix_micros(F.min(item.time_column)) - F.unix_micros(F.lit(item.due_at))).alias(item.name)
+        for item in course.sheet_assessments
+    ]
+    earliest = with_text_in(sheet, ["sid"]).groupBy(F.lower("sid").alias("sid")).agg(*after_due_time)
     offsets = with_null_row(earliest).unpivot("sid", None, "assessment", "offset")
     # All punctual work counts as a delay of 0, so that it collapses before the shuffle.
     delay = F.when(F.col("offset") < 0, 0).otherwise(F.col("offset")) / MICROSECONDS_PER_HOUR
@@ -131,14 +117,15 @@ def quiz_comparisons(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> Da
 
 
 def approx_quiz_takers(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
-    """An estimate of the different emails in each quiz and, as ``quiz_no`` 0, in any. Only sketches are shuffled."""
+    """An estimate of the different emails in each quiz and, as ``quiz_no`` 0, in any, from mergeable sketches."""
     sketches = (
         with_text_in(course_quiz_rows(quizzes, course), ["email"])
         .groupBy("quiz_no")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.lower("email"), SKETCH_BITS).alias("sketch"))
     )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.withColumn("quiz_no", F.explode(F.array("quiz_no", F.lit(0))))
         .groupBy("quiz_no")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_takers"))
+        .agg(F.sum("n_rows").alias("n_rows"), estimate.alias("approx_takers"))
     )

@@ -34,6 +34,11 @@ def final_score_box_by_grade(spark: SparkSession, tables: str) -> DataFrame:
     return scores.box_by_grade(result_sheet(spark, tables))
 
 
+def final_score_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """The students whom the box plot of their letter shows beyond its whiskers."""
+    return scores.outliers_by_grade(result_sheet(spark, tables))
+
+
 def weighted_components(spark: SparkSession, tables: str) -> DataFrame:
     """Each student's final score split into its weighted contributions, stacked."""
     return scores.weighted_components(result_sheet(spark, tables))
@@ -59,6 +64,11 @@ def failing_students(spark: SparkSession, tables: str) -> DataFrame:
     return students.failing(result_sheet(spark, tables))
 
 
+def borderline_students(spark: SparkSession, tables: str) -> DataFrame:
+    """The students at the edge of a letter, whose marks are worth a second look before grades go out."""
+    return students.borderline(result_sheet(spark, tables))
+
+
 def result_preview(spark: SparkSession, tables: str) -> DataFrame:
     """The first twenty rows of the result sheet, the same on every run."""
     return students.preview(result_sheet(spark, tables))

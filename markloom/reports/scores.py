@@ -1,16 +1,15 @@
 """Reports on the scores of a result sheet: their distribution, and how they relate to each other."""
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markloom.course import FAILING_GRADE, STANDARD_COURSE, Course
 from markloom.functions.scoring import zero_if_negligible
 from markloom.operators import distributions, lines
-from markloom.operators.columns import to_long, with_null_row
-from markloom.operators.quantiles import box_stats
+from markloom.operators.columns import to_long
+from markloom.operators.quantiles import box_outliers, box_stats
 from markloom.plans.scoring import graded
+from markloom.workspace import checkpoint
 
 HISTOGRAM_BINS = 20
 # Merging values within 1/32 of a bandwidth changes a kernel by under 1%, even eight bandwidths from its centre.
@@ -63,11 +62,18 @@ def box_by_grade(results: DataFrame) -> DataFrame:
     return box_stats(results, ["final_grade"], "final_score").withColumnRenamed("n_values", "n_students")
 
 
+def outliers_by_grade(results: DataFrame) -> DataFrame:
+    """The students whom the box plot of their letter shows beyond its whiskers."""
+    students = checkpoint(graded(results).select("sid", "final_grade", "final_score"))
+    return box_outliers(students, ["final_grade"], "final_score")
+
+
 def weighted_components(results: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
     """Each student's weighted contributions, with where each starts and ends in a stacked bar."""
     weights = dict(course.weights)
+    stacked = [component for component in course.components if component in weights]
     entries, base = [], F.lit(0.0)
-    for number, component in enumerate(filter(weights.__contains__, course.components), start=1):
+    for number, component in enumerate(stacked, start=1):
         contribution = F.col(f"{component}_score") * weights[component]
         top = base + F.zeroifnull(contribution)
         entries.append((F.lit(number), F.lit(component), contribution, base, top))
@@ -78,15 +84,8 @@ def weighted_components(results: DataFrame, course: Course = STANDARD_COURSE) ->
 
 def correlations(results: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
     """Pearson's coefficient for each ordered pair of scores, over the students who have both."""
-    scores = [*course.component_scores, "final_score"]
-    pairs = list(combinations_with_replacement(scores, 2))
-    entries = [(F.lit(number), *pair) for number, pair in enumerate(pairs)]
-    stacked = to_long(with_null_row(results.select(scores)), [], ["pair_no", "a", "b"], entries)
-    fits = lines.fit_lines(stacked, ["pair_no"], "a", "b")
-    # One triangle of the matrix is computed, and mirrored.
-    names = F.split(F.lit([" ".join(pair) for pair in pairs])[F.col("pair_no")], " ")
-    mirrored = fits.withColumn("names", F.explode(F.array_distinct(F.array(names, F.reverse(names)))))
-    return mirrored.selectExpr("names[0] AS score_a", "names[1] AS score_b", "n_pairs AS n_students", "correlation")
+    matrix = lines.correlation_matrix(results, [*course.component_scores, "final_score"])
+    return matrix.toDF("score_a", "score_b", "n_students", "correlation")
 
 
 def final_on_quiz_line(results: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from markloom.course import FAILING_GRADE, STANDARD_COURSE, Course
 from markloom.functions.draws import random_rank
-from markloom.functions.scoring import zero_if_negligible
+from markloom.functions.scoring import letter_grade, zero_if_negligible
 from markloom.operators.columns import to_long
 from markloom.operators.ranking import top_rows
 from markloom.plans.scoring import graded
@@ -18,6 +18,22 @@ def failing(results: DataFrame) -> DataFrame:
     )
 
 
+def borderline(results: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+    """The students who owe their letter to rounding up, or who miss a better one by a single percentage point."""
+    letter = F.col("final_grade")
+    if_rounded_down = letter_grade(F.floor(F.col("final_score") * 100), course.bands)
+    with_one_more = letter_grade(F.col("ceiling_score") + 1, course.bands)
+    lifted = if_rounded_down != letter
+    return results.where(lifted | (with_one_more != letter)).select(
+        "sid",
+        "section_id",
+        "final_score",
+        "final_grade",
+        F.when(lifted, "lifted_by_rounding").otherwise("one_point_short").alias("situation"),
+        F.when(lifted, if_rounded_down).otherwise(with_one_more).alias("neighbouring_grade"),
+    )
+
+
 def preview(results: DataFrame, size: int = 20) -> DataFrame:
     """The first rows by ``sid``, so that every run shows the same ones."""
     shown = ["sid", "first_name", "last_name", "section_id", "final_score", "ceiling_score", "final_grade"]
@@ -29,10 +45,8 @@ def scatter_sample(results: DataFrame, per_grade: int = 200, seed: int = 0) -> D
     """A repeatable uniform sample from each letter; ``sample_weight`` is how many students a row stands for."""
     points = graded(results).select("final_grade", "sid", "quiz_score", "final_score")
     drawn = top_rows(points, ["final_grade"], [random_rank(seed, "sid"), "sid"], per_grade)
-    weight = F.col("group_size") / F.least("group_size", F.lit(per_grade))
-    return drawn.select(
-        "final_grade", F.col("place").alias("draw_no"), "sid", "quiz_score", "final_score", weight.alias("sample_weight")
-    )
+    weight = (F.col("group_size") / F.least("group_size", F.lit(per_grade))).alias("sample_weight")
+    return drawn.select("final_grade", F.col("place").alias("draw_no"), "sid", "quiz_score", "final_score", weight)
 
 
 def performance_trends(combined: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
@@ -48,4 +62,5 @@ def performance_trends(combined: DataFrame, course: Course = STANDARD_COURSE) ->
         zero_if_negligible(F.avg(F.when(~early, share))).alias("late_mean"),
         zero_if_negligible(F.regr_slope(share, number)).alias("slope"),
     )
-    return trends.withColumn("trend", F.when(slope > 0, "rising").when(slope < 0, "falling").when(slope == 0, "flat"))
+    direction = F.when(slope > 0, "rising").when(slope < 0, "falling").when(slope == 0, "flat")
+    return trends.withColumn("trend", direction)

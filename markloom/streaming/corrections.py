@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from markloom.plans.corrections import cell_changes
 from markloom.streaming.live_table import LiveTable
 
+SECONDS_PER_DAY = 24 * 3_600
 # A correction that reaches the log more than a day after it was made is late.
-LATE_AFTER_MICROSECONDS = 24 * 3_600 * 1_000_000
+LATE_AFTER_MICROSECONDS = SECONDS_PER_DAY * 1_000_000
 
 
 class LiveLatestCorrections(LiveTable):
     """The current corrected value of every sheet cell. A winner without a value stays, for it clears the cell."""
 
     keys = ["sid", "target_column"]
-    schema = "sid string, target_column string, correction_id bigint, new_points int, new_text string, changed_at timestamp"
+    schema = (
+        "sid string, target_column string, correction_id bigint, new_points int, new_text string, "
+        "changed_at timestamp"
+    )
 
     def updates(self) -> DataFrame:
         winners = cell_changes(self.source).groupBy(*self.keys).agg(F.max("change").alias("winner"))
@@ -28,14 +32,14 @@ class LiveDailyCorrectionCounts(LiveTable):
     schema = "change_day date, target_column string, n_corrections bigint, n_cleared bigint, n_late bigint"
 
     def updates(self) -> DataFrame:
-        changed, logged = F.unix_micros("changed_at"), F.unix_micros("logged_at")
-        day_length = F.lit(24 * 3_600 * 1_000_000)
+        utc_day = F.floor(F.unix_seconds("changed_at") / SECONDS_PER_DAY).cast("int")
+        delay = F.unix_micros("logged_at") - F.unix_micros("changed_at")
         facts = self.source.select(
             "correction_id",
-            F.date_from_unix_date(((changed - F.pmod(changed, day_length)) / day_length).cast("int")).alias("change_day"),
+            F.date_from_unix_date(utc_day).alias("change_day"),
             "target_column",
             (F.isnull("new_points") & F.isnull("new_text")).alias("cleared"),
-            (logged - changed > LATE_AFTER_MICROSECONDS).alias("late"),
+            (delay > LATE_AFTER_MICROSECONDS).alias("late"),
         )
         return (
             facts.dropDuplicates(["correction_id"])

@@ -37,9 +37,9 @@ class LiveFinalGrades(LiveTable):
 
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         takers, stored = self.stage(batch, "takers"), self.table.read()
+        links = lookup_join(self._roster, takers.select("email").distinct(), ["email"], "left_semi")
         # Once stored, the few roster rows of a small batch are broadcast, and the sheet is only scanned.
-        links = self.stage(lookup_join(self._roster, takers.select("email").distinct(), ["email"], "left_semi"), "links")
-        matched = grade_matches(Sources(links, self._sheet, takers), self._course)
+        matched = grade_matches(Sources(self.stage(links, "links"), self._sheet, takers), self._course)
         regraded = matched.withColumn("taker", F.struct(*TAKER)).select(stored.columns)
 
         earlier = stored.select("sid", "taker", AMBIGUOUS).toDF("sid", "earlier_taker", "was_ambiguous")
@@ -91,5 +91,10 @@ class LiveSectionQuizMeans(LiveTable):
 
 
 def _add_up(figures: DataFrame, keys: list[str]) -> DataFrame:
-    merges = {"n_grades": F.sum, "sum_grades": F.sum, "min_grade": F.min, "max_grade": F.max, "last_delivered_at": F.max}
-    return figures.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    return figures.groupBy(*keys).agg(
+        F.sum("n_grades").alias("n_grades"),
+        F.sum("sum_grades").alias("sum_grades"),
+        F.min("min_grade").alias("min_grade"),
+        F.max("max_grade").alias("max_grade"),
+        F.max("last_delivered_at").alias("last_delivered_at"),
+    )

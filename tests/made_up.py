@@ -261,9 +261,11 @@ def _awkward_uploads(draw: random.Random) -> list[dict]:
                 for sid, name in students
             ],
         }
-        for name in [*map(quiz_file, range(1, 6)), draw.choice([quiz_file(12), "quiz_01_grades.csv", "a.CSV", "é.txt"])]:
+        stray = draw.choice([quiz_file(12), "quiz_01_grades.csv", "a.CSV", "é.txt"])
+        for name in [*map(quiz_file, range(1, 6)), stray]:
             files[name] = [
-                {"Last Name": "Doe", "First Name": first, "Email": f"{sid}@C.example", "Grade": _mostly(draw, "9", *marks)}
+                {"Last Name": "Doe", "First Name": first, "Email": f"{sid}@C.example"}
+                | {"Grade": _mostly(draw, "9", *marks)}
                 for sid, first in draw.choices(students, k=8)
             ]
         rows += [

@@ -33,7 +33,8 @@ def test_later_rules_see_the_results_of_earlier_ones(spark, file_of):
 @pytest.mark.parametrize("inferred", [False, True])
 def test_roster_keys_are_cleaned(spark, file_of, inferred):
     path = file_of(
-        '\N{BYTE ORDER MARK}ID,Name,NetID,Email Address,Section\r\n1,"Doe \\, ""A""", a\tb1 ,Strauß@x,2\r\n2,Roe, ,,\r\n'
+        "\N{BYTE ORDER MARK}ID,Name,NetID,Email Address,Section\r\n"
+        '1,"Doe \\, ""A""", a\tb1 ,Strauß@x,2\r\n2,Roe, ,,\r\n'
     )
     roster = load_roster(spark, path, None) if inferred else load_roster(spark, path)
     assert roster.collect() == [(2, "STRAUSS@X", "AB1"), (None, None, None)]

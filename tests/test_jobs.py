@@ -8,7 +8,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from markloom import STANDARD_COURSE, Course, read_cohort
 from markloom.jobs import course_folders, exports, synthetic

@@ -15,7 +15,7 @@ from markloom.operators.distributions import histogram, kernel_densities
 from markloom.operators.lines import confidence_band, fit_lines
 from markloom.operators.quantiles import box_stats
 from markloom.operators.ranking import SortedRows, max_of, running_totals, sum_of
-from markloom.operators.skew import lookup_join, repeat_rows
+from markloom.operators.skew import crowded_keys, lookup_join, repeat_rows, salted_join
 from markloom.operators.typos import one_edit_pairs
 from markloom.workspace import literal_table, shared_folder
 from tests.comparison import assert_same_rows, plan_of
@@ -84,12 +84,27 @@ def test_a_hot_key_is_split_even_when_joined_with_an_aggregate(spark, settings):
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_pairs_of_a_key_that_is_frequent_on_both_sides_are_formed_by_several_tasks(spark):
+    left = spark.range(3_000).selectExpr("if(id < 2000, -1, nullif(id, 2001)) AS key", "id AS left_id")
+    right = spark.range(1_980, 2_010).selectExpr("if(id < 2000, -1, nullif(id, 2001)) AS key", "id AS right_id")
+    pairs = salted_join(left, right, "key").select("left_id", "right_id", F.spark_partition_id()).collect()
+    expected = [*itertools.product(range(2_000), range(1_980, 2_000)), *((n, n) for n in range(2_000, 2_010))]
+    assert sorted(row[:2] for row in pairs) == [pair for pair in expected if pair != (2_001, 2_001)]
+    assert max(Counter(row[2] for row in pairs).values()) < len(pairs) / 2
+
+
+def test_very_large_groups_are_found_without_counting_every_row(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, NULL, id % 50) AS key")
+    assert crowded_keys(rows, ["key"], 20_000).collect() == [(None,)]
+    assert crowded_keys(rows, ["key"], 20_000, counted="key") is None
+
+
 def test_fingerprints_tell_which_value_is_missing(spark):
     values = [("differ", None, 5.0), ("differ", 5.0, None), ("agree", None, 0.0), ("agree", None, -0.0)]
     rows = with_fingerprint(literal_table(spark, values, "key string, a double, b double"), ["a", "b"], "print")
     agreed = consensus(rows, ["key"], "print").select("key", F.isnotnull("print"))
     assert dict(agreed.collect()) == {"differ": False, "agree": True}
-    assert_same_rows(count_variants(rows, ["key"], "print").collect(), [("differ", 2, 2), ("agree", 2, 1)])
+    assert_same_rows(count_variants(rows, ["key"]).collect(), [("differ", 2, 2), ("agree", 2, 1)])
 
 
 @pytest.mark.parametrize("nodes_per_merge", [2, 1_000])
@@ -99,7 +114,7 @@ def test_components_follow_a_long_chain_to_its_end(spark, monkeypatch, nodes_per
     chain, star = draw.sample(range(200), 200), range(300, 340)
     edges = [*itertools.pairwise(chain), *((star[-1], node) for node in star), (500, 500), (501, None), (0, 199)]
     found = components.connected_components(literal_table(spark, draw.sample(edges, len(edges)), "a int, b int"))
-    assert_same_rows(found.collect(), [*((node, 0) for node in range(1, 200)), *((node, 300) for node in star[1:])])
+    assert_same_rows(found.collect(), [*((node, 0) for node in chain), *((node, 300) for node in star)])
 
 
 def test_one_edit_pairs_are_complete(spark):
