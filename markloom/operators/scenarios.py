@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from markloom.operators.skew import spread, task_count
+
 # The most settings that are written into the plan as a constant.
 MAX_INLINE_SETTINGS = 1_000
 
@@ -21,7 +23,7 @@ def under_each_setting(rows: DataFrame, settings: DataFrame, row_key: str) -> Da
         constant = F.from_json(F.lit(json.dumps([row.asDict() for row in few])), ArrayType(settings.schema))
         return rows.select("*", F.inline(constant))
 
-    shards = rows.sparkSession.sparkContext.defaultParallelism * 4
+    shards = 4 * task_count(rows.sparkSession)
     dealt = rows.withColumn("_shard", F.pmod(F.hash(row_key), F.lit(shards)))
     copied = settings.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    return dealt.join(copied.hint("merge"), "_shard").drop("_shard")
+    return spread(dealt, ["_shard"]).join(copied.hint("merge"), "_shard").drop("_shard")

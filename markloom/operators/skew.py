@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.workspace import literal_table, stage_table
@@ -57,15 +57,13 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     frequent = crowded_keys(left, [key], MAX_UNSALTED_ROWS, counted=key)
     if frequent is None:
         return left.join(right, key)
-    spark = left.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    frequent = frequent.withColumn("_salts", F.lit(min(4 * tasks, MAX_UNSALTED_ROWS)))
+    frequent = frequent.withColumn("_salts", F.lit(min(4 * task_count(left.sparkSession), MAX_UNSALTED_ROWS)))
     salts = F.coalesce("_salts", F.lit(1))
     own_salt = F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     dealt = left.join(frequent, key, "left").select(*left.columns, own_salt.alias("_salt"))
     copied = right.join(frequent, key, "left").select(*right.columns, every_salt.alias("_salt"))
-    return dealt.repartition(tasks, key, "_salt").join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+    return spread(dealt, [key, "_salt"]).join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, copies: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
@@ -75,16 +73,20 @@ def repeat_rows(rows: DataFrame, copies: str, copies_per_task: int = COPIES_PER_
     """
     total, start = F.col(copies), F.col("_start")
     rare = rows.where(total <= copies_per_task).withColumn("_start", F.lit(1).cast("bigint"))
-    frequent = (
-        rows.where(total > copies_per_task)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), total, F.lit(copies_per_task))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_start")
-    )
+    starts = F.explode(F.sequence(F.lit(1), total, F.lit(copies_per_task)))
+    frequent = spread(rows.where(total > copies_per_task).withColumn("_start", starts), [*rows.columns, "_start"])
     numbers = F.sequence(start, F.least(start + (copies_per_task - 1), total))
     return rare.unionByName(frequent).withColumn("copy_no", F.explode(numbers)).drop("_start", copies)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small file scan out to all cores ahead of costly row-wise work; a large one is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out to all cores ahead of work that costs far more than their size suggests.
+
+    Naming the number of partitions keeps adaptive execution from merging them again.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share a stage at full width."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

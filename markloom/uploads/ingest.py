@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markloom.functions.csv_text import is_well_quoted, to_code, to_instant, to_mark
+from markloom.functions.csv_text import to_code, to_instant, to_mark
 from markloom.functions.generators import numbered_elements
 from markloom.functions.keys import lowered_key, roster_key, without_blanks
+from markloom.operators.ranking import running_totals, sum_of
 from markloom.sources.layout import ASSESSMENT_NUMBER, ROSTER_FILE, SHEET_FILE, quiz_number
-from markloom.uploads.records import files_named, named_records, split_header
+from markloom.uploads.records import FILE, files_named, line_blocks, named_records
+from markloom.workspace import checkpoint
 
 ROSTER_COLUMNS = {"ID": "id", "NAME": "full_name", "NETID": "netid", "EMAIL_ADDRESS": "email", "SECTION": "section"}
 SHEET_COLUMNS = {"SID": "sid", "FIRST_NAME": "first_name", "LAST_NAME": "last_name"}
@@ -28,7 +30,7 @@ def quiz_files(files: DataFrame) -> DataFrame:
 
 def roster_rows(files: DataFrame) -> DataFrame:
     """One row per roster record, with cleaned keys. A number that is not plain digits is null."""
-    return named_records(split_header(roster_files(files)), ROSTER_COLUMNS).select(
+    return named_records(line_blocks(roster_files(files)), ROSTER_COLUMNS).select(
         "course_folder",
         "line_no",
         to_code(F.col("id")).cast("bigint").alias("student_number"),
@@ -41,9 +43,9 @@ def roster_rows(files: DataFrame) -> DataFrame:
 
 def quiz_rows(files: DataFrame) -> DataFrame:
     """One row per quiz record. A grade that is no number, such as ``absent``, is kept as ``unreadable_grade``."""
-    headed = split_header(quiz_files(files)).withColumn("quiz_no", quiz_number("file_name"))
+    blocks = line_blocks(quiz_files(files)).withColumn("quiz_no", quiz_number("file_name"))
     grade = to_mark(F.col("grade"))
-    return named_records(headed, QUIZ_COLUMNS).select(
+    return named_records(blocks, QUIZ_COLUMNS).select(
         "course_folder",
         "quiz_no",
         "line_no",
@@ -75,8 +77,8 @@ def sheet_records(files: DataFrame) -> DataFrame:
         )
 
     marked = F.filter(F.array_distinct(names), lambda name: name.rlike(rf"\A(HOMEWORK|EXAM)_{ASSESSMENT_NUMBER}\z"))
-    headed = split_header(sheet_files(files)).withColumn("assessments", F.sort_array(F.transform(marked, describe)))
-    return named_records(headed, SHEET_COLUMNS)
+    blocks = line_blocks(sheet_files(files)).withColumn("assessments", F.sort_array(F.transform(marked, describe)))
+    return named_records(blocks, SHEET_COLUMNS)
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
@@ -97,18 +99,14 @@ def sheet_rows(files: DataFrame) -> DataFrame:
 
 def row_alignment(files: DataFrame) -> DataFrame:
     """Each folder's roster and sheet side by side by position, and whether the two rows name the same login."""
-    headed = split_header(files_named(files, ROSTER_FILE, SHEET_FILE))
-    # With only good records left and the header taken as line 0, a record's line number is its position.
-    records_only = headed.withColumns(
-        {"body": F.filter("body", lambda line: (line != "") & is_well_quoted(line)), "header_line_no": F.lit(0)}
-    )
-    in_roster = F.col("file_name") == ROSTER_FILE
+    in_roster, login = F.col("file_name") == ROSTER_FILE, F.col("login")
+    blocks = line_blocks(files_named(files, ROSTER_FILE, SHEET_FILE))
+    own_login = lowered_key(F.when(in_roster, without_blanks("netid")).otherwise(F.col("sid"))).alias("login")
+    logins = checkpoint(named_records(blocks, {"NETID": "netid", "SID": "sid"}).select(*FILE, "line_no", own_login))
+    row_no = (F.zeroifnull("records_before") + 1).cast("int").alias("row_no")
     return (
-        named_records(records_only, {"NETID": "netid", "SID": "sid"})
-        .groupBy("course_folder", F.col("line_no").alias("row_no"))
-        .agg(
-            F.max(F.when(in_roster, lowered_key(without_blanks("netid")))).alias("roster_netid"),
-            F.max(F.when(~in_roster, F.lower("sid"))).alias("sheet_sid"),
-        )
+        running_totals(logins, FILE, ["line_no"], {"records": sum_of(F.lit(1))})
+        .groupBy("course_folder", row_no)
+        .agg(F.max(F.when(in_roster, login)).alias("roster_netid"), F.max(F.when(~in_roster, login)).alias("sheet_sid"))
         .withColumn("same_student", F.expr("(roster_netid = sheet_sid) IS TRUE"))
     )

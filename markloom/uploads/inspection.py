@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
-from markloom.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER, to_instant
+from markloom.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER, is_well_quoted, split_fields, to_instant
 from markloom.functions.generators import computed_once, numbered_elements
 from markloom.functions.keys import empty_to_null
 from markloom.sources.layout import ASSESSMENT_NUMBER, ROSTER_FILE, SHEET_FILE, quiz_number, required_files
-from markloom.uploads.records import FILE, csv_files, files_named, good_records, split_header
+from markloom.uploads.records import FILE, csv_files, files_named, header_names, line_blocks
 
 # From the narrowest type up. Each numeric type also holds the values of those before it.
 COLUMN_TYPES = ("int", "bigint", "double", "timestamp", "string")
@@ -50,22 +50,21 @@ def folder_readiness(files: DataFrame, course: Course = STANDARD_COURSE) -> Data
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each column of each CSV file. Every record counts."""
-    # A blank record at the header's own line keeps a file without records in the result. It is not counted.
-    headed = split_header(csv_files(files)).withColumns(
-        {"body": F.array_prepend("body", ","), "header_line_no": F.lit(-1)}
-    )
+    good_lines = F.filter("body", lambda line: (line != "") & is_well_quoted(line))
     cells = (
-        good_records(headed)
-        .select(*FILE, "line_no", "fields", numbered_elements("header").alias("index", "text"))
-        .withColumn("value", F.get("fields", F.col("index")))
-        .select(*FILE, "line_no", "index", "text", computed_once(_type_rank(F.col("value"))).alias("rank"))
+        line_blocks(csv_files(files))
+        .select(*FILE, "header", F.explode_outer(good_lines).alias("line"))
+        .withColumn("fields", computed_once(split_fields(F.col("line"))))
+        .select(*FILE, "fields", numbered_elements("header").alias("index", "text"))
+        .withColumn("rank", computed_once(_type_rank(F.get("fields", "index"))))
     )
     narrowest, widest = F.min("rank"), F.max("rank")
     fits_all = (widest <= COLUMN_TYPES.index("double")) | (narrowest == widest)
-    return cells.groupBy(*FILE, (F.col("index") + 1).alias("field_no"), empty_to_null("text").alias("header_text")).agg(
+    column = [*FILE, (F.col("index") + 1).alias("field_no"), empty_to_null("text").alias("header_text")]
+    return cells.groupBy(column).agg(
         F.when(fits_all, F.lit(list(COLUMN_TYPES))[widest]).otherwise("string").alias("inferred_type"),
         F.count("rank").alias("n_values"),
-        F.count_if(F.isnull("rank") & (F.col("line_no") > 0)).alias("n_nulls"),
+        (F.count("fields") - F.count("rank")).alias("n_nulls"),
     )
 
 
@@ -101,7 +100,7 @@ def audit_sheet_headers(files: DataFrame) -> DataFrame:
     same_name = Window.partitionBy("course_folder", "category", "assessment_no", "normal_name")
     same_assessment = Window.partitionBy("course_folder", "category", "assessment_no")
     return (
-        split_header(files_named(files, SHEET_FILE))
+        header_names(files_named(files, SHEET_FILE))
         .select("course_folder", numbered_elements("names").alias("index", "normal_name"))
         .select("course_folder", (F.col("index") + 1).alias("field_no"), name, roles.alias("column_role"))
         .withColumn("category", F.when(is_mark, F.lower(F.regexp_extract(name, assessment, 1))))

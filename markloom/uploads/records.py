@@ -1,11 +1,13 @@
 """Splitting uploaded CSV text into a header and records.
 
-Whatever depends only on a file's header is worked out once per file, before its lines are exploded.
+Parsing a line costs far more than moving it, and one file may be larger than thousands of others together. So
+files are first cut into blocks of lines, which are dealt out evenly. Whatever depends only on the header is
+then worked out once per block, before its lines are exploded.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markloom.functions.csv_text import field_at, is_well_quoted, normal_header, split_fields, split_lines
@@ -13,6 +15,7 @@ from markloom.functions.generators import computed_once, numbered_elements
 from markloom.operators.skew import spread
 
 FILE = ("course_folder", "file_name")
+LINES_PER_BLOCK = 500
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -23,58 +26,75 @@ def files_named(files: DataFrame, *names: str) -> DataFrame:
     return files.where(F.col("file_name").isin(*names))
 
 
-def split_header(files: DataFrame) -> DataFrame:
-    """Per file: the ``header`` fields, their normal ``names``, ``header_line_no`` and the ``body`` lines after it.
+def header_names(files: DataFrame) -> DataFrame:
+    """Per file: the normal ``names`` of its header's fields; null if it has no usable header."""
+    return _with_header_line(files).select(*FILE, _normal_names().alias("names"))
 
-    The header is the first line that is not empty. If there is none or it is badly quoted, all four are null.
+
+def line_blocks(files: DataFrame) -> DataFrame:
+    """Per block: its ``body`` lines, ``lines_before`` them in the file, the ``header`` fields and their ``names``.
+
+    A file with a usable header has at least one block, and any other file has none.
     """
-    lines, first = F.col("lines"), F.get(F.array_remove("lines", ""), 0)
-    header_line, header_line_no = F.col("header_line"), F.array_position(lines, F.col("header_line")).cast("int")
+
+    def block(lines_before: Column) -> Column:
+        body = F.slice("lines", lines_before + 1, LINES_PER_BLOCK)
+        return F.struct(lines_before.alias("lines_before"), body.alias("body"))
+
+    header_line_no = F.array_position("lines", F.col("header_line")).cast("int")
+    starts = F.sequence(header_line_no, F.array_size("lines"), F.lit(LINES_PER_BLOCK))
+    blocks = _with_header_line(files).select(*FILE, "header_line", F.inline(F.transform(starts, block)))
     return (
-        spread(files)
-        .select(*FILE, split_lines(F.col("csv_text")).alias("lines"))
-        .withColumn("header_line", first)
-        .withColumn("header_line", F.when(is_well_quoted(header_line), header_line))
-        .select(
-            *FILE,
-            split_fields(header_line).alias("header"),
-            split_fields(normal_header(header_line)).alias("names"),
-            header_line_no.alias("header_line_no"),
-            F.slice(lines, header_line_no + 1, F.array_size(lines)).alias("body"),
-        )
+        spread(blocks, [*FILE, "lines_before"])
+        .withColumns({"header": split_fields(F.col("header_line")), "names": _normal_names()})
+        .drop("header_line")
     )
 
 
-def body_lines(headed: DataFrame) -> DataFrame:
-    """One row per non-empty ``line`` of each file of `split_header`, with its ``line_no``."""
+def _with_header_line(files: DataFrame) -> DataFrame:
+    """A file's ``lines`` and ``header_line``: the first that is not empty, or null if that is badly quoted."""
+    first_line = F.col("first_line")
     return (
-        headed.select("*", numbered_elements("body").alias("line_no", "line"))
-        .where("line <> ''")
-        .withColumn("line_no", F.col("header_line_no") + F.col("line_no") + 1)
-        .drop("body")
+        files.select(*FILE, split_lines(F.col("csv_text")).alias("lines"))
+        .withColumn("first_line", F.get(F.array_remove("lines", ""), 0))
+        .withColumn("header_line", F.when(is_well_quoted(first_line), first_line))
     )
 
 
-def good_records(headed: DataFrame) -> DataFrame:
-    """The well quoted `body_lines`, split into ``fields``."""
-    line = F.col("line")
-    return body_lines(headed).where(is_well_quoted(line)).withColumn("fields", computed_once(split_fields(line)))
+def _normal_names() -> Column:
+    return split_fields(normal_header(F.col("header_line")))
+
 
+def _body_lines(blocks: DataFrame) -> DataFrame:
+    """One row per non-empty ``line`` of each block, with its ``line_no`` in the file."""
+    return (
+        blocks.select("*", numbered_elements("body").alias("line_no", "line"))
+        .where("line <> ''")
+        .withColumn("line_no", F.col("lines_before") + F.col("line_no") + 1)
+        .drop("body")
+    )
 
-def named_records(headed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """`good_records` with a column for each normal header name in ``columns``.
+
+def named_records(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The well quoted lines of `line_blocks` as ``fields``, and a column for each header name in ``columns``.
 
     Of equal headers the first counts. A missing header, like an empty field, gives null.
     """
+    line = F.col("line")
     positions = {f"{column}_at": F.array_position("names", name).cast("int") for name, column in columns.items()}
-    values = {column: field_at("fields", F.col(f"{column}_at")) for column in columns.values()}
-    return good_records(headed.withColumns(positions)).withColumns(values).drop(*positions)
+    return (
+        _body_lines(blocks.withColumns(positions))
+        .where(is_well_quoted(line))
+        .withColumn("fields", computed_once(split_fields(line)))
+        .withColumns({column: field_at("fields", F.col(f"{column}_at")) for column in columns.values()})
+        .drop(*positions)
+    )
 
 
 def all_records(files: DataFrame) -> DataFrame:
     """Every line after a usable header, with its ``parse_status`` and its fields fitted to the header's width."""
     line, fields, width = F.col("line"), F.col("fields"), F.col("width")
-    headed = split_header(csv_files(files)).withColumn("width", F.array_size("header"))
+    blocks = line_blocks(csv_files(files)).withColumn("width", F.array_size("header"))
     status = (
         F.when(F.isnull(fields), "bad_quoting")
         .when(F.array_size(fields) < width, "short")
@@ -84,7 +104,7 @@ def all_records(files: DataFrame) -> DataFrame:
     fitted = F.slice(F.concat(fields, F.array_repeat(F.lit(""), width)), 1, width)
     values = F.transform(fitted, lambda field: F.when(field != "", field))
     return (
-        body_lines(headed)
+        _body_lines(blocks)
         .withColumn("fields", F.when(is_well_quoted(line), split_fields(line)))
         .select(*FILE, "line_no", status.alias("parse_status"), values.alias("field_values"))
     )
