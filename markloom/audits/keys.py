@@ -11,7 +11,7 @@ from markloom.functions.scoring import add_up
 from markloom.operators.columns import to_long, with_text_in
 from markloom.operators.components import connected_components
 from markloom.operators.consensus import count_variants
-from markloom.operators.skew import lookup_join
+from markloom.operators.skew import lookup_join, rows_with_keys
 from markloom.operators.typos import one_edit_pairs
 from markloom.plans.grading import grade_matches
 from markloom.plans.matching import AMBIGUOUS, roster_keys, sheet_marks, strict_sources
@@ -96,7 +96,7 @@ def name_mismatches(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFra
 
     # Links that lead nowhere on the sheet are dropped first, so no join grows beyond the pairs to compare.
     links = roster_keys(cohort.roster).select("sid", "email").distinct()
-    links = lookup_join(links, sheet_names.select("sid").distinct(), ["sid"], "left_semi")
+    links = rows_with_keys(links, sheet_names.select("sid").distinct())
     return (
         lookup_join(lookup_join(links, quiz_names, ["email"]), sheet_names, ["sid"])
         .where("sheet_first_name <> quiz_first_name OR sheet_last_name <> quiz_last_name")
@@ -124,7 +124,7 @@ def mistyped_emails(roster: DataFrame, quizzes: DataFrame) -> DataFrame:
     spellings = quizzes.groupBy("email").count()
     used = spellings.groupBy(match_key("email").alias("quiz_email")).agg(F.sum("count").alias("n_quiz_rows"))
     orphans = checkpoint(used.join(known, F.col("quiz_email") == F.col("roster_email"), "left_anti")).dropna()
-    pairs = one_edit_pairs(orphans.select("quiz_email"), known)
+    pairs = checkpoint(one_edit_pairs(orphans.select("quiz_email"), known))
     candidates = pairs.groupBy("quiz_email").agg(F.count("roster_email").alias("n_candidates"))
     return pairs.join(orphans, "quiz_email").join(candidates, "quiz_email")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
+from markloom.operators.skew import lookup_join
 from markloom.plans.corrections import apply_changes, change_column, winning_changes
 from markloom.plans.scoring import score_students
 from markloom.sources.keyed_table import KeyedTable
@@ -71,12 +72,11 @@ class GradeStore:
 
 def rejected_corrections(corrections: DataFrame, students: DataFrame) -> DataFrame:
     """The corrections that cannot change a grade, each once, with their ``problem``."""
-    known = students.select(F.col("sid").alias("known_sid"))
-    problem = F.when(F.isnull("known_sid"), "unknown_student").when(
-        ~F.col("target_column").isin(points_columns(students.columns)), "not_a_points_column"
-    )
+    known = students.selectExpr("sid AS login", "true AS is_known")
+    is_points = F.col("target_column").isin(points_columns(students.columns))
+    problem = F.when(F.isnull("is_known"), "unknown_student").when(~is_points, "not_a_points_column")
     return (
-        corrections.join(known, F.lower("sid") == F.col("known_sid"), "left")
+        lookup_join(corrections.withColumn("login", F.lower("sid")), known, ["login"], "left")
         .select("correction_id", "sid", "target_column", problem.alias("problem"))
         .dropna(subset="problem")
         .distinct()

@@ -31,9 +31,14 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int, counted: str
     return literal_table(rows.sparkSession, listed, crowded.schema) if listed else None
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``."""
+    return lookup_join(rows, keys, keys.columns, "left_semi")
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is not among ``keys``, and those whose key is."""
-    return lookup_join(rows, keys, keys.columns, "left_anti"), lookup_join(rows, keys, keys.columns, "left_semi")
+    return lookup_join(rows, keys, keys.columns, "left_anti"), rows_with_keys(rows, keys)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,39 +1,63 @@
-"""Finding all pairs of texts that are one typing mistake apart, without comparing all pairs."""
+"""Finding all pairs of texts that are one typing mistake apart, without comparing all pairs.
+
+Both joins here are marked as merge joins. Spark does not count the rows that a generator adds, and would
+otherwise broadcast a table of keys that is far larger than it estimates.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markloom.operators.skew import rows_with_keys
+
+# How many characters the first, coarse search leaves out at a time.
+STRETCH = 8
+
 
 def one_edit_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """All distinct pairs from two differently named single-column tables that are exactly one edit apart.
+    """All distinct pairs from two single-column tables that are exactly one edit apart, under the same names.
 
     An edit inserts, deletes or replaces a code point, or swaps two neighbours. A known text is indexed whole
     and with a gap in place of each character. A typed text looks up what undoing each possible edit would
     give. The gap's position is part of the key, so texts that share a key are true neighbours and the join
-    is no larger than its result, however many texts share a prefix or a domain.
+    is no larger than its result, however many texts share a prefix or a domain. ``typed`` is read twice.
     """
-    typed_text, known_text, at = F.col(typed.columns[0]), F.col(known.columns[0]), F.col("_at")
+    names = [*typed.columns, *known.columns]
+    typed, known = typed.toDF("text"), known.toDF("text")
+    text, at = F.col("text"), F.col("at")
+    head, tail = F.left(text, at - 1), F.substr(text, at + 1)
 
-    whole_or_gapped = F.when(at == 0, F.xxhash64(known_text)).otherwise(
-        F.xxhash64(F.left(known_text, at - 1), F.substr(known_text, at + 1))
-    )
-    index = _at_each_position(known, 0, F.length(known_text)).select(known_text, whole_or_gapped.alias("_key"))
+    whole_or_gapped = F.when(at == 0, F.xxhash64(text)).otherwise(F.xxhash64(head, tail))
+    places = _nearly_matched(known, typed).withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
+    index = places.select(text.alias("known"), whole_or_gapped.alias("key"))
 
-    head, tail = F.left(typed_text, at - 1), F.substr(typed_text, at + 1)
-    swapped = F.concat(head, F.reverse(F.substr(typed_text, at, F.lit(2))), F.substr(typed_text, at + 2))
+    swapped = F.concat(head, F.reverse(F.substr(text, at, F.lit(2))), F.substr(text, at + 2))
     undone = F.array(
         F.xxhash64(head, tail),  # a wrong character
-        F.xxhash64(head, F.substr(typed_text, at)),  # a missing character
+        F.xxhash64(head, F.substr(text, at)),  # a missing character
         F.xxhash64(F.concat(head, tail)),  # an extra character
         F.xxhash64(swapped),
     )
-    probes = _at_each_position(typed, 1, F.length(typed_text) + 1).withColumn("_key", F.explode(undone))
+    probes = typed.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    hits = probes.withColumn("key", F.explode(undone)).join(index.hint("merge"), "key")
 
     # The keys are hashes, so each hit is confirmed on the texts.
-    confirmed = (F.levenshtein(typed_text, known_text, 1) == 1) | (swapped == known_text)
-    hits = probes.join(index, "_key").where(confirmed & (typed_text != known_text))
-    return hits.select(typed_text, known_text).distinct()
+    confirmed = (F.levenshtein(text, "known", 1) == 1) | (swapped == F.col("known"))
+    return hits.where(confirmed).where("text <> known").select(text, "known").distinct().toDF(*names)
 
 
-def _at_each_position(texts: DataFrame, first: int, last: Column) -> DataFrame:
-    return texts.withColumn("_at", F.explode(F.sequence(F.lit(first), last)))
+def _nearly_matched(known: DataFrame, typed: DataFrame) -> DataFrame:
+    """The known texts that equal some typed text outside one short stretch, as every true neighbour does."""
+    length = F.length("text")
+    wanted = _stretch_keys(typed, F.explode(F.sequence(length - 1, length + 1))).select("key").distinct()
+    return rows_with_keys(_stretch_keys(known, length), wanted.hint("merge")).select("text").distinct()
+
+
+def _stretch_keys(texts: DataFrame, known_length: Column) -> DataFrame:
+    start, length = F.col("start"), F.col("known_length")
+    # A stretch overlaps the next by one character, so that one of them also holds a swap across their border.
+    outside = F.left("text", start), F.right("text", length - start - (STRETCH + 1))
+    return (
+        texts.withColumn("known_length", known_length)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(STRETCH))))
+        .withColumn("key", F.xxhash64(length, *outside))
+    )

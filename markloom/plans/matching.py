@@ -14,10 +14,11 @@ from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import match_key
 from markloom.operators.columns import with_text_in
 from markloom.operators.consensus import consensus, with_fingerprint
-from markloom.operators.skew import crowded_keys, lookup_join, salted_join, split_by_keys
+from markloom.operators.skew import crowded_keys, lookup_join, rows_with_keys, salted_join, split_by_keys
 from markloom.plans.quizzes import NAMES, course_quiz_rows, highest_grades, quiz_takers
 from markloom.sources.cohort import Cohort
 from markloom.sources.layout import mark_columns
+from markloom.workspace import stage_table
 
 AMBIGUOUS = "ambiguous"
 # A login on more roster rows than this is taken to be shared, such as a placeholder.
@@ -122,15 +123,18 @@ def pair_students(sources: Sources, compared: Sequence[str] = ()) -> DataFrame:
 def _shared_login_candidates(sources: Sources) -> DataFrame:
     """The pairs of a link and an entry that may have a taker, without pairing many emails with many names.
 
-    Each link takes its names from whichever of the sheet and the quizzes knows fewer for it.
+    Each link takes its names from whichever of the sheet and the quizzes knows fewer for it. Every table here
+    is read more than once and is usually tiny, so each is stored.
     """
     login, mailbox, names = sources.login, sources.mailbox, list(sources.names)
-    links = consensus(sources.links, [*login, "email"], "_link")
-    entries = consensus(sources.entries, login + names, "_entry")
-    takers = sources.takers.select(mailbox + names)
+    links = stage_table(consensus(sources.links, [*login, "email"], "_link"), "shared-links")
+    entries = stage_table(consensus(sources.entries, login + names, "_entry"), "shared-entries")
+    takers = rows_with_keys(sources.takers.select(mailbox + names), links.select(mailbox).distinct())
+    takers = stage_table(takers, "shared-takers")
 
     counted = lookup_join(links, takers.groupBy(mailbox).agg(F.count("*").alias("_in_quizzes")), mailbox)
     counted = lookup_join(counted, entries.groupBy(login).agg(F.count("*").alias("_in_sheet")), login)
+    counted = stage_table(counted, "shared-name-counts")
     by_sheet = counted.where("_in_sheet <= _in_quizzes").select(links.columns)
     by_quizzes = counted.where("_in_sheet > _in_quizzes").select(links.columns)
     return lookup_join(by_sheet, entries, login).unionByName(

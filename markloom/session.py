@@ -20,6 +20,8 @@ STARTUP_SETTINGS = {
 # Applied only where the cluster or the command line has made no choice.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A skewed join is split even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins skip their sorts where every measured partition of one side is no larger than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams never forget a key, so their state belongs on disk, with only its changes checkpointed.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
-from markloom.operators.skew import lookup_join
+from markloom.operators.skew import lookup_join, rows_with_keys
 from markloom.plans.grading import grade_matches
 from markloom.plans.matching import AMBIGUOUS, Sources, roster_keys, sheet_marks, unambiguous
 from markloom.plans.quizzes import TAKER, course_quiz_rows, quiz_takers
@@ -37,7 +37,7 @@ class LiveFinalGrades(LiveTable):
 
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         takers, stored = self.stage(batch, "takers"), self.table.read()
-        links = lookup_join(self._roster, takers.select("email").distinct(), ["email"], "left_semi")
+        links = rows_with_keys(self._roster, takers.select("email").distinct())
         # Once stored, the few roster rows of a small batch are broadcast, and the sheet is only scanned.
         matched = grade_matches(Sources(self.stage(links, "links"), self._sheet, takers), self._course)
         regraded = matched.withColumn("taker", F.struct(*TAKER)).select(stored.columns)

@@ -1,5 +1,7 @@
 """Grading every uploaded course in one plan. All keys include the folder, so no course affects another."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from markloom.functions.csv_text import to_mark
 from markloom.functions.scoring import share_or_zero
 from markloom.operators.columns import with_text_in
 from markloom.operators.quantiles import exact_quantiles
-from markloom.operators.skew import split_by_keys
+from markloom.operators.skew import rows_with_keys
 from markloom.plans.matching import Sources, match_students, unambiguous
 from markloom.plans.quizzes import NAMES, TAKER, best_grades
 from markloom.plans.scoring import with_final_grade, with_quiz_scores
@@ -46,43 +48,48 @@ def grade_courses(files: DataFrame, course: Course = STANDARD_COURSE) -> DataFra
 
     compared = ["section_number", *course.exam_scores, "homework_score", "quiz_score"]
     students = unambiguous(match_students(sources, compared)).select(*sources.login, *compared)
-    _, in_complete_folders = split_by_keys(students, complete_folders(files, course))
-    return with_final_grade(in_complete_folders, course)
+    return with_final_grade(rows_with_keys(students, complete_folders(files, course)), course)
 
 
 def _sheet_scores(files: DataFrame, course: Course) -> DataFrame:
     """Score each sheet record from its own fields, so that sheets of any width need no reshaping."""
-
-    def mark(index: Column) -> Column:
-        return F.zeroifnull(to_mark(F.get("fields", index)))
-
-    def exam_score(number: int) -> Column:
-        exams = F.filter("assessments", lambda item: (item.category == "exam") & (item.assessment_no == number))
-        exam = F.get(exams, 0)
-        return F.try_divide(mark(exam.points_at), mark(exam.max_at))
-
-    homeworks = F.col("homeworks")
-    earned = F.aggregate(homeworks, F.lit(0.0), lambda so_far, item: so_far + mark(item.points_at))
-    attainable = F.aggregate(homeworks, F.lit(0.0), lambda so_far, item: so_far + mark(item.max_at))
-    averaged = F.col("total_homework")
+    total = share_or_zero(_homework_sum(_points), _homework_sum(_maximum))
     if course.homework_average == HomeworkAverage.MEAN_OF_RATIOS:
-        averaged = F.aggregate(
-            homeworks, F.lit(0.0), lambda so_far, item: so_far + share_or_zero(mark(item.points_at), mark(item.max_at))
-        )
+        averaged = _homework_sum(lambda homework: share_or_zero(_points(homework), _maximum(homework)))
+    else:
+        averaged = F.col("total_homework")
+    average = share_or_zero(averaged, F.array_size("homeworks"))
     return (
         sheet_records(files)
         .withColumn("homeworks", F.filter("assessments", lambda item: item.category == "homework"))
-        .withColumn("total_homework", share_or_zero(earned, attainable))
+        .withColumn("total_homework", total)
         .select(
             "course_folder",
             F.lower("sid").alias("sid"),
             *NAMES,
-            *(exam_score(exam.number).alias(f"{exam.name}_score") for exam in course.exams),
-            F.greatest("total_homework", share_or_zero(averaged, F.array_size(homeworks))).alias("homework_score"),
+            *(_exam_score(exam.number).alias(f"{exam.name}_score") for exam in course.exams),
+            F.greatest("total_homework", average).alias("homework_score"),
         )
     )
 
 
+def _points(assessment: Column) -> Column:
+    return F.zeroifnull(to_mark(F.get("fields", assessment.points_at)))
+
+
+def _maximum(assessment: Column) -> Column:
+    return F.zeroifnull(to_mark(F.get("fields", assessment.max_at)))
+
+
+def _homework_sum(term: Callable[[Column], Column]) -> Column:
+    return F.aggregate("homeworks", F.lit(0.0), lambda so_far, homework: so_far + term(homework))
+
+
+def _exam_score(number: int) -> Column:
+    exam = F.get(F.filter("assessments", lambda item: (item.category == "exam") & (item.assessment_no == number)), 0)
+    return F.try_divide(_points(exam), _maximum(exam))
+
+
 def summarise_courses(grades: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
     """Per folder of `grade_courses`: students, sections, letter counts, and the mean and median final score."""
     students = checkpoint(grades.select("course_folder", "section_number", "final_score", "final_grade"))

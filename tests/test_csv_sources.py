@@ -101,7 +101,8 @@ def test_a_folder_without_quiz_files_is_refused(spark, tmp_path):
 @pytest.mark.parametrize("line_breaks", [False, True])
 @pytest.mark.parametrize("large", [False, True])
 def test_values_survive_the_trip_through_a_file(spark, tmp_path, monkeypatch, settings, large, line_breaks):
-    names = [name for name in AWKWARD_NAMES if line_breaks or name.splitlines() == [name]]
+    texts = [*AWKWARD_NAMES, "\0", "\0a\0", "\N{BYTE ORDER MARK}", "long" * 2_000]
+    names = [name for name in texts if line_breaks or name.splitlines() == [name]]
     rows = [(name, 0.1 * number, name) for number, name in enumerate([*names, None] * 20)]
     schema, path = "first string, score double, last string", str(tmp_path / "rows")
     write_csv(literal_table(spark, rows, schema), path, single_file=True)

@@ -9,14 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from markloom.operators import components, ranking, scenarios
+from markloom.operators import components, ranking, scenarios, typos
 from markloom.operators.consensus import consensus, count_variants, with_fingerprint
 from markloom.operators.distributions import histogram, kernel_densities
 from markloom.operators.lines import confidence_band, fit_lines
 from markloom.operators.quantiles import box_stats
 from markloom.operators.ranking import SortedRows, max_of, running_totals, sum_of
 from markloom.operators.skew import crowded_keys, lookup_join, repeat_rows, salted_join
-from markloom.operators.typos import one_edit_pairs
 from markloom.workspace import literal_table, shared_folder
 from tests.comparison import assert_same_rows, plan_of
 
@@ -117,18 +116,20 @@ def test_components_follow_a_long_chain_to_its_end(spark, monkeypatch, nodes_per
     assert_same_rows(found.collect(), [*((node, 0) for node in chain), *((node, 300) for node in star)])
 
 
-def test_one_edit_pairs_are_complete(spark):
+@pytest.mark.parametrize("stretch", [1, 2, 8])
+def test_one_edit_pairs_are_complete(spark, monkeypatch, stretch):
+    monkeypatch.setattr(typos, "STRETCH", stretch)
     alphabet = "ab\N{GRINNING FACE}"
-    texts = ["".join(letters) for size in range(1, 5) for letters in itertools.product(alphabet, repeat=size)]
+    texts = ["".join(letters) for size in range(1, 8) for letters in itertools.product(alphabet, repeat=size)]
 
     def edits(text):
         cuts = [(text[:at], text[at:]) for at in range(len(text) + 1)]
         changed = {head + new + tail[skip:] for head, tail in cuts for new in ["", *alphabet] for skip in (0, 1)}
         return (changed | {head + tail[1::-1] + tail[2:] for head, tail in cuts}) - {text}
 
-    table = literal_table(spark, zip(texts), "typed string")
-    expected = [(text, other) for text in texts for other in edits(text) & set(texts)]
-    assert_same_rows(one_edit_pairs(table, table.toDF("known")).collect(), expected)
+    typed = ["a", *random.Random(4).sample(texts, 25)]
+    pairs = typos.one_edit_pairs(*(literal_table(spark, zip(side), "text string") for side in (typed, texts)))
+    assert_same_rows(pairs.collect(), [(text, other) for text in typed for other in edits(text) & set(texts)])
 
 
 @pytest.mark.parametrize("most_inline", [1, 1_000])
