@@ -63,7 +63,7 @@ def _synthesize(options: Namespace) -> None:
     """Write a repeatable made-up cohort as the CSV files that grade reads."""
     spark = _spark()
     names = spark.read.parquet(options.names) if options.names else invented_names(spark)
-    write_synthetic_cohort(names, options.size, options.output, options.seed, options.course)
+    write_synthetic_cohort(names, options.size, options.output, options.seed, options.course, options.faulty_percent)
     print(f"Wrote {options.size} students to {options.output}")
 
 
@@ -130,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     synthesize.add_argument("output", help="folder for the CSV files")
     synthesize.add_argument("--size", type=int, required=True, help="number of students")
     synthesize.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    synthesize.add_argument("--faulty-percent", type=int, default=0, help="how often names differ or marks lack")
     synthesize.add_argument("--names", help="Parquet table with first_name and last_name to draw from")
 
     query = add("query", _query)

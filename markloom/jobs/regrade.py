@@ -65,7 +65,9 @@ class GradeStore:
         targets = points_columns(stored.columns)
         changes = [change_column(target) for target in targets]
         incoming = winning_changes(corrections, targets).toDF("sid", *(f"new_{name}" for name in changes))
-        touched = stored.join(incoming, "sid").withColumns({name: F.greatest(name, f"new_{name}") for name in changes})
+        has_news = " OR ".join(f"NOT ({name} <=> greatest({name}, new_{name}))" for name in changes)
+        winners = {name: F.greatest(name, f"new_{name}") for name in changes}
+        touched = stored.join(incoming, "sid").where(has_news).withColumns(winners)
         corrected = apply_changes(touched, targets).fillna(0, targets)
         return score_students(corrected, self._course).select(stored.columns)
 

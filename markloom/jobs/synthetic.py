@@ -12,7 +12,7 @@ from markloom.operators.ranking import SortedRows
 from markloom.plans.enrolment import with_roster_entry
 from markloom.plans.quizzes import NAMES
 from markloom.sources.cohort import Cohort, write_cohort
-from markloom.sources.layout import quiz_file
+from markloom.sources.layout import points_columns, quiz_file
 from markloom.workspace import checkpoint, stage_table
 
 DEFAULT_SEED = 11111
@@ -25,11 +25,22 @@ SYLLABLE_LETTERS = ("bdfghjklmnprstvz", "aeiou")
 
 
 def write_synthetic_cohort(
-    names: DataFrame, size: int, output_folder: str, seed: int = DEFAULT_SEED, course: Course = STANDARD_COURSE
+    names: DataFrame,
+    size: int,
+    output_folder: str,
+    seed: int = DEFAULT_SEED,
+    course: Course = STANDARD_COURSE,
+    faulty_percent: int = 0,
 ) -> DataFrame:
-    """Draw ``size`` students and write their roster, score sheet and quiz files. Returns the students."""
+    """Draw ``size`` students and write their roster, score sheet and quiz files. Returns the students as drawn.
+
+    For trying out the audits, ``faulty_percent`` of the sheet's rows get each of the faults of `with_faults`.
+    """
     students = checkpoint(_with_checked_numbers(draw_students(names, size, seed, course)))
-    write_cohort(as_cohort(students, course), output_folder, course)
+    cohort = as_cohort(students, course)
+    if faulty_percent:
+        cohort = cohort._replace(sheet=with_faults(cohort.sheet, faulty_percent, seed))
+    write_cohort(cohort, output_folder, course)
     return students
 
 
@@ -109,6 +120,19 @@ def as_cohort(students: DataFrame, course: Course = STANDARD_COURSE) -> Cohort:
     return Cohort(roster, roster.withColumns(cells), quizzes)
 
 
+def with_faults(sheet: DataFrame, percent: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Plant two everyday faults: a first name that the quizzes don't know, and a first assessment left unmarked."""
+
+    def is_hit(fault: str) -> Column:
+        return random_integer(seed, fault, "sid", 1, 100) <= percent
+
+    other_name = F.coalesce("middle_name", F.substring("first_name", 1, 1))
+    faulty = {"first_name": F.when(is_hit("other_name"), other_name).otherwise(F.col("first_name"))}
+    for column in points_columns(sheet.columns)[:1]:
+        faulty[column] = F.when(~is_hit("unmarked"), F.col(column))
+    return sheet.withColumns(faulty)
+
+
 def _with_checked_numbers(students: DataFrame) -> DataFrame:
     number = F.col("student_number")
     complaint = F.raise_error(F.concat(F.lit("No seven-digit number for student "), "student_no"))

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from markloom.sources.filesystem import InputError, exists
 from markloom.sources.keyed_table import KeyedTable
 from markloom.workspace import save_table
 
@@ -38,9 +39,12 @@ class LiveTable(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the source at an interval such as ``"1 minute"``, or without one until it is exhausted."""
+        progress = f"{self.folder}/progress"
+        if self.table.version() >= 0 and not exists(self.table.spark, progress):
+            raise InputError(f"{progress} is missing, so the stream cannot tell what its table already holds.")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates().writeStream.outputMode("update").foreachBatch(self._merge).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/progress")
+        return writer.start(checkpointLocation=progress)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the table."""

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from markloom import STANDARD_COURSE, Course, read_cohort
+from markloom import STANDARD_COURSE, Course, grade, load_cohort, read_cohort
 from markloom.jobs import course_folders, exports, synthetic
 from markloom.jobs.final_grades import grade_cohort_files
 from markloom.jobs.grade_reports import write_grade_reports
@@ -196,6 +196,13 @@ def test_drawn_students_are_uniform_independent_and_repeatable(spark, awkward_ta
     assert sorted(synthetic.draw_students(names, 50, seed=2).collect()) != drawn[:50]
 
 
+def test_planted_faults_cost_about_that_share_of_students_their_grade_or_a_mark(spark, tmp_path):
+    synthetic.write_synthetic_cohort(synthetic.invented_names(spark), 1_000, str(tmp_path), faulty_percent=20)
+    first_marks = [row.homework_1 for row in grade(load_cohort(spark, str(tmp_path))).select("homework_1").collect()]
+    assert len(first_marks) == pytest.approx(800, abs=50)
+    assert first_marks.count(0) == pytest.approx(160, abs=50)
+
+
 def test_students_are_drawn_even_without_names(spark, empty_tables):
     drawn = synthetic.draw_students(read_table(spark, empty_tables, "registrations"), 3)
     assert drawn.select("first_name", "middle_name", "last_name").collect() == [(None, None, None)] * 3
@@ -216,3 +223,6 @@ def test_regrading_in_batches_and_after_a_stop_equals_one_run(spark, awkward_tab
     restarted.apply(log.where("correction_id < 200"))
     assert_matches_sql(restarted.grades(), awkward_tables, statement("regraded_students"))
     assert_matches_sql(restarted.rejected(), awkward_tables, statement("rejected_corrections"))
+
+    restarted.apply(log)
+    assert spark.read.parquet(str(max((tmp_path / "grades").iterdir()))).isEmpty()

@@ -7,13 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from markloom.plain_sql import statement
+from markloom.sources.filesystem import InputError
 from markloom.sources.keyed_table import KeyedTable
+from markloom.sources.tables import stream_table
 from markloom.streaming import queries
+from markloom.streaming.uploads import LiveFolderReadiness
 from markloom.workspace import literal_table
 from tests import made_up
 from tests.comparison import assert_matches_sql
 from tests.faults import Stop, stop_before_commit
-from tests.made_up import quiz_row, roster_row, sheet_row
+from tests.made_up import quiz_row, roster_row, sheet_row, upload_row
 
 
 class Deliveries:
@@ -28,8 +31,10 @@ class Deliveries:
             pq.write_table(made_up.arrow_table(name, tables[name]), folder / f"{name}.parquet")
 
     def deliver(self, rows):
-        number = len(list(self._inbox.iterdir()))
-        pq.write_table(made_up.arrow_table(self._growing, rows), self._inbox / f"delivery-{number}.parquet")
+        """Add a file in one step, so that a running stream never sees half of it."""
+        draft = self._inbox.with_name(f"delivery-{len(list(self._inbox.iterdir()))}.parquet")
+        pq.write_table(made_up.arrow_table(self._growing, rows), draft)
+        draft.rename(self._inbox / draft.name)
 
 
 @pytest.mark.parametrize(
@@ -76,6 +81,26 @@ def test_a_batch_that_is_replayed_after_its_merge_counts_once(spark, tmp_path, s
     assert_matches_sql(stream(spark, inbox.tables, str(output)), inbox.tables, statement(expected))
 
 
+def test_a_stream_refuses_a_table_that_it_has_no_progress_for(spark, empty_tables, tmp_path):
+    live = LiveFolderReadiness(stream_table(spark, empty_tables, "course_files"), str(tmp_path))
+    live.table.merge(live.read())
+    with pytest.raises(InputError, match="progress is missing"):
+        live.catch_up()
+
+
+def test_a_running_stream_follows_new_files(spark, tmp_path):
+    inbox = Deliveries(tmp_path / "in", {}, "course_files")
+    live = LiveFolderReadiness(stream_table(spark, inbox.tables, "course_files"), str(tmp_path / "out"))
+    running = live.start(every="100 milliseconds")
+    try:
+        for n_missing, name in [(6, "roster.csv"), (5, "quiz_1_grades.csv")]:
+            inbox.deliver([upload_row("algebra", name, "")])
+            running.processAllAvailable()
+            assert len(live.read().first().missing_files) == n_missing
+    finally:
+        running.stop()
+
+
 def test_a_student_enters_is_regraded_and_leaves_once_ambiguous(spark, tmp_path):
     tables = {"roster": [roster_row("a", "a@x"), roster_row("a", "other@x")], "hw_exam_grades": [sheet_row("a")]}
     inbox = Deliveries(tmp_path / "in", tables, "quiz_grades")
