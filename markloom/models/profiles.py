@@ -5,15 +5,19 @@ changes with the cluster's size. Here the passes start from equal groups by fina
 and can only improve on grouping by that score alone.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
+from markloom.functions.generators import computed_once
 from markloom.functions.scoring import clip_to_unit
 from markloom.plans.scoring import graded
-from markloom.workspace import checkpoint, literal_table
+from markloom.workspace import literal_table, stage_table
 
 # The passes end once no more than this share of students has a nearer centre than their own.
 SETTLED_SHARE = 0.02
@@ -25,7 +29,15 @@ ANCHOR_DIGITS = 10
 
 _SCHEMA = "sid string, final_score double, profile_no int, distance double"
 
-Point = Mapping[str, float]
+Point = list[float]
+
+
+class _Group(NamedTuple):
+    label: int
+    size: int
+    mean_score: float
+    centre: Point
+    n_newcomers: int
 
 
 def student_profiles(results: DataFrame, course: Course = STANDARD_COURSE, n_profiles: int = 4) -> DataFrame:
@@ -34,70 +46,86 @@ def student_profiles(results: DataFrame, course: Course = STANDARD_COURSE, n_pro
     A student's point is their component scores, each limited to 0..1.
     """
     axes = course.component_scores
-    students = checkpoint(graded(results).select("sid", "final_score", *(clip_to_unit(a).alias(a) for a in axes)))
-    centres = _starting_centres(students, axes, n_profiles)
+    points = graded(results).select("sid", "final_score", *(clip_to_unit(axis).alias(axis) for axis in axes))
+    cloud = _Cloud(stage_table(points, "student-points"), axes)
+    centres = cloud.starting_centres(n_profiles)
     if not centres:
         return literal_table(results.sparkSession, [], _SCHEMA)
 
-    label, groups = _settle(students, centres, n_profiles)
+    anchors, groups = cloud.settle(centres, n_profiles)
     ranked = sorted(groups, key=lambda group: (group.mean_score, group.label))
-    profile_no = F.array_position(F.lit([group.label for group in ranked]), label).cast("int")
-    distances = F.array(*(_distance(group.centre.asDict()) for group in ranked))
-    return students.withColumn("profile_no", profile_no).select(
-        "sid", "final_score", "profile_no", distances[F.col("profile_no") - 1].alias("distance")
+    profile_no = F.array_position(F.lit([group.label for group in ranked]), _nearest("to_anchors")).cast("int")
+    measured = cloud.with_distances(to_anchors=anchors, to_centres=[group.centre for group in ranked])
+    return measured.withColumn("profile_no", profile_no).select(
+        "sid", "final_score", "profile_no", F.element_at("to_centres", F.col("profile_no")).alias("distance")
     )
 
 
-def _starting_centres(students: DataFrame, axes: Sequence[str], n_groups: int) -> list[Point]:
-    """The centres of equally large groups by final score. Ties can leave fewer than ``n_groups``."""
-    step = F.floor(clip_to_unit("final_score") * SCORE_STEPS)
-    steps = _summarise(students, axes, step, step)
-    total, seen = sum(step.size for step in steps), 0
-    groups: dict[int, list[Row]] = {}
-    for step in steps:
-        groups.setdefault((seen + step.size // 2) * n_groups // total, []).append(step)
-        seen += step.size
-    return [
-        {axis: sum(s.centre[axis] * s.size for s in group) / sum(s.size for s in group) for axis in axes}
-        for group in groups.values()
-    ]
-
-
-def _settle(students: DataFrame, centres: list[Point], n_profiles: int) -> tuple[Column, list[Row]]:
-    """The expression that labels each student once the passes have settled, and the groups that it makes."""
-    axes, label, groups = list(centres[0]), F.lit(0), []
-    for _ in range(MAX_PASSES):
-        anchors = [{axis: round(centre[axis], ANCHOR_DIGITS) for axis in axes} for centre in centres]
-        if len(anchors) < n_profiles:
-            anchors += _farthest_points(students, anchors)
-        distances = F.array(*map(_distance, anchors))
-        nearest = F.array_position(distances, F.array_min(distances))
-        regrouped = _summarise(students, axes, nearest, label)
-        moved, total = sum(group.n_moved for group in regrouped), sum(group.size for group in regrouped)
-        if len(regrouped) == len(groups) and moved <= SETTLED_SHARE * total:
-            break
-        label, groups, centres = nearest, regrouped, [group.centre.asDict() for group in regrouped]
-    return label, groups
-
-
-def _summarise(students: DataFrame, axes: Sequence[str], label: Column, earlier_label: Column) -> list[Row]:
-    labelled = students.withColumns({"label": label, "earlier_label": earlier_label})
-    groups = labelled.groupBy("label").agg(
-        F.count("*").alias("size"),
-        F.expr("count_if(label <> earlier_label) AS n_moved"),
-        F.avg("final_score").alias("mean_score"),
-        F.struct(*(F.avg(axis).alias(axis) for axis in axes)).alias("centre"),
-    )
-    return sorted(groups.collect(), key=lambda group: group.label)
-
-
-def _farthest_points(students: DataFrame, anchors: list[Point]) -> list[Point]:
-    """The point that lies farthest from all anchors, to start a missing profile; none if all sit on one."""
-    axes, gap = list(anchors[0]), F.array_min(F.array(*map(_distance, anchors)))
-    apart = students.where(gap > 10.0 ** (1 - ANCHOR_DIGITS))
-    return [row.asDict() for row in apart.orderBy(gap.desc(), *axes).select(axes).take(1)]
-
-
-def _distance(centre: Point) -> Column:
-    squares = (f"({axis} - {value!r}D) * ({axis} - {value!r}D)" for axis, value in centre.items())
-    return F.expr(f"sqrt({' + '.join(squares)})")
+def _nearest(distances: str) -> Column:
+    return F.array_position(distances, F.array_min(distances))
+
+
+class _Cloud:
+    """The students' points. Each method that looks at them is one Spark aggregate with a bounded result."""
+
+    def __init__(self, students: DataFrame, axes: Sequence[str]) -> None:
+        self._students = students
+        self._axes = axes
+
+    def starting_centres(self, n_groups: int) -> list[Point]:
+        """The centres of equally large groups by final score. Ties can leave fewer than ``n_groups``."""
+        step_no = F.floor(clip_to_unit("final_score") * SCORE_STEPS)
+        steps = self._groups(self._students, step_no, step_no)
+        total, seen, groups = sum(step.size for step in steps), 0, defaultdict(list)
+        for step in steps:
+            groups[(seen + step.size // 2) * n_groups // total].append(step)
+            seen += step.size
+        return [
+            np.average([step.centre for step in group], axis=0, weights=[step.size for step in group]).tolist()
+            for group in groups.values()
+        ]
+
+    def settle(self, centres: list[Point], n_groups: int) -> tuple[list[Point], list[_Group]]:
+        """The anchors at which the passes settle, and the groups of students who are nearest to them."""
+        anchors, groups = centres, []
+        for _ in range(MAX_PASSES):
+            new_anchors = np.round(centres, ANCHOR_DIGITS).tolist()
+            if len(new_anchors) < n_groups:
+                new_anchors += self._farthest_points(new_anchors)
+            measured = self.with_distances(to_new=new_anchors, to_old=anchors)
+            new_groups = self._groups(measured, _nearest("to_new"), _nearest("to_old"))
+            moved = sum(group.n_newcomers for group in new_groups) / sum(group.size for group in new_groups)
+            if len(new_groups) == len(groups) and moved <= SETTLED_SHARE:
+                break
+            anchors, groups, centres = new_anchors, new_groups, [group.centre for group in new_groups]
+        return anchors, groups
+
+    def with_distances(self, **point_lists: list[Point]) -> DataFrame:
+        """The students with an array of distances for each list of points."""
+        rows = self._students
+        for name, points in point_lists.items():
+            distances = F.expr(f"array({', '.join(map(self._distance_to, range(len(points))))})")
+            # The points enter as a value, not as part of the formula, so that all passes share their compiled code.
+            rows = rows.withColumn("points", computed_once(F.lit(points))).withColumn(name, distances)
+        return rows.drop("points")
+
+    def _distance_to(self, point_no: int) -> str:
+        gaps = [f"({axis} - points[{point_no}][{axis_no}])" for axis_no, axis in enumerate(self._axes)]
+        squares = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return f"sqrt({squares})"
+
+    def _groups(self, rows: DataFrame, label: Column, earlier_label: Column) -> list[_Group]:
+        labelled = rows.withColumns({"label": label, "earlier_label": earlier_label})
+        groups = labelled.groupBy("label").agg(
+            F.count("*"),
+            F.avg("final_score"),
+            F.array(*map(F.avg, self._axes)),
+            F.expr("count_if(label <> earlier_label)"),
+        )
+        return sorted(_Group(*row) for row in groups.collect())
+
+    def _farthest_points(self, anchors: list[Point]) -> list[Point]:
+        """The point that lies farthest from all anchors, to start a missing group; none if all sit on one."""
+        gap = F.array_min("distances")
+        apart = self.with_distances(distances=anchors).where(gap > 10.0 ** (1 - ANCHOR_DIGITS))
+        return [list(row) for row in apart.orderBy(gap.desc(), *self._axes).select(*self._axes).take(1)]

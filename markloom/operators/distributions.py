@@ -69,14 +69,14 @@ def kernel_densities(
     """
     numbers = checkpoint(rows.select(*columns)).unpivot([], list(columns), "series", "value").dropna()
     # One row per column, so both broadcasts below are bounded by the call's arguments.
-    curves = F.broadcast(checkpoint(_curve_settings(numbers, margin)))
+    curves = checkpoint(_curve_settings(numbers, margin))
     value, bandwidth, low, high = (F.col(name) for name in ("value", "bandwidth", "x_low", "x_high"))
 
     if bins_per_bandwidth is None:
         masses = numbers.groupBy("series", "value").agg(F.count("*").alias("mass"))
     else:
         masses = (
-            numbers.join(curves, "series")
+            numbers.join(F.broadcast(curves), "series")
             .groupBy("series", F.floor((value - low) / bandwidth * bins_per_bandwidth))
             .agg(F.avg("value").alias("value"), F.count("*").alias("mass"))
         )
@@ -87,7 +87,7 @@ def kernel_densities(
     x = grid_position(low, high, points)
     distance = (x - value) / bandwidth
     heights = (
-        masses.join(curves, "series")
+        masses.join(F.broadcast(curves), "series")
         .withColumn("point_no", F.explode(F.sequence(first_point, last_point)))
         .groupBy("series", "point_no")
         .agg(F.sum(F.col("mass") * F.exp(distance * distance / -2)).alias("height"))

@@ -42,15 +42,21 @@ def category_scores(combined: DataFrame, catalogue: DataFrame, course: Course =
         .agg(
             F.count("*").alias("n_assessments"),
             F.sum("max_points").alias("attainable"),
-            *highest_by_label("assessment", "max_points", maxima),
+            *highest_by_label("assessment", "double(max_points)", maxima),
         )
     )
-    marks = [(item.points_column, maxima[item.name]) for item in course.assessments]
-    earned = add_up(F.expr(f"nvl2({maximum}, double({points}), 0)") for points, maximum in marks)
-    total_share = earned / F.col("attainable")
-    mean_share = zero_if_negligible(add_up(share_or_zero(*mark) for mark in marks) / F.col("n_assessments"))
+    students = combined.selectExpr("sid", *(f"double({a.points_column}) AS {a.name}" for a in course.assessments))
+    earned = add_up(F.expr(f"nvl2({maximum}, {points}, 0)") for points, maximum in maxima.items())
+    shares = add_up(share_or_zero(points, maximum) for points, maximum in maxima.items())
     return (
-        under_each_setting(combined, categories, "sid")
-        .select("sid", "category", "n_assessments", total_share.alias("total_share"), mean_share.alias("mean_share"))
+        under_each_setting(students, categories, "sid")
+        .select(
+            "sid",
+            "category",
+            "n_assessments",
+            (earned / F.col("attainable")).alias("total_share"),
+            (shares / F.col("n_assessments")).alias("mean_share"),
+        )
+        .withColumn("mean_share", zero_if_negligible(F.col("mean_share")))
         .withColumn("category_score", F.greatest("total_share", "mean_share"))
     )

@@ -38,6 +38,7 @@ def preview(results: DataFrame, size: int = 20) -> DataFrame:
     """The first rows by ``sid``, so that every run shows the same ones."""
     shown = ["sid", "first_name", "last_name", "section_id", "final_score", "ceiling_score", "final_grade"]
     first_rows = results.select(shown).orderBy("sid").limit(size)
+    # The window has no partitions, but sees only the rows that the limit has left.
     return first_rows.select(F.row_number().over(Window.orderBy("sid")).alias("row_no"), *shown)
 
 

@@ -24,6 +24,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins skip their sorts where every measured partition of one side is no larger than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, so a stage over a very wide sheet is better off in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams never forget a key, so their state belongs on disk, with only its changes checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -80,7 +80,7 @@ def load_score_sheet(
     others = [name for name in source.columns if name not in identity + marks and "submission" not in name]
     types = {name: "double" if name in marks else "string" for name in identity + marks + others}
     sheet = source.read(", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
-    return sheet if fractional_points else sheet.withColumns({name: _whole_points(name) for name in marks})
+    return sheet if fractional_points else _with_whole_marks(sheet, marks)
 
 
 def find_quiz_files(spark: SparkSession, folder: str) -> list[int]:
@@ -103,13 +103,24 @@ def load_quiz_files(
 
     files = run_together(spark, [partial(load, layout.quiz_file(number)) for number in numbers])
     quizzes = reduce(DataFrame.unionByName, files)
-    return quizzes if fractional_points else quizzes.withColumn("grade", _whole_points("grade"))
+    if fractional_points:
+        return quizzes
+    return quizzes.withColumn("grade", _whole_points(F.col("grade"), F.lit("grade")))
 
 
-def _whole_points(name: str) -> Column:
+def _whole_points(mark: Column, name: Column) -> Column:
     """Accept ``80.0``, which spreadsheets write for 80, but stop rather than cut ``7.5`` down to 7."""
-    problem = f"concat('{name} holds ', {name}, ', but the course has no fractional points')"
-    return F.expr(f"if({name} <> int({name}), raise_error({problem}), int({name}))")
+    problem = F.format_string("%s holds %s, but the course has no fractional points", name, mark)
+    return F.when(mark != mark.cast("int"), F.raise_error(problem)).otherwise(mark.cast("int"))
+
+
+def _with_whole_marks(sheet: DataFrame, marks: list[str]) -> DataFrame:
+    if not marks:
+        return sheet
+    # One loop checks all marks. A check per column would make the generated code too long for the JVM to compile.
+    checked = F.transform(F.array(*marks), lambda mark, index: _whole_points(mark, F.lit(marks)[index]))
+    unpacked = {name: F.get("_marks", index) for index, name in enumerate(marks)}
+    return sheet.withColumn("_marks", checked).withColumns(unpacked).drop("_marks")
 
 
 def write_roster(roster: DataFrame, folder: str) -> None:

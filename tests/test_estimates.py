@@ -205,6 +205,13 @@ def test_risks_stay_finite_when_early_marks_separate_the_outcomes(cohort_of):
     np.testing.assert_allclose(risks.risk, risks.failed, atol=0.02)
 
 
+def test_there_are_four_profiles_even_if_most_students_tie(cohort_of):
+    shares = [(0.8, 0.8)] * 30 + [(0.1, 0.1), (0.1, 0.9), (0.9, 0.1)]
+    profiles = _by_sid(student_profiles(grade(cohort_of(**plain_students(shares)))))
+    assert profiles.profile_no.tolist() == [4] * 30 + [1, 2, 3]
+    np.testing.assert_allclose(profiles.distance, 0, atol=1e-12)
+
+
 def test_profiles_are_compact_ordered_and_repeatable(results):
     sheet, profiles = _by_sid(graded(results)), _by_sid(student_profiles(results))
     assert profiles.profile_no.equals(_by_sid(student_profiles(_reordered(results))).profile_no)
