@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
-from markloom.functions.keys import match_key
+from markloom.functions.keys import match_key, upper_without_blanks
 from markloom.operators.columns import with_text_in
 from markloom.operators.consensus import consensus, with_fingerprint
 from markloom.operators.skew import crowded_keys, lookup_join, rows_with_keys, salted_join, split_by_keys
@@ -34,7 +34,7 @@ class Sources:
     entries: DataFrame
     """Sheet rows: ``sid`` and the names."""
     takers: DataFrame
-    """One row for each ``email`` and names. Only links or takers, not both, may have a null email."""
+    """One row for each ``email`` and names, none of which is null."""
     names: Sequence[str] = NAMES
     """The columns in which sheet and quizzes must agree."""
     scope: Sequence[str] = ()
@@ -82,11 +82,12 @@ def strict_sources(cohort: Cohort, course: Course = STANDARD_COURSE) -> Sources:
 def lenient_sources(cohort: Cohort, course: Course = STANDARD_COURSE) -> Sources:
     """Like `strict_sources`, but all keys are cleaned as the roster's are, and names play no role."""
     strict = strict_sources(cohort, course)
+    attempts = with_text_in(course_quiz_rows(cohort.quizzes, course), ["email"])
     # Merging each raw spelling first means that it is cleaned once, not once per quiz row.
-    spellings = course_quiz_rows(cohort.quizzes, course).groupBy("email").agg(*highest_grades(course.quiz_numbers))
-    takers = spellings.groupBy(match_key("email")).max().toDF(*spellings.columns).fillna(0)
+    spellings = attempts.groupBy("email").agg(*highest_grades(course.quiz_numbers))
+    takers = spellings.groupBy(F.lower(upper_without_blanks("email"))).max().toDF(*spellings.columns).fillna(0)
     entries = strict.entries.withColumn("sid", match_key("sid")).drop(*NAMES)
-    return Sources(strict.links.dropna(subset="email"), entries, takers, names=())
+    return Sources(strict.links, entries, takers, names=())
 
 
 def match_students(sources: Sources, compared: Sequence[str] | None = None) -> DataFrame:

@@ -84,7 +84,10 @@ def load_csv(
     schema: StructType | str | None = None,
     aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read any CSV with a header and apply the caller's ordered column rules to it."""
+    """Read any CSV with a header and apply the caller's ordered column rules to it.
+
+    The rules and the schema see normalised names: the header ``Email Address`` is the column ``email_address``.
+    """
     return apply_rules(CsvSource(spark, path, aliases).read(schema), rules)
 
 

@@ -42,9 +42,9 @@ class KeyedTable:
         parts = self._live_parts()
         return parts[-1].version if parts else -1
 
-    def read(self) -> DataFrame:
-        """The current rows. Later merges don't change what the returned frame holds."""
-        parts = self._live_parts()
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows now, or after version ``as_of``. Later merges don't change what the returned frame holds."""
+        parts = self._live_parts(as_of)
         if not parts:
             if self._schema is None:
                 raise FileNotFoundError(f"There is no table at {self.path}.")
@@ -77,13 +77,16 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self._schema}, {_VERSION} bigint") if self._schema else self.spark.read
         return reader.parquet(*(part.path for part in parts))
 
-    def _live_parts(self) -> list[_Part]:
+    def _live_parts(self, as_of: int | None = None) -> list[_Part]:
         """The last finished snapshot and the finished changes after it, oldest first."""
         parts: list[_Part] = []
-        for name in reversed(list_names(self.spark, self.path)):
-            match = re.fullmatch(r"(\d+)-(snapshot|changes)", name)
-            if match and exists(self.spark, f"{self.path}/{name}/{_COMMITTED}"):
-                parts.insert(0, _Part(int(match[1]), match[2] == "snapshot", f"{self.path}/{name}"))
-                if parts[0].is_snapshot:
+        for part in reversed(self._all_parts()):
+            if (as_of is None or part.version <= as_of) and exists(self.spark, f"{part.path}/{_COMMITTED}"):
+                parts.insert(0, part)
+                if part.is_snapshot:
                     break
         return parts
+
+    def _all_parts(self) -> list[_Part]:
+        names = (re.fullmatch(r"(\d+)-(snapshot|changes)", name) for name in list_names(self.spark, self.path))
+        return [_Part(int(name[1]), name[2] == "snapshot", f"{self.path}/{name[0]}") for name in names if name]

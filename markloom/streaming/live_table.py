@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from markloom.sources.filesystem import InputError, exists
 from markloom.sources.keyed_table import KeyedTable
@@ -23,6 +24,7 @@ class LiveTable(ABC):
     def __init__(self, source: DataFrame, folder: str) -> None:
         self.source = source
         self.folder = folder
+        self.columns = StructType.fromDDL(self.schema).names
         self.table = KeyedTable(source.sparkSession, f"{folder}/table", self.keys, self.schema)
 
     @abstractmethod

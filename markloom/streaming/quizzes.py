@@ -36,15 +36,15 @@ class LiveFinalGrades(LiveTable):
         return quiz_takers(self.source, self._course)
 
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        takers, stored = self.stage(batch, "takers"), self.table.read()
+        takers = self.stage(batch, "takers")
         links = rows_with_keys(self._roster, takers.select("email").distinct())
         # Once stored, the few roster rows of a small batch are broadcast, and the sheet is only scanned.
         matched = grade_matches(Sources(self.stage(links, "links"), self._sheet, takers), self._course)
-        regraded = matched.withColumn("taker", F.struct(*TAKER)).select(stored.columns)
+        regraded = matched.withColumn("taker", F.struct(*TAKER))
 
-        earlier = stored.select("sid", "taker", AMBIGUOUS).toDF("sid", "earlier_taker", "was_ambiguous")
+        earlier = self.table.read().select("sid", "taker", AMBIGUOUS).toDF("sid", "earlier_taker", "was_ambiguous")
         ambiguous = F.expr(f"({AMBIGUOUS} OR was_ambiguous OR taker <> earlier_taker) IS TRUE")
-        return regraded.join(earlier, "sid", "left").withColumn(AMBIGUOUS, ambiguous).select(stored.columns)
+        return regraded.join(earlier, "sid", "left").withColumn(AMBIGUOUS, ambiguous).select(self.columns)
 
     def read(self) -> DataFrame:
         return unambiguous(self.table.read()).drop("taker")

@@ -30,6 +30,7 @@ class LiveCourseGrades(LiveTable):
     """The grades of each course, added in the batch that brings its last required file.
 
     Until then a folder's files wait in a table of their own, as they are too large for the stream's state.
+    Their text is dropped from it once the course is graded.
     """
 
     keys = ["course_folder", "sid"]
@@ -41,16 +42,21 @@ class LiveCourseGrades(LiveTable):
     def __init__(self, files: DataFrame, folder: str, course: Course = STANDARD_COURSE) -> None:
         super().__init__(files, folder)
         self._course = course
-        self._waiting = KeyedTable(files.sparkSession, f"{folder}/waiting_files", list(FILE), SCHEMAS["course_files"])
+        self.waiting_files = KeyedTable(
+            files.sparkSession, f"{folder}/waiting_files", list(FILE), SCHEMAS["course_files"]
+        )
 
     def updates(self) -> DataFrame:
         return files_named(self.source, *required_files(self._course))
 
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        earlier = self._waiting.read().join(batch, "course_folder", "left_semi")
-        files = self.stage(earlier.join(batch, list(FILE), "left_anti").unionByName(batch), "files")
-        still_waiting = batch.join(complete_folders(files, self._course), "course_folder", "left_anti")
-        self._waiting.merge(still_waiting, batch_no)
-        return grade_courses(files, self._course).select(
-            *self.keys, "section_number", "final_score", "ceiling_score", "final_grade"
-        )
+        # A repeated batch must find the files that were waiting before its first attempt.
+        waiting = self.waiting_files.read(as_of=batch_no - 1).dropna(subset="csv_text")
+        earlier = waiting.join(batch, "course_folder", "left_semi").join(batch, list(FILE), "left_anti")
+        files = self.stage(earlier.unionByName(batch), "files")
+
+        complete = complete_folders(files, self._course)
+        kept = batch.join(complete, "course_folder", "left_anti")
+        released = files.join(complete, "course_folder", "left_semi").drop("csv_text")
+        self.waiting_files.merge(kept.unionByName(released, allowMissingColumns=True), batch_no)
+        return grade_courses(files, self._course).select(self.columns)

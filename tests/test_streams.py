@@ -11,7 +11,7 @@ from markloom.sources.filesystem import InputError
 from markloom.sources.keyed_table import KeyedTable
 from markloom.sources.tables import stream_table
 from markloom.streaming import queries
-from markloom.streaming.uploads import LiveFolderReadiness
+from markloom.streaming.uploads import LiveCourseGrades, LiveFolderReadiness
 from markloom.workspace import literal_table
 from tests import made_up
 from tests.comparison import assert_matches_sql
@@ -101,6 +101,21 @@ def test_a_running_stream_follows_new_files(spark, tmp_path):
         running.stop()
 
 
+def test_a_course_is_graded_when_its_last_file_arrives_and_its_text_then_released(spark, tmp_path):
+    quiz = "Email,First Name,Last Name,Grade\na@x,Ann,Doe,5"
+    inbox = Deliveries(tmp_path / "in", {}, "course_files")
+    live = LiveCourseGrades(stream_table(spark, inbox.tables, "course_files"), str(tmp_path / "out"))
+
+    inbox.deliver([upload_row("algebra", f"quiz_{number}_grades.csv", quiz) for number in range(1, 6)])
+    inbox.deliver([upload_row("algebra", "roster.csv", "NetID,Email Address,Section\nA1,A@X,2")])
+    assert live.catch_up().isEmpty()
+    assert live.waiting_files.read().dropna().count() == 6
+
+    inbox.deliver([upload_row("algebra", "hw_exam_grades.csv", "SID,First Name,Last Name\na1,Ann,Doe")])
+    assert live.catch_up().collect() == [("algebra", "a1", 2, None, None, None)]
+    assert live.waiting_files.read().dropna().isEmpty()
+
+
 def test_a_student_enters_is_regraded_and_leaves_once_ambiguous(spark, tmp_path):
     tables = {"roster": [roster_row("a", "a@x"), roster_row("a", "other@x")], "hw_exam_grades": [sheet_row("a")]}
     inbox = Deliveries(tmp_path / "in", tables, "quiz_grades")
@@ -128,3 +143,4 @@ def test_a_keyed_table_keeps_the_newest_row_across_snapshots_and_stops(spark, tm
         table.merge(literal_table(spark, [(-2, -2)], schema), version)
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
+    assert dict(table.read(as_of=1).collect()) == {0: 1, 1: 1, 2: None}
