@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import json
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import StrEnum
@@ -81,6 +82,9 @@ class Course:
         weighted = [component for component, _ in self.weights]
         if not weighted or len(set(weighted)) < len(weighted) or not known.issuperset(weighted):
             raise ValueError(f"Weights must name some of {sorted(known)}, each once; got {weighted}.")
+        shares = [share for _, share in self.weights]
+        if min(shares) < 0 or not math.isclose(sum(shares), 1):
+            raise ValueError(f"Weights must not be negative and must add up to 1; got {shares}.")
         thresholds = [lowest for _, lowest in self.bands]
         if thresholds != sorted(thresholds, reverse=True):
             raise ValueError(f"Grade bands must be listed from the highest down; got {thresholds}.")

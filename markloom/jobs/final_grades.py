@@ -8,7 +8,7 @@ from markloom.course import STANDARD_COURSE, Course
 from markloom.plans.matching import ambiguous_sids, match_students, strict_sources, unambiguous
 from markloom.plans.scoring import score_students
 from markloom.sources.cohort import load_cohort
-from markloom.sources.csv_files import CsvSource, write_csv
+from markloom.sources.csv_files import CsvSource, reporting_unreadable_input, write_csv
 from markloom.sources.layout import mark_columns
 from markloom.workspace import checkpoint, run_together
 
@@ -25,16 +25,16 @@ def grade_cohort_files(
 ) -> DataFrame:
     """Write the result sheet, and the sids left out as ambiguous, as CSV. Returns the result as read back.
 
-    Nothing is written if a required file or column is missing or a mark is unreadable.
+    Raises `InputError` before anything is written if a file or column is missing or a mark is unreadable.
     """
-    matched = checkpoint(match_students(strict_sources(load_cohort(spark, input_folder, course), course)))
+    with reporting_unreadable_input():
+        cohort = load_cohort(spark, input_folder, course)
+        matched = checkpoint(match_students(strict_sources(cohort, course)))
     outputs = {
-        RESULT_FOLDER: score_students(unambiguous(matched), course),
-        AMBIGUOUS_FOLDER: ambiguous_sids(matched),
+        f"{output_folder}/{RESULT_FOLDER}": score_students(unambiguous(matched), course),
+        f"{output_folder}/{AMBIGUOUS_FOLDER}": ambiguous_sids(matched),
     }
-    run_together(
-        spark, [partial(write_csv, rows, f"{output_folder}/{name}", single_file) for name, rows in outputs.items()]
-    )
+    run_together(spark, [partial(write_csv, rows, path, single_file) for path, rows in outputs.items()])
     return read_results(spark, f"{output_folder}/{RESULT_FOLDER}", course)
 
 

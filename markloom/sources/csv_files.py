@@ -4,8 +4,12 @@ The one exception is empty text, which CSV cannot tell from null and which is re
 """
 
 import csv
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -91,6 +95,19 @@ def load_csv(
     return apply_rules(CsvSource(spark, path, aliases).read(schema), rules)
 
 
+@contextmanager
+def reporting_unreadable_input() -> Iterator[None]:
+    """Around an action: raise `InputError`, instead of a long Spark failure, if a file or a value is unreadable."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        fault = re.search(r"\[(?:FAILED_READ_FILE|USER_RAISED_EXCEPTION)[.\w]*\] (.*?) *SQLSTATE", str(error))
+        if fault is None:
+            raise
+        causes = re.findall(r"^Caused by: \S+ (.*)", str(error), re.MULTILINE)
+        raise InputError(" ".join([fault[1], *causes[-1:]])) from error
+
+
 def with_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The columns that ``headers`` maps to, in that order and under those headers."""
     return rows.select(*headers.values()).toDF(*headers)

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 
 class InputError(ValueError):
-    """A required file or column is missing, or cannot be told from another."""
+    """A required file, column or value is missing or cannot be read."""
 
 
 def require_path(spark: SparkSession, path: str) -> None:

@@ -37,6 +37,8 @@ def test_json_keeps_the_order_of_weights_and_the_other_defaults():
         ({"quiz_maxima": (10, 0)}, "positive maximum"),
         ({"weights": (("exam_4", 1.0),)}, "Weights must name"),
         ({"weights": (("quiz", 0.5), ("quiz", 0.5))}, "each once"),
+        ({"weights": (("quiz", 0.5), ("homework", 0.4))}, "add up to 1"),
+        ({"weights": (("quiz", 1.5), ("homework", -0.5))}, "not be negative"),
         ({"bands": (("A", 80), ("B", 90))}, "highest down"),
     ],
 )

@@ -68,6 +68,17 @@ def test_missing_input_stops_grading_before_it_writes(spark, cohort_of, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(("mark", "complaint"), [("absent", "quiz_2_grades.*absent"), ("7.5", "grade holds 7.5")])
+def test_an_unreadable_mark_stops_grading_before_it_writes(spark, cohort_of, tmp_path, mark, complaint):
+    write_cohort(cohort_of(**plain_students([(1, 1)])), f"{tmp_path}/in")
+    # A made-up delivery with a mark that the course cannot count.
+    late_part = tmp_path / "in" / "quiz_2_grades.csv" / "part-late.csv"
+    late_part.write_text(f"Last Name,First Name,Email,Grade\nDoe,Ann,ann1@campus.example,{mark}\n")
+    with pytest.raises(InputError, match=complaint):
+        grade_cohort_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_reports_describe_the_written_result_and_replace_earlier_ones(spark, awkward_tables, awkward_results, tmp_path):
     write_csv(awkward_results.repartition(3), f"{tmp_path}/results")
     catalogue = read_table(spark, awkward_tables, "assessments")

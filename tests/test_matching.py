@@ -1,5 +1,10 @@
 """Who is matched, who is left out, and what shared keys cost."""
 
+import random
+from collections import defaultdict
+from functools import reduce
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +13,9 @@ from markloom.operators import skew
 from markloom.plain_sql import statement
 from markloom.plans import matching
 from markloom.plans.grading import STAGES
-from tests.comparison import assert_matches_sql
+from markloom.plans.quizzes import TAKER, quiz_sheet
+from markloom.workspace import literal_table
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import quiz_row, roster_row, sheet_row
 
 
@@ -67,6 +74,49 @@ def test_shared_and_ordinary_logins_are_matched_alike(
     assert_matches_sql(combined, awkward_tables, statement("combined_student_sheet"))
 
 
+def _brute_force_matches(links, entries, takers):
+    """Each login's set of different matches, by trying every combination of rows."""
+    matches = defaultdict(set)
+    for (sid, email, section), (entry_sid, name, mark), (*taker, quiz) in product(links, entries, takers):
+        if sid is not None and sid == entry_sid and [email, name] == taker:
+            matches[sid].add((name, email, section, mark, quiz))
+    return matches
+
+
+@pytest.mark.parametrize("shared_above", [1, 16])
+def test_thousands_of_tiny_cohorts_match_as_by_brute_force(spark, as_on_a_cluster, monkeypatch, shared_above):
+    monkeypatch.setattr(matching, "SHARED_LOGIN_ROWS", shared_above)
+    draw, sides, expected = random.Random(5), ([], [], []), []
+    for cohort in range(2_000):
+        links = draw.choices(list(product(["s", "t", None], ["e", "f", None], [1, None])), k=draw.randrange(7))
+        entries = draw.choices(list(product(["s", "t", None], ["m", "n", None], [1, None])), k=draw.randrange(7))
+        takers = [(*taker, draw.randrange(2)) for taker in draw.sample(list(product("ef", "mn")), draw.randrange(5))]
+        for side, rows in zip(sides, (links, entries, takers)):
+            side.extend((cohort, *row) for row in rows)
+        for sid, found in _brute_force_matches(links, entries, takers).items():
+            expected.append((cohort, sid, *found.pop()) if len(found) == 1 else (cohort, sid))
+
+    schemas = [
+        "sid string, email string, section int",
+        "sid string, name string, mark int",
+        "email string, name string, quiz int",
+    ]
+    tables = [literal_table(spark, rows, f"cohort int, {schema}") for rows, schema in zip(sides, schemas)]
+    matched = matching.match_students(matching.Sources(*tables, names=["name"], scope=["cohort"]))
+    assert_same_rows([row[:2] if row.ambiguous else row[:-1] for row in matched.collect()], expected)
+
+
+def test_the_quiz_sheet_equals_a_chain_of_full_outer_joins(spark, awkward_tables):
+    rows = read_cohort(spark, awkward_tables).quizzes.replace("", None).withColumn("email", F.lower("email"))
+    once_per_quiz = rows.groupBy(*TAKER, "file_name").agg(F.max("grade").alias("grade"))
+    files = [
+        once_per_quiz.where(f"file_name = 'quiz_{n}_grades.csv'").selectExpr(*TAKER, f"grade AS quiz_{n}_grades")
+        for n in (1, 2, 3)
+    ]
+    joined = reduce(lambda sheet, file: sheet.join(file, list(TAKER), "full"), files)
+    assert_same_rows(quiz_sheet(once_per_quiz, [1, 2, 3]).collect(), joined.collect())
+
+
 def test_a_hot_login_and_a_hot_email_do_not_multiply(spark, as_on_a_cluster):
     """Joining these rows by login alone, or by email alone, would form 1.6 billion pairs."""
     students = spark.range(120_000).selectExpr(
