@@ -5,12 +5,14 @@ and Beyond" (2014). They never add edges, and shorten a chain geometrically rath
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markloom.operators.skew import lookup_join
+from markloom.operators.columns import to_long
+from markloom.operators.skew import lookup_join, rows_with_keys, split_by_keys
 from markloom.workspace import stage_table
 
 # How many nodes a task holds in memory while it merges the edges that it happens to see together.
@@ -20,14 +22,22 @@ NODES_PER_MERGE = 500_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column table of edges: each ``node`` that has a neighbour, and the least it can reach as ``root``.
 
-    The passes run until nothing is left to do, however long the chains.
+    A component is set aside as soon as it has become a star, so later passes see only the remaining chains.
+    They run until none is left, however long the chains are.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
-    links = stage_table(_merge_within_tasks(links, NODES_PER_MERGE), "components")
-    while not _are_stars(links):
-        links = stage_table(_small_star(_large_star(links)), "components")
-    return links.unionByName(links.selectExpr("root AS node", "root").distinct())
+    finished = []
+    while True:
+        links = stage_table(_merge_within_tasks(links, NODES_PER_MERGE), "components")
+        unfinished = stage_table(_unfinished_roots(links), "unfinished-components")
+        if unfinished.isEmpty():
+            break
+        stars, chains = split_by_keys(links, unfinished)
+        finished.append(stars)
+        links = _small_star(_large_star(chains))
+    stars = reduce(DataFrame.unionByName, finished, links)
+    return stars.unionByName(stars.selectExpr("root AS node", "root").distinct())
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -44,11 +54,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return lookup_join(links, least, ["node"]).select(moved, "least").toDF("node", "root").distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
-    ends = links.unpivot([], ["node", "root"], "role", "vertex")
-    roles = ends.groupBy("vertex").agg(F.expr("count(*) > 1 AND bool_or(role = 'node')").alias("unsettled"))
-    return roles.where("unsettled").isEmpty()
+def _unfinished_roots(links: DataFrame) -> DataFrame:
+    """The roots that are not the centre of a star: they have a root themselves, or a node with another link."""
+    ends = to_long(links, ["root"], ["vertex", "has_root"], [("node", F.lit(True)), ("root", F.lit(False))])
+    joints = ends.groupBy("vertex").agg(F.expr("count(*) > 1 AND bool_or(has_root) AS is_joint")).where("is_joint")
+    return rows_with_keys(ends, joints.select("vertex")).select("root").distinct()
 
 
 def _merge_within_tasks(links: DataFrame, max_nodes: int) -> DataFrame:
