@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -26,6 +27,8 @@ from markloom.workspace import save_table
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="markloom: %(message)s")
+    logging.getLogger("markloom").setLevel(logging.INFO)
     try:
         options.run(options)
     except InputError as error:

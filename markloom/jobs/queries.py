@@ -8,61 +8,61 @@ from markloom.plans.matching import combine
 from markloom.plans.queries import result_sheet
 from markloom.sources.cohort import read_cohort
 from markloom.sources.tables import read_table
-from markloom.workspace import scratch_folder
+from markloom.workspace import output_folder
 
 
 def course_folders_grading_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Grade every uploaded course from its own files and write the results."""
-    output = output or scratch_folder(spark, "course-grades")
+    output = output_folder(spark, output, "course-grades")
     return course_folders.grade_course_folders(spark, f"{tables}/course_files.parquet", output)
 
 
 def course_roster_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the uploaded rosters into one typed table with cleaned keys."""
-    output = output or scratch_folder(spark, "rosters")
+    output = output_folder(spark, output, "rosters")
     return course_folders.ingest_rosters(read_table(spark, tables, "course_files"), output)
 
 
 def course_sheet_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the uploaded score sheets, whatever their widths, into one long typed table."""
-    output = output or scratch_folder(spark, "sheets")
+    output = output_folder(spark, output, "sheets")
     return course_folders.ingest_sheets(read_table(spark, tables, "course_files"), output)
 
 
 def course_quiz_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the uploaded quiz files into one typed table."""
-    output = output or scratch_folder(spark, "quizzes")
+    output = output_folder(spark, output, "quizzes")
     return course_folders.ingest_quizzes(read_table(spark, tables, "course_files"), output)
 
 
 def roster_export_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the sign-up forms into roster entries and write the roster file."""
-    output = output or scratch_folder(spark, "roster-export")
+    output = output_folder(spark, output, "roster-export")
     return exports.export_roster(read_table(spark, tables, "registrations"), output)
 
 
 def score_sheet_export_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the wide score sheet as CSV, sorted by name."""
-    output = output or scratch_folder(spark, "sheet-export")
+    output = output_folder(spark, output, "sheet-export")
     return exports.export_score_sheet(read_table(spark, tables, "hw_exam_grades"), output)
 
 
 def quiz_files_export_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write one CSV per quiz, each in a repeatable shuffled order."""
-    output = output or scratch_folder(spark, "quiz-export")
+    output = output_folder(spark, output, "quiz-export")
     return exports.export_quiz_files(read_table(spark, tables, "quiz_grades"), output)
 
 
 def synthetic_cohort_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write a test cohort as large as the roster, with names drawn from the sign-up forms."""
-    output = output or scratch_folder(spark, "synthetic-cohort")
+    output = output_folder(spark, output, "synthetic-cohort")
     size = read_table(spark, tables, "roster").count()
     return write_synthetic_cohort(read_table(spark, tables, "registrations"), size, output)
 
 
 def regrade_upsert_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge the correction log into the stored grades, which are first made if there are none. Safe to repeat."""
-    store = regrade.GradeStore(spark, output or scratch_folder(spark, "regrade"))
+    store = regrade.GradeStore(spark, output_folder(spark, output, "regrade"))
     if not store.exists():
         store.create(result_sheet(spark, tables))
     store.apply(read_table(spark, tables, "sheet_corrections"))

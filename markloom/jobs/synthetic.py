@@ -15,12 +15,14 @@ from markloom.sources.cohort import Cohort, write_cohort
 from markloom.sources.layout import points_columns, quiz_file
 from markloom.workspace import checkpoint, stage_table
 
+# The seed of the standard test cohort, and its first and last section.
 DEFAULT_SEED = 11111
 SECTIONS = (1, 3)
 # The lowest mark that is drawn, in percent of the maximum.
 LOWEST_PERCENT = {"homework": 60, "exam": 60, "quiz": 40}
 # The column of the given names that each of a student's names is drawn from.
 NAME_POOLS = {"first_name": "first_name", "middle_name": "first_name", "last_name": "last_name"}
+# An invented syllable is one of these consonants and one of these vowels.
 SYLLABLE_LETTERS = ("bdfghjklmnprstvz", "aeiou")
 
 
@@ -35,6 +37,7 @@ def write_synthetic_cohort(
     """Draw ``size`` students and write their roster, score sheet and quiz files. Returns the students as drawn.
 
     For trying out the audits, ``faulty_percent`` of the sheet's rows get each of the faults of `with_faults`.
+    Logins have five digits, so beyond 100,000 students a few repeat, and grading reports those as ambiguous.
     """
     students = checkpoint(_with_checked_numbers(draw_students(names, size, seed, course)))
     cohort = as_cohort(students, course)

@@ -1,7 +1,5 @@
 """The grading steps, run on a folder of Parquet tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from markloom.course import STANDARD_COURSE
@@ -9,9 +7,7 @@ from markloom.plans import alternatives, catalogue, corrections, enrolment, matc
 from markloom.plans.grading import GradingRun, grade
 from markloom.sources.cohort import read_cohort
 from markloom.sources.tables import read_table
-from markloom.workspace import checkpoint, save_table, scratch_folder
-
-log = logging.getLogger(__name__)
+from markloom.workspace import checkpoint, output_folder, save_table
 
 
 def result_sheet(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,6 +123,4 @@ def roster_with_registrations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _set_aside(rows: DataFrame, output: str | None, name: str) -> None:
-    path = f"{output}/{name}" if output else scratch_folder(rows.sparkSession, name)
-    save_table(rows, path)
-    log.info("Wrote %s to %s", name, path)
+    save_table(rows, f"{output_folder(rows.sparkSession, output, name)}/{name}")

@@ -9,42 +9,42 @@ from markloom.sources.tables import read_table, stream_table
 from markloom.streaming.corrections import LiveDailyCorrectionCounts, LiveLatestCorrections
 from markloom.streaming.quizzes import LiveFinalGrades, LiveSectionQuizMeans
 from markloom.streaming.uploads import LiveCourseGrades, LiveFolderReadiness
-from markloom.workspace import scratch_folder
+from markloom.workspace import output_folder
 
 
 def stream_final_grades(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the final grades current while quiz results arrive."""
-    output = output or scratch_folder(spark, "live-final-grades")
+    output = output_folder(spark, output, "live-final-grades")
     roster, sheet = read_table(spark, tables, "roster"), read_table(spark, tables, "hw_exam_grades")
     return LiveFinalGrades(stream_table(spark, tables, "quiz_grades"), roster, sheet, output).catch_up()
 
 
 def stream_section_quiz_means(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep each section's quiz count, mean and extremes current while deliveries arrive."""
-    output = output or scratch_folder(spark, "live-section-means")
+    output = output_folder(spark, output, "live-section-means")
     roster = read_table(spark, tables, "roster")
     return LiveSectionQuizMeans(stream_table(spark, tables, "quiz_grades"), roster, output).catch_up()
 
 
 def stream_latest_corrections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the corrected value of every sheet cell current while the log arrives."""
-    output = output or scratch_folder(spark, "live-corrections")
+    output = output_folder(spark, output, "live-corrections")
     return LiveLatestCorrections(stream_table(spark, tables, "sheet_corrections"), output).catch_up()
 
 
 def stream_daily_correction_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Count corrections per day and sheet column as they arrive, to spot marking trouble."""
-    output = output or scratch_folder(spark, "live-correction-counts")
+    output = output_folder(spark, output, "live-correction-counts")
     return LiveDailyCorrectionCounts(stream_table(spark, tables, "sheet_corrections"), output).catch_up()
 
 
 def stream_course_folder_readiness(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Watch uploads arrive and tell when each course has all the files that grading needs."""
-    output = output or scratch_folder(spark, "live-readiness")
+    output = output_folder(spark, output, "live-readiness")
     return LiveFolderReadiness(stream_table(spark, tables, "course_files"), output).catch_up()
 
 
 def stream_course_grades(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Grade each course exactly once, as soon as its last required file has arrived."""
-    output = output or scratch_folder(spark, "live-course-grades")
+    output = output_folder(spark, output, "live-course-grades")
     return LiveCourseGrades(stream_table(spark, tables, "course_files"), output).catch_up()

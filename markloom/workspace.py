@@ -1,5 +1,6 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results on shared storage, where they outlive any executor, and actions run side by side."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
 
@@ -39,6 +42,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/markloom/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
+    """The folder that the caller has chosen, or else a new one in the shared folder."""
+    folder = chosen or scratch_folder(spark, label)
+    log.info("Writing %s to %s", label, folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them, so that several passes don't repeat the work behind them."""
     shared_folder(rows.sparkSession)
