@@ -16,6 +16,8 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
+    # A join that has lost its keys fails instead of pairing all rows.
+    "spark.sql.crossJoin.enabled": "false",
     # No result may depend on the session's time zone, so the tests run in an unusual one.
     "spark.sql.session.timeZone": "Pacific/Chatham",
     # Many short jobs finish sooner without the JVM's optimising compiler.
