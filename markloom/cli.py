@@ -132,8 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     synthesize = add("synthesize", _synthesize, with_course)
     synthesize.add_argument("output", help="folder for the CSV files")
     synthesize.add_argument("--size", type=int, required=True, help="number of students")
-    synthesize.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    synthesize.add_argument("--faulty-percent", type=int, default=0, help="how often names differ or marks lack")
+    synthesize.add_argument("--seed", type=int, default=DEFAULT_SEED, help="the same seed gives the same students")
+    synthesize.add_argument("--faulty-percent", type=int, default=0, help="percent of rows given each kind of fault")
     synthesize.add_argument("--names", help="Parquet table with first_name and last_name to draw from")
 
     query = add("query", _query)

@@ -44,6 +44,8 @@ def bootstrap_band(rows: DataFrame, key: str, x: str, y: str, resamples: int = R
         random_rank(seed, key).alias("seed"), (F.col(x) - line.mean_x).alias("x"), (F.col(y) - line.mean_y).alias("y")
     )
     sums = _resample_sums(centred, resamples).groupBy("resample").agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+    # Each resample's line, from its five sums, at each point of the grid.
     n, sum_x, sum_y, sum_xx, sum_xy = map(F.col, _SUMS)
     spread = n * sum_xx - sum_x * sum_x
     position = grid_position(F.lit(line.min_x), F.lit(line.max_x), BAND_POINTS)

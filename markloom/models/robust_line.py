@@ -31,6 +31,7 @@ def fit_huber_line(rows: DataFrame, x: str, y: str, threshold: float = HUBER_THR
 
 
 def _descend(points: DataFrame, line: np.ndarray, threshold: float) -> Row:
+    """Improve a line, given as its level at x = 0 and its slope, until a pass no longer lowers the loss."""
     best = _best_of(points, [line], threshold)
     while True:
         pull = np.array(best.pull)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from markloom.workspace import literal_table, stage_table
 
+# The most copies of one row that are made in one piece.
 COPIES_PER_TASK = 100_000
+# A key on more left rows than this is salted in a many-to-many join.
 MAX_UNSALTED_ROWS = 1_000
 # The most crowded keys that are written into a plan as constants.
 MAX_LISTED_KEYS = 1_000
