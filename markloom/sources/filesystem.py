@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark is set up to reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,10 +34,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Fails if it is already there."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file. Fails if it is already there."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+class OwnFolder:
+    """A folder that this run has created under a name that was free. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise OSError(f"Could not create {path} as a new folder.")
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

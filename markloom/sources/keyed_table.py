@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markloom.sources.filesystem import create_marker, exists, list_names
+from markloom.sources.filesystem import create_file, exists, list_names
 from markloom.workspace import literal_table
 
 _COMMITTED = "_COMMITTED"
@@ -68,7 +68,7 @@ class KeyedTable:
             rows = self._overlay(self.read(), rows)
         folder = f"{self.path}/{version:012d}-{kind}"
         rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(folder, mode="overwrite")
-        create_marker(self.spark, f"{folder}/{_COMMITTED}")
+        create_file(self.spark, f"{folder}/{_COMMITTED}")
 
     def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
         return rows.join(newer, self.keys, "left_anti").unionByName(newer).select(rows.columns)

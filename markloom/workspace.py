@@ -1,10 +1,18 @@
 """Intermediate results on shared storage, where they outlive any executor, and actions run side by side."""
 
+import atexit
+import io
 import logging
+import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from markloom.sources.filesystem import OwnFolder, create_file
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,11 +30,16 @@ MAX_CONCURRENT_ACTIONS = 12
 
 Result = TypeVar("Result")
 
+# The tables staged inside the innermost `temporary_tables` block, if there is one.
+_temporary: ContextVar[list[OwnFolder] | None] = ContextVar("temporary_tables", default=None)
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results.
 
-    Only a session that runs on one machine may fall back to a temporary folder.
+    Only a session that runs on one machine may fall back to a temporary folder, which goes when Python ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -32,6 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="markloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -62,8 +78,59 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stage_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like `checkpoint`, but later plans know the table's true size and read only the columns they use."""
-    return save_table(rows, scratch_folder(rows.sparkSession, label))
+    """Like `checkpoint`, but later plans know the table's true size and read only the columns they use.
+
+    The table is removed when the surrounding `temporary_tables` block ends, or else with the application.
+    """
+    return save_table(rows, _staging_folder(rows.sparkSession, label))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage what ``compute`` returns, and remove every table that it has staged on the way."""
+    path = _staging_folder(spark, label)
+    with temporary_tables():
+        return save_table(compute(), path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that are staged inside the block when it ends."""
+    folders: list[OwnFolder] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+def _staging_folder(spark: SparkSession, label: str) -> str:
+    folder = OwnFolder(spark, scratch_folder(spark, label))
+    if (folders := _temporary.get()) is None:
+        folder.remove_at_exit()
+    else:
+        folders.append(folder)
+    return folder.path
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package, whether or not the executors have it installed."""
+    package = Path(__file__).parent
+    application = spark.sparkContext.applicationId
+    with _shipping:
+        # A package that is no folder came in an archive, which Spark hands out itself.
+        if application in _shipped_to or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = OwnFolder(spark, scratch_folder(spark, "library"))
+        folder.remove_at_exit()
+        path = f"{folder.path}/markloom-{uuid.uuid4().hex}.zip"
+        create_file(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(application)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -76,5 +143,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that the tail of one leaves no executor idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -15,9 +15,9 @@ class Stop(Exception):
 def stop_before_commit(table_name: str = "") -> AbstractContextManager:
     """While active, every merge into a table whose path holds ``table_name`` raises `Stop`."""
 
-    def create_marker(spark: SparkSession, path: str) -> None:
+    def create_file(spark: SparkSession, path: str) -> None:
         if table_name in path:
             raise Stop("stopped on purpose")
-        filesystem.create_marker(spark, path)
+        filesystem.create_file(spark, path)
 
-    return patch.object(keyed_table, "create_marker", create_marker)
+    return patch.object(keyed_table, "create_file", create_file)
