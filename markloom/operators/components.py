@@ -7,13 +7,15 @@ and Beyond" (2014). They never add edges, and shorten a chain geometrically rath
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.operators.columns import to_long
 from markloom.operators.skew import lookup_join, rows_with_keys, split_by_keys
-from markloom.workspace import stage_table
+from markloom.workspace import ship_library, stage_table
 
 # How many nodes a task holds in memory while it merges the edges that it happens to see together.
 NODES_PER_MERGE = 500_000
@@ -63,31 +65,37 @@ def _unfinished_roots(links: DataFrame) -> DataFrame:
 
 def _merge_within_tasks(links: DataFrame, max_nodes: int) -> DataFrame:
     """A map-side combine: replace the edges that a task sees together by stars. It only saves passes."""
+    max_edges = max(1, max_nodes // 2)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root_of(node):
-            while node in parents:
-                grandparent = parents.get(parents[node], parents[node])
-                parents[node] = grandparent
-                node = grandparent
-            return node
-
-        def drain(schema: pa.Schema) -> pa.RecordBatch:
-            nodes = list(parents)
-            roots = [root_of(node) for node in nodes]
-            parents.clear()
-            return pa.record_batch([nodes, roots], schema=schema)
-
+        waiting = None
         for batch in batches:
-            for one, other in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-                low, high = sorted((root_of(one), root_of(other)))
-                if low != high:
-                    parents[high] = low
-                if len(parents) >= max_nodes:
-                    yield drain(batch.schema)
-        if parents:
-            yield drain(batch.schema)
-
+            waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
+            while len(waiting) > max_edges:
+                yield _as_stars(waiting[:max_edges])
+                waiting = waiting[max_edges:]
+        if waiting is not None:
+            yield _as_stars(waiting)
+
+    ship_library(links.sparkSession)
     return links.mapInArrow(merge, links.schema)
+
+
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays(edges.columns)
+    names = ends.unique().sort()
+    roots = least_reachable(len(names), *pc.index_in(ends, names).to_numpy().reshape(2, -1))
+    nodes = np.flatnonzero(roots != np.arange(len(names)))
+    return pa.record_batch([names.take(nodes), names.take(roots[nodes])], schema=edges.schema)
+
+
+def least_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and the edges that fit into one task: the least node that each can reach."""
+    roots = np.arange(nodes)
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        left, right = roots[left], roots[right]
+    return roots
