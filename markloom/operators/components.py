@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from markloom.operators.columns import to_long
 from markloom.operators.skew import lookup_join, rows_with_keys, split_by_keys
-from markloom.workspace import ship_library, stage_table
+from markloom.workspace import ship_library, stage_compact, stage_table
 
 # How many nodes a task holds in memory while it merges the edges that it happens to see together.
 NODES_PER_MERGE = 500_000
@@ -29,11 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
-    finished = []
+    finished, max_edges = [], max(1, NODES_PER_MERGE // 2)
     while True:
-        links = stage_table(_merge_within_tasks(links, NODES_PER_MERGE), "components")
-        unfinished = stage_table(_unfinished_roots(links), "unfinished-components")
-        if unfinished.isEmpty():
+        links = stage_compact(links, "links")
+        # Fuller tasks merge more, and what a single merge has seen is finished.
+        merges = max(1, -(-links.count() // max_edges))
+        links = stage_table(_merge_within_tasks(links.coalesce(merges), max_edges), "components")
+        if merges == 1 or (unfinished := stage_compact(_unfinished_roots(links), "unfinished-components")).isEmpty():
             break
         stars, chains = split_by_keys(links, unfinished)
         finished.append(stars)
@@ -63,9 +65,8 @@ def _unfinished_roots(links: DataFrame) -> DataFrame:
     return rows_with_keys(ends, joints.select("vertex")).select("root").distinct()
 
 
-def _merge_within_tasks(links: DataFrame, max_nodes: int) -> DataFrame:
+def _merge_within_tasks(links: DataFrame, max_edges: int) -> DataFrame:
     """A map-side combine: replace the edges that a task sees together by stars. It only saves passes."""
-    max_edges = max(1, max_nodes // 2)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None

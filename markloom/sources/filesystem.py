@@ -1,8 +1,10 @@
 """The few file operations that jobs need, on whichever file system Spark is set up to reach."""
 
 from contextlib import closing
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -65,6 +67,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and location for a `qualified` path, which has no escapes and Hadoop's name for S3."""
+    if path.startswith("/"):
+        return fs.LocalFileSystem(), path
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
+# How many shuffle partitions share a task and a file in a table that is staged compactly.
+PARTITIONS_PER_FILE = 12
 
 Result = TypeVar("Result")
 
@@ -82,14 +84,26 @@ def stage_table(rows: DataFrame, label: str) -> DataFrame:
 
     The table is removed when the surrounding `temporary_tables` block ends, or else with the application.
     """
-    return save_table(rows, _staging_folder(rows.sparkSession, label))
+    return save_table(rows, staging_folder(rows.sparkSession, label))
+
+
+def stage_compact(rows: DataFrame, label: str) -> DataFrame:
+    """`stage_table` for rows that are far smaller than the tables for which the shuffle partitions are sized."""
+    return stage_table(_compact(rows), label)
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Stage what ``compute`` returns, and remove every table that it has staged on the way."""
-    path = _staging_folder(spark, label)
+    """Stage what ``compute`` returns, compactly, and remove every table that it has staged on the way."""
+    path = staging_folder(spark, label)
     with temporary_tables():
-        return save_table(compute(), path)
+        return save_table(_compact(compute()), path)
+
+
+def _compact(rows: DataFrame) -> DataFrame:
+    """Avoid a tiny file per partition. A task works through its partitions in turn, so it needs no more memory."""
+    spark = rows.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_FILE
+    return rows.coalesce(max(files, spark.sparkContext.defaultParallelism))
 
 
 @contextmanager
@@ -105,7 +119,8 @@ def temporary_tables() -> Iterator[None]:
             folder.remove()
 
 
-def _staging_folder(spark: SparkSession, label: str) -> str:
+def staging_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts as long as a staged table."""
     folder = OwnFolder(spark, scratch_folder(spark, label))
     if (folders := _temporary.get()) is None:
         folder.remove_at_exit()
