@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from markloom.operators.ranking import Measure, running_totals, sum_of
 from markloom.operators.skew import lookup_join
-from markloom.workspace import stage_table
+from markloom.workspace import stage_compact
 
 # The rolling hash has 128 bits, in two independent halves.
 LANES = ("high", "low")
@@ -43,14 +43,14 @@ def render_maximal_conversations(
     other columns are ignored.
     """
     cleaned = _clean(turns, template)
-    prefixes = stage_table(_prefix_hashes(cleaned.drop("text").distinct()), "turn-prefixes")
+    prefixes = stage_compact(_prefix_hashes(cleaned.drop("text").distinct()), "turn-prefixes")
     parts = F.explode(F.expr(f"sequence(0, (n_turns - 1) DIV {turns_per_part})")).alias("part")
     kept = _maximal(prefixes).select("*", parts)
 
     # Nearly all turns are in part 0, so this lookup is small and the texts are shuffled only once.
     key = ["conv_id", "turn", "role", "digest"]
     later = prefixes.where(f"place >= {turns_per_part}").selectExpr(*key, f"place DIV {turns_per_part} AS part")
-    placed = lookup_join(cleaned, stage_table(later, "later-turns"), key, "left").fillna({"part": 0})
+    placed = lookup_join(cleaned, stage_compact(later, "later-turns"), key, "left").fillna({"part": 0})
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "digest", "text")
     grouped = placed.join(kept, ["conv_id", "part"]).groupBy("conv_id", "part", "n_turns", "n_copies")
     ordered = grouped.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
@@ -70,7 +70,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     one task is rolled up in slices.
     """
     order = [F.col("turn").asc_nulls_last(), "role", "digest"]
-    counted = running_totals(stage_table(turns, "turns"), ["conv_id"], order, {"turns": sum_of(F.lit(1))})
+    counted = running_totals(stage_compact(turns, "turns"), ["conv_id"], order, {"turns": sum_of(F.lit(1))})
     placed = counted.selectExpr(*turns.columns, "zeroifnull(turns_before) AS place", "turns_overall AS n_turns")
     own = {lane: F.xxhash64(F.lit(lane), "place", "role", "digest") for lane in LANES}
     measures = {lane: Measure(own[lane], F.bit_xor, _xor) for lane in LANES}

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markloom.operators.ranking import SortedRows, running_totals, sum_of
+from markloom.llm.corpus import broadcast_if_few
+from markloom.operators.ranking import running_totals, sum_of
 from markloom.operators.skew import lookup_join, task_count
-from markloom.workspace import stage_table
+from markloom.workspace import stage_compact
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Every source is cut into this many slices per task, so that a large one is summed up by all of them.
@@ -24,7 +25,7 @@ Curve = Sequence[tuple[float, float]]
 def cyclic_schedule(docs: DataFrame, curves: Sequence[Curve]) -> DataFrame:
     """Deal curves of (progress, weight) points in turn to the sources, in code point order with null last."""
     order = [F.col("source").asc_nulls_last()]
-    sources = stage_table(docs.select(F.col("source").cast("string"), F.lit(0).alias("all")).distinct(), "sources")
+    sources = stage_compact(docs.select(F.col("source").cast("string"), F.lit(0).alias("all")).distinct(), "sources")
     ranked = running_totals(sources, ["all"], order, {"sources": sum_of(F.lit(1))})
     points = F.array(*(F.array(*(_point(*point) for point in curve)) for curve in curves))
     return ranked.select("source", F.inline(F.get(points, (F.zeroifnull("sources_before") % len(curves)).cast("int"))))
@@ -51,9 +52,9 @@ class Curriculum:
         if share < 0 or max_epochs < 1:
             raise ValueError("The share must not be negative, and max_epochs must be at least 1.")
         self._docs = docs
-        sizes = stage_table(docs.select(*_document_key()).distinct(), "document-sizes")
-        self._sources = stage_table(_targets(sizes, _integrate(schedule), share, max_epochs), "source-targets")
-        self._queue = stage_table(_queue(sizes, self._sources.drop("pieces", "weight"), seed), "source-queues")
+        sizes = stage_compact(docs.select(*_document_key()).distinct(), "document-sizes")
+        self._sources = broadcast_if_few(_targets(_weighted_sources(sizes, schedule), share, max_epochs))
+        self._queue = stage_compact(_queue(sizes, self._sources.drop("pieces", "weight"), seed), "source-queues")
 
     def readings(self) -> DataFrame:
         """One row each time a document is read: its ``step`` in training (from 1), ``progress``, ``epoch`` (from 0),
@@ -69,19 +70,17 @@ class Curriculum:
         curves = lookup_join(demands, self._sources.select("source", "weight", "pieces"), ["source"])
         progress = _invert(F.col("pieces"), F.col("demand") * F.col("weight")).alias("progress")
         placed = curves.select(progress, "epoch", "taken", "doc_id", "source", "size", "source_size", "target")
-        order = ["progress", "source", "epoch", "doc_id", "size"]
-        numbered = SortedRows(placed.withColumn("all", F.lit(0)), ["all"], order).numbered("step")
-        return numbered.select("step", *placed.columns)
+        return _in_steps(placed.orderBy("progress", "source", "epoch", "doc_id", "size"))
 
     def usage(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, all words ``taken``, its ``source``, and
         the ``first_step`` and ``last_step`` at which it is read (null if never).
         """
-        key = ["doc_id", "source", "size"]
+        rows = self._queue.unionByName(self.readings(), allowMissingColumns=True)
         steps = F.min("step").alias("first_step"), F.max("step").alias("last_step")
-        used = self.readings().groupBy(*key).agg(F.sum("taken").alias("taken"), *steps)
-        joined = lookup_join(self._queue, used, key, "left").withColumn("taken", F.zeroifnull("taken"))
-        return joined.select("doc_id", "size", "source_size", "target", "taken", "source", "first_step", "last_step")
+        figures = ["doc_id", "size", "source_size", "target"]
+        used = rows.groupBy(*figures, "source").agg(F.zeroifnull(F.sum("taken")).alias("taken"), *steps)
+        return used.select(*figures, "taken", "source", "first_step", "last_step")
 
     def training_stream(self) -> DataFrame:
         """The `readings` in order, each with its document's columns, but for those that a reading has itself."""
@@ -104,25 +103,36 @@ def _point(progress: float | Column, weight: float | Column) -> Column:
     return F.struct(F.lit(progress).cast("double").alias("progress"), F.lit(weight).cast("double").alias("weight"))
 
 
-def _integrate(schedule: DataFrame) -> DataFrame:
-    """Per source: its mean ``weight``, and the straight ``pieces`` of its curve with the area ``before`` each."""
-    points = schedule.select(F.col("source").cast("string"), F.inline(F.array(_point(F.col("progress"), F.col("weight")))))
-    usable = points.where("progress BETWEEN 0 AND 1 AND weight >= 0 AND weight < double('inf')")
-    heaviest = usable.groupBy("source", "progress").agg(F.max("weight").alias("weight"))
-    level_ends = F.array(_point(0, F.min_by("weight", "progress")), _point(1, F.max_by("weight", "progress")))
-    ends = heaviest.groupBy("source").agg(level_ends.alias("ends")).select("source", F.inline("ends"))
-
-    in_time = Window.partitionBy("source").orderBy("progress")
-    spans = heaviest.unionByName(ends).withColumns(
-        {"length": F.lead("progress").over(in_time) - F.col("progress"), "next": F.lead("weight").over(in_time)}
-    )
-    area = F.col("length") * (F.col("weight") + F.col("next")) / 2
-    before = F.zeroifnull(F.sum(area).over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-    slope = (F.col("next") - F.col("weight")) / F.col("length")
-    pieces = spans.where(area > 0).withColumns({"before": before, "slope": slope})
-    return pieces.groupBy("source").agg(
-        F.max(F.col("before") + area).alias("weight"),
-        F.sort_array(F.collect_list(F.struct("before", "progress", "weight", "slope"))).alias("pieces"),
+def _weighted_sources(sizes: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per source with documents: its ``source_size``, the ``pieces`` of its curve, and their area as ``weight``."""
+    point = _point(F.col("progress"), F.col("weight")).alias("point")
+    points = schedule.select(F.col("source").cast("string"), point)
+    usable = points.where("point.progress BETWEEN 0 AND 1 AND point.weight >= 0 AND point.weight < double('inf')")
+    sources = sizes.unionByName(usable, allowMissingColumns=True).groupBy("source")
+    listed = sources.agg(F.sum("size").alias("source_size"), F.sort_array(F.collect_set("point")).alias("points"))
+    return stage_compact(_integrate(listed.dropna(subset="source_size")), "source-weights")
+
+
+def _integrate(sources: DataFrame) -> DataFrame:
+    """Replace ordered ``points`` by straight ``pieces``, each with the area ``before`` it, and by their whole area."""
+    points, spans = F.col("points"), F.col("spans")
+
+    def span(start: Column, stop: Column) -> Column:
+        length = stop["progress"] - start["progress"]
+        slope = F.try_divide(stop["weight"] - start["weight"], length)
+        return start.withField("slope", slope).withField("area", length * (start["weight"] + stop["weight"]) / 2)
+
+    def area(of: Column) -> Column:
+        return F.aggregate(of, F.lit(0.0), lambda so_far, piece: so_far + piece["area"])
+
+    heaviest = F.filter(points, lambda point, at: ~point["progress"].eqNullSafe(F.get(points, at + 1)["progress"]))
+    first, last = (_point(end, F.try_element_at(points, F.lit(at))["weight"]) for end, at in ((0, 1), (1, -1)))
+    all_spans = F.zip_with(F.array_prepend(points, first), F.array_append(points, last), span)
+    pieces = F.transform(spans, lambda piece, at: piece.withField("before", area(F.slice(spans, 1, at))))
+    return (
+        sources.withColumn("points", heaviest)
+        .withColumn("spans", F.filter(all_spans, lambda piece: piece["area"] > 0))
+        .select("source", "source_size", pieces.alias("pieces"), area(spans).alias("weight"))
     )
 
 
@@ -134,23 +144,22 @@ def _invert(pieces: Column, area: Column) -> Column:
     return piece["progress"] + 2 * rest / (weight + weight_there)
 
 
-def _targets(sizes: DataFrame, curves: DataFrame, share: float, max_epochs: int) -> DataFrame:
+def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Per source its ``target``: a common level times its weight, but no more than it can give.
 
     Sources fill up in the order of size over weight. Supposing that just those before a source are full gives a level
     that is never too high, and is exact for the right source. So the level is the highest of these.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("all", F.lit(0))
-    weighted = lookup_join(totals, curves, ["source"], "left").withColumn("weight", F.zeroifnull("weight"))
     fills_at = F.try_divide("source_size", "weight").asc_nulls_last()
     measures = {"words": sum_of(F.col("source_size")), "weights": sum_of(F.col("weight"))}
-    ranked = running_totals(stage_table(weighted, "source-weights"), ["all"], [fills_at, "source"], measures)
+    ranked = running_totals(sources.withColumn("all", F.lit(0)), ["all"], [fills_at, "source"], measures)
+    ranked = stage_compact(ranked, "ranked-sources")
 
     words_left = share * F.col("words_overall") - max_epochs * F.zeroifnull("words_before")
     level = F.try_divide(words_left, F.col("weights_overall") - F.zeroifnull("weights_before"))
-    levels = ranked.where("weight > 0").groupBy("all").agg(F.max(level).alias("level"))
-    target = F.least(max_epochs * F.col("source_size"), F.zeroifnull("level") * F.col("weight")).alias("target")
-    return lookup_join(ranked, levels, ["all"], "left").select("source", "source_size", target, "weight", "pieces")
+    (highest,) = ranked.where("weight > 0").agg(F.zeroifnull(F.max(level))).first()
+    target = F.least(max_epochs * F.col("source_size"), highest * F.col("weight")).alias("target")
+    return ranked.select("source", "source_size", target, "weight", "pieces")
 
 
 def _queue(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
@@ -171,3 +180,12 @@ def _queue(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     inside = sliced.withColumn("inside", words_before("draw", "doc_id", "size", within=["source", "slice"]))
     placed = lookup_join(inside, lookup_join(offsets, sources, ["source"]), ["source", "slice"])
     return placed.selectExpr("doc_id", "source", "size", "source_size", "target", "offset + inside AS words_before")
+
+
+def _in_steps(ordered: DataFrame) -> DataFrame:
+    """Number range-sorted rows. The ranges come from a sample, so they are stored before their rows are counted."""
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    stored = stage_compact(ordered.withColumns(places), "training-order")
+    ranges = stored.groupBy("range").agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
+    shifts = ranges.select("range", (F.sum("rows").over(Window.orderBy("range")) - F.col("last_place")).alias("shift"))
+    return stored.join(F.broadcast(shifts), "range").selectExpr("place + shift AS step", *ordered.columns)

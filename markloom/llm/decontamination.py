@@ -17,7 +17,7 @@ from markloom.llm.corpus import broadcast_if_few, texts_of
 from markloom.llm.templates import Tokens, canonicalise
 from markloom.llm.words import hash_windows
 from markloom.operators.skew import lookup_join
-from markloom.workspace import stage_result, stage_table
+from markloom.workspace import stage_compact, stage_result
 
 # Tasks drop the windows that no item has by a bitmap with this many bits per item window, up to a fixed size.
 # Whatever passes it by chance fails the join.
@@ -51,7 +51,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
 
     def compute() -> DataFrame:
-        items = stage_table(_item_windows(benchmark, matching), "benchmark-windows")
+        items = stage_compact(_item_windows(benchmark, matching), "benchmark-windows")
         windows = _document_windows(texts_of(docs).dropna(subset="doc_id"), items)
         return _leaks(lookup_join(windows, items, ["window", "templated"]), matching)
 

@@ -21,7 +21,7 @@ from markloom.llm.corpus import texts_of
 from markloom.llm.hidden_markov import SYMBOL, SYMBOL_BLOCK_BYTES, HiddenMarkov, Sequences, baum_welch
 from markloom.llm.words import bounds_of, hash_strings, lists_by_owner, split_words, sums_between
 from markloom.operators.skew import lookup_join
-from markloom.workspace import stage_result, stage_table
+from markloom.workspace import stage_compact, stage_result, stage_table
 
 # Symbols are numbered: the classes of endings, the end of a text, then the frequent words.
 ENDINGS = 4_096
@@ -69,7 +69,7 @@ def score_likelihood(
     texts = texts_of(docs, held_out.eqNullSafe(True).alias("held_out"))
 
     def compute() -> DataFrame:
-        vocabulary = stage_table(_count_tokens(texts.where("NOT held_out")), "vocabulary")
+        vocabulary = stage_compact(_count_tokens(texts.where("NOT held_out")), "vocabulary")
         lexicon = _list_frequent(vocabulary, word_symbols)
         encoded = stage_table(_encode(texts, lexicon), "symbols")
         shares = (lexicon.symbol_counts + 1) / (lexicon.symbol_counts + 1).sum()

@@ -20,7 +20,7 @@ from markloom.llm.blocks import Columns, map_tasks
 from markloom.llm.dimension_scan import ListScan, ScanPlan, unit_length
 from markloom.llm.words import bounds_of, places_within, run_starts
 from markloom.operators.skew import spread
-from markloom.workspace import literal_table, stage_table
+from markloom.workspace import literal_table, stage_compact, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -58,13 +58,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, indexing:
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    candidates = stage_table(_usable(vectors), "vectors")
+    candidates = stage_compact(_usable(vectors), "vectors")
     lengths = candidates.groupBy(F.size("vector").alias("length")).count()
     if (commonest := lengths.orderBy(F.desc("count"), "length").first()) is None:
         return literal_table(vectors.sparkSession, [], NEIGHBOURS_SCHEMA)
     fitting = F.size("vector") == commonest["length"]
     index = InvertedLists(candidates.where(fitting), commonest["count"], k, indexing)
-    return index.search(stage_table(_usable(queries).where(fitting), "queries"))
+    return index.search(stage_compact(_usable(queries).where(fitting), "queries"))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -101,7 +101,7 @@ class InvertedLists:
 
     def search(self, queries: DataFrame) -> DataFrame:
         unbounded = queries.withColumn("floor", F.lit(-1.0))
-        near = stage_table(self._best(self._scan(self._route(unbounded, first=True))), "first-neighbours")
+        near = stage_compact(self._best(self._scan(self._route(unbounded, first=True))), "first-neighbours")
         floors = near.where(F.col("rank") == self._k).selectExpr("query_id AS vec_id", "score AS floor")
         further = self._scan(self._route(queries.join(floors, "vec_id"), first=False))
         return self._best(near.drop("rank").unionByName(further))

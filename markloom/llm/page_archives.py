@@ -20,7 +20,7 @@ from markloom.llm.warc import create_whole
 from markloom.llm.warc_records import format_record
 from markloom.operators.skew import lookup_join
 from markloom.sources.filesystem import qualified
-from markloom.workspace import stage_table
+from markloom.workspace import stage_compact, stage_table
 
 # The standard's name for a revisit that found the same payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -47,7 +47,7 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
     )
     # Only payloads that occur twice are looked up, which mostly leaves few enough to spare the pages a shuffle.
     counted = contents.groupBy("content").agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages"))
-    repeated = stage_table(counted.where("pages > 1").drop("pages"), "repeated-payloads")
+    repeated = stage_compact(counted.where("pages > 1").drop("pages"), "repeated-payloads")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         blocks = blocks_of(batches, "payload")

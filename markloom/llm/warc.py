@@ -18,17 +18,15 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.llm.blocks import Columns, map_tasks
 from markloom.llm.warc_records import READ_BYTES, DamagedArchive, Record, parse_records
 from markloom.operators.skew import spread
-from markloom.sources.filesystem import qualified
+from markloom.sources.filesystem import locate_in_task, qualified
 from markloom.workspace import stage_table
 
 INDEX_SUFFIX = ".index.jsonl"
@@ -99,7 +97,7 @@ def read_records(index: DataFrame) -> DataFrame:
 @contextmanager
 def create_whole(path: str) -> Iterator[BinaryIO]:
     """Write a file under a hidden name of this attempt's own, and give it its name when all is written."""
-    system, location = _locate(path)
+    system, location = locate_in_task(path)
     folder = posixpath.dirname(location)
     attempt = f"{folder}/.{uuid.uuid4().hex}.partial"
     system.create_dir(folder)
@@ -151,13 +149,5 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
 
 
 def _open(path: str) -> io.BufferedReader:
-    system, location = _locate(path)
+    system, location = locate_in_task(path)
     return io.BufferedReader(system.open_input_file(location), READ_BYTES)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop writes it, which has no escapes and its own name for S3."""
-    if path.startswith("/"):
-        return fs.LocalFileSystem(), path
-    scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
