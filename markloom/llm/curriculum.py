@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markloom.llm.corpus import broadcast_if_few
+from markloom.operators.columns import quoted
 from markloom.operators.ranking import running_totals, sum_of
 from markloom.operators.skew import lookup_join, task_count
 from markloom.workspace import stage_compact
@@ -86,7 +87,7 @@ class Curriculum:
         """The `readings` in order, each with its document's columns, but for those that a reading has itself."""
         readings = self.readings()
         carried = [name for name in self._docs.columns if name.lower() not in readings.columns]
-        row = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in carried)).alias("row")
+        row = F.struct(*map(quoted, carried)).alias("row")
         documents = self._docs.select(F.struct(*_document_key()).alias("key"), row)
         first = F.row_number().over(Window.partitionBy("key").orderBy("row.text")) == 1
         once = documents.withColumn("first", first).where("first")
