@@ -38,6 +38,10 @@ SEED_WORDS = {
 }
 # The lengths in bytes of the word beginnings that serve as cues beside whole words, so that inflections count too.
 STEM_BYTES = (4, 5, 6, 7)
+# Sizes are measured against this many words. The constant feature is large, so that the ridge hardly shrinks the
+# intercept; otherwise the size would stand in for it, and very long texts could never be flagged.
+USUAL_WORDS = 300
+INTERCEPT_SCALE = 5.0
 
 
 class Training(NamedTuple):
@@ -139,10 +143,18 @@ def out_of_fold(design: Design, marks: np.ndarray, fold_of: np.ndarray, training
 
 
 def _fit_link(design: Design, marks: np.ndarray, used: np.ndarray, training: Training) -> np.ndarray:
-    """Fit on the cues that the used rows alone give evidence for, so that the others' labels don't leak in."""
+    """Fit on the cues that the used rows alone give evidence for, so that the others' labels don't leak in.
+
+    A cue may only speak for a category, or padding with harmless words could hide abuse. Those that come out
+    negative are dropped, and the rest are fitted again.
+    """
     texts, hits = (design.transposed_times(rows)[: design.width] for rows in (used, used * marks))
     telling = _evidence(hits, texts, _rate(used @ marks, used.sum())) >= training.min_evidence
-    return fit_logistic(design.keeping(telling), marks, used, training.ridge)
+    while True:
+        weights = fit_logistic(design.keeping(telling), marks, used, training.ridge)
+        if not (negative := weights[: design.width] < 0).any():
+            return weights
+        telling &= ~negative
 
 
 def _distinct_examples(sample: DataFrame, seeds: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -229,7 +241,8 @@ def _cues_present(words: Words, cues: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _design(rows: np.ndarray, columns: np.ndarray, cues: int, sizes: np.ndarray) -> Design:
     """Beside the cues there is a constant, and the text's size, since a long text holds more cues by chance."""
-    return Design(rows, columns, cues, np.column_stack([np.ones(len(sizes)), np.log10(sizes + 1.0)]))
+    constant = np.full(len(sizes), INTERCEPT_SCALE)
+    return Design(rows, columns, cues, np.column_stack([constant, np.log10((sizes + 1) / USUAL_WORDS)]))
 
 
 def _as_matrix(marks: pa.ListArray, width: int) -> np.ndarray:
