@@ -19,7 +19,7 @@ LANES = ("high", "low")
 
 
 class ChatTemplate(NamedTuple):
-    """The marks around a turn's role and text; ChatML by default. The loss is taken on the turns of ``trained_role``."""
+    """The marks around a turn's role and text; ChatML by default. Only ``trained_role`` is trained on."""
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"

@@ -58,7 +58,7 @@ class ListScan:
         return [np.concatenate(column) for column in zip(*found)]
 
     def surviving_distances(self, vectors: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """Squared distances between unit vectors by query and candidate; infinite where a test has abandoned the pair."""
+        """Squared distances of unit vectors by query and candidate; infinite where a test has abandoned the pair."""
         distances = np.zeros((len(vectors), len(self._ids)))
         alive = np.ones(distances.shape, bool)
         for queries, block, share in zip(self._plan.column_blocks(vectors), self._blocks, self._plan.plausible_shares):

@@ -49,7 +49,7 @@ class Indexing(NamedTuple):
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, indexing: Indexing = Indexing()) -> DataFrame:
-    """The ``k`` nearest found for each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact cosine ``score``.
+    """Each query's ``k`` nearest found: ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact cosine ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``; other columns are ignored. A query never finds its own id, and
     finds all others if there are no more than ``k``. Ties go to the smaller id. A row takes no part if its id or

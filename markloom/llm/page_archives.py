@@ -59,7 +59,8 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
                 stream.write(b"".join(_page_record(date=date, **page) for page in block.to_pylist()))
         yield [[path]]
 
-    return stage_table(map_tasks(lookup_join(contents, repeated, ["content"], "left"), write, "path string"), "archives")
+    with_firsts = lookup_join(contents, repeated, ["content"], "left")
+    return stage_table(map_tasks(with_firsts, write, "path string"), "archives")
 
 
 def describe_pages(records: DataFrame) -> DataFrame:

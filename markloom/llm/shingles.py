@@ -37,7 +37,7 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """Shingles are runs of ``width`` words. A shorter text is one shingle as a whole, and one without words has none."""
+    """Shingles are runs of ``width`` words. A shorter text is one shingle, and one without words has none."""
     words = split_words(texts)
     hashes, owners, counts = words.hashes(), words.owners, words.counts
     windows, firsts = hash_windows(hashes, owners, width)

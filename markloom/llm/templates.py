@@ -41,9 +41,11 @@ SENTENCE_OPENERS = """
     these they this to was we were what when where which while who why with write you your
 """.split()
 # Typographic quotes, dashes, ellipsis, inverted marks, currency signs and the no-break space, which also end a word.
-WIDE_MARKS = "‘’‚“”„«»–—…¿¡€£¥ "
+WIDE_MARKS = "‘’‚“”„«»–—…¿¡€£¥\N{NO-BREAK SPACE}"
 
-_NUMBERS, _UNITS, _OPENERS = (pa.array(words, pa.large_string()) for words in (NUMBER_WORDS, UNIT_WORDS, SENTENCE_OPENERS))
+_NUMBERS, _UNITS, _OPENERS = (
+    pa.array(words, pa.large_string()) for words in (NUMBER_WORDS, UNIT_WORDS, SENTENCE_OPENERS)
+)
 _PLACEHOLDERS = hash_strings(pa.array(["", "<number>", "<name>", "<unit>"]))
 
 

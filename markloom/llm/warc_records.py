@@ -38,7 +38,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def parse_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an inflated stream, one at a time. Blocks are measured, never searched, so they may hold anything."""
+    """The records of an inflated stream. Blocks are measured, never searched, so they may hold anything."""
     while line := stream.readline(MAX_HEADER_BYTES):
         if not line.strip():
             continue
