@@ -8,6 +8,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markloom.trace import UNTRACED, Call
+
 ColumnRules = Mapping[str, Column] | Iterable[tuple[str, Column]]
 
 
@@ -40,10 +42,10 @@ def names_matching(names: Iterable[str], pattern: str) -> list[str]:
     return sorted(matching, key=lambda name: ([int(n) for n in re.findall(r"\d+", name)], name))
 
 
-def apply_rules(rows: DataFrame, rules: ColumnRules) -> DataFrame:
+def apply_rules(rows: DataFrame, rules: ColumnRules, call: Call = UNTRACED) -> DataFrame:
     """Replace or append one column per rule, in order, so that later rules see the results of earlier ones."""
     for name, expression in rules.items() if isinstance(rules, Mapping) else rules:
-        rows = rows.withColumn(name, expression)
+        rows = call.step(name, rows.withColumn(name, expression))
     return rows
 
 

@@ -7,15 +7,19 @@ import csv
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from markloom.operators.columns import ColumnRules, apply_rules, normalise_headers, quoted
-from markloom.sources.filesystem import InputError, require_path
+from markloom.sources.csv_records import is_blank, leaves_quote_open, split_at_records
+from markloom.sources.filesystem import InputError, list_names, rename, require_path
+from markloom.trace import NO_TRACE, Trace
+from markloom.workspace import run_together
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and blanks belong to the value.
 DIALECT = {
@@ -25,28 +29,29 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 WRITTEN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
-# A larger file is worth an extra pass to find out whether several tasks can share it.
-MAX_UNSPLIT_BYTES = 256 * 1024 * 1024
+_PART_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)(\.csv.*)")
 
 
 class CsvSource:
-    """A CSV file, or a folder of part files with one header, whose columns are found by header."""
+    """A CSV file, or a folder of part files with one header, whose columns are found by header.
+
+    Outside quotes, LF, CRLF and CR all end a record, in any mixture, and blank lines are skipped. Inside quotes they
+    belong to the value. Either way, and at any size, many tasks share a file.
+    """
 
     def __init__(self, spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None) -> None:
-        """Read the header. Columns are named by `normalise_headers`, which rejects colliding headers."""
+        """Look through the lines for the header and for quoted line breaks, which Spark's reader cannot split at.
+
+        Columns are named by `normalise_headers`, which rejects colliding headers.
+        """
         require_path(spark, path)
-        first = (
-            spark.read.text(path)
-            .where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-            .select("value", "_metadata.file_size")
-            .first()
-        )
-        if first is None:
-            raise InputError(f"{path} has no header.")
         self._spark = spark
-        self._is_large = first.file_size > MAX_UNSPLIT_BYTES
         self.path = path
-        self.headers = next(csv.reader([first.value]))
+        header, self._spans_lines = _first_look(spark, path)
+        if header is None:
+            raise InputError(f"{path} has no header.")
+        self._files, header = split_at_records(spark, path) if self._spans_lines else (path, header)
+        self.headers = next(csv.reader([header]))
         try:
             self.columns = normalise_headers(self.headers, aliases)
         except ValueError as error:
@@ -62,23 +67,30 @@ class CsvSource:
 
         A value that does not fit its type, or a part file with another header, stops the job.
         """
-        reader = self._spark.read.options(**DIALECT, multiLine=self._may_span_lines(), enforceSchema=False)
         if schema is None:
-            return reader.csv(self.path, inferSchema=True).toDF(*self.columns)
-
+            return self._reader().csv(self._files, inferSchema=True).toDF(*self.columns)
         wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.require(wanted.names)
-        types = {field.name: field.dataType for field in wanted}
-        stored = [StructField(text, types.get(name, StringType())) for text, name in zip(self.headers, self.columns)]
-        records = reader.csv(self.path, StructType(stored), mode="FAILFAST")
+        records = self.read_as_headed({field.name: field.dataType for field in wanted})
         return records.toDF(*self.columns).selectExpr(*map(quoted, wanted.names))
 
-    def _may_span_lines(self) -> bool:
-        """Whether a record may hold a line break, in which case Spark cannot split a file between tasks."""
-        if not self._is_large:
-            return True
-        open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-        return not self._spark.read.text(self.path).where(open_quote).isEmpty()
+    def read_as_headed(self, types: Mapping[str, DataType]) -> DataFrame:
+        """All columns under their headers. Those that ``types`` does not name are text."""
+        self.require(types)
+        stored = [StructField(text, types.get(name, StringType())) for text, name in zip(self.headers, self.columns)]
+        return self._reader().csv(self._files, StructType(stored), mode="FAILFAST")
+
+    def _reader(self) -> DataFrameReader:
+        line_ends = {"multiLine": True, "lineSep": "\n"} if self._spans_lines else {}
+        return self._spark.read.options(**DIALECT, **line_ends, enforceSchema=False)
+
+
+def _first_look(spark: SparkSession, path: str) -> tuple[str | None, bool]:
+    """The first line of one of the files, blank ones aside, and whether any record spans several lines."""
+    line = F.col("value")
+    lines = spark.read.text(path).withColumn("place", F.monotonically_increasing_id())
+    may_be_header = F.expr("_metadata.file_block_start = 0") & ~is_blank(line)
+    first_line = F.min_by(line, F.when(may_be_header, F.col("place")))
+    return tuple(lines.agg(first_line, F.count_if(leaves_quote_open(line)) > 0).first())
 
 
 def load_csv(
@@ -87,12 +99,14 @@ def load_csv(
     rules: ColumnRules = (),
     schema: StructType | str | None = None,
     aliases: Mapping[str, str] | None = None,
+    trace: Trace = NO_TRACE,
 ) -> DataFrame:
-    """Read any CSV with a header and apply the caller's ordered column rules to it.
+    """Read any CSV with a header and apply the caller's ordered column rules to it. Traced under its ``path``.
 
     The rules and the schema see normalised names: the header ``Email Address`` is the column ``email_address``.
     """
-    return apply_rules(CsvSource(spark, path, aliases).read(schema), rules)
+    call = trace.call(path, path=path, rules=rules, schema=schema, aliases=aliases)
+    return apply_rules(call.step("read", CsvSource(spark, path, aliases).read(schema)), rules, call)
 
 
 @contextmanager
@@ -122,3 +136,13 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a folder of part files. With ``single_file`` one task writes, but all still share the work before."""
     csv_writer(rows.repartition(1) if single_file else rows).save(path)
+
+
+def pad_part_numbers(spark: SparkSession, folder: str) -> None:
+    """Give the part files just written names that sort in row order, however many there are.
+
+    Spark pads a task's number to five digits and a file's number within the task to three. Neither can exceed ten.
+    """
+    parts = filter(None, map(_PART_NAME.fullmatch, list_names(spark, folder)))
+    names = {part[0]: f"part-{int(part[1]):010d}-{int(part[2]):010d}{part[3]}" for part in parts}
+    run_together(spark, [partial(rename, spark, f"{folder}/{old}", f"{folder}/{new}") for old, new in names.items()])

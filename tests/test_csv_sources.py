@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from markloom.plans.enrolment import mailing_list_rules
 from markloom.plans.quizzes import load_quiz_sheet
-from markloom.sources import csv_files
 from markloom.sources.cohort import load_roster, load_score_sheet
-from markloom.sources.csv_files import load_csv, write_csv
+from markloom.sources.csv_files import load_csv, pad_part_numbers, write_csv
 from markloom.sources.filesystem import InputError
+from markloom.sources.layout import ROSTER_HEADERS
 from markloom.workspace import literal_table
 from tests.comparison import assert_same_rows
 from tests.made_up import AWKWARD_NAMES
@@ -99,18 +100,58 @@ def test_a_folder_without_quiz_files_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_breaks", [False, True])
-@pytest.mark.parametrize("large", [False, True])
-def test_values_survive_the_trip_through_a_file(spark, tmp_path, monkeypatch, settings, large, line_breaks):
-    texts = [*AWKWARD_NAMES, "\0", "\0a\0", "\N{BYTE ORDER MARK}", "long" * 2_000]
+@pytest.mark.parametrize("bytes_per_task", ["2048", "128m"])
+def test_values_survive_the_trip_through_a_file(
+    spark, tmp_path, as_on_a_cluster, settings, bytes_per_task, line_breaks
+):
+    texts = [*AWKWARD_NAMES, "\0", "\0a\0", "\N{BYTE ORDER MARK}", "long" * 2_000, '\n"\n \n,"",\r\n' * 300]
     names = [name for name in texts if line_breaks or name.splitlines() == [name]]
-    rows = [(name, 0.1 * number, name) for number, name in enumerate([*names, None] * 20)]
+    rows = [(name, 0.1 * number, name) for number, name in enumerate([*names, None] * 5)]
     schema, path = "first string, score double, last string", str(tmp_path / "rows")
     write_csv(literal_table(spark, rows, schema), path, single_file=True)
-    settings({"spark.sql.files.maxPartitionBytes": "2048"})
-    if large:
-        monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+    settings({"spark.sql.files.maxPartitionBytes": bytes_per_task})
 
     loaded = load_csv(spark, path, schema=schema)
     assert_same_rows(loaded.collect(), rows, tolerance=0)
-    n_tasks = loaded.select(F.spark_partition_id()).distinct().count()
-    assert (n_tasks > 1) == (large and not line_breaks)
+    if bytes_per_task == "2048":
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("note", ["plain", "two\r\nlines"])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("bytes_per_task", ["16", "128m"])
+def test_mixed_line_ends_and_blank_lines_change_no_row(spark, file_of, settings, bytes_per_task, header_end, note):
+    settings({"spark.sql.files.maxPartitionBytes": bytes_per_task})
+    text = f'\N{BYTE ORDER MARK}Note,N,SID{header_end}"{note}",1,a\r\n\r\n  \n5\'10",2,b\n\n,3,"c"\r\n\t\r\n,4,d\r,5,e'
+    assert_same_rows(
+        load_csv(spark, file_of(text)).collect(),
+        [(note, 1, "a"), ("5'10\"", 2, "b"), (None, 3, "c"), (None, 4, "d"), (None, 5, "e")],
+    )
+
+
+def test_a_quote_that_is_never_closed_is_reported(spark, file_of):
+    with pytest.raises(InputError, match="never closed"):
+        load_csv(spark, file_of('Name,SID\n"Doe,a\nRoe,b\n'))
+
+
+def test_part_files_with_line_breaks_must_have_one_header(spark, file_of, tmp_path):
+    file_of('Name,SID\n"Doe\nJr.",a\n', "part-1.csv")
+    file_of("SID,Name\nb,Roe\n", "part-2.csv")
+    with pytest.raises(InputError, match="different headers"):
+        load_csv(spark, str(tmp_path))
+
+
+def test_mailing_list_rules_build_on_each_other(spark, file_of):
+    path = file_of('Name,NetID,Email Address\n" Strauß, Ann\t ",a 1, Strauß@X\n,, \n,, \n')
+    assert load_csv(spark, path, mailing_list_rules(), aliases=ROSTER_HEADERS).collect() == [
+        ("STRAUSS, ANN\t", "A1", " Strauß@X", "strauss@x", "STRAUSS, ANN\t <strauss@x>"),
+        *[(None, None, " ", "", None)] * 2,
+    ]
+
+
+def test_part_files_sort_by_name_however_many_there_are(spark, tmp_path):
+    numbers = [(9, 0), (10_001, 999), (10_001, 1_000), (99_999, 0), (100_000, 0), (1_000_000, 0)]
+    for place, (task, file) in enumerate(numbers):
+        (tmp_path / f"part-{task:05d}-0b1c-c123-c{file:03d}.csv").write_text(str(place))
+    pad_part_numbers(spark, str(tmp_path))
+    assert [int(part.read_text()) for part in sorted(tmp_path.iterdir())] == list(range(len(numbers)))
