@@ -12,7 +12,7 @@ from markloom.operators.skew import repeat_rows
 from markloom.plans.enrolment import with_roster_entry
 from markloom.sources import layout
 from markloom.sources.cohort import write_roster, write_score_sheet
-from markloom.sources.csv_files import csv_writer, with_headers, write_csv
+from markloom.sources.csv_files import csv_writer, pad_part_numbers, with_headers, write_csv
 from markloom.sources.filesystem import list_names, rename
 from markloom.workspace import run_together
 
@@ -47,6 +47,7 @@ def export_score_sheet(sheet: DataFrame, output_folder: str) -> DataFrame:
     as_written = sheet.withColumns({name: empty_to_null(name) for name in identity})
     records = SortedRows(as_written, group=[], order=[F.asc_nulls_last(name) for name in identity])
     write_score_sheet(records.in_order(), output_folder)
+    pad_part_numbers(sheet.sparkSession, f"{output_folder}/{layout.SHEET_FILE}")
     return records.numbered("row_no").select("row_no", *identity)
 
 
@@ -62,6 +63,7 @@ def export_quiz_files(quizzes: DataFrame, output_folder: str) -> DataFrame:
     for name in list_names(spark, folder):
         column, _, number = name.partition("=")
         if column == "quiz_no":
+            pad_part_numbers(spark, f"{folder}/{name}")
             rename(spark, f"{folder}/{name}", f"{folder}/{layout.quiz_file(int(number))}")
     return records.numbered("row_no").select("quiz_no", "row_no", *layout.QUIZ_HEADERS.values())
 
