@@ -1,25 +1,74 @@
 """Uploaded course files as rows: ``course_folder, file_name, modified_at, csv_text``."""
 
+import posixpath
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markloom.sources.filesystem import qualified, require_path
+from markloom.operators.skew import spread
+from markloom.sources.filesystem import locate_in_task, qualified, require_path
 from markloom.sources.tables import SCHEMAS
+from markloom.workspace import literal_table, ship_library, stage_table
+
+# A task hands on the files that it has read once they have this many bytes.
+BATCH_BYTES = 8 << 20
+
+_ENTRY = "path string, is_file boolean, modified_at timestamp"
+_ENTRY_TYPES = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")})
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet table of uploads if ``location`` ends in ``.parquet``, else a tree of course folders.
 
-    In a tree, a course's name is its folder's path below ``location``. Spark does not list files of zero
-    bytes, so there such a file counts as missing.
+    In a tree, a course's name is its folder's path below ``location``, and every file counts. Spark's own listing
+    would leave out empty files and names that begin with ``_`` or ``.``, so tasks list and read the tree themselves.
     """
     require_path(spark, location)
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["course_files"]).parquet(location)
-    below_root = F.substr("path", F.lit(len(qualified(spark, location).rstrip("/")) + 2))
-    return spark.read.load(location, "binaryFile", recursiveFileLookup=True).select(
-        F.regexp_replace(below_root, r"/?[^/]*\z", "").alias("course_folder"),
+    ship_library(spark)
+    root = qualified(spark, location)
+    top = _open_folders(literal_table(spark, [("", False, None)], _ENTRY), root, recursive=False)
+    files = _open_folders(spread(top, ["path"]), root, recursive=True).where("is_file")
+    uploads = _with_content(spread(files, ["path"]), root).select(
+        F.regexp_replace("path", r"/?[^/]*\z", "").alias("course_folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
+        "modified_at",
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
+    return stage_table(uploads, "uploads")
+
+
+def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """Replace each folder among the entries, whose paths are relative to ``root``, by what it holds."""
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = locate_in_task(root)
+        for batch in batches:
+            yield batch.filter(batch["is_file"]).cast(_ENTRY_TYPES)
+            for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
+                found = system.get_file_info(fs.FileSelector(posixpath.join(base, folder), recursive=recursive))
+                paths = [posixpath.relpath(info.path, base) for info in found]
+                columns = [paths, [info.is_file for info in found], [info.mtime for info in found]]
+                yield pa.record_batch(columns, schema=_ENTRY_TYPES)
+
+    return entries.mapInArrow(list_entries, _ENTRY)
+
+
+def _with_content(files: DataFrame, root: str) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = locate_in_task(root)
+        for batch in batches:
+            contents, size = [], 0
+            for stop, path in enumerate(batch["path"].to_pylist(), 1):
+                with system.open_input_stream(posixpath.join(base, path), compression=None) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= BATCH_BYTES or stop == len(batch):
+                    yield batch[stop - len(contents) : stop].append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    return files.mapInArrow(read, f"{_ENTRY}, content binary")
