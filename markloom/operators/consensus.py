@@ -1,8 +1,4 @@
-"""Reducing repeated keys to one row while noting whether the repeats agree.
-
-Rows are compared by a 64-bit fingerprint, so shuffles carry eight bytes instead of every compared column.
-Only rows of the same key are compared: a disagreement goes unseen once in 2**64, however large the table.
-"""
+"""Reducing repeated keys to one row while noting whether the repeats agree. Rows are compared value by value."""
 
 from collections.abc import Collection, Sequence
 
@@ -10,26 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_fingerprint(rows: DataFrame, compared: Collection[str], name: str) -> DataFrame:
-    """Add the column ``name``: a hash of those ``compared`` columns that the rows have."""
-    fields = [field for field in rows.schema if field.name in compared]
-    values = [f"`{field.name}`" for field in fields]
-    # The hash skips nulls, and would not tell (null, 5) from (5, null) by itself.
-    gaps = [f"`{field.name}` IS NULL" for field in fields if field.nullable]
-    return rows.withColumn(name, F.expr(f"xxhash64({', '.join([repr(name), *values, *gaps])})"))
+def variant_of(rows: DataFrame, compared: Collection[str]) -> Column:
+    """One value, never null, that holds those ``compared`` columns that the rows have."""
+    return F.expr(f"struct({', '.join(f'`{name}`' for name in rows.columns if name in compared) or 0})")
 
 
-def consensus(rows: DataFrame, keys: Sequence[str], fingerprint: str) -> DataFrame:
-    """One row per key, whose ``fingerprint`` is null unless all the key's rows have the same one.
+def consensus(rows: DataFrame, keys: Sequence[str], variant: str) -> DataFrame:
+    """One row per key, whose ``variant`` is null unless all the key's rows have the same one.
 
-    The other columns of a row without a fingerprint mean nothing. Repeats collapse before the shuffle.
+    The other columns of a row without a variant mean nothing. Repeats collapse before the shuffle.
     """
-    values = [F.expr(f"min(`{name}`) AS `{name}`") for name in rows.columns if name not in (*keys, fingerprint)]
-    all_agree = f"min({fingerprint}) = max({fingerprint}) AND count({fingerprint}) = count(*)"
-    return rows.groupBy(*keys).agg(*values, F.expr(f"if({all_agree}, min({fingerprint}), NULL) AS {fingerprint}"))
+    values = [F.expr(f"min(`{name}`) AS `{name}`") for name in rows.columns if name not in (*keys, variant)]
+    all_agree = f"min({variant}) = max({variant}) AND count({variant}) = count(*)"
+    return rows.groupBy(*keys).agg(*values, F.expr(f"if({all_agree}, min({variant}), NULL) AS {variant}"))
 
 
-def count_variants(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Per key: ``n_rows``, and ``n_variants``, the number of different rows among them, compared in full."""
+def count_variants(rows: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
+    """Per key: ``n_rows``, ``n_variants`` (the different rows among them) and ``more`` aggregates of those."""
     variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return variants.groupBy(*keys).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
+    return variants.groupBy(*keys).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"), *more)

@@ -13,6 +13,8 @@ COPIES_PER_TASK = 100_000
 MAX_UNSALTED_ROWS = 1_000
 # The most crowded keys that are written into a plan as constants.
 MAX_LISTED_KEYS = 1_000
+# The most keys, with a few numbers each, that are collected to be sent to every executor.
+MAX_BROADCAST_KEYS = 50_000
 # How many of a key's rows are enough to tell that it is crowded.
 ROWS_TO_ESTIMATE_SIZE = 1_000
 
@@ -33,6 +35,14 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int, counted: str
     return literal_table(rows.sparkSession, listed, crowded.schema) if listed else None
 
 
+def settled_lookup(rows: DataFrame, label: str) -> DataFrame:
+    """Compute a narrow table now. Up to `MAX_BROADCAST_KEYS` rows come back to be broadcast, and more are stored."""
+    listed = rows.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(listed) > MAX_BROADCAST_KEYS:
+        return stage_table(rows, label)
+    return F.broadcast(rows.sparkSession.createDataFrame(listed, rows.schema))
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is among ``keys``."""
     return lookup_join(rows, keys, keys.columns, "left_semi")

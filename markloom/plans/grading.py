@@ -1,17 +1,18 @@
 """A whole grading run, optionally with a trace of its stages."""
 
 from dataclasses import replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
-from markloom.operators.columns import to_long
+from markloom.operators.columns import to_long, with_text_in
 from markloom.operators.consensus import count_variants
 from markloom.plans import matching, scoring
 from markloom.plans.quizzes import NAMES, TAKER, course_quiz_rows
 from markloom.sources.cohort import Cohort
+from markloom.workspace import run_together, stage_table
 
 STAGES = (
     "roster_read",
@@ -69,7 +70,10 @@ class GradingRun:
         roster_joined = matching.join_roster_and_sheet(self._cohort.roster, self._cohort.sheet)
         quizzes_joined = roster_joined.join(self._sources.takers, list(TAKER)).fillna(0).select(columns)
         return {
-            **self._inputs(),
+            "roster_read": self._cohort.roster,
+            "sheet_read": self._cohort.sheet,
+            "quizzes_read": course_quiz_rows(self._cohort.quizzes, self._course),
+            "quizzes_merged": self._sources.takers,
             "roster_joined": roster_joined,
             "quizzes_joined": quizzes_joined,
             "repeats_removed": quizzes_joined.distinct(),
@@ -80,51 +84,52 @@ class GradingRun:
     def stage_sizes(self) -> DataFrame:
         """``stage_no, stage_name, n_rows`` of every stage.
 
-        The joined stages are counted by multiplying the repeats of each key, so a key that would blow them
-        up is reported without its pairs ever being formed.
+        Each source is scanned once, into a tally of its keys. The joined stages are counted by multiplying the repeats
+        of each key, so a key that would blow them up is reported without its pairs ever being formed.
         """
         if not self._trace:
             raise ValueError("Stage sizes need a run with trace=True.")
-        sizes = [
-            *(_measure(rows, **{name: F.count("*")}) for name, rows in self._inputs().items()),
-            self._roster_join_size(),
-            self._quiz_join_sizes(),
-            _measure(self.results, combined=F.count("*"), graded=F.count("final_score")),
+        links, entries, takers = self._tallies()
+        named = with_text_in(takers, TAKER)
+        pairs = reduce(DataFrame.union, filter(None, matching.pair_students(matching.Sources(links, entries, named))))
+        parts = [
+            links.selectExpr("sid", "roster_rows AS roster_read"),
+            entries.selectExpr("sid", "sheet_rows AS sheet_read"),
+            takers.selectExpr("quiz_rows AS quizzes_read"),
+            named.selectExpr("1L AS quizzes_merged"),
+            pairs.selectExpr(
+                "sid",
+                "roster_rows * sheet_rows AS quizzes_joined",
+                "roster_variants * sheet_variants AS repeats_removed",
+                "int(has_score) AS scored",
+            ),
         ]
-        return reduce(DataFrame.unionByName, sizes)
-
-    def _inputs(self) -> dict[str, DataFrame]:
-        return {
-            "roster_read": self._cohort.roster,
-            "sheet_read": self._cohort.sheet,
-            "quizzes_read": course_quiz_rows(self._cohort.quizzes, self._course),
-            "quizzes_merged": self._sources.takers,
-        }
-
-    def _roster_join_size(self) -> DataFrame:
-        in_roster = matching.roster_keys(self._cohort.roster).selectExpr("sid", "true AS in_roster")
-        in_sheet = self._sources.entries.selectExpr("sid", "false AS in_roster")
-        n_pairs = F.expr("nvl2(sid, count_if(in_roster) * count_if(NOT in_roster), 0) AS n_pairs")
-        return _measure(in_roster.unionByName(in_sheet).groupBy("sid").agg(n_pairs), roster_joined=F.sum("n_pairs"))
-
-    def _quiz_join_sizes(self) -> DataFrame:
-        counted = replace(
-            self._sources,
-            links=_count_repeats(self._sources.links, ["sid", "email"], "roster"),
-            entries=_count_repeats(self._sources.entries, ["sid", *NAMES], "sheet"),
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        logins = rows.groupBy("sid").agg(*(F.sum(name).alias(name) for name in rows.columns[1:])).selectExpr(
+            "*",
+            "if(sid IS NULL, 0, roster_read * sheet_read) AS roster_joined",
+            "int(repeats_removed = 1) AS combined",
+            "if(repeats_removed = 1, scored, 0) AS graded",
         )
-        return _measure(
-            matching.pair_students(counted),
-            quizzes_joined=F.expr("sum(roster_rows * sheet_rows)"),
-            repeats_removed=F.expr("sum(roster_variants * sheet_variants)"),
-        )
-
-
-def _count_repeats(rows: DataFrame, keys: list[str], source: str) -> DataFrame:
-    return count_variants(rows, keys).toDF(*keys, f"{source}_rows", f"{source}_variants")
+        totals = logins.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in STAGES))
+        stages = [(F.lit(number), F.lit(name), name) for number, name in enumerate(STAGES, 1)]
+        return to_long(totals, [], ["stage_no", "stage_name", "n_rows"], stages)
+
+    def _tallies(self) -> list[DataFrame]:
+        """Each source's rows and different rows by its keys, and whether a sheet row's maxima allow a final score."""
+        links, entries, course = self._sources.links, self._sources.entries, self._course
+        components = scoring.with_homework_scores(scoring.with_exam_scores(entries), course)
+        scored = scoring.with_final_grade(components.withColumn("quiz_score", F.lit(0.0)), course)
+        entries = scored.select(*entries.columns, F.isnotnull("final_score").alias("has_score"))
+        quiz_rows = course_quiz_rows(self._cohort.quizzes, course).withColumn("email", F.lower("email"))
+        tallies = [
+            _count_repeats(links, ["sid", "email"], "roster"),
+            _count_repeats(entries, ["sid", *NAMES], "sheet", F.bool_or("has_score").alias("has_score")),
+            quiz_rows.groupBy(*TAKER).agg(F.count("*").alias("quiz_rows")),
+        ]
+        return run_together(links.sparkSession, [partial(stage_table, tally, "tally") for tally in tallies])
 
 
-def _measure(rows: DataFrame, **sizes: Column) -> DataFrame:
-    totals = rows.agg(*(F.zeroifnull(size).alias(name) for name, size in sizes.items()))
-    entries = [(F.lit(STAGES.index(name) + 1), F.lit(name), name) for name in sizes]
-    return to_long(totals, [], ["stage_no", "stage_name", "n_rows"], entries)
+def _count_repeats(rows: DataFrame, keys: list[str], source: str, *more: Column) -> DataFrame:
+    names = {"n_rows": f"{source}_rows", "n_variants": f"{source}_variants"}
+    return count_variants(rows, keys, *more).withColumnsRenamed(names)

@@ -6,6 +6,7 @@ name. A student is where all three agree. A login with several different matches
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,15 @@ from pyspark.sql import functions as F
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import match_key, upper_without_blanks
 from markloom.operators.columns import with_text_in
-from markloom.operators.consensus import consensus, with_fingerprint
-from markloom.operators.skew import crowded_keys, lookup_join, rows_with_keys, salted_join, split_by_keys
+from markloom.operators.consensus import consensus, variant_of
+from markloom.operators.skew import lookup_join, rows_with_keys, salted_join, settled_lookup, split_by_keys
 from markloom.plans.quizzes import NAMES, course_quiz_rows, highest_grades, quiz_takers
 from markloom.sources.cohort import Cohort
 from markloom.sources.layout import mark_columns
-from markloom.workspace import stage_table
+from markloom.workspace import run_together, stage_table
 
 AMBIGUOUS = "ambiguous"
-# A login on more roster rows than this is taken to be shared, such as a placeholder.
+# A login on more rows of the roster or the sheet than this is taken to be shared, such as a placeholder.
 SHARED_LOGIN_ROWS = 16
 
 
@@ -54,6 +55,12 @@ class Sources:
         sides = [*self.links.columns, *self.entries.columns, *self.takers.columns]
         return list(dict.fromkeys([*self.login, *self.names, *sides]))
 
+    def stored(self) -> "Sources":
+        """With links and entries computed now. Matching reads both twice, which is too often if they need parsing."""
+        stages = [partial(stage_table, self.links, "links"), partial(stage_table, self.entries, "entries")]
+        links, entries = run_together(self.links.sparkSession, stages)
+        return replace(self, links=links, entries=entries)
+
 
 def roster_keys(roster: DataFrame) -> DataFrame:
     """``sid, email, section_id`` of every roster row, with the keys cleaned for matching."""
@@ -92,37 +99,67 @@ def lenient_sources(cohort: Cohort, course: Course = STANDARD_COURSE) -> Sources
 
 def match_students(sources: Sources, compared: Sequence[str] | None = None) -> DataFrame:
     """One row per matched login, ``ambiguous`` if its matches differ in a ``compared`` column (default: any)."""
-    pairs = pair_students(sources, sources.columns if compared is None else compared)
-    agreed = consensus(pairs, sources.login, "fingerprint")
-    return agreed.selectExpr(*sources.columns, f"fingerprint IS NULL AS {AMBIGUOUS}")
+    ordinary, shared = pair_students(sources, sources.columns if compared is None else compared)
+    # A login with a single pair has no variant, so nothing is compared for it.
+    by_variant = f"PARTITION BY {', '.join(sources.login)} ORDER BY variant"
+    last_variant = f"last(variant) OVER ({by_variant} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    ranked = ordinary.selectExpr(
+        *sources.columns,
+        f"(variant <> {last_variant}) IS TRUE AS {AMBIGUOUS}",
+        f"lag(false, 1, true) OVER ({by_variant}) AS _is_first",
+    )
+    matched = ranked.where("_is_first").drop("_is_first")
+    if shared is None:
+        return matched
+    agreed = consensus(shared, sources.login, "variant")
+    return matched.unionByName(agreed.selectExpr(*sources.columns, f"variant IS NULL AS {AMBIGUOUS}"))
 
 
-def pair_students(sources: Sources, compared: Sequence[str] = ()) -> DataFrame:
-    """The combinations of a link, an entry and a taker that agree, with a ``fingerprint`` of ``compared``.
+def pair_students(sources: Sources, compared: Sequence[str] = ()) -> tuple[DataFrame, DataFrame | None]:
+    """The combinations of a link, an entry and a taker that agree: of ordinary logins, and of shared ones if any.
 
-    Missing keys never match. The roster's logins are counted first. An ordinary login is simply joined, which
-    multiplies its sheet rows by at most `SHARED_LOGIN_ROWS`. The repeats of a shared one are merged instead.
+    Missing keys never match. The logins are counted first. Only one with several rows has its ``compared`` columns
+    carried along, as ``variant``. An ordinary login is simply joined, which gives it at most `SHARED_LOGIN_ROWS`
+    squared pairs. The repeats of a shared one are merged instead, and have a null variant if they disagree.
     """
-    login = sources.login
-    links = with_fingerprint(sources.links, compared, "_link")
-    entries = with_fingerprint(with_text_in(sources.entries, ["sid", *sources.names]), compared, "_entry")
-
-    shared = crowded_keys(sources.links, login, SHARED_LOGIN_ROWS, counted="sid")
-    if shared is None:
-        candidates = lookup_join(entries, links, login)
-    else:
+    login, taker = sources.login, [*sources.mailbox, *sources.names]
+    own = set(compared) - {*login, *taker}
+    # Where the takers' keys are compared, their other columns cannot add a difference.
+    of_taker = set() if set(taker) - set(login) <= set(compared) else own
+    sides = replace(
+        sources,
+        links=sources.links.withColumn("_link", variant_of(sources.links, own)),
+        entries=with_text_in(sources.entries, ["sid", *sources.names]).withColumn(
+            "_entry", variant_of(sources.entries, own)
+        ),
+    )
+    variant = F.struct("_link", "_entry", variant_of(sources.takers, {*of_taker, *set(taker) & set(compared)}))
+    outputs = [*sources.columns, F.when(F.isnotnull("_link") & F.isnotnull("_entry"), variant).alias("variant")]
+
+    repeated = _repeated_logins(sources)
+    shared = repeated.where("_is_shared").select(login)
+    entries = lookup_join(sides.entries, repeated, login, "left").where("_is_shared IS NOT TRUE")
+    entries = entries.withColumn("_entry", F.expr("if(_is_shared IS NULL, NULL, _entry)"))
+    links, of_shared = sides.links, None
+    if not shared.isEmpty():
         links, shared_links = split_by_keys(links, shared)
-        entries, shared_entries = split_by_keys(entries, shared)
-        of_shared = _shared_login_candidates(replace(sources, links=shared_links, entries=shared_entries))
-        candidates = lookup_join(entries, links, login).unionByName(of_shared)
+        shared_entries = rows_with_keys(sides.entries, shared)
+        of_shared = _shared_login_pairs(replace(sides, links=shared_links, entries=shared_entries))
+    ordinary = lookup_join(lookup_join(entries, links, login), sources.takers, taker)
+    return ordinary.select(outputs), of_shared and of_shared.select(outputs)
+
 
-    taker = [*sources.mailbox, *sources.names]
-    takers = with_fingerprint(sources.takers, set(compared) - set(taker), "_taker")
-    return lookup_join(candidates, takers, taker).selectExpr(*sources.columns, "_link ^ _entry ^ _taker AS fingerprint")
+def _repeated_logins(sources: Sources) -> DataFrame:
+    """The logins with several rows in the roster or on the sheet, and whether each ``_is_shared``."""
+    sides = (sources.links, "true"), (sources.entries, "false")
+    rows = reduce(DataFrame.union, (side.selectExpr(*sources.login, f"{flag} AS is_link") for side, flag in sides))
+    most_rows = F.expr("greatest(count_if(is_link), count_if(NOT is_link)) AS n_rows")
+    counted = rows.groupBy(sources.login).agg(most_rows).where(f"n_rows > least(1, {SHARED_LOGIN_ROWS}) AND sid <> ''")
+    return settled_lookup(counted.selectExpr(*sources.login, f"n_rows > {SHARED_LOGIN_ROWS} AS _is_shared"), "logins")
 
 
-def _shared_login_candidates(sources: Sources) -> DataFrame:
-    """The pairs of a link and an entry that may have a taker, without pairing many emails with many names.
+def _shared_login_pairs(sources: Sources) -> DataFrame:
+    """The pairs of shared logins, found without pairing many emails with many names.
 
     Each link takes its names from whichever of the sheet and the quizzes knows fewer for it. Every table here
     is read more than once and is usually tiny, so each is stored.
@@ -130,15 +167,14 @@ def _shared_login_candidates(sources: Sources) -> DataFrame:
     login, mailbox, names = sources.login, sources.mailbox, list(sources.names)
     links = stage_table(consensus(sources.links, [*login, "email"], "_link"), "shared-links")
     entries = stage_table(consensus(sources.entries, login + names, "_entry"), "shared-entries")
-    takers = rows_with_keys(sources.takers.select(mailbox + names), links.select(mailbox).distinct())
-    takers = stage_table(takers, "shared-takers")
+    takers = stage_table(rows_with_keys(sources.takers, links.select(mailbox).distinct()), "shared-takers")
 
     counted = lookup_join(links, takers.groupBy(mailbox).agg(F.count("*").alias("_in_quizzes")), mailbox)
     counted = lookup_join(counted, entries.groupBy(login).agg(F.count("*").alias("_in_sheet")), login)
     counted = stage_table(counted, "shared-name-counts")
     by_sheet = counted.where("_in_sheet <= _in_quizzes").select(links.columns)
     by_quizzes = counted.where("_in_sheet > _in_quizzes").select(links.columns)
-    return lookup_join(by_sheet, entries, login).unionByName(
+    return lookup_join(lookup_join(by_sheet, entries, login), takers, mailbox + names).unionByName(
         lookup_join(lookup_join(by_quizzes, takers, mailbox), entries, login + names)
     )
 

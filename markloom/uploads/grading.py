@@ -35,6 +35,7 @@ def grade_courses(files: DataFrame, course: Course = STANDARD_COURSE) -> DataFra
     """Scores and letters of the students of each complete folder, whatever its number of homeworks.
 
     Repeats that lead to the same section and scores count once; a login left with different ones is omitted.
+    A sheet without any homework or exam column has no marks, and so no students.
     """
     roster = roster_rows(files).select(
         "course_folder",
@@ -44,7 +45,7 @@ def grade_courses(files: DataFrame, course: Course = STANDARD_COURSE) -> DataFra
     )
     attempts = with_text_in(quiz_rows(files_named(files, *map(quiz_file, course.quiz_numbers))), TAKER)
     takers = with_quiz_scores(best_grades(attempts, ["course_folder", *TAKER], course), course)
-    sources = Sources(roster, _sheet_scores(files, course), takers, scope=["course_folder"])
+    sources = Sources(roster, _sheet_scores(files, course), takers, scope=["course_folder"]).stored()
 
     compared = ["section_number", *course.exam_scores, "homework_score", "quiz_score"]
     students = unambiguous(match_students(sources, compared)).select(*sources.login, *compared)
@@ -61,6 +62,7 @@ def _sheet_scores(files: DataFrame, course: Course) -> DataFrame:
     average = share_or_zero(averaged, F.array_size("homeworks"))
     return (
         sheet_records(files)
+        .where("size(assessments) > 0")
         .withColumn("homeworks", F.filter("assessments", lambda item: item.category == "homework"))
         .withColumn("total_homework", total)
         .select(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from markloom.operators import components, ranking, scenarios, typos
-from markloom.operators.consensus import consensus, count_variants, with_fingerprint
+from markloom.operators.consensus import consensus, count_variants, variant_of
 from markloom.operators.distributions import histogram, kernel_densities
 from markloom.operators.lines import confidence_band, fit_lines
 from markloom.operators.quantiles import box_stats
@@ -98,10 +98,11 @@ def test_very_large_groups_are_found_without_counting_every_row(spark):
     assert crowded_keys(rows, ["key"], 20_000, counted="key") is None
 
 
-def test_fingerprints_tell_which_value_is_missing(spark):
+def test_variants_tell_which_value_is_missing(spark):
     values = [("differ", None, 5.0), ("differ", 5.0, None), ("agree", None, 0.0), ("agree", None, -0.0)]
-    rows = with_fingerprint(literal_table(spark, values, "key string, a double, b double"), ["a", "b"], "print")
-    agreed = consensus(rows, ["key"], "print").select("key", F.isnotnull("print"))
+    rows = literal_table(spark, values, "key string, a double, b double")
+    rows = rows.withColumn("variant", variant_of(rows, ["a", "b"]))
+    agreed = consensus(rows, ["key"], "variant").select("key", F.isnotnull("variant"))
     assert dict(agreed.collect()) == {"differ": False, "agree": True}
     assert_same_rows(count_variants(rows, ["key"]).collect(), [("differ", 2, 2), ("agree", 2, 1)])
 

@@ -53,3 +53,11 @@ def test_a_report_on_scores_shuffles_no_single_marks(spark, sample_tables):
 
 def test_top_students_are_limited_before_the_shuffle(spark, sample_tables):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["section_top_students"](spark, sample_tables)))
+
+
+def test_the_result_sheet_aggregates_no_text(spark, sample_tables):
+    assert "SortAggregate" not in plan_of(QUERIES["result_sheet"](spark, sample_tables))
+
+
+def test_stage_sizes_come_from_the_tallies_alone(spark, sample_tables):
+    assert not any(sample_tables in file for file in QUERIES["grading_stage_trace"](spark, sample_tables).inputFiles())
