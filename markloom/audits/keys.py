@@ -11,7 +11,7 @@ from markloom.functions.scoring import add_up
 from markloom.operators.columns import to_long, with_text_in
 from markloom.operators.components import connected_components
 from markloom.operators.consensus import count_variants
-from markloom.operators.skew import lookup_join, rows_with_keys
+from markloom.operators.skew import lookup_join, rows_with_keys, salted_join
 from markloom.operators.typos import one_edit_pairs
 from markloom.plans.grading import grade_matches
 from markloom.plans.matching import AMBIGUOUS, roster_keys, sheet_marks, strict_sources
@@ -94,11 +94,13 @@ def name_mismatches(cohort: Cohort, course: Course = STANDARD_COURSE) -> DataFra
     quiz_names = quiz_names.toDF("email", "quiz_first_name", "quiz_last_name", "n_quizzes")
     sheet_names = sheet_names.toDF("sid", "sheet_first_name", "sheet_last_name")
 
-    # Links that lead nowhere on the sheet are dropped first, so no join grows beyond the pairs to compare.
+    # Links that lead nowhere on the sheet are dropped first, so no join grows beyond the pairs to compare. An email
+    # or a login may be frequent on both sides of its join; each left side is stored, as it is counted to find these.
     links = roster_keys(cohort.roster).select("sid", "email").distinct()
-    links = rows_with_keys(links, sheet_names.select("sid").distinct())
+    links = stage_table(rows_with_keys(links, sheet_names.select("sid").distinct()), "links")
+    named_in_quizzes = stage_table(salted_join(links, quiz_names, "email"), "quiz-names")
     return (
-        lookup_join(lookup_join(links, quiz_names, ["email"]), sheet_names, ["sid"])
+        salted_join(named_in_quizzes, sheet_names, "sid")
         .where("sheet_first_name <> quiz_first_name OR sheet_last_name <> quiz_last_name")
         .select("sid", "email", *sheet_names.columns[1:], *quiz_names.columns[1:])
         .withColumn("mismatch_kind", _mismatch_kind())
