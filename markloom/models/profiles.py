@@ -21,7 +21,8 @@ from markloom.workspace import literal_table, stage_table
 
 # The passes end once no more than this share of students has a nearer centre than their own.
 SETTLED_SHARE = 0.02
-MAX_PASSES = 100
+# Every pass lowers the spread, so they do end. Should it take longer than this, the run fails.
+MAX_PASSES = 1_000
 # The starting groups are put together from this many steps of the final score between 0 and 1.
 SCORE_STEPS = 2_000
 # Centres are rounded before students are assigned, so that the order of summation cannot change a profile.
@@ -96,9 +97,9 @@ class _Cloud:
             new_groups = self._groups(measured, _nearest("to_new"), _nearest("to_old"))
             moved = sum(group.n_newcomers for group in new_groups) / sum(group.size for group in new_groups)
             if len(new_groups) == len(groups) and moved <= SETTLED_SHARE:
-                break
+                return anchors, groups
             anchors, groups, centres = new_anchors, new_groups, [group.centre for group in new_groups]
-        return anchors, groups
+        raise RuntimeError(f"The profiles have not settled after {MAX_PASSES} passes.")
 
     def with_distances(self, **point_lists: list[Point]) -> DataFrame:
         """The students with an array of distances for each list of points."""

@@ -212,6 +212,12 @@ def test_there_are_four_profiles_even_if_most_students_tie(cohort_of):
     np.testing.assert_allclose(profiles.distance, 0, atol=1e-12)
 
 
+def test_profiles_that_have_not_settled_are_never_returned(sample_results, monkeypatch):
+    monkeypatch.setattr("markloom.models.profiles.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        student_profiles(sample_results)
+
+
 def test_profiles_are_compact_ordered_and_repeatable(results):
     sheet, profiles = _by_sid(graded(results)), _by_sid(student_profiles(results))
     assert profiles.profile_no.equals(_by_sid(student_profiles(_reordered(results))).profile_no)
