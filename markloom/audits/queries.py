@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markloom.audits import keys, values
+from markloom.audits import files, keys, values
 from markloom.sources.cohort import read_cohort
 from markloom.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def source_column_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, nulls and distinct values in every column of the three sources."""
     names = ("roster", "hw_exam_grades", "quiz_grades")
     return values.column_profile({name: read_table(spark, tables, name) for name in names})
+
+
+def ignored_quiz_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The files that look like a quiz but take no part in grading, with the number of rows that go unused."""
+    return files.ignored_quiz_files(read_table(spark, tables, "quiz_grades"), read_table(spark, tables, "course_files"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from markloom.course import STANDARD_COURSE
 from markloom.plans import alternatives, catalogue, corrections, enrolment, matching, quizzes, scoring, sheets
 from markloom.plans.grading import GradingRun, grade
+from markloom.plans.step_traces import scoring_steps
 from markloom.sources.cohort import read_cohort
 from markloom.sources.tables import read_table
 from markloom.workspace import checkpoint, output_folder, save_table
@@ -65,6 +66,11 @@ def grading_stage_trace(spark: SparkSession, tables: str) -> DataFrame:
     return GradingRun(read_cohort(spark, tables), trace=True).stage_sizes()
 
 
+def scoring_step_trace(spark: SparkSession, tables: str) -> DataFrame:
+    """Every intermediate figure of every student's score, to explain how a letter came about."""
+    return scoring_steps(matching.combine(read_cohort(spark, tables)))
+
+
 def homework_average_rule_effect(spark: SparkSession, tables: str) -> DataFrame:
     """Whose letter changes if the homework average is a true mean of per-homework shares."""
     return alternatives.homework_average_effect(result_sheet(spark, tables))

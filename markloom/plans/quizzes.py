@@ -1,17 +1,19 @@
 """From the rows of the quiz files to one row per quiz taker."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course, quiz_column
-from markloom.functions.keys import empty_to_null, lowered_key
+from markloom.functions.keys import empty_to_null
 from markloom.operators.columns import highest_by_label, with_text_in
 from markloom.operators.ranking import max_of, running_totals, sum_of
 from markloom.operators.skew import repeat_rows
-from markloom.sources.cohort import find_quiz_files, load_quiz_files
+from markloom.sources.cohort import find_quiz_files, read_quiz_files
 from markloom.sources.layout import quiz_file
+from markloom.trace import NO_TRACE, Trace
 
 NAMES = ("first_name", "last_name")
 # Quiz files hold no login, so a quiz taker is known by email and exact names.
@@ -51,25 +53,34 @@ def quiz_takers(quizzes: DataFrame, course: Course = STANDARD_COURSE) -> DataFra
     return best_grades(quiz_attempts(quizzes, course), TAKER, course)
 
 
-def load_quiz_sheet(spark: SparkSession, folder: str, fractional_points: bool = False) -> DataFrame:
+def load_quiz_sheet(
+    spark: SparkSession, folder: str, fractional_points: bool = False, trace: Trace = NO_TRACE
+) -> DataFrame:
     """The `quiz_sheet` of a folder, with one grade column for each ``quiz_n_grades.csv`` that is found in it."""
-    numbers = find_quiz_files(spark, folder)
-    return quiz_sheet(load_quiz_files(spark, folder, numbers, fractional_points), numbers)
-
-
-def quiz_sheet(quizzes: DataFrame, quiz_numbers: Sequence[int]) -> DataFrame:
-    """The quizzes side by side as a full outer join would give them, in one shuffle. Missed ones stay null.
-
-    Of repeated attempts the highest grade counts. A row that lacks its email or a name matches nothing and
-    stays a row of its own.
+    files = []
+    for number, rows in read_quiz_files(spark, folder, find_quiz_files(spark, folder), fractional_points).items():
+        call = trace.call(f"quiz_{number}", folder=folder, fractional_points=fractional_points)
+        rows = call.step("read", rows)
+        rows = call.step("email_lowered", rows.withColumn("email", F.lower("email")))
+        files.append(call.step("grade_renamed", rows.withColumnRenamed("grade", quiz_column(number))))
+        if call.enabled:
+            call.step("merged", quiz_sheet(files))
+    return quiz_sheet(files)
+
+
+def quiz_sheet(files: Sequence[DataFrame]) -> DataFrame:
+    """Files of a taker and one grade column each, side by side as full outer joins would give them, in one shuffle.
+
+    Missed quizzes stay null, and of repeated attempts the highest grade counts. A row that lacks its email or a name
+    matches nothing and stays a row of its own.
     """
-    cleaned = rows_of_quizzes(quizzes, quiz_numbers).withColumns(
-        {"email": lowered_key("email"), **{name: empty_to_null(name) for name in NAMES}}
-    )
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), files)
+    grades = [name for name in rows.columns if name not in TAKER]
     anonymous = F.expr(" OR ".join(f"{name} IS NULL" for name in TAKER))
-    loose_row = F.when(anonymous, F.struct("quiz_no", "grade")).alias("_loose_row")
+    loose_row = F.when(anonymous, F.struct(*grades)).alias("_loose_row")
     copies = F.greatest(F.count_if(anonymous), F.lit(1)).alias("_copies")
-    merged = cleaned.groupBy(*TAKER, loose_row).agg(*highest_grades(quiz_numbers), copies)
+    takers = rows.withColumns({name: empty_to_null(name) for name in TAKER}).groupBy(*TAKER, loose_row)
+    merged = takers.agg(*(F.max(name).alias(name) for name in grades), copies)
     return repeat_rows(merged, "_copies").drop("_loose_row", "copy_no")
 
 

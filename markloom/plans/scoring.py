@@ -12,18 +12,16 @@ from markloom.functions.scoring import (
     total_points,
     weighted_score,
 )
-from markloom.operators.columns import names_matching
+from markloom.operators.columns import apply_rules, names_matching
 from markloom.sources.layout import exam_columns, homework_columns
+from markloom.trace import NO_TRACE, Call, Trace
 
 
-def with_exam_scores(rows: DataFrame) -> DataFrame:
+def with_exam_scores(rows: DataFrame, trace: Trace = NO_TRACE) -> DataFrame:
     """Add ``exam_n_score``: points, missing ones as 0, over the row's maximum; null if that is 0 or missing."""
-    return rows.withColumns(
-        {
-            f"{exam}_score": F.try_divide(F.zeroifnull(exam), f"{exam}_max_points")
-            for exam in exam_columns(rows.columns)
-        }
-    )
+    exams = exam_columns(rows.columns)
+    scores = {f"{exam}_score": F.try_divide(F.zeroifnull(exam), f"{exam}_max_points") for exam in exams}
+    return _with_figures(rows, scores, trace.call("exams", rows=rows))
 
 
 def homework_sums(columns: list[str]) -> dict[str, Column]:
@@ -39,44 +37,60 @@ def mean_homework_share(columns: list[str]) -> Column:
     return mean_share([(name, f"{name}_max_points") for name in homework_columns(columns)])
 
 
-def with_homework_scores(rows: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+def point_sums(columns: list[str]) -> dict[str, Column]:
+    """The sums behind the homework and quiz totals. A trace shows them, but a result sheet doesn't hold them."""
+    earned, attainable = homework_sums(columns).values()
+    quizzes = total_points(names_matching(columns, r"quiz_\d+_grades"))
+    return {"sum_homework_points": earned, "sum_homework_max": attainable, "sum_quiz_points": quizzes}
+
+
+def with_homework_scores(rows: DataFrame, course: Course = STANDARD_COURSE, trace: Trace = NO_TRACE) -> DataFrame:
     """Add ``total_homework``, ``average_homework`` by the course's rule, and the better as ``homework_score``."""
-    total = share_or_zero(*homework_sums(rows.columns).values())
+    sums = {name: value for name, value in point_sums(rows.columns).items() if "homework" in name}
+    total = share_or_zero(*sums.values())
     if course.homework_average == HomeworkAverage.MEAN_OF_RATIOS:
         average = mean_homework_share(rows.columns)
     else:
         average = share_or_zero(total, F.lit(len(homework_columns(rows.columns))))
-    return rows.withColumns(
-        {"total_homework": total, "average_homework": average, "homework_score": F.greatest(total, average)}
-    )
+    scores = {"total_homework": total, "average_homework": average, "homework_score": F.greatest(total, average)}
+    return _with_figures(rows, sums | scores, trace.call("homework", rows=rows, course=course), kept=list(scores))
 
 
-def with_quiz_scores(rows: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+def with_quiz_scores(rows: DataFrame, course: Course = STANDARD_COURSE, trace: Trace = NO_TRACE) -> DataFrame:
     """Add ``quiz_score``, the better of ``total_quizzes`` (by points) and ``average_quiz_scores`` (by quiz)."""
     expected = [quiz.points_column for quiz in course.quizzes]
     found = names_matching(rows.columns, r"quiz_\d+_grades")
     if found != expected:
         raise ValueError(f"The course has maxima for {expected}, but the rows hold {found}.")
-    total = total_points(expected) / sum(course.quiz_maxima)
+    points = point_sums(rows.columns)["sum_quiz_points"]
+    total = points / sum(course.quiz_maxima)
     average = mean_share([(quiz.points_column, F.lit(quiz.max_points)) for quiz in course.quizzes])
-    return rows.withColumns(
-        {"quiz_score": F.greatest(total, average), "total_quizzes": total, "average_quiz_scores": average}
-    )
+    shares = {"total_quizzes": total, "average_quiz_scores": average}
+    figures = {"sum_quiz_points": points, **shares, "quiz_score": F.greatest(total, average)}
+    return _with_figures(rows, figures, trace.call("quizzes", rows=rows, course=course), kept=["quiz_score", *shares])
 
 
-def with_final_grade(rows: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+def with_final_grade(rows: DataFrame, course: Course = STANDARD_COURSE, trace: Trace = NO_TRACE) -> DataFrame:
     """Add ``final_score``, ``ceiling_score`` and ``final_grade``; all are null if a component score is."""
-    return (
-        rows.withColumn("final_score", weighted_score(course.weights))
-        .withColumn("ceiling_score", percent_rounded_up(F.col("final_score")))
-        .withColumn("final_grade", letter_grade(F.col("ceiling_score"), course.bands))
-    )
+    rules = {
+        "final_score": weighted_score(course.weights),
+        "ceiling_score": percent_rounded_up(F.col("final_score")),
+        "final_grade": letter_grade(F.col("ceiling_score"), course.bands),
+    }
+    return apply_rules(rows, rules, trace.call("final_grade", rows=rows, course=course))
 
 
-def score_students(combined: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+def score_students(combined: DataFrame, course: Course = STANDARD_COURSE, trace: Trace = NO_TRACE) -> DataFrame:
     """Turn a combined sheet into the result sheet. Scores that are already there are computed again."""
-    with_components = with_quiz_scores(with_homework_scores(with_exam_scores(combined), course), course)
-    return with_final_grade(with_components, course)
+    with_homework = with_homework_scores(with_exam_scores(combined, trace), course, trace)
+    return with_final_grade(with_quiz_scores(with_homework, course, trace), course, trace)
+
+
+def _with_figures(rows: DataFrame, figures: dict[str, Column], call: Call, kept: list[str] | None = None) -> DataFrame:
+    """Add the ``kept`` figures, by default all, in one projection. A trace gets every figure as a step of its own."""
+    if call.enabled:
+        apply_rules(rows, figures, call)
+    return rows.withColumns({name: figures[name] for name in kept or figures})
 
 
 def graded(results: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import roster_key
@@ -16,6 +17,7 @@ from markloom.sources import layout
 from markloom.sources.csv_files import CsvSource, load_csv, with_headers, write_csv
 from markloom.sources.filesystem import InputError, list_names
 from markloom.sources.tables import read_table
+from markloom.trace import NO_TRACE, Trace
 from markloom.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -42,14 +44,13 @@ def read_cohort(spark: SparkSession, tables: str) -> Cohort:
 def load_cohort(spark: SparkSession, folder: str, course: Course = STANDARD_COURSE) -> Cohort:
     """The cohort in a folder of CSV files. Raises `InputError` if a required file or column is missing.
 
-    Files of quizzes that the course has no maximum for are left out, with a warning.
+    Files of further quizzes, and loosely named ones such as ``quiz_01_grades.csv``, are left out with a warning.
     """
-    missing = sorted(set(layout.required_files(course)) - set(list_names(spark, folder)))
-    if missing:
+    present, required = set(list_names(spark, folder)), set(layout.required_files(course))
+    if missing := sorted(required - present):
         raise InputError(f"{folder} lacks the required files {missing}.")
-    uncounted = [number for number in find_quiz_files(spark, folder) if number not in course.quiz_numbers]
-    if uncounted:
-        log.warning("%s holds the quizzes %s, which the course does not count.", folder, uncounted)
+    if uncounted := sorted(name for name in present - required if re.fullmatch(layout.LOOSE_QUIZ_FILE_PATTERN, name)):
+        log.warning("%s holds the quiz files %s, which the course does not count.", folder, uncounted)
 
     roster, sheet = f"{folder}/{layout.ROSTER_FILE}", f"{folder}/{layout.SHEET_FILE}"
     marks = [name for item in course.sheet_assessments for name in (item.name, item.max_column)]
@@ -61,25 +62,35 @@ def load_cohort(spark: SparkSession, folder: str, course: Course = STANDARD_COUR
     return Cohort(*run_together(spark, loads))
 
 
-def load_roster(spark: SparkSession, path: str, schema: str | None = ROSTER_KEY_SCHEMA) -> DataFrame:
+def load_roster(
+    spark: SparkSession, path: str, schema: str | None = ROSTER_KEY_SCHEMA, trace: Trace = NO_TRACE
+) -> DataFrame:
     """``section_id, email, netid`` of a roster file, with cleaned keys. ``schema=None`` infers the types."""
+    call = trace.call("roster", path=path, schema=schema)
     source = CsvSource(spark, path, layout.ROSTER_HEADERS)
     source.require(["netid", "email_address", "section_id"])
-    return source.read(schema).select(
-        "section_id", roster_key("email_address").alias("email"), roster_key("netid").alias("netid")
-    )
+    roster = call.step("read", source.read(schema))
+    roster = call.step("netid_cleaned", roster.withColumn("netid", roster_key("netid")))
+    roster = call.step("email_added", roster.withColumn("email", roster_key("email_address")))
+    return roster.select("section_id", "email", "netid")
 
 
 def load_score_sheet(
-    spark: SparkSession, path: str, fractional_points: bool = False, required: Iterable[str] = ()
+    spark: SparkSession,
+    path: str,
+    fractional_points: bool = False,
+    required: Sequence[str] = (),
+    trace: Trace = NO_TRACE,
 ) -> DataFrame:
     """A wide score sheet without its submission columns: names and sid, the marks, then any other columns."""
+    call = trace.call("sheet", path=path, fractional_points=fractional_points, required=required)
     source = CsvSource(spark, path)
-    source.require(required)
     identity, marks = list(layout.SHEET_IDENTITY_HEADERS.values()), layout.mark_columns(source.columns)
+    source.require([*required, *identity])
     others = [name for name in source.columns if name not in identity + marks and "submission" not in name]
-    types = {name: "double" if name in marks else "string" for name in identity + marks + others}
-    sheet = source.read(", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
+    sheet = call.step("read", source.read_as_headed(dict.fromkeys(marks, DoubleType())))
+    sheet = call.step("headers_normalised", sheet.toDF(*source.columns))
+    sheet = call.step("submissions_dropped", sheet.selectExpr(*map(quoted, identity + marks + others)))
     return sheet if fractional_points else _with_whole_marks(sheet, marks)
 
 
@@ -89,23 +100,28 @@ def find_quiz_files(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(match[1]) for match in matches if match)
 
 
-def load_quiz_files(
+def read_quiz_files(
     spark: SparkSession, folder: str, numbers: Sequence[int], fractional_points: bool = False
-) -> DataFrame:
-    """The rows of the quiz files with these numbers, each with its ``file_name``."""
+) -> dict[int, DataFrame]:
+    """The ``email``, names and ``grade`` in each of the quiz files with these numbers."""
     if not numbers:
         raise InputError(f"{folder} holds no quiz files.")
 
-    def load(file_name: str) -> DataFrame:
-        source = CsvSource(spark, f"{folder}/{file_name}")
+    def read(number: int) -> DataFrame:
+        source = CsvSource(spark, f"{folder}/{layout.quiz_file(number)}")
         rows = source.read("email string, first_name string, last_name string, grade double")
-        return rows.withColumn("file_name", F.lit(file_name))
+        return rows if fractional_points else rows.withColumn("grade", _whole_points(F.col("grade"), F.lit("grade")))
+
+    return dict(zip(numbers, run_together(spark, [partial(read, number) for number in numbers])))
 
-    files = run_together(spark, [partial(load, layout.quiz_file(number)) for number in numbers])
-    quizzes = reduce(DataFrame.unionByName, files)
-    if fractional_points:
-        return quizzes
-    return quizzes.withColumn("grade", _whole_points(F.col("grade"), F.lit("grade")))
+
+def load_quiz_files(
+    spark: SparkSession, folder: str, numbers: Sequence[int], fractional_points: bool = False
+) -> DataFrame:
+    """The rows of all `read_quiz_files`, each with its ``file_name``."""
+    files = read_quiz_files(spark, folder, numbers, fractional_points)
+    named = [rows.withColumn("file_name", F.lit(layout.quiz_file(number))) for number, rows in files.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 def _whole_points(mark: Column, name: Column) -> Column:

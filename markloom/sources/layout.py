@@ -12,6 +12,8 @@ SHEET_FILE = "hw_exam_grades.csv"
 # Assessments are numbered 1..999, without leading zeros.
 ASSESSMENT_NUMBER = "([1-9][0-9]{0,2})"
 QUIZ_FILE_PATTERN = rf"quiz_{ASSESSMENT_NUMBER}_grades\.csv"
+# Any name that was probably meant as a quiz file.
+LOOSE_QUIZ_FILE_PATTERN = r"quiz_(?s:.*)_grades\.csv"
 
 # Each file's headers in file order, with the columns they fill.
 ROSTER_HEADERS = {

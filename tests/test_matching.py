@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from markloom import Cohort, GradingRun, grade, read_cohort
+from markloom.audits import keys
 from markloom.operators import skew
 from markloom.plain_sql import statement
 from markloom.plans import matching
 from markloom.plans.grading import STAGES
 from markloom.plans.quizzes import TAKER, quiz_sheet
-from markloom.workspace import literal_table
+from markloom.workspace import literal_table, stage_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import quiz_row, roster_row, sheet_row
 
@@ -54,6 +55,18 @@ def test_repeats_make_a_login_ambiguous_only_if_they_match_and_differ(cohort_of)
     assert {row.sid for row in grade(cohort).select("sid", "final_score").collect()} == set(sids[:3])
 
 
+@pytest.mark.parametrize("shared_above", [1, 16])
+def test_matches_are_compared_by_value_and_not_by_hash(cohort_of, monkeypatch, shared_above):
+    monkeypatch.setattr(matching, "SHARED_LOGIN_ROWS", shared_above)
+    # The second section is made up so that the two roster rows collide under a 64-bit hash.
+    cohort = cohort_of(
+        roster=[roster_row("a", "a@x", 1), roster_row("a", "b@x", -5830834146916218047)],
+        hw_exam_grades=[sheet_row("a")],
+        quiz_grades=[quiz_row("a@x", 1, 5), quiz_row("b@x", 1, 5)],
+    )
+    assert _ambiguity(matching.strict_sources(cohort)) == {"a": True}
+
+
 def test_the_best_attempt_counts_and_a_missed_quiz_is_0(cohort_of):
     attempts = [("a@x", 1, 4), ("A@X", 1, 9), ("a@x", 2, None), ("a@x", 3, -2), ("a@x", 6, 10)]
     cohort = cohort_of(
@@ -69,7 +82,7 @@ def test_shared_and_ordinary_logins_are_matched_alike(
     spark, awkward_tables, as_on_a_cluster, monkeypatch, shared_above
 ):
     monkeypatch.setattr(matching, "SHARED_LOGIN_ROWS", shared_above)
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 100)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 100)
     combined = matching.combine(read_cohort(spark, awkward_tables))
     assert_matches_sql(combined, awkward_tables, statement("combined_student_sheet"))
 
@@ -114,7 +127,7 @@ def test_the_quiz_sheet_equals_a_chain_of_full_outer_joins(spark, awkward_tables
         for n in (1, 2, 3)
     ]
     joined = reduce(lambda sheet, file: sheet.join(file, list(TAKER), "full"), files)
-    assert_same_rows(quiz_sheet(once_per_quiz, [1, 2, 3]).collect(), joined.collect())
+    assert_same_rows(quiz_sheet(files).collect(), joined.collect())
 
 
 def test_a_hot_login_and_a_hot_email_do_not_multiply(spark, as_on_a_cluster):
@@ -134,6 +147,27 @@ def test_a_hot_login_and_a_hot_email_do_not_multiply(spark, as_on_a_cluster):
     assert dict(counts.collect()) == {False: 80_000, True: 1}
 
 
+@pytest.mark.parametrize(("hot_key", "hot_join"), [("email", 0), ("sid", 1)])
+def test_several_tasks_make_the_name_pairs_of_a_key_that_is_hot_on_both_sides(spark, monkeypatch, hot_key, hot_join):
+    monkeypatch.setattr(skew, "MAX_UNSALTED_ROWS", 50)
+    joins = []
+    monkeypatch.setattr(keys, "salted_join", lambda *sides: joins.append(skew.salted_join(*sides)) or joins[-1])
+    sid = "'shared'" if hot_key == "sid" else "concat('s', id)"
+    people = spark.range(200).selectExpr(
+        f"{sid} AS sid", "'guest@x' AS email", "concat('Name', id) AS first_name", "'Doe' AS last_name"
+    )
+    people = stage_table(people, "people")
+    cohort = Cohort(
+        people.selectExpr("sid AS netid", "email AS email_address", "1L AS section_id"),
+        people.drop("email"),
+        people.drop("sid").withColumns({"file_name": F.lit("quiz_1_grades.csv"), "grade": F.lit(5)}),
+    )
+    assert keys.name_mismatches(cohort).count() == 200 * 199
+    for pairs in joins[hot_join:]:
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 200 * 200 and max(per_task) < sum(per_task) / 2
+
+
 def test_a_trace_offers_the_rows_that_it_counts(spark, awkward_tables):
     run = GradingRun(read_cohort(spark, awkward_tables), trace=True)
     assert tuple(run.stages) == STAGES
