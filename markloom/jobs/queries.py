@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from markloom.jobs import course_folders, exports, regrade
+from markloom.jobs.grade_history import write_grade_history
+from markloom.jobs.report_cards import card_items, write_report_cards
 from markloom.jobs.synthetic import write_synthetic_cohort
 from markloom.plans.matching import combine
 from markloom.plans.queries import result_sheet
@@ -65,11 +67,24 @@ def regrade_upsert_job(spark: SparkSession, tables: str, output: str | None = No
     store = regrade.GradeStore(spark, output_folder(spark, output, "regrade"))
     if not store.exists():
         store.create(result_sheet(spark, tables))
-    store.apply(read_table(spark, tables, "sheet_corrections"))
+    store.apply(read_table(spark, tables, "sheet_corrections"), read_table(spark, tables, "hw_exam_grades"))
     return store.grades()
 
 
 def rejected_corrections(spark: SparkSession, tables: str) -> DataFrame:
-    """The corrections that regrading would set aside, so that markers can send them again."""
-    students = combine(read_cohort(spark, tables))
-    return regrade.rejected_corrections(read_table(spark, tables, "sheet_corrections"), students)
+    """The corrections that regrading would set aside, with the reason, so that markers know which to send again."""
+    cohort = read_cohort(spark, tables)
+    return regrade.rejected_corrections(read_table(spark, tables, "sheet_corrections"), combine(cohort), cohort.sheet)
+
+
+def grade_history_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Replay the correction log into a stored, dated history of every student's grade."""
+    output = output_folder(spark, output, "grade-history")
+    students, corrections = combine(read_cohort(spark, tables)), read_table(spark, tables, "sheet_corrections")
+    return write_grade_history(students, corrections, output)
+
+
+def report_cards_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write every student's marks and final score, each with the section's mean and the student's ranks."""
+    output = output_folder(spark, output, "report-cards")
+    return card_items(write_report_cards(result_sheet(spark, tables), output))

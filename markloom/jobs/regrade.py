@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
+from markloom.operators.columns import with_text_in
 from markloom.operators.skew import lookup_join
 from markloom.plans.corrections import apply_changes, change_column, winning_changes
+from markloom.plans.quizzes import NAMES
 from markloom.plans.scoring import score_students
 from markloom.sources.keyed_table import KeyedTable
 from markloom.sources.layout import mark_columns, points_columns
@@ -45,12 +47,12 @@ class GradeStore:
         initial = results.selectExpr(*kept, "final_grade AS previous_grade", "0 AS n_corrected_cells", *no_changes)
         self._grades.merge(initial, version=0)
 
-    def apply(self, corrections: DataFrame) -> None:
-        """Merge in the corrections to points of stored students, and set the others aside."""
+    def apply(self, corrections: DataFrame, sheet: DataFrame) -> None:
+        """Merge in the corrections to points of stored students. The score ``sheet`` tells why others are set aside."""
         stored = self._grades.read()
         merges = [
             partial(self._grades.merge, self._regraded(stored, corrections)),
-            partial(self._rejected.merge, rejected_corrections(corrections, stored)),
+            partial(self._rejected.merge, rejected_corrections(corrections, stored, sheet)),
         ]
         run_together(stored.sparkSession, merges)
 
@@ -72,11 +74,24 @@ class GradeStore:
         return score_students(corrected, self._course).select(stored.columns)
 
 
-def rejected_corrections(corrections: DataFrame, students: DataFrame) -> DataFrame:
-    """The corrections that cannot change a grade, each once, with their ``problem``."""
-    known = students.selectExpr("sid AS login", "true AS is_known")
-    is_points = F.col("target_column").isin(points_columns(students.columns))
-    problem = F.when(F.isnull("is_known"), "unknown_student").when(~is_points, "not_a_points_column")
+def rejected_corrections(corrections: DataFrame, students: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The corrections that cannot change a grade, each once, with the first ``problem`` that applies.
+
+    - ``unknown_student``: the sid is not on the score sheet. Send it again with the right one.
+    - ``name_change``: valid for the sheet, but it changes no points.
+    - ``ungraded_student``: the student is unmatched or ambiguous, which a correction cannot mend.
+    - ``unknown_target``: there is no such points column. Send it again with the right one.
+    """
+    target = F.col("target_column")
+    on_sheet = with_text_in(sheet, ["sid"]).selectExpr("lower(sid) AS login", "false AS is_graded")
+    known = on_sheet.union(students.selectExpr("sid", "true")).groupBy("login")
+    known = known.agg(F.bool_or("is_graded").alias("is_graded"))
+    problem = (
+        F.when(F.isnull("is_graded"), "unknown_student")
+        .when(target.isin(*NAMES), "name_change")
+        .when(~F.col("is_graded"), "ungraded_student")
+        .when(~target.isin(points_columns(students.columns)), "unknown_target")
+    )
     return (
         lookup_join(corrections.withColumn("login", F.lower("sid")), known, ["login"], "left")
         .select("correction_id", "sid", "target_column", problem.alias("problem"))

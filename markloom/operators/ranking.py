@@ -31,6 +31,10 @@ def max_of(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
+def min_of(value: Column) -> Measure:
+    return Measure(value, F.min, F.least)
+
+
 def running_totals(rows: DataFrame, group: Sequence[str], order: Order, measures: Mapping[str, Measure]) -> DataFrame:
     """Add ``<measure>_before``, over a group's earlier rows, and ``<measure>_overall``, over all of them.
 

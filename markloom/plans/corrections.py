@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markloom.operators.columns import highest_by_label, with_text_in
@@ -25,10 +25,11 @@ def cell_changes(corrections: DataFrame) -> DataFrame:
     return with_text_in(corrections, ["sid"]).select(F.lower("sid").alias("sid"), "target_column", change)
 
 
-def winning_changes(corrections: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """One row per corrected ``sid``, with each target's winning change or null."""
+def winning_changes(corrections: DataFrame, targets: Sequence[str], *further_keys: Column) -> DataFrame:
+    """One row per corrected ``sid`` and any further keys, with each target's winning change or null."""
     winners = highest_by_label("target_column", "change", {target: change_column(target) for target in targets})
-    return cell_changes(corrections).where(F.col("target_column").isin(*targets)).groupBy("sid").agg(*winners)
+    changes = cell_changes(corrections).where(F.col("target_column").isin(*targets))
+    return changes.groupBy("sid", *further_keys).agg(*winners)
 
 
 def apply_changes(rows: DataFrame, targets: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ STATEMENT_NAMES = {
     "course_quiz_ingest": "course_quizzes",
     "score_sheet_export_job": "sorted_sheet_rows",
     "regrade_upsert_job": "regraded_students",
+    "grade_history_job": "grade_history",
+    "report_cards_job": "report_card_items",
     "stream_final_grades": "current_final_grades",
     "stream_section_quiz_means": "section_quiz_means",
     "stream_latest_corrections": "latest_corrections",

@@ -23,7 +23,7 @@ from markloom.sources.tables import SCHEMAS, read_table
 from markloom.workspace import literal_table
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.faults import Stop, stop_before_commit
-from tests.made_up import plain_students
+from tests.made_up import plain_students, upload_row, write_tables
 
 
 def _records(folder):
@@ -79,6 +79,25 @@ def test_an_unreadable_mark_stops_grading_before_it_writes(spark, cohort_of, tmp
     assert not (tmp_path / "out").exists()
 
 
+def test_mixed_line_ends_cost_no_quiz_and_stray_quiz_files_are_named(spark, cohort_of, tmp_path, caplog):
+    tables = plain_students([(0.9, 1)])
+    del tables["quiz_grades"][2]
+    write_cohort(cohort_of(**tables), f"{tmp_path}/in")
+    assert grade_cohort_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").first().final_grade == "B"
+
+    # A made-up late delivery, whose header ends in LF and whose record ends in CRLF.
+    late_part = tmp_path / "in" / "quiz_3_grades.csv" / "part-late.csv"
+    for part in late_part.parent.iterdir():
+        part.unlink()
+    late_part.write_bytes(b"Grade,Last Name,First Name,Email\n17,Doe,Ann,ann1@campus.example\r\n")
+    strays = ["quiz_01_grades.csv", "quiz_6_grades.csv", "quiz_makeup_grades.csv"]
+    for name in strays:
+        (tmp_path / "in" / name).touch()
+    result = grade_cohort_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").first()
+    assert (result.quiz_3_grades, result.final_grade) == (17, "A")
+    assert str(strays) in caplog.text
+
+
 def test_reports_describe_the_written_result_and_replace_earlier_ones(spark, awkward_tables, awkward_results, tmp_path):
     write_csv(awkward_results.repartition(3), f"{tmp_path}/results")
     catalogue = read_table(spark, awkward_tables, "assessments")
@@ -116,6 +135,28 @@ def test_course_folders_are_graded_from_a_tree_and_faults_set_aside(spark, tmp_p
     ]
 
 
+def test_a_tree_and_a_table_agree_on_empty_files_and_hidden_names(spark, tmp_path):
+    # A made-up course whose last quiz file is empty.
+    files = {
+        "roster.csv": "NetID,Email Address,Section\nA1,A@X,2\n",
+        "hw_exam_grades.csv": "SID,First Name,Last Name,Exam 1,Exam 1 - Max Points\na1,Ann,Doe,1,2\n",
+        **{layout.quiz_file(n): "Last Name,First Name,Email,Grade\nDoe,Ann,a@x,5\n" for n in range(1, 5)},
+        layout.quiz_file(5): "",
+    }
+    uploads = [upload_row(folder, *file) for folder in ("_archive", ".old/latin", "greek") for file in files.items()]
+    uploads.append(upload_row("_unstarted", ".keep", ""))
+    for upload in uploads:
+        path = tmp_path / "tree" / upload["course_folder"] / upload["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(upload["csv_text"])
+    table = write_tables(tmp_path / "tables", {"course_files": uploads}) + "/course_files.parquet"
+
+    from_table = course_folders.grade_course_folders(spark, table, f"{tmp_path}/out").collect()
+    from_tree = course_folders.grade_course_folders(spark, f"{tmp_path}/tree", f"{tmp_path}/out").collect()
+    assert len(from_tree) == 3 and sorted(from_tree) == sorted(from_table)
+    assert spark.read.parquet(f"{tmp_path}/out/incomplete_folders").first().course_folder == "_unstarted"
+
+
 def test_a_second_load_replaces_the_first(spark, awkward_tables, tmp_path):
     files = read_table(spark, awkward_tables, "course_files")
     for _ in range(2):
@@ -221,19 +262,20 @@ def test_students_are_drawn_even_without_names(spark, empty_tables):
 
 def test_regrading_in_batches_and_after_a_stop_equals_one_run(spark, awkward_tables, awkward_results, tmp_path):
     log = read_table(spark, awkward_tables, "sheet_corrections")
+    sheet = read_table(spark, awkward_tables, "hw_exam_grades")
     store = GradeStore(spark, str(tmp_path))
     store.create(awkward_results)
-    store.apply(log.where("correction_id >= 100"))
+    store.apply(log.where("correction_id >= 100"), sheet)
     before_stop = store.grades().collect()
     with stop_before_commit(), pytest.raises(Stop):
-        store.apply(log.where("correction_id < 200"))
+        store.apply(log.where("correction_id < 200"), sheet)
 
     restarted = GradeStore(spark, str(tmp_path))
     assert_same_rows(restarted.grades().collect(), before_stop)
     restarted.create(awkward_results)
-    restarted.apply(log.where("correction_id < 200"))
+    restarted.apply(log.where("correction_id < 200"), sheet)
     assert_matches_sql(restarted.grades(), awkward_tables, statement("regraded_students"))
     assert_matches_sql(restarted.rejected(), awkward_tables, statement("rejected_corrections"))
 
-    restarted.apply(log)
+    restarted.apply(log, sheet)
     assert spark.read.parquet(str(max((tmp_path / "grades").iterdir()))).isEmpty()
