@@ -1,12 +1,14 @@
 """Upserts by key on plain Parquet, for clusters without a table format that has ``MERGE``."""
 
 import re
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markloom.sources.filesystem import create_file, exists, list_names
+from markloom.sources.buckets import read_buckets, write_buckets
+from markloom.sources.filesystem import OwnFolder, create_file, exists, list_names
 from markloom.workspace import literal_table
 
 _COMMITTED = "_COMMITTED"
@@ -24,7 +26,10 @@ class KeyedTable:
 
     A merge writes only the changed rows, into a new numbered folder that counts once its marker exists. A
     stop at any point therefore leaves the previous state readable. Every ``snapshot_every`` merges the whole
-    table is written afresh, which keeps reads short. Older folders stay until the owner removes them.
+    table is written afresh, in buckets by key, which keeps reads short.
+
+    Versions from the last snapshot but one onwards can be read. Older folders are removed if this object wrote them;
+    those of earlier runs are left to the table's owner.
     """
 
     def __init__(
@@ -36,25 +41,33 @@ class KeyedTable:
         self.keys = keys
         self._schema = schema
         self._snapshot_every = snapshot_every
+        self._written: dict[int, OwnFolder] = {}
 
     def version(self) -> int:
         """The number of the last finished merge; -1 before the first."""
         parts = self._live_parts()
         return parts[-1].version if parts else -1
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows now, or after version ``as_of``. Later merges don't change what the returned frame holds."""
+    def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows now, or after version ``as_of``; with ``keys``, only those whose key is among them.
+
+        Later merges don't change what the returned frame holds, and it stays readable until the second next snapshot.
+        """
+        if as_of is not None and as_of < self._oldest_version():
+            raise ValueError(f"Version {as_of} of {self.path} is no longer kept.")
         parts = self._live_parts(as_of)
         if not parts:
             if self._schema is None:
                 raise FileNotFoundError(f"There is no table at {self.path}.")
             return literal_table(self.spark, [], self._schema)
         snapshot, *changes = parts
-        rows = self._scan([snapshot]).drop(_VERSION)
+        wanted = keys and keys.select(self.keys)
+        rows = read_buckets(self._scan([snapshot]), wanted).drop(_VERSION)
         if not changes:
             return rows
         newest = F.max_by(F.struct(*rows.columns), _VERSION).alias("row")
-        return self._overlay(rows, self._scan(changes).groupBy(*self.keys).agg(newest).select("row.*"))
+        changed = read_buckets(self._scan(changes), wanted).groupBy(*self.keys).agg(newest)
+        return self._overlay(rows, changed.select("row.*"))
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. A ``version`` that is already in is skipped."""
@@ -63,12 +76,30 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        kind = "changes" if 0 < len(parts) < self._snapshot_every else "snapshot"
-        if parts and kind == "snapshot":
+        is_snapshot = not 0 < len(parts) < self._snapshot_every
+        if parts and is_snapshot:
             rows = self._overlay(self.read(), rows)
-        folder = f"{self.path}/{version:012d}-{kind}"
-        rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(folder, mode="overwrite")
+        folder = f"{self.path}/{version:012d}-{'snapshot' if is_snapshot else 'changes'}"
+        if not exists(self.spark, folder):
+            self._written[version] = OwnFolder(self.spark, folder)
+        versioned = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
+        if is_snapshot:
+            write_buckets(versioned, self.keys, folder)
+        else:
+            versioned.write.parquet(folder, mode="overwrite")
         create_file(self.spark, f"{folder}/{_COMMITTED}")
+        if parts and is_snapshot:
+            for superseded in [number for number in self._written if number < parts[0].version]:
+                self._written.pop(superseded).remove()
+
+    def _oldest_version(self) -> int:
+        """That of the last snapshot but one, once there has been a snapshot before it."""
+        snapshots = (part for part in reversed(self._all_parts()) if part.is_snapshot)
+        latest = [part.version for part in islice(filter(self._is_finished, snapshots), 2)]
+        return latest[1] if len(latest) == 2 and latest[1] > 0 else -1
+
+    def _is_finished(self, part: _Part) -> bool:
+        return exists(self.spark, f"{part.path}/{_COMMITTED}")
 
     def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
         return rows.join(newer, self.keys, "left_anti").unionByName(newer).select(rows.columns)
@@ -81,7 +112,7 @@ class KeyedTable:
         """The last finished snapshot and the finished changes after it, oldest first."""
         parts: list[_Part] = []
         for part in reversed(self._all_parts()):
-            if (as_of is None or part.version <= as_of) and exists(self.spark, f"{part.path}/{_COMMITTED}"):
+            if (as_of is None or part.version <= as_of) and self._is_finished(part):
                 parts.insert(0, part)
                 if part.is_snapshot:
                     break

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from markloom.sources.buckets import read_buckets, write_buckets
 from markloom.sources.filesystem import InputError, exists
 from markloom.sources.keyed_table import KeyedTable
-from markloom.workspace import save_table
+from markloom.workspace import save_table, staging_folder, temporary_tables
 
 
 class LiveTable(ABC):
@@ -31,6 +32,9 @@ class LiveTable(ABC):
     def updates(self) -> DataFrame:
         """The streaming plan. If it aggregates, a batch holds the groups that changed."""
 
+    def prepare(self) -> None:
+        """Do what all batches share, once per start."""
+
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The table's new and changed rows for one batch of `updates`."""
         return batch
@@ -44,6 +48,7 @@ class LiveTable(ABC):
         progress = f"{self.folder}/progress"
         if self.table.version() >= 0 and not exists(self.table.spark, progress):
             raise InputError(f"{progress} is missing, so the stream cannot tell what its table already holds.")
+        self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates().writeStream.outputMode("update").foreachBatch(self._merge).trigger(**trigger)
         return writer.start(checkpointLocation=progress)
@@ -54,16 +59,21 @@ class LiveTable(ABC):
         return self.read()
 
     def stage(self, rows: DataFrame, name: str) -> DataFrame:
-        """Keep part of a batch for several uses, in place of what the batch before kept.
+        """Keep part of a batch for several uses, until the batch is merged.
 
         It is read back outside the stream's own session, where Spark may have turned adaptive execution off.
         """
-        path = f"{self.folder}/current_batch/{name}"
+        path = staging_folder(self.table.spark, name)
         return self.table.spark.read.schema(save_table(rows, path).schema).parquet(path)
 
+    def stage_fixed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Keep a table that doesn't change, in buckets from which each batch reads only those of its keys."""
+        return write_buckets(read_buckets(rows), [key], staging_folder(self.table.spark, f"by-{key}"))
+
     def _merge(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no > self.table.version():
-            self.table.merge(self.rows_to_merge(batch, batch_no), batch_no)
+            with temporary_tables():
+                self.table.merge(self.rows_to_merge(batch, batch_no), batch_no)
         else:
             # The state of an aggregation only advances if the batch is computed.
             batch.write.save(format="noop", mode="append")

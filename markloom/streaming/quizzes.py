@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
-from markloom.operators.skew import lookup_join, rows_with_keys
+from markloom.operators.skew import lookup_join
 from markloom.plans.grading import grade_matches
 from markloom.plans.matching import AMBIGUOUS, Sources, roster_keys, sheet_marks, unambiguous
 from markloom.plans.quizzes import TAKER, course_quiz_rows, quiz_takers
+from markloom.sources.buckets import read_buckets
 from markloom.streaming.live_table import LiveTable
 
 
@@ -28,21 +29,25 @@ class LiveFinalGrades(LiveTable):
         self, quizzes: DataFrame, roster: DataFrame, sheet: DataFrame, folder: str, course: Course = STANDARD_COURSE
     ) -> None:
         super().__init__(quizzes, folder)
-        self._roster = roster_keys(roster).fillna(0)
-        self._sheet = sheet_marks(sheet).fillna(0)
+        self._links = roster_keys(roster).fillna(0)
+        self._entries = sheet_marks(sheet).fillna(0)
         self._course = course
 
+    def prepare(self) -> None:
+        self._links, self._entries = self.stage_fixed(self._links, "email"), self.stage_fixed(self._entries, "sid")
+
     def updates(self) -> DataFrame:
         return quiz_takers(self.source, self._course)
 
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         takers = self.stage(batch, "takers")
-        links = rows_with_keys(self._roster, takers.select("email").distinct())
-        # Once stored, the few roster rows of a small batch are broadcast, and the sheet is only scanned.
-        matched = grade_matches(Sources(self.stage(links, "links"), self._sheet, takers), self._course)
-        regraded = matched.withColumn("taker", F.struct(*TAKER))
+        # Once stored, the few keys of a small batch are broadcast, and the buckets that hold them are only scanned.
+        links = self.stage(read_buckets(self._links, takers.select("email")), "links")
+        entries = self.stage(read_buckets(self._entries, links.select("sid")), "entries")
+        regraded = grade_matches(Sources(links, entries, takers), self._course).withColumn("taker", F.struct(*TAKER))
 
-        earlier = self.table.read().select("sid", "taker", AMBIGUOUS).toDF("sid", "earlier_taker", "was_ambiguous")
+        stored = self.table.read(keys=links)
+        earlier = stored.select("sid", "taker", AMBIGUOUS).toDF("sid", "earlier_taker", "was_ambiguous")
         ambiguous = F.expr(f"({AMBIGUOUS} OR was_ambiguous OR taker <> earlier_taker) IS TRUE")
         return regraded.join(earlier, "sid", "left").withColumn(AMBIGUOUS, ambiguous).select(self.columns)
 
@@ -64,6 +69,9 @@ class LiveSectionQuizMeans(LiveTable):
         self._sections = roster_keys(roster).select("email", "section_id").fillna(0).dropna().distinct()
         self._course = course
 
+    def prepare(self) -> None:
+        self._sections = self.stage_fixed(self._sections, "email")
+
     def updates(self) -> DataFrame:
         return (
             course_quiz_rows(self.source, self._course)
@@ -81,9 +89,10 @@ class LiveSectionQuizMeans(LiveTable):
 
     def rows_to_merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         # Adding up per email first keeps a shared login from being copied, row by row, into all its sections.
-        by_email = _add_up(batch, ["email", "quiz_no"])
-        arrived = self.stage(_add_up(lookup_join(self._sections, by_email, ["email"]), self.keys), "figures")
-        return _add_up(self.table.read().join(arrived, self.keys, "left_semi").unionByName(arrived), self.keys)
+        by_email = self.stage(_add_up(batch, ["email", "quiz_no"]), "emails")
+        sections = read_buckets(self._sections, by_email.select("email"))
+        arrived = self.stage(_add_up(lookup_join(sections, by_email, ["email"]), self.keys), "figures")
+        return _add_up(self.table.read(keys=arrived).unionByName(arrived), self.keys)
 
     def read(self) -> DataFrame:
         mean = F.col("sum_grades") / F.col("n_grades")

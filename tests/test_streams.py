@@ -1,12 +1,14 @@
 """Streams reach the batch result whatever the order of arrival, the batches and the stops in between."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from markloom.plain_sql import statement
+from markloom.sources import buckets
 from markloom.sources.filesystem import InputError
 from markloom.sources.keyed_table import KeyedTable
 from markloom.sources.tables import stream_table
@@ -14,7 +16,7 @@ from markloom.streaming import queries
 from markloom.streaming.uploads import LiveCourseGrades, LiveFolderReadiness
 from markloom.workspace import literal_table
 from tests import made_up
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 from tests.faults import Stop, stop_before_commit
 from tests.made_up import quiz_row, roster_row, sheet_row, upload_row
 
@@ -111,12 +113,13 @@ def test_a_course_is_graded_when_its_last_file_arrives_and_its_text_then_release
     assert live.catch_up().isEmpty()
     assert live.waiting_files.read().dropna().count() == 6
 
-    inbox.deliver([upload_row("algebra", "hw_exam_grades.csv", "SID,First Name,Last Name\na1,Ann,Doe")])
+    inbox.deliver([upload_row("algebra", "hw_exam_grades.csv", "SID,First Name,Last Name,Exam 1\na1,Ann,Doe,9")])
     assert live.catch_up().collect() == [("algebra", "a1", 2, None, None, None)]
     assert live.waiting_files.read().dropna().isEmpty()
 
 
-def test_a_student_enters_is_regraded_and_leaves_once_ambiguous(spark, tmp_path):
+def test_a_student_enters_is_regraded_and_leaves_once_ambiguous(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 1)
     tables = {"roster": [roster_row("a", "a@x"), roster_row("a", "other@x")], "hw_exam_grades": [sheet_row("a")]}
     inbox = Deliveries(tmp_path / "in", tables, "quiz_grades")
 
@@ -144,3 +147,25 @@ def test_a_keyed_table_keeps_the_newest_row_across_snapshots_and_stops(spark, tm
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert dict(table.read(as_of=1).collect()) == {0: 1, 1: 1, 2: None}
+
+
+def test_a_keyed_table_removes_only_the_superseded_versions_that_it_wrote(spark, tmp_path):
+    schema = "key int, value int"
+    KeyedTable(spark, str(tmp_path), ["key"], schema).merge(literal_table(spark, [(0, 0)], schema))
+    table = KeyedTable(spark, str(tmp_path), ["key"], schema, snapshot_every=2)
+    for version in range(1, 7):
+        table.merge(literal_table(spark, [(0, version)], schema))
+    assert sorted(int(folder.name[:12]) for folder in tmp_path.iterdir()) == [0, 4, 5, 6]
+    assert table.read(as_of=4).collect() == [(0, 4)]
+    with pytest.raises(ValueError, match="no longer kept"):
+        table.read(as_of=3)
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 20)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.merge(spark.range(100).selectExpr("id AS key", "0 AS value"))
+    table.merge(spark.range(7, 9).selectExpr("id AS key", "1 AS value"))
+    found = table.read(keys=literal_table(spark, [(6,), (7,), (7,), (500,)], "key int"))
+    assert sorted(found.collect()) == [(6, 0), (7, 1)] and table.read().count() == 100
+    assert re.search(r"PartitionFilters: \[.*bucket_of_5", plan_of(found, "formatted"))
