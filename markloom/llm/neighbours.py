@@ -77,7 +77,9 @@ class InvertedLists:
     """All ``count`` usable vectors, filed in the shards of their lists."""
 
     def __init__(self, vectors: DataFrame, count: int, k: int, indexing: Indexing) -> None:
-        drawn = vectors.orderBy(F.xxhash64(F.lit(indexing.seed), "vec_id"), "vec_id").limit(indexing.max_sample)
+        # Without the filter, every task would send a whole sample of its own to be merged.
+        draw = F.pmod(F.xxhash64(F.lit(indexing.seed), "vec_id"), F.lit(count))
+        drawn = vectors.where(draw < indexing.max_sample).orderBy(draw, "vec_id").limit(indexing.max_sample)
         sample = unit_length(_matrix(drawn.toArrow()["vector"].combine_chunks()))
         centroids = _fit_centroids(sample[::2], min(math.isqrt(count) // 2, len(sample) // 20) + 1)
         self._centroids, self._k = centroids, k
