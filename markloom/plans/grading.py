@@ -117,7 +117,8 @@ class GradingRun:
 
     def _tallies(self) -> list[DataFrame]:
         """Each source's rows and different rows by its keys, and whether a sheet row's maxima allow a final score."""
-        links, entries, course = self._sources.links, self._sources.entries, self._course
+        links = matching.roster_keys(self._cohort.roster).fillna(0)
+        entries, course = self._sources.entries, self._course
         components = scoring.with_homework_scores(scoring.with_exam_scores(entries), course)
         scored = scoring.with_final_grade(components.withColumn("quiz_score", F.lit(0.0)), course)
         entries = scored.select(*entries.columns, F.isnotnull("final_score").alias("has_score"))
