@@ -25,9 +25,10 @@ from markloom.llm.blocks import Columns, map_tasks, map_texts
 from markloom.llm.corpus import broadcast_if_few, texts_of
 from markloom.llm.prefix_tiles import verify_tiles
 from markloom.llm.shingles import shingle_sets
+from markloom.operators.columns import quoted
 from markloom.operators.components import connected_components
 from markloom.operators.skew import lookup_join, salted_join, spread
-from markloom.workspace import stage_result, stage_table
+from markloom.workspace import stage_compact, stage_result, stage_table
 
 # A block is planned to hold no more members and shingles than this.
 BLOCK_MEMBERS = 512
@@ -49,14 +50,14 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each class of `jaccard_classes`, that with the least id, and the rows without an id."""
     classes = _classes(docs, width, percent)
-    unwanted = stage_table(classes.where("doc_id <> component_id OR n_rows > 1"), "near-copies")
+    unwanted = stage_compact(classes.where("doc_id <> component_id OR n_rows > 1"), "near-copies")
     kept = docs.join(broadcast_if_few(unwanted.select("doc_id")), "doc_id", "left_anti")
     repeated = unwanted.where("doc_id = component_id").select("doc_id")
     if not repeated.isEmpty():
         rows = docs.join(broadcast_if_few(repeated), "doc_id", "left_semi")
         once = rows.groupBy(F.col("doc_id").alias("id")).agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
         kept = kept.unionByName(once.select("row.*"))
-    return kept.to(docs.schema)
+    return kept.select(*map(quoted, docs.columns))
 
 
 def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -66,9 +67,9 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def compute() -> DataFrame:
         sets = stage_result(spark, lambda: _screened_sets(texts, width, percent), "shingle-sets")
-        distinct = stage_table(_distinct_sets(sets), "distinct-sets")
+        distinct = stage_compact(_distinct_sets(sets), "distinct-sets")
         ordered = stage_result(spark, lambda: _ordered_sets(texts, distinct, width, percent), "ordered-sets")
-        members = stage_table(_members(ordered, percent), "members")
+        members = stage_compact(_members(ordered, percent), "members")
         links = stage_result(spark, lambda: _links(members, percent), "member-links")
         return _per_document(sets, distinct, _per_set(ordered, members, links, percent))
 
@@ -117,7 +118,8 @@ def _ordered_sets(texts: DataFrame, distinct: DataFrame, width: int, percent: in
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = lookup_join(postings, frequencies, ["shingle"]).groupBy("set_id")
     ordered = ordered.agg(F.array_distinct(rarest_first).alias("shared"))
-    sized = ordered.join(sets.select("set_id", "copies", "size").distinct(), "set_id")
+    figures = sets.groupBy("set_id").agg(F.max("copies").alias("copies"), F.max("size").alias("size"))
+    sized = ordered.join(figures, "set_id")
     kind = F.struct(F.xxhash64("size", "shared").alias("high"), F.xxhash64("shared", "size").alias("low"))
     return sized.where(f"100 * size(shared) >= {percent} * size").withColumn("kind", kind)
 
@@ -133,7 +135,7 @@ def _members(ordered: DataFrame, percent: int) -> DataFrame:
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
     """Per tile and linked ``member``: the least member it reaches there, and the documents it is ``linked`` to."""
-    groups = stage_table(_groups(members), "prefix-groups")
+    groups = stage_compact(_groups(members), "prefix-groups")
     tiles = _tiles(groups, percent).withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     dealt = spread(lookup_join(tiles, groups, ["block"]), ["left", "right"])
     sides = [
@@ -154,9 +156,9 @@ def _groups(members: DataFrame) -> DataFrame:
     A member's anchor is the shingle of its prefix that most prefixes hold, so near copies nearly always have the same.
     """
     postings = members.select("member", F.size("shared").alias("weight"), F.explode("prefix").alias("shingle"))
-    popular = lookup_join(postings, postings.groupBy("shingle").count(), ["shingle"])
+    popular = lookup_join(postings, postings.groupBy("shingle").count().where("count > 1"), ["shingle"])
     anchor = F.max(F.struct("count", "shingle"))["shingle"].alias("anchor")
-    anchored = stage_table(popular.where("count > 1").groupBy("member", "weight").agg(anchor), "anchors")
+    anchored = stage_compact(popular.groupBy("member", "weight").agg(anchor), "anchors")
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("weight") / BLOCK_SHINGLES)).alias("parts")
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("member"), F.col("parts"))).alias("block")
     placed = lookup_join(anchored, anchored.groupBy("anchor").agg(parts), ["anchor"]).select("member", block)
@@ -171,10 +173,10 @@ def _tiles(groups: DataFrame, percent: int) -> DataFrame:
     there on. That limits the size of the partner to the posting's ``reach``.
     """
     shared = F.size(F.col("members")[0]["shared"]).alias("n_shared")
-    postings = groups.select("block", "size", shared, "prefix").selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+    postings = groups.select("block", "size", shared, F.posexplode("prefix").alias("place", "shingle"))
     reach = F.expr(f"(n_shared - place) * {100 + percent} DIV {percent} - size")
     summary = postings.groupBy("shingle", "block").agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
-    summary = stage_table(summary, "block-prefixes")
+    summary = stage_compact(summary, "block-prefixes")
     lefts, rights = (summary.toDF("shingle", side, f"{side}_size", f"{side}_reach") for side in ("left", "right"))
     possible = "left <= right AND right_size <= left_reach AND left_size <= right_reach"
     return salted_join(lefts, rights, "shingle").where(possible).select("left", "right").distinct()
