@@ -105,7 +105,8 @@ def test_the_logistic_fit_reaches_the_minimum_of_its_loss():
     marks, used = (matrix[:, :3].sum(axis=1) > 0).astype(float), np.arange(400) % 4 > 0
     weights = fit_logistic(design, marks, used.astype(float), ridge=0.5)
     gradient = matrix[used].T @ (sigmoid(matrix[used] @ weights) - marks[used]) + 0.5 * weights
-    np.testing.assert_allclose(gradient, 0, atol=1e-3)
+    np.testing.assert_allclose(gradient[weights != 0], 0, atol=1e-3)
+    assert weights[:12].min() == 0 and gradient[weights == 0].min() > -1e-3
 
 
 def test_an_out_of_fold_prediction_never_sees_its_own_folds_labels():

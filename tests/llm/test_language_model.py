@@ -63,10 +63,11 @@ def _is_held_out(doc_id):
 
 def _base_figures(rows):
     counts = Counter(token for doc_id, text in rows if not _is_held_out(doc_id) for token in [*words_of(text), None])
+    total = counts.total()
     for doc_id, text in rows:
         tokens = [*words_of(text), None]
-        base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens)
-        yield doc_id, _is_held_out(doc_id), len(tokens), sum(token in counts for token in tokens), counts.total(), base
+        base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
+        yield doc_id, _is_held_out(doc_id), len(tokens), sum(token in counts for token in tokens), total, base
 
 
 def test_scores_rest_on_exact_counts_and_the_states_learn_the_languages(spark, monkeypatch):
