@@ -38,29 +38,34 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(design: Design, marks: np.ndarray, used: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights that best predict ``marks`` on the ``used`` rows, by truncated Newton steps."""
+    """The weights that best predict ``marks`` on the ``used`` rows; those of the 0/1 columns are never negative.
+
+    Takes truncated Newton steps in the weights that are not held at 0, and projects each back onto the bounds.
+    """
 
     def loss(weights: np.ndarray) -> float:
         margins = design.times(weights)
         return used @ (np.logaddexp(0, margins) - marks * margins) + ridge / 2 * weights @ weights
 
     squares = design._replace(dense=design.dense**2)
-    weights = np.zeros(design.width + design.dense.shape[1])
+    lowest = np.concatenate([np.zeros(design.width), np.full(design.dense.shape[1], -np.inf)])
+    weights = np.zeros(len(lowest))
+    before = loss(weights)
     for _ in range(NEWTON_STEPS):
         predicted = sigmoid(design.times(weights))
         downhill = design.transposed_times(used * (marks - predicted)) - ridge * weights
-        if np.abs(downhill).max() < TOLERANCE:
+        free = (weights > lowest) | (downhill > 0)
+        if np.abs(free * downhill).max() < TOLERANCE:
             break
         curvature = used * predicted * (1 - predicted)
         step = _solve(
-            lambda direction: design.transposed_times(curvature * design.times(direction)) + ridge * direction,
+            lambda direction: free * design.transposed_times(curvature * design.times(direction)) + ridge * direction,
             squares.transposed_times(curvature) + ridge,
-            downhill,
+            free * downhill,
         )
-        before = loss(weights)
-        while loss(weights + step) > before:
+        while (after := loss(np.maximum(weights + step, lowest))) > before:
             step /= 2
-        weights = weights + step
+        weights, before = np.maximum(weights + step, lowest), after
     return weights
 
 

@@ -38,6 +38,8 @@ SEED_WORDS = {
 }
 # The lengths in bytes of the word beginnings that serve as cues beside whole words, so that inflections count too.
 STEM_BYTES = (4, 5, 6, 7)
+# A cue must raise the odds of a category this many times. Words that merely mark a language or topic don't.
+MIN_ODDS_RATIO = 8
 # Sizes are measured against this many words. The constant feature is large, so that the ridge hardly shrinks the
 # intercept; otherwise the size would stand in for it, and very long texts could never be flagged.
 USUAL_WORDS = 300
@@ -145,16 +147,11 @@ def out_of_fold(design: Design, marks: np.ndarray, fold_of: np.ndarray, training
 def _fit_link(design: Design, marks: np.ndarray, used: np.ndarray, training: Training) -> np.ndarray:
     """Fit on the cues that the used rows alone give evidence for, so that the others' labels don't leak in.
 
-    A cue may only speak for a category, or padding with harmless words could hide abuse. Those that come out
-    negative are dropped, and the rest are fitted again.
+    No cue gets a negative weight, so padding with harmless words cannot hide abuse.
     """
     texts, hits = (design.transposed_times(rows)[: design.width] for rows in (used, used * marks))
     telling = _evidence(hits, texts, _rate(used @ marks, used.sum())) >= training.min_evidence
-    while True:
-        weights = fit_logistic(design.keeping(telling), marks, used, training.ridge)
-        if not (negative := weights[: design.width] < 0).any():
-            return weights
-        telling &= ~negative
+    return fit_logistic(design.keeping(telling), marks, used, training.ridge)
 
 
 def _distinct_examples(sample: DataFrame, seeds: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -210,11 +207,11 @@ def _rate(positives: np.ndarray | float, total: float) -> np.ndarray | float:
 
 
 def _evidence(hits: np.ndarray, texts: np.ndarray, rate: np.ndarray | float) -> np.ndarray:
-    """The log-likelihood ratio for ``hits`` among ``texts`` having a share above ``rate``; 0 if it is not above."""
+    """The log-likelihood ratio for ``hits`` among ``texts`` having a share above ``rate``; 0 unless far above."""
     misses, seen = texts - hits, np.maximum(texts, 1)
     ratio = hits * np.log(np.maximum(hits, 1) / (seen * rate))
     ratio += misses * np.log(np.maximum(misses, 1) / (seen * (1 - rate)))
-    return np.where(hits > texts * rate, ratio, 0.0)
+    return np.where(hits * (1 - rate) > MIN_ODDS_RATIO * misses * rate, ratio, 0.0)
 
 
 def _words(texts: pa.Array) -> Words:
