@@ -38,6 +38,8 @@ SEED_WORDS = {
 }
 # The lengths in bytes of the word beginnings that serve as cues beside whole words, so that inflections count too.
 STEM_BYTES = (4, 5, 6, 7)
+# A word or stem that recurs, and makes up this share of a text, says more than one in passing and is a further cue.
+FREQUENT_SHARE = 0.005
 # A cue must raise the odds of a category this many times. Words that merely mark a language or topic don't.
 MIN_ODDS_RATIO = 8
 # Sizes are measured against this many words. The constant feature is large, so that the ridge hardly shrinks the
@@ -66,12 +68,15 @@ class Chain(NamedTuple):
     categories: tuple[str, ...]
     cues: np.ndarray
     weights: tuple[np.ndarray, ...]
+    seeded: int
 
     def probabilities(self, design: Design) -> np.ndarray:
-        """One column per category."""
+        """One column per category. The first ``seeded`` are kinds of the last, which is thus at least as likely."""
         for weights in self.weights:
             design = design.with_column(sigmoid(design.times(weights)))
-        return design.dense[:, -len(self.weights) :]
+        scores = design.dense[:, -len(self.weights) :]
+        scores[:, -1] = scores[:, [*range(self.seeded), -1]].max(axis=1)
+        return scores
 
 
 def train_toxicity_chain(
@@ -104,7 +109,7 @@ def train_toxicity_chain(
     rows, columns = pc.list_parent_indices(present).to_numpy(), present.flatten().to_numpy()
     design = _design(rows, columns, len(cues), table["size"].to_numpy())
     marks = _as_matrix(table["marks"].combine_chunks(), len(names))
-    return Chain(names, cues, fit_chain(design, marks, table["fold"].to_numpy(), training))
+    return Chain(names, cues, fit_chain(design, marks, table["fold"].to_numpy(), training), len(seeds))
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, max_score: float = 0.5) -> DataFrame:
@@ -184,7 +189,7 @@ def _telling_cues(examples: DataFrame, categories: int, training: Training) -> n
     total, *positives = examples.agg(F.count("*"), *marked).first()
 
     def count(block: pa.RecordBatch) -> Columns:
-        cues, owners, _ = tally(*_all_cues(_words(block["text"])))
+        cues, owners = _cues_of(_words(block["text"]))
         distinct, which = np.unique(cues, return_inverse=True)
         chosen = (which[marks[owners]] for marks in _as_matrix(block["marks"], categories).T)
         return distinct, np.bincount(which), *(np.bincount(part, minlength=len(distinct)) for part in chosen)
@@ -218,22 +223,31 @@ def _words(texts: pa.Array) -> Words:
     return split_words(texts, BLANKS_AND_MARKS)
 
 
-def _all_cues(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the text of every word and stem."""
-    cues, owners = [words.hashes()], [words.owners]
+def _cues_of(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct cues, as hashes and their texts. Words and stems without a ``wanted`` cue may be skipped.
+
+    A word or stem gives an even hash for occurring at all, and the next odd one too if it is frequent in the text.
+    """
+    terms, owners = [words.hashes()], [words.owners]
     for length in STEM_BYTES:
         long = np.flatnonzero(words.lengths >= length)
         # Inverting the bits tells a stem from the word that is spelled like it.
-        cues.append(~hash_ranges(words.data, words.starts[long], np.full(len(long), length)))
+        terms.append(~hash_ranges(words.data, words.starts[long], np.full(len(long), length)))
         owners.append(owners[0][long])
-    return np.concatenate(cues).view(np.int64), np.concatenate(owners)
+    terms, owners = np.concatenate(terms).view(np.int64) & ~1, np.concatenate(owners)
+    if wanted is not None:
+        useful = pc.is_in(terms, pa.array(wanted & ~1)).to_numpy(zero_copy_only=False)
+        terms, owners = terms[useful], owners[useful]
+    terms, owners, counts = tally(terms, owners)
+    frequent = counts >= np.maximum(2, FREQUENT_SHARE * words.counts[owners])
+    return np.concatenate([terms, terms[frequent] | 1]), np.concatenate([owners, owners[frequent]])
 
 
 def _cues_present(words: Words, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``cues`` occurs in which text."""
-    found, owners = _all_cues(words)
-    places = pc.index_in(found, pa.array(cues))
-    return tally(places.drop_null().to_numpy(), owners[places.is_valid().to_numpy(zero_copy_only=False)])[:2]
+    found, owners = _cues_of(words, cues)
+    known = np.isin(found, cues)
+    return tally(np.searchsorted(cues, found[known]), owners[known])[:2]
 
 
 def _design(rows: np.ndarray, columns: np.ndarray, cues: int, sizes: np.ndarray) -> Design:
