@@ -94,7 +94,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 def _list_frequent(vocabulary: DataFrame, word_symbols: int) -> Lexicon:
     short = vocabulary.where(F.length("word").between(1, MAX_LISTED_BYTES))
-    listed = short.orderBy(F.desc("count"), "word").limit(max(MAX_LISTED_WORDS, word_symbols)).toArrow()
+    listed = _commonest(short, max(MAX_LISTED_WORDS, word_symbols))
     totals = vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).toArrow()
     classes, tokens, words = (column.to_numpy() for column in totals.columns)
     class_counts, class_sizes = np.zeros((2, END + 1), np.int64)
@@ -108,6 +108,16 @@ def _list_frequent(vocabulary: DataFrame, word_symbols: int) -> Lexicon:
     return Lexicon(listed["word"].combine_chunks().cast(pa.large_binary()), counts, symbol_counts, class_sizes[:END])
 
 
+def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """A histogram of the counts first rules out the long tail, of which every task would else send ``limit`` words."""
+    bands = vocabulary.groupBy(F.length(F.bin("count")).alias("bits")).agg(F.count("*")).collect()
+    least_count, above = 1, 0
+    for bits, words in sorted(bands, reverse=True):
+        if above < limit:
+            least_count, above = 1 << (bits - 1), above + words
+    return vocabulary.where(F.col("count") >= least_count).orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
 def _encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each text's symbols, what its listed words add to the scores, and its other words."""
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
