@@ -100,7 +100,8 @@ def lenient_sources(cohort: Cohort, course: Course = STANDARD_COURSE) -> Sources
 def match_students(sources: Sources, compared: Sequence[str] | None = None) -> DataFrame:
     """One row per matched login, ``ambiguous`` if its matches differ in a ``compared`` column (default: any)."""
     ordinary, shared = pair_students(sources, sources.columns if compared is None else compared)
-    # A login with a single pair has no variant, so nothing is compared for it.
+    # A login with a single pair has no variant, so nothing is compared for it. The first pair is told by `lag`,
+    # as a filter on a row number would make Spark sort before the shuffle too.
     by_variant = f"PARTITION BY {', '.join(sources.login)} ORDER BY variant"
     last_variant = f"last(variant) OVER ({by_variant} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     ranked = ordinary.selectExpr(
@@ -123,30 +124,25 @@ def pair_students(sources: Sources, compared: Sequence[str] = ()) -> tuple[DataF
     squared pairs. The repeats of a shared one are merged instead, and have a null variant if they disagree.
     """
     login, taker = sources.login, [*sources.mailbox, *sources.names]
-    own = set(compared) - {*login, *taker}
+    values, taker_keys = set(compared) - {*login, *taker}, set(taker) - set(login)
+    links = sources.links.withColumn("_link", variant_of(sources.links, values))
+    entries = with_text_in(sources.entries, ["sid", *sources.names])
+    entries = entries.withColumn("_entry", variant_of(entries, values))
     # Where the takers' keys are compared, their other columns cannot add a difference.
-    of_taker = set() if set(taker) - set(login) <= set(compared) else own
-    sides = replace(
-        sources,
-        links=sources.links.withColumn("_link", variant_of(sources.links, own)),
-        entries=with_text_in(sources.entries, ["sid", *sources.names]).withColumn(
-            "_entry", variant_of(sources.entries, own)
-        ),
-    )
-    variant = F.struct("_link", "_entry", variant_of(sources.takers, {*of_taker, *set(taker) & set(compared)}))
-    outputs = [*sources.columns, F.when(F.isnotnull("_link") & F.isnotnull("_entry"), variant).alias("variant")]
+    of_taker = variant_of(sources.takers, taker_keys if taker_keys <= set(compared) else compared)
+    variant = F.when(F.isnotnull("_link") & F.isnotnull("_entry"), F.struct("_link", "_entry", of_taker))
 
-    repeated = _repeated_logins(sources)
-    shared = repeated.where("_is_shared").select(login)
-    entries = lookup_join(sides.entries, repeated, login, "left").where("_is_shared IS NOT TRUE")
-    entries = entries.withColumn("_entry", F.expr("if(_is_shared IS NULL, NULL, _entry)"))
-    links, of_shared = sides.links, None
-    if not shared.isEmpty():
+    def finished(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("variant", variant).selectExpr(*sources.columns, "variant")
+
+    repeated, shared_pairs = _repeated_logins(sources), None
+    if not (shared := repeated.where("_is_shared").select(login)).isEmpty():
         links, shared_links = split_by_keys(links, shared)
-        shared_entries = rows_with_keys(sides.entries, shared)
-        of_shared = _shared_login_pairs(replace(sides, links=shared_links, entries=shared_entries))
-    ordinary = lookup_join(lookup_join(entries, links, login), sources.takers, taker)
-    return ordinary.select(outputs), of_shared and of_shared.select(outputs)
+        of_shared = replace(sources, links=shared_links, entries=rows_with_keys(entries, shared))
+        shared_pairs = finished(_shared_login_pairs(of_shared))
+    entries = lookup_join(entries, repeated, login, "left").where("_is_shared IS NOT TRUE")
+    entries = entries.withColumn("_entry", F.expr("if(_is_shared IS NULL, NULL, _entry)"))
+    return finished(lookup_join(lookup_join(entries, links, login), sources.takers, taker)), shared_pairs
 
 
 def _repeated_logins(sources: Sources) -> DataFrame:
