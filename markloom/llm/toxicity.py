@@ -2,7 +2,8 @@
 
 One linear model per category reads which cues, words and word stems, occur anywhere in a text, together with the
 probabilities of the categories before it. In training those probabilities are out of fold, so a later model learns
-how far an earlier one can be trusted on texts that it has not seen.
+how far an earlier one can be trusted on texts that it has not seen. A long text is scored both whole and in
+overlapping passages, and the worst of these counts, so harmless pages cannot dilute one abusive paragraph.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,10 +32,11 @@ from markloom.llm.words import (
 from markloom.workspace import stage_table, temporary_tables
 
 # Everyday English terms of abuse by kind. They sort texts that are labelled toxic into categories for training.
+# None may be a common word of another language, as "die" is in German, or its category would learn that language.
 SEED_WORDS = {
     "insult": "clown dumb fool idiot idiots imbecile jerk loser losers moron morons stupid".split(),
     "contempt": "disgusting filth garbage parasite pathetic scum subhuman trash vermin vile worthless".split(),
-    "threat": "destroy die hurt kill murder punch shoot stab strangle".split(),
+    "threat": "destroy hurt kill murder punch shoot stab strangle".split(),
 }
 # The lengths in bytes of the word beginnings that serve as cues beside whole words, so that inflections count too.
 STEM_BYTES = (4, 5, 6, 7)
@@ -46,6 +48,8 @@ MIN_ODDS_RATIO = 8
 # intercept; otherwise the size would stand in for it, and very long texts could never be flagged.
 USUAL_WORDS = 300
 INTERCEPT_SCALE = 5.0
+# Passages have this many words and overlap by half, so any stretch of half as many lies whole in one of them.
+PASSAGE_WORDS = 100
 
 
 class Training(NamedTuple):
@@ -99,7 +103,8 @@ def train_toxicity_chain(
 
         def describe(block: pa.RecordBatch) -> Columns:
             words = _words(block["text"])
-            columns, rows = _cues_present(words, cues)
+            terms, places = _terms(words, cues)
+            columns, rows = _cues_present(terms, words.owners[places], words.counts, cues)
             return block["doc_id"], block["marks"], words.counts, lists_by_owner(columns, rows, len(block))
 
         described = map_texts(examples, describe, "doc_id bigint, marks array<boolean>, size bigint, cues array<int>")
@@ -130,6 +135,28 @@ def drop_toxic(docs: DataFrame, chain: Chain, max_score: float = 0.5) -> DataFra
     return docs.where(F.element_at(_scores(docs, chain), -1) <= max_score)
 
 
+def category_scores(texts: pa.Array, chain: Chain, passage_words: int = PASSAGE_WORDS) -> np.ndarray:
+    """One row per text with each category's highest probability, over the whole text and its passages with cues."""
+
+    def predict(terms: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        columns, rows = _cues_present(terms, owners, sizes, chain.cues)
+        return chain.probabilities(_design(rows, columns, len(chain.cues), sizes))
+
+    words = _words(texts)
+    terms, places = _terms(words, chain.cues)
+    text_of = words.owners
+    scores = predict(terms, text_of[places], words.counts)
+
+    in_long_text = words.counts[text_of[places]] > passage_words
+    terms, places = terms[in_long_text], places[in_long_text]
+    text_starts = words.bounds[text_of[places]]
+    for shift in (0, passage_words // 2):
+        starts = np.maximum(places - (places - text_starts + shift) % passage_words, text_starts)
+        starts, passages = np.unique(starts, return_inverse=True)
+        np.maximum.at(scores, text_of[starts], predict(terms, passages, np.full(len(starts), passage_words)))
+    return scores
+
+
 def fit_chain(design: Design, marks: np.ndarray, fold_of: np.ndarray, training: Training) -> tuple[np.ndarray, ...]:
     """The weights of each category's model. Each hands on predictions made without the example's own fold."""
     links = []
@@ -189,7 +216,9 @@ def _telling_cues(examples: DataFrame, categories: int, training: Training) -> n
     total, *positives = examples.agg(F.count("*"), *marked).first()
 
     def count(block: pa.RecordBatch) -> Columns:
-        cues, owners = _cues_of(_words(block["text"]))
+        words = _words(block["text"])
+        terms, places = _terms(words)
+        cues, owners = _cues_of(terms, words.owners[places], words.counts)
         distinct, which = np.unique(cues, return_inverse=True)
         chosen = (which[marks[owners]] for marks in _as_matrix(block["marks"], categories).T)
         return distinct, np.bincount(which), *(np.bincount(part, minlength=len(distinct)) for part in chosen)
@@ -223,29 +252,33 @@ def _words(texts: pa.Array) -> Words:
     return split_words(texts, BLANKS_AND_MARKS)
 
 
-def _cues_of(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct cues, as hashes and their texts. Words and stems without a ``wanted`` cue may be skipped.
-
-    A word or stem gives an even hash for occurring at all, and the next odd one too if it is frequent in the text.
-    """
-    terms, owners = [words.hashes()], [words.owners]
+def _terms(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """An even hash of each word and stem, and its word's place; only those with a ``wanted`` cue, if given."""
+    terms, places = [words.hashes()], [np.arange(len(words.starts))]
     for length in STEM_BYTES:
         long = np.flatnonzero(words.lengths >= length)
         # Inverting the bits tells a stem from the word that is spelled like it.
         terms.append(~hash_ranges(words.data, words.starts[long], np.full(len(long), length)))
-        owners.append(owners[0][long])
-    terms, owners = np.concatenate(terms).view(np.int64) & ~1, np.concatenate(owners)
-    if wanted is not None:
-        useful = pc.is_in(terms, pa.array(wanted & ~1)).to_numpy(zero_copy_only=False)
-        terms, owners = terms[useful], owners[useful]
+        places.append(long)
+    terms, places = np.concatenate(terms).view(np.int64) & ~1, np.concatenate(places)
+    if wanted is None:
+        return terms, places
+    useful = pc.is_in(terms, pa.array(wanted & ~1)).to_numpy(zero_copy_only=False)
+    return terms[useful], places[useful]
+
+
+def _cues_of(terms: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each owner's distinct cues, and their owners: a term's hash, and the next odd one too if it is frequent there."""
     terms, owners, counts = tally(terms, owners)
-    frequent = counts >= np.maximum(2, FREQUENT_SHARE * words.counts[owners])
+    frequent = counts >= np.maximum(2, FREQUENT_SHARE * sizes[owners])
     return np.concatenate([terms, terms[frequent] | 1]), np.concatenate([owners, owners[frequent]])
 
 
-def _cues_present(words: Words, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``cues`` occurs in which text."""
-    found, owners = _cues_of(words, cues)
+def _cues_present(
+    terms: np.ndarray, owners: np.ndarray, sizes: np.ndarray, cues: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``cues`` occurs in which text or passage."""
+    found, owners = _cues_of(terms, owners, sizes)
     known = np.isin(found, cues)
     return tally(np.searchsorted(cues, found[known]), owners[known])[:2]
 
@@ -262,9 +295,7 @@ def _as_matrix(marks: pa.ListArray, width: int) -> np.ndarray:
 
 def _scores(docs: DataFrame, chain: Chain) -> Column:
     def score(texts: pa.Array) -> pa.Array:
-        words = _words(texts)
-        columns, rows = _cues_present(words, chain.cues)
-        scores = chain.probabilities(_design(rows, columns, len(chain.cues), words.counts))
+        scores = category_scores(texts, chain)
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
 
     return text_column(docs, score, "array<double>")

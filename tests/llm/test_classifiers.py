@@ -17,7 +17,17 @@ from markloom.llm.quality import (
     text_statistics,
     train_quality_model,
 )
-from markloom.llm.toxicity import Training, drop_toxic, fit_chain, out_of_fold, score_toxicity, train_toxicity_chain
+from markloom.llm.toxicity import (
+    Chain,
+    Training,
+    category_scores,
+    drop_toxic,
+    fit_chain,
+    out_of_fold,
+    score_toxicity,
+    train_toxicity_chain,
+)
+from markloom.llm.words import hash_strings
 from markloom.workspace import literal_table
 from tests.llm.made_up_corpus import ODD_TEXTS, documents, prose
 
@@ -150,6 +160,34 @@ def test_toxic_documents_and_their_categories_are_found_anywhere_in_unseen_texts
     assert kept.columns == docs.columns and kept.count() == sum(not row.toxic for row in scored)
 
 
+def test_abuse_in_another_language_is_not_taken_for_a_threat(spark):
+    draw = random.Random(3)
+    texts = [f"die {prose(draw, 20)} das" if number % 2 else prose(draw, 20) for number in range(300)]
+    texts[::5] = [f"{text} idiot moron" for text in texts[::5]]
+    marks = _labels(spark, "toxic", [(number, int(number % 5 == 0)) for number in range(300)])
+    chain = train_toxicity_chain(documents(spark, enumerate(texts)), marks)
+    scores = dict(zip(chain.categories, category_scores(pa.array(["die das idiot moron"]), chain)[0]))
+    assert scores["toxic"] > 0.9 and scores["threat"] < 0.05
+
+
+def test_length_cannot_dilute_a_passage_wherever_it_stands():
+    # Both words together flag a text of usual length, but not one of thousands of words.
+    cues = np.sort(hash_strings(pa.array(["idiot", "moron"])).view(np.int64) & ~1)
+    chain = Chain(("toxic",), cues, (np.array([4.0, 4.0, -1.5, -2.0]),), seeded=0)
+
+    def text(first, second):
+        words = ["calm"] * 3_000
+        words[first], words[second] = "idiot", "moron"
+        return " ".join(words)
+
+    close = [text(first, first + 49) for first in (*range(120), 2_950)]
+    # Each of these ends in one of the words and the next begins with the other.
+    apart = [text(0, -1), text(0, -1), text(0, 100), None, ""]
+    texts = pa.array([*apart, *close])
+    assert not (category_scores(texts, chain, passage_words=3_000) > 0.5).any()
+    assert (category_scores(texts, chain)[:, 0] > 0.5).tolist() == [False] * len(apart) + [True] * len(close)
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs, nothing = documents(spark, enumerate(ODD_TEXTS)), documents(spark, [])
     model = train_quality_model(nothing, _labels(spark, "quality", []))
