@@ -88,22 +88,27 @@ def stage_table(rows: DataFrame, label: str) -> DataFrame:
 
 
 def stage_compact(rows: DataFrame, label: str) -> DataFrame:
-    """`stage_table` for rows that are far smaller than the tables for which the shuffle partitions are sized."""
-    return stage_table(_compact(rows), label)
+    """`stage_table` without a tiny file per partition, for small rows whose last step is cheap.
+
+    That step runs in one task per file. A task works through its partitions in turn, so it needs no more memory.
+    """
+    return stage_table(rows.coalesce(_compact_files(rows.sparkSession)), label)
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Stage what ``compute`` returns, compactly, and remove every table that it has staged on the way."""
+    """Stage what ``compute`` returns, in few files, and remove every table that it has staged on the way.
+
+    The last step may cost far more than its result suggests, so it keeps all its tasks: they can be balanced, and a
+    lost one is soon made up for. Only the finished rows are shuffled into the files.
+    """
     path = staging_folder(spark, label)
     with temporary_tables():
-        return save_table(_compact(compute()), path)
+        return save_table(compute().repartition(_compact_files(spark)), path)
 
 
-def _compact(rows: DataFrame) -> DataFrame:
-    """Avoid a tiny file per partition. A task works through its partitions in turn, so it needs no more memory."""
-    spark = rows.sparkSession
+def _compact_files(spark: SparkSession) -> int:
     files = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_FILE
-    return rows.coalesce(max(files, spark.sparkContext.defaultParallelism))
+    return max(files, spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from markloom.sources.filesystem import OwnFolder
 from markloom.workspace import run_together, stage_result, stage_table, temporary_tables
@@ -32,6 +34,14 @@ def test_a_staged_result_outlives_the_tables_behind_it(spark):
     assert not _is_stored(steps[0])
 
 
+def test_a_staged_result_is_computed_by_all_its_tasks_and_stored_in_few_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "bigint")
+    tasks = spark.range(3 * cores, numPartitions=3 * cores).select(task().alias("task"))
+    stored = stage_result(spark, lambda: tasks, "tasks")
+    assert stored.distinct().count() == 3 * cores and len(stored.inputFiles()) <= cores
+
+
 def test_a_folder_that_already_exists_never_becomes_the_librarys_own(spark, tmp_path):
     with pytest.raises(OSError, match="new folder"):
         OwnFolder(spark, str(tmp_path))
