@@ -2,6 +2,10 @@
 
 Follows Rabiner, "A Tutorial on Hidden Markov Models" (1989), with the forward variables rescaled at every step, so
 that sequences of any length keep their precision. A task advances all sequences of a block together.
+
+A long sequence is cut into segments that advance side by side as well, so a whole book does not hold up its task.
+This is exact: each segment is first multiplied out to one matrix from states to states, and the chain of these
+matrices gives the forward and backward variables at every cut.
 """
 
 import logging
@@ -22,6 +26,12 @@ log = logging.getLogger(__name__)
 # A sequence is stored as the bytes of its symbols.
 SYMBOL = np.dtype("<u2")
 SYMBOL_BLOCK_BYTES = 1 << 20
+# Multiplying segments out costs more per symbol and pays only if few sequences would else share a step. So a sequence
+# is cut once it holds more than this share of its block, into segments of this many symbols.
+LONG_SHARE = 1 / 32
+SEGMENT_SYMBOLS = 512
+# A product of this many probabilities stays far from underflow, so a segment's matrix is rescaled only that often.
+STEPS_PER_RESCALING = 4
 # How many imagined symbols, spread like those of the whole corpus, smooth each state's emissions.
 PRIOR_SYMBOLS = 1_000
 # States start out as lasting, which lets them find languages and registers within a few passes.
@@ -29,29 +39,39 @@ INITIAL_PERSISTENCE = 0.999
 
 
 class Sequences(NamedTuple):
-    """Non-empty sequences laid out by time: all first symbols, then all second ones, longest sequence first.
+    """The segments of non-empty sequences laid out by time: all first symbols, then all second ones, and so on.
 
-    The sequences that are still running at any step are thus the first rows of the step before.
+    Segments are numbered longest first, so those still running at any step are the first of the step before.
+    ``cuts[n]`` holds the segments before and after the n-th cut of all sequences that have one. ``places`` tells where
+    each symbol went, and ``bounds`` which of these places belong to which sequence.
     """
 
     symbols: np.ndarray
     steps: list[int]
+    cuts: list[tuple[np.ndarray, np.ndarray]]
     places: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, stored: pa.Array) -> "Sequences":
-        lengths = pc.binary_length(stored).to_numpy() // SYMBOL.itemsize
+        wholes = pc.binary_length(stored).to_numpy() // SYMBOL.itemsize
+        pieces = np.where(wholes > LONG_SHARE * wholes.sum(), -(-wholes // SEGMENT_SYMBOLS), 1)
+        segment_bounds = bounds_of(pieces)
+        lengths = np.full(segment_bounds[-1], SEGMENT_SYMBOLS)
+        lengths[segment_bounds[1:] - 1] = wholes - (pieces - 1) * SEGMENT_SYMBOLS
+
         rank = np.argsort(np.argsort(-lengths, kind="stable"))
+        followers = (segment_bounds[:-1][pieces > cut] + cut for cut in range(1, pieces.max()))
+        cuts = [(rank[following - 1], rank[following]) for following in followers]
         steps = bounds_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
         places = steps[places_within(lengths)] + np.repeat(rank, lengths)
         symbols = np.empty(len(places), np.intp)
         symbols[places] = np.frombuffer(b"".join(stored.to_pylist()), SYMBOL)
-        return cls(symbols, steps.tolist(), places, bounds_of(lengths))
+        return cls(symbols, steps.tolist(), cuts, places, bounds_of(wholes))
 
 
 class HiddenMarkov(NamedTuple):
-    """``start[i]``, ``transitions[i, j]`` from state i to j, and ``emissions[symbol, i]``."""
+    """``start[i]``, ``transitions[i, j]`` from state i to j, and ``emissions[symbol, i]``, all of them positive."""
 
     start: np.ndarray
     transitions: np.ndarray
@@ -59,16 +79,25 @@ class HiddenMarkov(NamedTuple):
 
     def log10_likelihoods(self, sequences: Sequences) -> np.ndarray:
         """The probability of each sequence, summed over all paths of states."""
-        _, scales = self._forward(sequences)
+        entries, _ = self._surroundings(sequences)
+        _, scales = self._forward(sequences, entries)
         return sums_between(np.log10(scales[sequences.places, 0]), sequences.bounds)
 
     def expected_counts(self, sequences: Sequences) -> np.ndarray:
         """One column per state. The rows count its starts, the moves to it from each state, and each symbol."""
-        posteriors, scales = self._forward(sequences)
+        entries, sequels = self._surroundings(sequences)
+        posteriors, scales = self._forward(sequences, entries)
         steps = sequences.steps
-        moves = np.zeros_like(self.transitions)
-        backward = np.ones((steps[1], len(self.start)))
+        moves, backward = np.zeros_like(self.transitions), np.ones_like(entries)
         onward = np.ascontiguousarray(self.transitions.T)
+        opens_sequence = np.ones(len(entries), bool)
+        for before, after in sequences.cuts:
+            ends, ahead = steps[SEGMENT_SYMBOLS - 1] + before, sequels[before]
+            ahead /= (posteriors[ends] * (ahead @ onward)).sum(axis=1, keepdims=True)
+            moves += posteriors[ends].T @ ahead
+            backward[before], opens_sequence[after] = ahead @ onward, False
+            posteriors[ends] *= backward[before]
+
         for before, first, stop in zip(steps[-3::-1], steps[-2::-1], steps[::-1]):
             running = backward[: stop - first]
             ahead = self.emissions.take(sequences.symbols[first:stop], axis=0)
@@ -77,10 +106,11 @@ class HiddenMarkov(NamedTuple):
             forward = posteriors[before : before + stop - first]
             moves += forward.T @ ahead
             forward *= np.dot(ahead, onward, out=running)
+        starts = posteriors[: steps[1]][opens_sequence].sum(axis=0)
         emitted = [np.bincount(sequences.symbols, state, len(self.emissions)) for state in posteriors.T]
-        return np.vstack([posteriors[: steps[1]].sum(axis=0), moves * self.transitions, np.column_stack(emitted)])
+        return np.vstack([starts, moves * self.transitions, np.column_stack(emitted)])
 
-    def _forward(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, sequences: Sequences, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per symbol: the distribution of states given the sequence so far, and the symbol's own probability."""
         forward = self.emissions.take(sequences.symbols, axis=0)
         scales = np.empty((len(forward), 1))
@@ -88,11 +118,40 @@ class HiddenMarkov(NamedTuple):
         previous = None
         for first, stop in pairwise(sequences.steps):
             current = forward[first:stop]
-            current *= self.start if previous is None else previous[: stop - first].dot(self.transitions)
+            current *= entries if previous is None else previous[: stop - first].dot(self.transitions)
             current /= np.dot(current, ones, out=scales[first:stop])
             previous = current
         return forward, scales
 
+    def _surroundings(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
+        """Per segment: its first state given the symbols before it, and, up to a factor, the probability of the
+        symbols after it given the state that follows it.
+        """
+        entries = np.tile(self.start, (sequences.steps[1], 1))
+        sequels = np.ones_like(entries)
+        if sequences.cuts:
+            segments = np.unique(np.hstack(sequences.cuts))
+            matrices = self._segment_matrices(sequences, segments)
+            for before, after in sequences.cuts:
+                passed = np.einsum("ni,ijn->nj", entries[before], matrices[..., segments.searchsorted(before)])
+                entries[after] = passed / passed.sum(axis=1, keepdims=True)
+            for before, after in reversed(sequences.cuts):
+                passed = np.einsum("ijn,nj->ni", matrices[..., segments.searchsorted(after)], sequels[after])
+                sequels[before] = passed / passed.sum(axis=1, keepdims=True)
+        return entries, sequels
+
+    def _segment_matrices(self, sequences: Sequences, segments: np.ndarray) -> np.ndarray:
+        """At ``[i, j, n]``, up to a factor per segment: how likely state i emits the n-th segment and leads on to j."""
+        matrices = np.repeat(np.eye(len(self.start))[..., None], len(segments), axis=2)
+        for step, (first, stop) in enumerate(pairwise(sequences.steps[: SEGMENT_SYMBOLS + 1])):
+            symbols = sequences.symbols[first + segments[segments < stop - first]]
+            running = matrices[..., : len(symbols)]
+            emitting = self.emissions.take(symbols, axis=0).T.copy()
+            if step % STEPS_PER_RESCALING == 0:
+                emitting /= running.sum(axis=(0, 1))
+            np.matmul(self.transitions.T, running * emitting, out=running)
+        return matrices
+
 
 def baum_welch(sequences: DataFrame, shares: np.ndarray, states: int, passes: int, seed: int = 0) -> HiddenMarkov:
     """Train on the ``symbols`` of all rows, in every pass. ``shares`` are the symbols' positive overall shares."""

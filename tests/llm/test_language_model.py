@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from markloom.llm import language_model
+from markloom.llm import hidden_markov, language_model
 from markloom.llm.corpus import in_fold
 from markloom.llm.hidden_markov import SYMBOL, HiddenMarkov, Sequences, corpus_counts
 from markloom.llm.language_model import score_likelihood
@@ -46,15 +46,43 @@ def test_a_very_long_sequence_does_not_underflow():
     assert score == pytest.approx(40_000 * math.log10(0.25))
 
 
-def test_counts_from_several_partitions_are_the_expectations_over_all_paths(spark):
+def _counts_over_all_paths():
     expected = np.zeros((1 + 3 + 4, 3))
     for sequence in SEQUENCES:
         total = sum(probability for _, probability in _paths(sequence))
         for path, probability in _paths(sequence):
             rows = [0, *(1 + state for state in path[:-1]), *(4 + symbol for symbol in sequence)]
             np.add.at(expected, (rows, [*path, *path]), probability / total)
+    return expected
+
+
+def test_counts_from_several_partitions_are_the_expectations_over_all_paths(spark):
     stored = literal_table(spark, zip(_stored(SEQUENCES)), "symbols binary").coalesce(2)
-    np.testing.assert_allclose(corpus_counts(stored, MODEL), expected)
+    np.testing.assert_allclose(corpus_counts(stored, MODEL), _counts_over_all_paths())
+
+
+@pytest.mark.parametrize("long_share", [0, 0.3])
+@pytest.mark.parametrize("segment_symbols", [1, 2, 3, 5])
+def test_cutting_sequences_changes_neither_likelihoods_nor_counts(monkeypatch, segment_symbols, long_share):
+    monkeypatch.setattr(hidden_markov, "SEGMENT_SYMBOLS", segment_symbols)
+    monkeypatch.setattr(hidden_markov, "LONG_SHARE", long_share)
+    cut = Sequences.of(pa.array(_stored(SEQUENCES)))
+    assert len(cut.cuts) == 5 // segment_symbols
+    expected = [math.log10(sum(probability for _, probability in _paths(sequence))) for sequence in SEQUENCES]
+    np.testing.assert_allclose(MODEL.log10_likelihoods(cut), expected)
+    np.testing.assert_allclose(MODEL.expected_counts(cut), _counts_over_all_paths())
+
+
+def test_a_very_long_sequence_of_unlikely_symbols_takes_few_steps_and_stays_exact(monkeypatch):
+    draw = np.random.default_rng(2)
+    model = MODEL._replace(emissions=MODEL.emissions * 10.0 ** -draw.integers(10, 30, (4, 3)))
+    stored = pa.array(_stored([draw.integers(4, size=length) for length in (30_000, 3, 2_048, 2_049, 200)]))
+    cut = Sequences.of(stored)
+    monkeypatch.setattr(hidden_markov, "LONG_SHARE", 1)
+    whole = Sequences.of(stored)
+    assert (len(cut.steps), len(whole.steps)) == (513, 30_001)
+    np.testing.assert_allclose(model.log10_likelihoods(cut), model.log10_likelihoods(whole), rtol=1e-12)
+    np.testing.assert_allclose(model.expected_counts(cut), model.expected_counts(whole), rtol=1e-9)
 
 
 def _is_held_out(doc_id):
