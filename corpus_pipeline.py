@@ -1,4 +1,4 @@
-"""From raw documents to an ordered training stream: ``python corpus_pipeline.py TABLES OUTPUT``.
+"""From raw documents to an ordered training stream: ``python corpus_pipeline.py [--resume] TABLES OUTPUT``.
 
 Each stage takes all the documents that the one before has kept, and its result is written as Parquet before the next
 begins. ``sf_dir`` is the folder of tables that holds ``documents``, their ``labels`` and the ``benchmark``.
@@ -6,6 +6,7 @@ begins. ``sf_dir`` is the folder of tables that holds ``documents``, their ``lab
 
 import argparse
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,33 +18,41 @@ from markloom.llm.prefix_join import drop_near_copies
 from markloom.llm.quality import drop_low_quality, train_quality_model
 from markloom.llm.queries import FADING_CURVES
 from markloom.llm.toxicity import drop_toxic, train_toxicity_chain
-from markloom.workspace import output_folder, save_table, temporary_tables
+from markloom.sources.filesystem import OwnFolder, list_names, rename
+from markloom.workspace import output_folder, temporary_tables
 
 log = logging.getLogger("markloom.corpus_pipeline")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Each row is judged alone, a null text as empty."""
     return drop_low_quality(docs, train_quality_model(*_labelled_corpus(spark, sf_dir)))
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier chain finds toxic."""
+    """Drop the documents that the classifier chain finds toxic. Each row is judged alone, a null text as empty."""
     return drop_toxic(docs, train_toxicity_chain(*_labelled_corpus(spark, sf_dir)))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the least id."""
+    """Of each class of exact and near copies, keep one row of the document with the least id.
+
+    Null and wordless texts are copies of nothing, and rows without an id stay.
+    """
     return drop_near_copies(docs, width=5, percent=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop all rows of the documents that hold a benchmark item. Null and empty texts and rows without an id stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight, and put them in training order."""
+    """Repeat or leave out documents until each source has its weight, and put them in training order.
+
+    Null is a source of its own, null and wordless texts are never read, and repeated rows count once. The columns
+    of a reading, such as ``step`` and ``size``, replace any of the same name.
+    """
     return Curriculum(docs, cyclic_schedule(docs, FADING_CURVES)).training_stream()
 
 
@@ -56,17 +65,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, write each one's result under its name in ``output``, and return the last."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to ``documents``, write each one's result under its name in ``output``, and return the last.
+
+    A result that is already in ``output`` is never replaced: it raises `FileExistsError` before any work is done.
+    With ``resume``, the stages that an interrupted run on the same tables has finished are read instead of redone.
+    """
     folder = output_folder(spark, output, "corpus")
+    present, pending = set(list_names(spark, folder)), [name for name, _ in STAGES]
+    while resume and pending and pending[0] in present:
+        pending.pop(0)
+    if taken := [name for name in pending if name in present]:
+        raise FileExistsError(f"{folder} already holds {', '.join(taken)}, which this run would have to write.")
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with temporary_tables():
-            docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        if name in pending:
+            with temporary_tables():
+                _write_whole(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
         log.info("Stage %s left %d rows", name, docs.count())
     return docs
 
 
+def _write_whole(rows: DataFrame, path: str) -> None:
+    """A result gets its name only when it is complete, so a resumed run can trust every name that it finds."""
+    attempt = OwnFolder(rows.sparkSession, f"{path}-unfinished-{uuid.uuid4().hex}")
+    try:
+        rows.write.parquet(f"{attempt.path}/rows")
+        rename(rows.sparkSession, f"{attempt.path}/rows", path)
+    finally:
+        attempt.remove()
+
+
 def _labelled_corpus(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """Classifiers learn from the documents as they were labelled, including those that earlier stages have dropped."""
     return read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
@@ -76,10 +108,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and mix a corpus.")
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="the folder for each stage's result")
+    parser.add_argument("--resume", action="store_true", help="go on after the last stage that is in the output")
     arguments = parser.parse_args()
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
-    run(build_session("markloom-corpus"), arguments.tables, arguments.output)
+    run(build_session("markloom-corpus"), arguments.tables, arguments.output, arguments.resume)
 
 
 if __name__ == "__main__":

@@ -1,12 +1,16 @@
 """The pipeline and the classifiers on the sample corpus."""
 
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from markloom.llm import queries
+from markloom.llm.corpus import SCHEMAS
+from markloom.workspace import literal_table, run_together
+from tests.llm.made_up_corpus import ODD_TEXTS, with_clashing_columns, words_of
 
 
 def _rows(folder, key="doc_id"):
@@ -39,6 +43,47 @@ def test_each_stage_drops_what_it_should_and_keeps_the_rest(spark, sample_tables
     assert taken == pytest.approx({row.source: row.target for row in stream}, abs=0.5)
 
 
+def test_every_stage_takes_odd_rows_and_an_empty_table(spark, sample_tables):
+    rows = [(doc_id, text, None, "web" if doc_id % 2 else None, None) for doc_id, text in enumerate(ODD_TEXTS)]
+    rows += [rows[-1], (None, "no id", None, "web", None)]
+    docs = with_clashing_columns(literal_table(spark, rows, SCHEMAS["documents"]).coalesce(2))
+
+    def apply(stage, table):
+        return stage(spark, table, sample_tables).collect()
+
+    actions = [partial(apply, stage, table) for table in (docs, docs.limit(0)) for _, stage in corpus_pipeline.STAGES]
+    good, polite, distinct, clean, mixed, *from_nothing = run_together(spark, actions)
+    given = Counter(docs.collect())
+    assert from_nothing == [[]] * 5
+    assert all(given[row] == times for row, times in Counter(good).items())
+    assert Counter(polite) == Counter(clean) == given
+    assert Counter(distinct) == Counter(row for row in given if row.text != "ONE")
+    assert [row.step for row in mixed] == list(range(1, len(mixed) + 1))
+    assert all(row.size == len(words_of(row.text)) > 0 and row["a.b"] == "clash" for row in mixed)
+    assert sum(row.taken for row in mixed) == sum(len(words_of(row.text)) for row in given)
+
+
+def test_an_interrupted_run_is_resumed_and_no_result_is_replaced(spark, sample_tables, tmp_path, monkeypatch):
+    def run(first, second, **options):
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return {row.doc_id for row in corpus_pipeline.run(spark, sample_tables, str(tmp_path), **options).collect()}
+
+    failing = "assert_true(doc_id < 0, 'made-up failure') IS NULL"
+    with pytest.raises(Exception, match="made-up failure"):
+        run("doc_id BETWEEN 1 AND 6", failing)
+    assert [path.name for path in tmp_path.iterdir()] == ["first"]
+    with pytest.raises(FileExistsError, match="first"):
+        run("true", "true")
+    assert run(failing, "doc_id % 2 = 0", resume=True) == run(failing, failing, resume=True) == {2, 4, 6}
+
+
+def test_a_result_without_the_one_before_it_is_not_resumed_from(spark, sample_tables, tmp_path):
+    (tmp_path / "toxicity").mkdir()
+    with pytest.raises(FileExistsError, match="toxicity"):
+        corpus_pipeline.run(spark, sample_tables, str(tmp_path), resume=True)
+
+
 def test_quality_is_predicted_on_held_out_sample_documents(spark, sample_tables):
     labels = _rows(f"{sample_tables}/labels.parquet")
     scored = queries.quality_scores(spark, sample_tables).collect()
