@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 # A sequence is stored as the bytes of its symbols.
 SYMBOL = np.dtype("<u2")
-SYMBOL_BLOCK_BYTES = 1 << 20
+SYMBOL_BLOCK_BYTES = 2 << 20
 # Multiplying segments out costs more per symbol and pays only if few sequences would else share a step. So a sequence
 # is cut once it holds more than this share of its block, into segments of this many symbols.
 LONG_SHARE = 1 / 32
