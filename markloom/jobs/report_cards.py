@@ -1,19 +1,28 @@
-"""Write every student's report card: each mark and the final score, with the section's mean and the student's ranks."""
+"""Write every student's report card: each mark and the final score, with the section's mean and the student's ranks.
+
+Spark judges a stored table by its compressed files, even after each student has become a row per item, and would
+broadcast far more than the driver can hold. So every join of two tables that grow with the cohort asks for a merge.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.operators.columns import to_long
 from markloom.operators.ranking import running_totals, sum_of
-from markloom.operators.skew import lookup_join
+from markloom.operators.skew import MAX_BROADCAST_KEYS, crowded_keys, lookup_join, spread
 from markloom.workspace import save_table, stage_table, temporary_tables
 
 CARDS_TABLE = "report_cards"
+# A section of more students than this is ranked from tallies, so that it need not fit into one task.
+MAX_SECTION_STUDENTS = 2_000
 _HOLDER = ("sid", "first_name", "last_name", "email", "section_id", "final_grade")
-_ITEM = ("item_name", "item_value")
+_ITEM = ("item_no", "item_value")
+# Each large section is tallied in a pool of its own, and all other students in one together.
+_POOL = ("is_large", "large_section_id")
+_TALLY = (*_POOL, *_ITEM)
 _STANDING = ("section_mean", "section_rank", "cohort_rank", "cohort_size")
 
 
@@ -23,15 +32,11 @@ def write_report_cards(results: DataFrame, output_folder: str, course: Course =
     Returns the cards as stored. Equal values share a rank, and a null value has none and is compared with nothing.
     """
     columns = {item.name: item.points_column for item in course.assessments} | {"final_score": "final_score"}
-    entries = [(F.lit(name), F.col(column).cast("double")) for name, column in columns.items()]
+    names, values = list(columns), list(columns.values())
     with temporary_tables():
-        students = stage_table(results.select(*_HOLDER, *columns.values()), "students")
-        items = to_long(students, ["sid", "section_id"], _ITEM, entries)
-        ranked = lookup_join(items, _standings(items), ["section_id", *_ITEM])
-        item_no = F.array_position(F.lit(list(columns)), F.col("item_name")).alias("item_no")
-        item = F.struct(item_no, *_ITEM, *_STANDING)
-        listed = ranked.groupBy("sid").agg(F.sort_array(F.collect_list(item)).alias("items"))
-        return save_table(students.select(*_HOLDER).join(listed, "sid"), f"{output_folder}/{CARDS_TABLE}")
+        students = _with_pools(stage_table(results.select(*_HOLDER, *values), "students"))
+        ranked = _with_small_sections_ranked(_items_in_batches(students, values))
+        return save_table(_cards(ranked, names), f"{output_folder}/{CARDS_TABLE}")
 
 
 def card_items(cards: DataFrame) -> DataFrame:
@@ -40,18 +45,83 @@ def card_items(cards: DataFrame) -> DataFrame:
     return items.select("sid", "item_name", "section_id", "item_value", *_STANDING)
 
 
+def _with_pools(students: DataFrame) -> DataFrame:
+    large = crowded_keys(students, ["section_id"], MAX_SECTION_STUDENTS)
+    if large is None:
+        marked = students.withColumn("is_large", F.lit(False))
+    else:
+        marked = lookup_join(students, large.withColumn("is_large", F.lit(True)), ["section_id"], "left")
+    return marked.fillna({"is_large": False}).withColumn("large_section_id", F.expr("if(is_large, section_id, NULL)"))
+
+
+def _items(students: DataFrame, values: Sequence[str]) -> DataFrame:
+    entries = [(F.lit(number), F.col(column).cast("double")) for number, column in enumerate(values, 1)]
+    return to_long(students, students.drop(*values).columns, _ITEM, entries)
+
+
+def _items_in_batches(students: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Every item with its `_standings`, partitioned by ``batch``: a small section, or one student of a large one.
+
+    Students are shuffled whole and split into items only afterwards. They bring along the standings of their rare
+    values, such as most final scores. A value is common if it fills more than one in `MAX_BROADCAST_KEYS` of all
+    items, so there are fewer than that many to broadcast, however large the cohort is.
+    """
+    items = _items(students, values)
+    standings = stage_table(_standings(items), "standings")
+    is_common = F.col("holders") > students.count() * len(values) // MAX_BROADCAST_KEYS
+    common = F.broadcast(standings.where(is_common).select(*_TALLY, F.struct(*_STANDING).alias("common")))
+
+    rare = lookup_join(lookup_join(items, common, _TALLY, "left_anti"), standings.hint("merge"), _TALLY)
+    by_item = F.map_from_entries(F.collect_list(F.struct("item_no", F.struct(*_STANDING))))
+    with_rare = students.join(rare.groupBy("sid").agg(by_item.alias("rare")).hint("merge"), "sid", "left")
+
+    batches = spread(with_rare.withColumn("batch", F.expr("if(is_large, xxhash64(sid), section_id)")), ["batch"])
+    standing = F.coalesce("common", F.try_element_at("rare", "item_no"))
+    found = lookup_join(_items(batches, values), common, _TALLY, "left").withColumn("standing", standing)
+    # Names and email ride on the first item alone, which keeps the rows narrow while they are sorted.
+    holder = F.when(F.col("item_no") == 1, F.struct(*_HOLDER)).alias("holder")
+    return found.select("batch", "section_id", "is_large", "sid", holder, *_ITEM, "standing.*")
+
+
 def _standings(items: DataFrame) -> DataFrame:
-    """Per section, item and value. Values are tallied first, so a mark that many share is ranked once."""
-    in_sections = stage_table(items.groupBy("section_id", *_ITEM).agg(F.count("item_value").alias("n")), "tallies")
-    in_cohort = in_sections.groupBy(*_ITEM).agg(F.sum("n").alias("n"))
-    sections = _ranked(in_sections, ["section_id", "item_name"]).selectExpr(
-        "section_id", *_ITEM, "try_divide(sum_overall, n_overall) AS section_mean", "rank AS section_rank"
+    """Per pool, item and value: its ``holders``, its standing in the cohort, and that in the section if it is large.
+
+    Values are tallied first, so a mark that many share is ranked once.
+    """
+    counts = F.count("*").alias("holders"), F.count("item_value").alias("n")
+    in_pools = stage_table(items.groupBy(*_TALLY).agg(*counts), "tallies")
+    in_cohort = in_pools.groupBy(*_ITEM).agg(F.sum("n").alias("n"))
+    large = _ranked(in_pools.where("is_large"), ["large_section_id", "item_no"]).selectExpr(
+        *in_pools.columns, "try_divide(sum_overall, n_overall) AS section_mean", "rank AS section_rank"
     )
-    cohort = _ranked(in_cohort, ["item_name"]).selectExpr(*_ITEM, "rank AS cohort_rank", "n_overall AS cohort_size")
-    return lookup_join(sections, cohort, _ITEM)
+    pools = large.unionByName(in_pools.where("NOT is_large"), allowMissingColumns=True)
+    cohort = _ranked(in_cohort, ["item_no"]).selectExpr(*_ITEM, "rank AS cohort_rank", "n_overall AS cohort_size")
+    return lookup_join(pools.drop("n"), cohort.hint("merge"), _ITEM)
 
 
 def _ranked(tallies: DataFrame, group: Sequence[str]) -> DataFrame:
     measures = {"n": sum_of(F.col("n")), "sum": sum_of(F.col("n") * F.col("item_value"))}
     totals = running_totals(tallies, group, [F.desc_nulls_last("item_value")], measures)
     return totals.withColumn("rank", F.when(F.isnotnull("item_value"), F.zeroifnull("n_before") + 1))
+
+
+def _with_small_sections_ranked(items: DataFrame) -> DataFrame:
+    """Fill in the mean and rank in small sections. Each lies in one batch, so this needs no shuffle."""
+    peers = Window.partitionBy("batch", "section_id", "item_no").orderBy(F.desc_nulls_last("item_value"))
+    all_peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = {
+        "section_mean": F.avg("item_value").over(all_peers),
+        "section_rank": F.when(F.isnotnull("item_value"), F.rank().over(peers)),
+    }
+    return items.withColumns(
+        {name: F.when(F.col("is_large"), F.col(name)).otherwise(figure) for name, figure in figures.items()}
+    )
+
+
+def _cards(items: DataFrame, names: list[str]) -> DataFrame:
+    """Gather each student's items. They lie in one batch, so this needs no shuffle."""
+    item_name = F.element_at(F.lit(names), F.col("item_no")).alias("item_name")
+    item = F.struct(F.col("item_no").cast("bigint").alias("item_no"), item_name, "item_value", *_STANDING)
+    holder = F.first("holder", ignorenulls=True).alias("holder")
+    cards = items.groupBy("batch", "sid").agg(holder, F.sort_array(F.collect_list(item)).alias("items"))
+    return cards.select("holder.*", "items")
