loader_step_trace: measure all steps of a table in one pass

Symptom: Every traced step parsed its CSV files again, and each quiz's merged step merged all earlier quizzes anew, so the work grew with the square of the number of quizzes.
Evidence: On 0.07 GB of tables: 18,660,353 rows read, 31 CSV scans, 74 stages, shuffle 425 MB written and 691 MB read, 0.77 GB of disk, 1,504 CPU seconds a GB, 42 MB in the largest task.
Fix: Loaders note their steps as selections from the table they read, and steps with the same table are counted together. The quizzes are merged once, and each merged step is the part of that sheet with the quizzes so far.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2123 -> 1387 s, shuffle 4.29 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 15.65 -> 10.76 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 126 -> 117 MB; at 6 GB of input CPU 7647 -> 4622 s, shuffle 25.87 -> 10.25 GB, spill 0.00 -> 0.00 GB, read 94.52 -> 64.96 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2259 -> 1456 s, shuffle 4.56 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 15.59 -> 10.72 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def columns_of(rows: DataFrame) -> dict[str, Column]:
+    """All columns by name, in order."""
+    return {name: F.col(quoted(name)) for name in rows.columns}
+
+
 def normalise_headers(headers: Sequence[str], aliases: Mapping[str, str] | None = None) -> list[str]:
     """Column names for headers: ``Homework 1 - Max Points`` becomes ``homework_1_max_points``.
 

@@ -1,6 +1,6 @@
 """From the rows of the quiz files to one row per quiz taker."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course, quiz_column
 from markloom.functions.keys import empty_to_null
-from markloom.operators.columns import highest_by_label, with_text_in
+from markloom.operators.columns import columns_of, highest_by_label, with_text_in
 from markloom.operators.ranking import max_of, running_totals, sum_of
 from markloom.operators.skew import repeat_rows
 from markloom.sources.cohort import find_quiz_files, read_quiz_files
 from markloom.sources.layout import quiz_file
-from markloom.trace import NO_TRACE, Trace
+from markloom.trace import NO_TRACE, Call, Trace
 
 NAMES = ("first_name", "last_name")
 # Quiz files hold no login, so a quiz taker is known by email and exact names.
@@ -57,15 +57,30 @@ def load_quiz_sheet(
     spark: SparkSession, folder: str, fractional_points: bool = False, trace: Trace = NO_TRACE
 ) -> DataFrame:
     """The `quiz_sheet` of a folder, with one grade column for each ``quiz_n_grades.csv`` that is found in it."""
-    files = []
+    files, calls = [], {}
     for number, rows in read_quiz_files(spark, folder, find_quiz_files(spark, folder), fractional_points).items():
-        call = trace.call(f"quiz_{number}", folder=folder, fractional_points=fractional_points)
-        rows = call.step("read", rows)
-        rows = call.step("email_lowered", rows.withColumn("email", F.lower("email")))
-        files.append(call.step("grade_renamed", rows.withColumnRenamed("grade", quiz_column(number))))
-        if call.enabled:
-            call.step("merged", quiz_sheet(files))
-    return quiz_sheet(files)
+        call = calls[number] = trace.call(f"quiz_{number}", folder=folder, fractional_points=fractional_points)
+        raw = columns_of(rows)
+        taker = {name: raw[name] for name in TAKER} | {"email": F.lower("email")}
+        call.select("read", rows, raw)
+        call.select("email_lowered", rows, raw | taker)
+        files.append(call.select("grade_renamed", rows, taker | {quiz_column(number): raw["grade"]}))
+    return _traced_quiz_sheet(files, calls) if trace.enabled else quiz_sheet(files)
+
+
+def _traced_quiz_sheet(files: Sequence[DataFrame], calls: Mapping[int, Call]) -> DataFrame:
+    """The `quiz_sheet`, with that of each quiz and the ones before it noted as the quiz's step ``merged``.
+
+    The files are merged once. The sheet of the first few is the part of the whole that has their grade columns and
+    the takers who appear in any of them.
+    """
+    # Merging keeps a column's highest value, so numbering the files downwards keeps a taker's first file.
+    sheet = quiz_sheet([rows.withColumn("_first_file", F.lit(-place)) for place, rows in enumerate(files)])
+    names = list(TAKER)
+    for place, (number, call) in enumerate(calls.items()):
+        names.append(quiz_column(number))
+        call.select("merged", sheet, {name: F.col(name) for name in names}, F.col("_first_file") >= -place)
+    return sheet.select(names)
 
 
 def quiz_sheet(files: Sequence[DataFrame]) -> DataFrame:

@@ -1,18 +1,21 @@
 """What each step of loading and of scoring does, as tables."""
 
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
-from markloom.operators.columns import quoted, to_long
+from markloom.functions.scoring import add_up
+from markloom.operators.columns import to_long
 from markloom.plans.quizzes import load_quiz_sheet
 from markloom.plans.scoring import point_sums, score_students
 from markloom.sources import layout
 from markloom.sources.cohort import load_roster, load_score_sheet
 from markloom.sources.tables import SCHEMAS
-from markloom.trace import Trace
+from markloom.trace import Selection, Trace
 from markloom.workspace import run_together
 
 # The column by which each source is matched; that of the quizzes is their email.
@@ -28,12 +31,12 @@ def loader_steps(spark: SparkSession, folder: str) -> DataFrame:
         partial(load_quiz_sheet, spark, folder, trace=trace),
     ]
     run_together(spark, loads)
-    figures = [
-        _measure(rows, source, step_no, step)
-        for source, call in sorted(trace.calls.items())
-        for step_no, (step, rows) in enumerate(call.steps.items(), 1)
-    ]
-    return reduce(DataFrame.unionByName, figures)
+    by_base = defaultdict(dict)
+    for source, call in sorted(trace.calls.items()):
+        for step_no, step in enumerate(call.steps, 1):
+            selection = call.selections[step]
+            by_base[selection.base][source, step_no, step] = selection
+    return reduce(DataFrame.unionByName, (_measure(base, steps) for base, steps in by_base.items()))
 
 
 def scoring_steps(combined: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
@@ -49,15 +52,20 @@ def scoring_steps(combined: DataFrame, course: Course = STANDARD_COURSE) -> Data
     return to_long(worked_out, ["sid"], ["step_no", "step_name", "step_value", "step_text"], entries)
 
 
-def _measure(rows: DataFrame, source: str, step_no: int, step: str) -> DataFrame:
-    (key,) = (name for name in rows.columns if name.lower() == _MATCH_KEYS.get(source, "email"))
-    nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
-    return rows.agg(
-        F.lit(source).alias("source_name"),
-        F.lit(step_no).alias("step_no"),
-        F.lit(step).alias("step_name"),
-        F.count("*").alias("n_rows"),
-        F.lit(len(rows.columns)).alias("n_columns"),
-        F.expr(f"zeroifnull(sum({nulls})) AS n_nulls"),
-        F.count_distinct(quoted(key)).alias("n_keys"),
-    )
+def _measure(base: DataFrame, steps: Mapping[tuple[str, int, str], Selection]) -> DataFrame:
+    """The figures of steps, given by source, number and name, from one pass over the table that they select from.
+
+    A key is shuffled once with the counts of all steps, however many of them have it.
+    """
+    entries, counts, figures = [], [], []
+    for place, ((source, step_no, step), (_, columns, condition)) in enumerate(steps.items()):
+        (key,) = (column for name, column in columns.items() if name.lower() == _MATCH_KEYS.get(source, "email"))
+        nulls = add_up(F.isnull(column).cast("int") for column in columns.values())
+        entries.append((F.when(condition, place), key, nulls))
+        counts += [f"count_if(place = {place}) AS rows_{place}", f"sum(if(place = {place}, nulls, 0)) AS nulls_{place}"]
+        n_rows, n_nulls = (F.zeroifnull(F.sum(f"{name}_{place}")) for name in ("rows", "nulls"))
+        n_keys = F.expr(f"count_if(key IS NOT NULL AND rows_{place} > 0)")
+        figures.append((F.lit(source), F.lit(step_no), F.lit(step), n_rows, F.lit(len(columns)), n_nulls, n_keys))
+    by_key = to_long(base, [], ["place", "key", "nulls"], entries).groupBy("key").agg(*map(F.expr, counts))
+    names = ["source_name", "step_no", "step_name", "n_rows", "n_columns", "n_nulls", "n_keys"]
+    return to_long(by_key, [], names, figures)

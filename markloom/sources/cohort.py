@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.functions.keys import roster_key
-from markloom.operators.columns import quoted
+from markloom.operators.columns import columns_of
 from markloom.sources import layout
 from markloom.sources.csv_files import CsvSource, load_csv, with_headers, write_csv
 from markloom.sources.filesystem import InputError, list_names
@@ -69,9 +69,12 @@ def load_roster(
     call = trace.call("roster", path=path, schema=schema)
     source = CsvSource(spark, path, layout.ROSTER_HEADERS)
     source.require(["netid", "email_address", "section_id"])
-    roster = call.step("read", source.read(schema))
-    roster = call.step("netid_cleaned", roster.withColumn("netid", roster_key("netid")))
-    roster = call.step("email_added", roster.withColumn("email", roster_key("email_address")))
+    records = source.read(schema)
+    raw = columns_of(records)
+    cleaned = raw | {"netid": roster_key("netid")}
+    call.select("read", records, raw)
+    call.select("netid_cleaned", records, cleaned)
+    roster = call.select("email_added", records, cleaned | {"email": roster_key("email_address")})
     return roster.select("section_id", "email", "netid")
 
 
@@ -88,9 +91,12 @@ def load_score_sheet(
     identity, marks = list(layout.SHEET_IDENTITY_HEADERS.values()), layout.mark_columns(source.columns)
     source.require([*required, *identity])
     others = [name for name in source.columns if name not in identity + marks and "submission" not in name]
-    sheet = call.step("read", source.read_as_headed(dict.fromkeys(marks, DoubleType())))
-    sheet = call.step("headers_normalised", sheet.toDF(*source.columns))
-    sheet = call.step("submissions_dropped", sheet.selectExpr(*map(quoted, identity + marks + others)))
+    records = source.read_as_headed(dict.fromkeys(marks, DoubleType()))
+    raw = columns_of(records)
+    normalised = dict(zip(source.columns, raw.values()))
+    call.select("read", records, raw)
+    call.select("headers_normalised", records, normalised)
+    sheet = call.select("submissions_dropped", records, {name: normalised[name] for name in identity + marks + others})
     return sheet if fractional_points else _with_whole_marks(sheet, marks)
 
 

@@ -1,8 +1,19 @@
 """Keeping the rows after each step of a loader or of scoring, to explain a result. Keeping them runs nothing."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+class Selection(NamedTuple):
+    """``columns`` by name, computed from those rows of ``base`` that meet the ``condition``."""
+
+    base: DataFrame
+    columns: Mapping[str, Column]
+    condition: Column
 
 
 @dataclass
@@ -12,6 +23,7 @@ class Call:
     parameters: dict[str, object] = field(default_factory=dict)
     steps: dict[str, DataFrame] = field(default_factory=dict)
     enabled: bool = True
+    selections: dict[str, Selection] = field(default_factory=dict)
 
     def step(self, name: str, rows: DataFrame) -> DataFrame:
         """Note the rows, and hand them on. A name that is used again gets a number: ``email``, ``email_2``."""
@@ -20,6 +32,16 @@ class Call:
             self.steps[next(label for label in labels if label not in self.steps)] = rows
         return rows
 
+    def select(
+        self, name: str, base: DataFrame, columns: Mapping[str, Column], condition: Column | bool = True
+    ) -> DataFrame:
+        """A `step` whose rows are a `Selection`. All steps with the same base can be measured in one pass over it."""
+        selection = Selection(base, columns, F.lit(condition))
+        rows = self.step(name, base.where(selection.condition).select(*columns.values()).toDF(*columns))
+        if self.enabled:
+            self.selections[list(self.steps)[-1]] = selection
+        return rows
+
 
 @dataclass
 class Trace:

@@ -1,13 +1,17 @@
 """The rows after each loader and scoring step. The people in the files are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from markloom.plans.matching import combine
+from markloom.plans.quizzes import load_quiz_sheet, quiz_sheet
 from markloom.plans.scoring import score_students
 from markloom.plans.step_traces import loader_steps
+from markloom.sources.cohort import load_roster, load_score_sheet
 from markloom.sources.csv_files import load_csv
+from markloom.sources.tables import SCHEMAS
 from markloom.trace import NO_TRACE, UNTRACED, Trace
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.made_up import plain_students
 
 
@@ -64,3 +68,53 @@ def test_loader_steps_count_rows_columns_nulls_and_keys(spark, tmp_path):
             ("quiz_2", 4, "merged", 2, 5, 3, 1),
         ],
     )
+
+
+@pytest.fixture
+def untidy_folder(tmp_path):
+    """Made-up files with missing keys and names, repeated rows, odd headers and a quiz that nobody took."""
+    quiz = "Last Name,First Name,Email,Grade\n"
+    files = {
+        "roster.csv": "ID,Name,NetID,Email Address,Section\n1,Doe,a,a@x,1\n1,Doe,a,a@x,1\n2,, A, ,\n,,,,\n",
+        "hw_exam_grades.csv": "First Name,Last Name,SID,Exam 1,No. `2`,,Submission\nAnn,,a,1,,x,\n,,a,,,,\n,,,,,,\n",
+        "quiz_1_grades.csv": quiz,
+        "quiz_2_grades.csv": quiz + "Doe,Ann,a@x,\nDoe,Ann,A@x,\nDoe,,a@x,\nDoe,,a@x,\n,,,3\n",
+        "quiz_3_grades.csv": quiz + "Doe,Ann,a@x,4\nDoe,Anne,a@x,5\nDoe,,a@x,\nRoe,Bo,b@x,\n,,,3\n",
+        "quiz_10_grades.csv": quiz + "Roe,Bo,B@x,1\nRoe,Bo,b@x,2\nPoe,Cy,c@x,\n,,,\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    return str(tmp_path)
+
+
+def test_loader_steps_share_their_scans(spark, untidy_folder):
+    figures = loader_steps(spark, untidy_folder)
+    figures.collect()
+    # One scan of the roster and of the sheet. A quiz is scanned for its own steps and for the one merge.
+    assert 0 < plan_of(figures).partition("== Initial Plan ==")[0].count("FileScan csv") <= 2 + 4 * 2
+
+
+def test_each_merged_step_is_the_sheet_of_the_quizzes_so_far(spark, untidy_folder):
+    trace, files = Trace(), []
+    traced, untraced = load_quiz_sheet(spark, untidy_folder, trace=trace), load_quiz_sheet(spark, untidy_folder)
+    assert traced.dtypes == untraced.dtypes
+    assert_same_rows(traced.collect(), untraced.collect())
+    for call in trace.calls.values():
+        files.append(call.steps["grade_renamed"])
+        assert call.steps["merged"].dtypes == quiz_sheet(files).dtypes
+        assert_same_rows(call.steps["merged"].collect(), quiz_sheet(files).collect())
+
+
+def test_loader_steps_describe_the_traced_rows(spark, untidy_folder):
+    trace, expected = Trace(), []
+    load_roster(spark, f"{untidy_folder}/roster.csv", SCHEMAS["roster"], trace=trace)
+    load_score_sheet(spark, f"{untidy_folder}/hw_exam_grades.csv", trace=trace)
+    load_quiz_sheet(spark, untidy_folder, trace=trace)
+    for source, call in trace.calls.items():
+        key = {"roster": "netid", "sheet": "sid"}.get(source, "email")
+        for step_no, (step, table) in enumerate(call.steps.items(), 1):
+            rows, names = table.collect(), [name.lower() for name in table.columns]
+            keys = {row[names.index(key)] for row in rows} - {None}
+            nulls = sum(value is None for row in rows for value in row)
+            expected.append((source, step_no, step, len(rows), len(names), nulls, len(keys)))
+    assert_same_rows(loader_steps(spark, untidy_folder).collect(), expected)
