final_grades_job: parse the roster and the score sheet once

Symptom: Matching counts the logins before it joins, so both files were parsed twice, and a third time once more than 50,000 logins repeat.
Evidence: On 0.07 GB of tables: 11,564,141 rows and 998 MB read, 10 CSV scans, 37 stages, 0.70 GB of disk, 709 CPU seconds a GB. The count of logins alone read 198 MB of CSV again.
Fix: The job keeps the cleaned roster and sheet rows on the executors' disks while it matches, and releases them afterwards. Sheet rows without a login or name are left out first, so their marks still stop nothing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1526 -> 1570 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 13.34 -> 9.04 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5216 -> 5299 s, shuffle 16.30 -> 16.30 GB, spill 0.00 -> 0.00 GB, read 80.52 -> 54.58 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1522 -> 950 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 8.66 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -1,16 +1,18 @@
 """Grade a cohort from its CSV files to the written result sheet."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from markloom.course import STANDARD_COURSE, Course
+from markloom.operators.columns import with_text_in
 from markloom.plans.matching import ambiguous_sids, match_students, strict_sources, unambiguous
 from markloom.plans.scoring import score_students
 from markloom.sources.cohort import load_cohort
 from markloom.sources.csv_files import CsvSource, reporting_unreadable_input, write_csv
 from markloom.sources.layout import mark_columns
-from markloom.workspace import checkpoint, run_together
+from markloom.workspace import checkpoint, kept_on_disk, run_together
 
 RESULT_FOLDER = "final_grades"
 AMBIGUOUS_FOLDER = "ambiguous_students"
@@ -28,8 +30,12 @@ def grade_cohort_files(
     Raises `InputError` before anything is written if a file or column is missing or a mark is unreadable.
     """
     with reporting_unreadable_input():
-        cohort = load_cohort(spark, input_folder, course)
-        matched = checkpoint(match_students(strict_sources(cohort, course)))
+        sources = strict_sources(load_cohort(spark, input_folder, course), course)
+        # A sheet row without a login or a name matches nobody, so its marks are neither checked nor kept.
+        named = with_text_in(sources.entries, ["sid", *sources.names])
+        # Matching counts the logins of both sides before it joins them, and would parse the files for each pass.
+        with kept_on_disk(sources.links) as links, kept_on_disk(named) as entries:
+            matched = checkpoint(match_students(replace(sources, links=links, entries=entries)))
     outputs = {
         f"{output_folder}/{RESULT_FOLDER}": score_students(unambiguous(matched), course),
         f"{output_folder}/{AMBIGUOUS_FOLDER}": ambiguous_sids(matched),

@@ -16,7 +16,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +73,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Inside the block, ``rows`` are computed once and kept compressed on the executors' own disks.
+
+    That is cheaper than staging, and suits rows that come straight from a file: a lost part is simply read again.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a Parquet table that replaces any earlier one, and return it as stored."""
     rows.write.parquet(path, mode="overwrite")

@@ -8,12 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from markloom import STANDARD_COURSE, Course, grade, load_cohort, read_cohort
-from markloom.jobs import course_folders, exports, synthetic
+from markloom.jobs import course_folders, exports, final_grades, synthetic
 from markloom.jobs.final_grades import grade_cohort_files
 from markloom.jobs.grade_reports import write_grade_reports
 from markloom.jobs.regrade import GradeStore
+from markloom.operators import skew
 from markloom.plain_sql import statement
 from markloom.sources import layout
 from markloom.sources.cohort import write_cohort
@@ -79,6 +81,34 @@ def test_an_unreadable_mark_stops_grading_before_it_writes(spark, cohort_of, tmp
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_grading_parses_roster_and_sheet_once(spark, cohort_of, tmp_path, monkeypatch, broadcast_keys):
+    tables = plain_students([(1, 1), (0.5, 1)])
+    write_cohort(cohort_of(**{name: rows * 2 for name, rows in tables.items()}), f"{tmp_path}/in")
+    cohort, parsed = load_cohort(spark, f"{tmp_path}/in"), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: parsed.add(1) or True, "boolean")
+    roster, sheet = cohort.roster.where(counted("section_id")), cohort.sheet.where(counted("last_name"))
+    monkeypatch.setattr(final_grades, "load_cohort", lambda *_: cohort._replace(roster=roster, sheet=sheet))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    assert grade_cohort_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 2
+    assert parsed.value == 4 + 4
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+def test_marks_on_rows_that_name_nobody_do_not_stop_grading(spark, cohort_of, tmp_path):
+    write_cohort(cohort_of(**plain_students([(1, 1)])), f"{tmp_path}/in")
+    header, (record,) = _records(tmp_path / "in" / layout.SHEET_FILE)
+    first_name, last_name, sid, _, *rest = record
+    # Made-up rows that lack a login or a name and hold marks that the course cannot count.
+    nobodies = [(first_name, last_name, ""), ("", last_name, sid), ("", "", "")]
+    records = [header, record, *((*nobody, mark, *rest) for nobody in nobodies for mark in ("7.5", "absent"))]
+    (tmp_path / "in" / layout.SHEET_FILE / "part-late.csv").write_text("\n".join(map(",".join, records)))
+    graded = grade_cohort_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert graded.select("sid", "final_grade").collect() == [(sid.lower(), "A")]
+
+
 def test_mixed_line_ends_cost_no_quiz_and_stray_quiz_files_are_named(spark, cohort_of, tmp_path, caplog):
     tables = plain_students([(0.9, 1)])
     del tables["quiz_grades"][2]
