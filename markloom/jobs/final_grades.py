final_grades_job: read the written result back in one pass

Symptom: Before reading its result back, the job went through all of it to find the header it had just written and to look for quoted line breaks.
Evidence: On 0.07 GB of tables: 10,918,836 rows and 843 MB read, 23 file scans, 39 stages, 762 CPU seconds a GB. That search alone read 96 MB.
Fix: Rows with a line break are counted while the matches are stored. If there are none, the reader is given the header and skips the search; otherwise it works as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1526 -> 1570 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 13.34 -> 9.04 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5216 -> 5299 s, shuffle 16.30 -> 16.30 GB, spill 0.00 -> 0.00 GB, read 80.52 -> 54.58 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1522 -> 950 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 8.66 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -3,14 +3,15 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from markloom.course import STANDARD_COURSE, Course
 from markloom.operators.columns import with_text_in
 from markloom.plans.matching import ambiguous_sids, match_students, strict_sources, unambiguous
 from markloom.plans.scoring import score_students
 from markloom.sources.cohort import load_cohort
-from markloom.sources.csv_files import CsvSource, reporting_unreadable_input, write_csv
+from markloom.sources.csv_files import CsvSource, holds_line_break, reporting_unreadable_input, write_csv
 from markloom.sources.layout import mark_columns
 from markloom.workspace import checkpoint, kept_on_disk, run_together
 
@@ -29,24 +30,30 @@ def grade_cohort_files(
 
     Raises `InputError` before anything is written if a file or column is missing or a mark is unreadable.
     """
+    line_breaks = Observation()
     with reporting_unreadable_input():
         sources = strict_sources(load_cohort(spark, input_folder, course), course)
         # A sheet row without a login or a name matches nobody, so its marks are neither checked nor kept.
         named = with_text_in(sources.entries, ["sid", *sources.names])
         # Matching counts the logins of both sides before it joins them, and would parse the files for each pass.
         with kept_on_disk(sources.links) as links, kept_on_disk(named) as entries:
-            matched = checkpoint(match_students(replace(sources, links=links, entries=entries)))
+            matched = match_students(replace(sources, links=links, entries=entries))
+            matched = checkpoint(matched.observe(line_breaks, F.count_if(holds_line_break(matched)).alias("n_rows")))
+    results = score_students(unambiguous(matched), course)
     outputs = {
-        f"{output_folder}/{RESULT_FOLDER}": score_students(unambiguous(matched), course),
+        f"{output_folder}/{RESULT_FOLDER}": results,
         f"{output_folder}/{AMBIGUOUS_FOLDER}": ambiguous_sids(matched),
     }
     run_together(spark, [partial(write_csv, rows, path, single_file) for path, rows in outputs.items()])
-    return read_results(spark, f"{output_folder}/{RESULT_FOLDER}", course)
+    plain_header = None if line_breaks.get["n_rows"] else ",".join(results.columns)
+    return read_results(spark, f"{output_folder}/{RESULT_FOLDER}", course, plain_header)
 
 
-def read_results(spark: SparkSession, result_folder: str, course: Course = STANDARD_COURSE) -> DataFrame:
-    """A written result sheet, from all its files and with its types."""
-    source = CsvSource(spark, result_folder)
+def read_results(
+    spark: SparkSession, result_folder: str, course: Course = STANDARD_COURSE, plain_header: str | None = None
+) -> DataFrame:
+    """A written result sheet, from all its files and with its types. ``plain_header`` is that of `CsvSource`."""
+    source = CsvSource(spark, result_folder, plain_header=plain_header)
     source.require(["sid", "section_id", *course.component_scores, "final_score", "final_grade"])
     marks = [*mark_columns(source.columns), *(quiz.points_column for quiz in course.quizzes)]
     types = {

@@ -11,7 +11,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -39,15 +39,18 @@ class CsvSource:
     belong to the value. Either way, and at any size, many tasks share a file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None, plain_header: str | None = None
+    ) -> None:
         """Look through the lines for the header and for quoted line breaks, which Spark's reader cannot split at.
 
+        A caller who knows that every record is one line saves that pass by giving the first as ``plain_header``.
         Columns are named by `normalise_headers`, which rejects colliding headers.
         """
         require_path(spark, path)
         self._spark = spark
         self.path = path
-        header, self._spans_lines = _first_look(spark, path)
+        header, self._spans_lines = (plain_header, False) if plain_header else _first_look(spark, path)
         if header is None:
             raise InputError(f"{path} has no header.")
         self._files, header = split_at_records(spark, path) if self._spans_lines else (path, header)
@@ -127,6 +130,12 @@ def with_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return rows.select(*headers.values()).toDF(*headers)
 
 
+def holds_line_break(rows: DataFrame) -> Column:
+    """Whether a row would be written as a record of several lines."""
+    texts = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
+    return F.concat_ws("", *texts).rlike(r"[\r\n]")
+
+
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of CSV with a header that replaces any earlier or partial output."""
     options = {**DIALECT, "emptyValue": "", "timestampFormat": WRITTEN_TIME_FORMAT}

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from markloom.jobs.grade_reports import write_grade_reports
 from markloom.jobs.regrade import GradeStore
 from markloom.operators import skew
 from markloom.plain_sql import statement
-from markloom.sources import layout
+from markloom.sources import csv_files, layout
 from markloom.sources.cohort import write_cohort
 from markloom.sources.csv_files import write_csv
 from markloom.sources.filesystem import InputError
@@ -109,6 +110,22 @@ def test_marks_on_rows_that_name_nobody_do_not_stop_grading(spark, cohort_of, tm
     assert graded.select("sid", "final_grade").collect() == [(sid.lower(), "A")]
 
 
+@pytest.mark.parametrize(
+    ("name", "looked_through"), [(' "Ann", \\', False), (None, False), ("An\nn", True), ("An\rn", True)]
+)
+def test_the_written_result_is_searched_for_line_breaks_only_if_it_has_any(
+    spark, cohort_of, tmp_path, name, looked_through
+):
+    tables = plain_students([(1, 1)])
+    for row in tables["hw_exam_grades"] + tables["quiz_grades"]:
+        row["first_name"] = name
+    write_cohort(cohort_of(**tables), f"{tmp_path}/in")
+    with patch.object(csv_files, "_first_look", wraps=csv_files._first_look) as look:
+        graded = grade_cohort_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert [row.first_name for row in graded.collect()] == ([name] if name else [])
+    assert any(call.args[1] == f"{tmp_path}/out/final_grades" for call in look.call_args_list) == looked_through
+
+
 def test_mixed_line_ends_cost_no_quiz_and_stray_quiz_files_are_named(spark, cohort_of, tmp_path, caplog):
     tables = plain_students([(0.9, 1)])
     del tables["quiz_grades"][2]
