@@ -9,7 +9,7 @@ from markloom.course import STANDARD_COURSE, Course
 from markloom.jobs.final_grades import read_results
 from markloom.reports import assessments, scores, sections
 from markloom.sources.tables import SCHEMAS
-from markloom.workspace import literal_table, run_together, save_table, stage_table
+from markloom.workspace import checkpoint, literal_table, run_together, save_table, stage_table
 
 
 def write_grade_reports(
@@ -23,24 +23,33 @@ def write_grade_reports(
 
     The official maxima come from ``catalogue``, or from the course if there is none. The result sheet is
     parsed once into a columnar copy, so all reports describe the same rows and read only their own columns.
+    An aggregate that several reports rest on is computed once.
     """
     results = stage_table(read_results(spark, result_folder, course), "results")
     if catalogue is None:
         entries = [(item.name, item.category, item.max_points) for item in course.assessments]
         catalogue = literal_table(spark, entries, SCHEMAS["assessments"])
+    aggregates = [
+        partial(assessments.mark_counts, results, course.assessments),
+        partial(scores.score_counts, results),
+        partial(checkpoint, sections.letter_figures(results)),
+        partial(checkpoint, scores.final_on_quiz_line(results)),
+    ]
+    mark_counts, score_counts, letter_figures, line = run_together(spark, aggregates)
+    of_marks = {"catalogue": catalogue, "course": course, "counts": mark_counts}
     reports = {
-        "final_score_histogram": scores.histogram,
-        "final_score_density_overlay": scores.density_overlay,
-        "grade_counts_by_section": sections.grade_counts,
-        "final_score_box_by_grade": scores.box_by_grade,
-        "mean_score_by_grade_and_section": sections.mean_scores,
+        "final_score_histogram": partial(scores.histogram, counts=score_counts),
+        "final_score_density_overlay": partial(scores.density_overlay, counts=score_counts),
+        "grade_counts_by_section": partial(sections.grade_counts, figures=letter_figures),
+        "final_score_box_by_grade": partial(scores.box_by_grade, counts=score_counts),
+        "mean_score_by_grade_and_section": partial(sections.mean_scores, figures=letter_figures),
         "weighted_components": partial(scores.weighted_components, course=course),
         "component_correlations": partial(scores.correlations, course=course),
-        "final_on_quiz_regression": scores.regression,
-        "regression_confidence_band": scores.regression_band,
-        "assessment_box_stats": partial(assessments.boxes, catalogue=catalogue, course=course),
-        "assessment_densities": partial(assessments.densities, catalogue=catalogue, course=course),
-        "assessment_means_vs_max": partial(assessments.means_vs_max, catalogue=catalogue, course=course),
+        "final_on_quiz_regression": partial(scores.regression, line=line),
+        "regression_confidence_band": partial(scores.regression_band, line=line),
+        "assessment_box_stats": partial(assessments.boxes, **of_marks),
+        "assessment_densities": partial(assessments.densities, **of_marks),
+        "assessment_means_vs_max": partial(assessments.means_vs_max, **of_marks),
     }
 
     def write(name: str, report: Callable[[DataFrame], DataFrame]) -> tuple[str, int, int]:

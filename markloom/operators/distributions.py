@@ -23,13 +23,20 @@ def grid_position(low: Column, high: Column, points: int) -> Column:
     return low + F.col("point_no") * (high - low) / (points - 1)
 
 
-def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
+def mean_by_frequency(column: str) -> Column:
+    """An aggregate: the mean of the non-null values, each counted as often as its row's ``frequency`` says."""
+    frequency = F.when(F.isnotnull(column), F.col("frequency"))
+    return F.sum(F.col(column).cast("double") * frequency) / F.sum(frequency)
+
+
+def histogram(rows: DataFrame, column: str, bins: int, tallied: bool = False) -> DataFrame:
     """Count the non-null values in ``bins`` bins of equal width: ``bin_no, bin_low, bin_high, n_values``.
 
     Empty bins are listed, and the last bin includes the greatest value. If all values are equal, the range
-    is widened by 0.5 on either side. Without values there are no rows.
+    is widened by 0.5 on either side. Without values there are no rows. With ``tallied``, ``rows`` is a `tally`.
     """
-    values = checkpoint(rows.select(column)).dropna()
+    kept, frequency = (rows, F.col("frequency")) if tallied else (checkpoint(rows.select(column)), F.lit(1))
+    values = kept.dropna(subset=column)
     low, high = values.agg(F.min(column), F.max(column)).first()
     listed_bins = 0 if low is None else bins
     if low == high:
@@ -37,7 +44,7 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     width = (high - low) / bins
 
     own_bin = F.least(F.floor((F.col(column) - low) / width) + 1, F.lit(bins))
-    counted = values.select(own_bin.alias("bin_no"), F.lit(1).alias("n_values"))
+    counted = values.select(own_bin.alias("bin_no"), frequency.alias("n_values"))
     every_bin = rows.sparkSession.range(1, listed_bins + 1, numPartitions=1).select("id", F.lit(0))
     bin_no = F.col("bin_no")
     return (
@@ -59,6 +66,7 @@ def kernel_densities(
     margin: float = 3.0,
     bins_per_bandwidth: int | None = None,
     points: int = CURVE_POINTS,
+    tallied: bool = False,
 ) -> DataFrame:
     """A Gaussian density curve of each column, with Scott's bandwidth.
 
@@ -66,20 +74,28 @@ def kernel_densities(
     runs ``margin`` bandwidths beyond the extremes. A column with fewer than two different values has no
     curve. Equal values are merged before the kernels are evaluated, which is exact. ``bins_per_bandwidth``
     also merges close values into their mean, so that the work no longer grows with the number of values.
+
+    With ``tallied``, ``rows`` is a `tally` of each ``value`` by ``series``, which holds the name of its column.
     """
-    numbers = checkpoint(rows.select(*columns)).unpivot([], list(columns), "series", "value").dropna()
-    # One row per column, so both broadcasts below are bounded by the call's arguments.
-    curves = checkpoint(_curve_settings(numbers, margin))
+    if tallied:
+        numbers = rows.where(F.col("series").isin(*columns)).dropna()
+    else:
+        stacked = checkpoint(rows.select(*columns)).unpivot([], list(columns), "series", "value")
+        numbers = stacked.dropna().withColumn("frequency", F.lit(1))
+    # One row per column, so all broadcasts here are bounded by the call's arguments.
+    curves = checkpoint(_curve_settings(numbers, margin, tallied))
     value, bandwidth, low, high = (F.col(name) for name in ("value", "bandwidth", "x_low", "x_high"))
 
-    if bins_per_bandwidth is None:
-        masses = numbers.groupBy("series", "value").agg(F.count("*").alias("mass"))
-    else:
+    if bins_per_bandwidth is not None:
         masses = (
             numbers.join(F.broadcast(curves), "series")
             .groupBy("series", F.floor((value - low) / bandwidth * bins_per_bandwidth))
-            .agg(F.avg("value").alias("value"), F.count("*").alias("mass"))
+            .agg(mean_by_frequency("value").alias("value"), F.sum("frequency").alias("mass"))
         )
+    elif tallied:
+        masses = numbers.withColumnRenamed("frequency", "mass")
+    else:
+        masses = numbers.groupBy("series", "value").agg(F.count("*").alias("mass"))
 
     step, reach = (high - low) / (points - 1), bandwidth * KERNEL_REACH
     first_point = F.greatest(F.floor((value - reach - low) / step), F.lit(0)).cast("int")
@@ -97,12 +113,19 @@ def kernel_densities(
     return grid.join(heights, ["series", "point_no"], "left").withColumns({"x": x, "density": density})
 
 
-def _curve_settings(numbers: DataFrame, margin: float) -> DataFrame:
-    bandwidth = F.stddev_samp("value") * F.pow(F.count("*"), -1 / 5)
+def _curve_settings(numbers: DataFrame, margin: float, tallied: bool) -> DataFrame:
+    n_values, deviation = F.sum("frequency"), F.stddev_samp("value")
+    if tallied:
+        # Spark's deviation takes no frequencies. Summing squares around the mean, not around 0, loses no digits.
+        means = numbers.groupBy("series").agg(mean_by_frequency("value").alias("mean"))
+        numbers = numbers.join(F.broadcast(means), "series")
+        offset = F.col("value") - F.col("mean")
+        deviation = F.sqrt(F.try_divide(F.sum(F.col("frequency") * offset * offset), n_values - 1))
+    bandwidth = deviation * F.pow(n_values, -1 / 5)
     return (
         numbers.groupBy("series")
         .agg(
-            F.count("*").alias("n_values"),
+            n_values.alias("n_values"),
             bandwidth.alias("bandwidth"),
             (F.min("value") - bandwidth * margin).alias("x_low"),
             (F.max("value") + bandwidth * margin).alias("x_high"),

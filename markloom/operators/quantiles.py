@@ -57,9 +57,12 @@ def box_fences(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame
     return quartiles.withColumns({"fence_low": p25 - reach, "fence_high": p75 + reach})
 
 
-def box_stats(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group: ``n_values``, the quartiles, the extreme values inside the fences, and ``n_outliers``."""
-    counts = tally(rows, group, value)
+def box_stats(rows: DataFrame, group: Sequence[str], value: str, tallied: bool = False) -> DataFrame:
+    """Per group: ``n_values``, the quartiles, the extreme values inside the fences, and ``n_outliers``.
+
+    With ``tallied``, ``rows`` is already the `tally` of the values.
+    """
+    counts = rows if tallied else tally(rows, group, value)
     number = F.col(value).cast("double")
     inside = number.between(F.col("fence_low"), F.col("fence_high"))
     return (

@@ -1,14 +1,15 @@
 """Reports on each homework, exam and quiz. In a combined sheet a missing mark is 0, and counts."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markloom.course import STANDARD_COURSE, Course
+from markloom.course import STANDARD_COURSE, Assessment, Course
 from markloom.functions.scoring import zero_if_negligible
 from markloom.operators.columns import highest_by_label, to_long, with_null_row, with_text_in
-from markloom.operators.distributions import kernel_densities
+from markloom.operators.distributions import kernel_densities, mean_by_frequency
 from markloom.operators.lines import fit_lines
 from markloom.operators.quantiles import box_outliers, box_stats, exact_quantiles, tally
 from markloom.plans.catalogue import with_catalogue_entry
@@ -28,9 +29,17 @@ def _marks(points: DataFrame) -> DataFrame:
     return points.unpivot("sid", None, "assessment", "points")
 
 
-def boxes(combined: DataFrame, catalogue: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+def mark_counts(combined: DataFrame, items: Sequence[Assessment]) -> DataFrame:
+    """The `tally` of points by assessment. Reports that are given it as ``counts`` don't read the sheet again."""
+    return tally(_marks(student_points(combined, items)), ["assessment"], "points")
+
+
+def boxes(
+    combined: DataFrame, catalogue: DataFrame, course: Course = STANDARD_COURSE, counts: DataFrame | None = None
+) -> DataFrame:
     """Box plot figures of the points in each assessment, next to its official maximum."""
-    figures = box_stats(_marks(student_points(combined, course.assessments)), ["assessment"], "points")
+    counts = mark_counts(combined, course.assessments) if counts is None else counts
+    figures = box_stats(counts, ["assessment"], "points", tallied=True)
     figures = figures.withColumnRenamed("n_values", "n_students")
     return with_catalogue_entry(figures, catalogue, course.assessments).drop("category")
 
@@ -40,10 +49,14 @@ def outliers(combined: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame
     return box_outliers(_marks(checkpoint(student_points(combined, course.assessments))), ["assessment"], "points")
 
 
-def densities(combined: DataFrame, catalogue: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+def densities(
+    combined: DataFrame, catalogue: DataFrame, course: Course = STANDARD_COURSE, counts: DataFrame | None = None
+) -> DataFrame:
     """The density of the points in each homework and quiz; ``in_view`` marks the part that the chart shows."""
     items = course.homeworks + course.quizzes
-    curves = kernel_densities(student_points(combined, items), [item.name for item in items])
+    counts = mark_counts(combined, items) if counts is None else counts
+    series = counts.withColumnsRenamed({"assessment": "series", "points": "value"})
+    curves = kernel_densities(series, [item.name for item in items], tallied=True)
     x, is_quiz = F.col("x"), F.col("series").isin([quiz.name for quiz in course.quizzes])
     shown = curves.select(
         F.col("series").alias("assessment"),
@@ -55,12 +68,14 @@ def densities(combined: DataFrame, catalogue: DataFrame, course: Course = STANDA
     return with_catalogue_entry(shown, catalogue, items).drop("category")
 
 
-def means_vs_max(combined: DataFrame, catalogue: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
+def means_vs_max(
+    combined: DataFrame, catalogue: DataFrame, course: Course = STANDARD_COURSE, counts: DataFrame | None = None
+) -> DataFrame:
     """The mean points in each assessment, also as a share of its official maximum."""
-    means = (
-        _marks(student_points(combined, course.assessments))
-        .groupBy("assessment")
-        .agg(F.count("*").alias("n_students"), F.avg("points").alias("mean_points"))
+    if counts is None:
+        counts = _marks(student_points(combined, course.assessments)).withColumn("frequency", F.lit(1))
+    means = counts.groupBy("assessment").agg(
+        F.sum("frequency").alias("n_students"), mean_by_frequency("points").alias("mean_points")
     )
     compared = with_catalogue_entry(means, catalogue, course.assessments).drop("category")
     return compared.withColumn("share_of_max", F.try_divide("mean_points", "max_points"))

@@ -7,7 +7,7 @@ from markloom.course import FAILING_GRADE, STANDARD_COURSE, Course
 from markloom.functions.scoring import zero_if_negligible
 from markloom.operators import distributions, lines
 from markloom.operators.columns import to_long
-from markloom.operators.quantiles import box_outliers, box_stats
+from markloom.operators.quantiles import box_outliers, box_stats, tally
 from markloom.plans.scoring import graded
 from markloom.workspace import checkpoint
 
@@ -35,14 +35,22 @@ def summary(results: DataFrame) -> DataFrame:
     )
 
 
-def histogram(results: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def score_counts(results: DataFrame) -> DataFrame:
+    """The `tally` of final scores by letter. Reports that are given it as ``counts`` don't read the results again."""
+    return tally(results, ["final_grade"], "final_score")
+
+
+def histogram(results: DataFrame, bins: int = HISTOGRAM_BINS, counts: DataFrame | None = None) -> DataFrame:
     """The final scores in bins of equal width, empty bins included."""
-    return distributions.histogram(results, "final_score", bins).withColumnRenamed("n_values", "n_students")
+    rows = results if counts is None else counts
+    figures = distributions.histogram(rows, "final_score", bins, tallied=counts is not None)
+    return figures.withColumnRenamed("n_values", "n_students")
 
 
-def density_overlay(results: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def density_overlay(results: DataFrame, bins: int = HISTOGRAM_BINS, counts: DataFrame | None = None) -> DataFrame:
     """The density of the final score between its extremes, also scaled to the counts of `histogram`."""
-    curve = distributions.kernel_densities(results, ["final_score"], margin=0)
+    rows = results if counts is None else counts.unpivot("frequency", "final_score", "series", "value")
+    curve = distributions.kernel_densities(rows, ["final_score"], margin=0, tallied=counts is not None)
     density = zero_if_negligible(F.col("density"))
     scaled = density * F.col("n_values") * (F.col("x_high") - F.col("x_low")) / bins
     return curve.select("point_no", "x", "bandwidth", density.alias("density"), scaled.alias("scaled_count"))
@@ -57,9 +65,10 @@ def approx_densities(results: DataFrame, course: Course = STANDARD_COURSE) -> Da
     )
 
 
-def box_by_grade(results: DataFrame) -> DataFrame:
+def box_by_grade(results: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Box plot figures of the final score for each letter."""
-    return box_stats(results, ["final_grade"], "final_score").withColumnRenamed("n_values", "n_students")
+    counts = score_counts(results) if counts is None else counts
+    return box_stats(counts, ["final_grade"], "final_score", tallied=True).withColumnRenamed("n_values", "n_students")
 
 
 def outliers_by_grade(results: DataFrame) -> DataFrame:
@@ -89,18 +98,17 @@ def correlations(results: DataFrame, course: Course = STANDARD_COURSE) -> DataFr
 
 
 def final_on_quiz_line(results: DataFrame) -> DataFrame:
-    """The one row of `fit_lines` for the final score against the quiz score."""
+    """The one row of `fit_lines` for the final score against the quiz score. Reports can share it as ``line``."""
     return lines.fit_lines(graded(results), [], "quiz_score", "final_score")
 
 
-def regression(results: DataFrame) -> DataFrame:
+def regression(results: DataFrame, line: DataFrame | None = None) -> DataFrame:
     """The least-squares line of final score on quiz score."""
-    return final_on_quiz_line(results).selectExpr(
-        "n_pairs AS n_students", "slope", "intercept", "correlation * correlation AS r_squared"
-    )
+    line = final_on_quiz_line(results) if line is None else line
+    return line.selectExpr("n_pairs AS n_students", "slope", "intercept", "correlation * correlation AS r_squared")
 
 
-def regression_band(results: DataFrame) -> DataFrame:
+def regression_band(results: DataFrame, line: DataFrame | None = None) -> DataFrame:
     """That line across the range of quiz scores, with its 95% confidence band by formula."""
-    band = lines.confidence_band(final_on_quiz_line(results))
+    band = lines.confidence_band(final_on_quiz_line(results) if line is None else line)
     return band.select("point_no", "x", "fitted", "band_low", "band_high")

@@ -17,14 +17,20 @@ from markloom.workspace import checkpoint
 LEAST_QUIZ_SPAN = 1e-9
 
 
-def grade_counts(results: DataFrame) -> DataFrame:
+def letter_figures(results: DataFrame) -> DataFrame:
+    """The students and their mean final score for each letter in each section. Reports can share it as ``figures``."""
+    letters = graded(results).groupBy("final_grade", "section_id")
+    return letters.agg(F.count("*").alias("n_students"), F.avg("final_score").alias("mean_final_score"))
+
+
+def grade_counts(results: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """The number of students with each letter in each section."""
-    return graded(results).groupBy("final_grade", "section_id").agg(F.count("*").alias("n_students"))
+    return (letter_figures(results) if figures is None else figures).drop("mean_final_score")
 
 
-def mean_scores(results: DataFrame) -> DataFrame:
+def mean_scores(results: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """The mean final score for each letter in each section."""
-    return graded(results).groupBy("final_grade", "section_id").agg(F.avg("final_score").alias("mean_final_score"))
+    return (letter_figures(results) if figures is None else figures).drop("n_students")
 
 
 def score_profiles(results: DataFrame) -> DataFrame:

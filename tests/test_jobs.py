@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from markloom import STANDARD_COURSE, Course, grade, load_cohort, read_cohort
-from markloom.jobs import course_folders, exports, final_grades, synthetic
+from markloom.jobs import course_folders, exports, final_grades, grade_reports, synthetic
 from markloom.jobs.final_grades import grade_cohort_files
 from markloom.jobs.grade_reports import write_grade_reports
 from markloom.jobs.regrade import GradeStore
@@ -23,7 +23,7 @@ from markloom.sources.cohort import write_cohort
 from markloom.sources.csv_files import write_csv
 from markloom.sources.filesystem import InputError
 from markloom.sources.tables import SCHEMAS, read_table
-from markloom.workspace import literal_table
+from markloom.workspace import literal_table, stage_table
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.faults import Stop, stop_before_commit
 from tests.made_up import plain_students, upload_row, write_tables
@@ -161,6 +161,15 @@ def test_reports_describe_the_written_result_and_replace_earlier_ones(spark, awk
     assert emptied == [(name, fixed_sizes.get(name, 0), n_columns) for name, _, n_columns in sizes]
 
 
+def test_reports_share_their_passes_over_the_result_sheet(spark, cohort_of, tmp_path, monkeypatch):
+    write_csv(grade(cohort_of(**plain_students([(1, 1), (0.5, 0.8), (0.7, 0.2)]))), f"{tmp_path}/results")
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: read.add(1) or True, "boolean")
+    monkeypatch.setattr(grade_reports, "stage_table", lambda *table: stage_table(*table).where(counted("email")))
+    write_grade_reports(spark, f"{tmp_path}/results", f"{tmp_path}/reports")
+    assert 0 < read.value <= 6 * 3
+
+
 def test_course_folders_are_graded_from_a_tree_and_faults_set_aside(spark, tmp_path):
     # A made-up course without homework, whose roster has a deliberately broken third line.
     exams = ",".join(f"Exam {n},Exam {n} - Max Points" for n in (1, 2, 3))

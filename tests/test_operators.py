@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from markloom.operators import components, ranking, scenarios, typos
 from markloom.operators.consensus import consensus, count_variants, variant_of
-from markloom.operators.distributions import histogram, kernel_densities
+from markloom.operators.distributions import histogram, kernel_densities, mean_by_frequency
 from markloom.operators.lines import confidence_band, fit_lines
-from markloom.operators.quantiles import box_stats
+from markloom.operators.quantiles import box_stats, tally
 from markloom.operators.ranking import SortedRows, max_of, running_totals, sum_of
 from markloom.operators.skew import crowded_keys, lookup_join, repeat_rows, salted_join
 from markloom.workspace import literal_table, shared_folder
@@ -147,6 +147,19 @@ def test_equal_values_widen_the_histogram_and_have_no_curve(spark):
     assert kernel_densities(rows, ["x"]).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "values", [[1e4, 1e4, 1e4 + 0.5, 1e4 + 3, None, None, float("nan")], [2.0, 2.0, None], [0.0], [None], []]
+)
+def test_a_tally_has_the_distribution_of_its_rows(spark, values):
+    rows = literal_table(spark, zip(values), "x double")
+    counts = tally(rows.unpivot([], "x", "series", "value"), ["series"], "value")
+    assert_same_rows(histogram(counts, "value", 4, tallied=True).collect(), histogram(rows, "x", 4).collect())
+    curve = kernel_densities(counts, ["x"], tallied=True)
+    assert_same_rows(curve.collect(), kernel_densities(rows, ["x"]).collect())
+    mean = counts.where("NOT isnan(value)").agg(mean_by_frequency("value"))
+    assert_same_rows(mean.collect(), rows.where("NOT isnan(x)").agg(F.avg("x")).collect())
+
+
 def test_a_line_needs_two_different_x_and_a_band_three_points(spark):
     points = {
         "same x": [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (0.3, None)],
