loader_step_trace: keep shared passes from raising a task's memory

Symptom: Counting all steps of the roster or sheet together holds six numbers for each login, and logins are short enough for a task to get very many of them.
Evidence: On 0.07 GB the largest task stayed at 42 MB, but Spark's event log of a ten times larger input shows 84 MB where counting each step alone takes 50 MB.
Fix: Roster and sheet steps that differ in their cells get a pass and a plain distinct count each. Steps that only rename columns are counted once, and the quizzes still share their passes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2123 -> 1387 s, shuffle 4.29 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 15.65 -> 10.76 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 126 -> 117 MB; at 6 GB of input CPU 7647 -> 4622 s, shuffle 25.87 -> 10.25 GB, spill 0.00 -> 0.00 GB, read 94.52 -> 64.96 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2259 -> 1456 s, shuffle 4.56 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 15.59 -> 10.72 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -31,12 +31,14 @@ def loader_steps(spark: SparkSession, folder: str) -> DataFrame:
         partial(load_quiz_sheet, spark, folder, trace=trace),
     ]
     run_together(spark, loads)
-    by_base = defaultdict(dict)
+    passes = defaultdict(dict)
     for source, call in sorted(trace.calls.items()):
         for step_no, step in enumerate(call.steps, 1):
             selection = call.selections[step]
-            by_base[selection.base][source, step_no, step] = selection
-    return reduce(DataFrame.unionByName, (_measure(base, steps) for base, steps in by_base.items()))
+            # Logins are short, so a task gets too many of them to hold the counts of several different steps for each.
+            own_pass = selection.formula if source in _MATCH_KEYS else None
+            passes[selection.base, own_pass][source, step_no, step] = selection
+    return reduce(DataFrame.unionByName, (_measure(base, steps) for (base, _), steps in passes.items()))
 
 
 def scoring_steps(combined: DataFrame, course: Course = STANDARD_COURSE) -> DataFrame:
@@ -55,17 +57,28 @@ def scoring_steps(combined: DataFrame, course: Course = STANDARD_COURSE) -> Data
 def _measure(base: DataFrame, steps: Mapping[tuple[str, int, str], Selection]) -> DataFrame:
     """The figures of steps, given by source, number and name, from one pass over the table that they select from.
 
-    A key is shuffled once with the counts of all steps, however many of them have it.
+    A key is shuffled once with the counts of all steps, however many of them have it. A step that only renames
+    columns has the counts of the one before it.
     """
-    entries, counts, figures = [], [], []
-    for place, ((source, step_no, step), (_, columns, condition)) in enumerate(steps.items()):
+    formulas, entries, figures = [selection.formula for selection in steps.values()], {}, []
+    all_alike = len(set(formulas)) == 1
+    for (source, step_no, step), selection in steps.items():
+        place, columns = formulas.index(selection.formula), selection.columns
         (key,) = (column for name, column in columns.items() if name.lower() == _MATCH_KEYS.get(source, "email"))
         nulls = add_up(F.isnull(column).cast("int") for column in columns.values())
-        entries.append((F.when(condition, place), key, nulls))
-        counts += [f"count_if(place = {place}) AS rows_{place}", f"sum(if(place = {place}, nulls, 0)) AS nulls_{place}"]
-        n_rows, n_nulls = (F.zeroifnull(F.sum(f"{name}_{place}")) for name in ("rows", "nulls"))
-        n_keys = F.expr(f"count_if(key IS NOT NULL AND rows_{place} > 0)")
+        if all_alike:
+            n_rows, n_nulls, n_keys = F.count("*"), F.zeroifnull(F.sum(nulls)), F.count_distinct(key)
+        else:
+            entries[place] = (F.when(selection.condition, place), key, nulls)
+            n_rows, n_nulls = (F.zeroifnull(F.sum(f"{name}_{place}")) for name in ("rows", "nulls"))
+            n_keys = F.expr(f"count_if(key IS NOT NULL AND rows_{place} > 0)")
         figures.append((F.lit(source), F.lit(step_no), F.lit(step), n_rows, F.lit(len(columns)), n_nulls, n_keys))
-    by_key = to_long(base, [], ["place", "key", "nulls"], entries).groupBy("key").agg(*map(F.expr, counts))
     names = ["source_name", "step_no", "step_name", "n_rows", "n_columns", "n_nulls", "n_keys"]
+    if all_alike:
+        return to_long(base.where(selection.condition), [], names, figures)
+    stacked = to_long(base, [], ["place", "key", "nulls"], list(entries.values()))
+    by_key = stacked.groupBy("key").agg(
+        *(F.expr(f"count_if(place = {place}) AS rows_{place}") for place in entries),
+        *(F.expr(f"sum(if(place = {place}, nulls, 0)) AS nulls_{place}") for place in entries),
+    )
     return to_long(by_key, [], names, figures)

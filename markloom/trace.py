@@ -15,6 +15,11 @@ class Selection(NamedTuple):
     columns: Mapping[str, Column]
     condition: Column
 
+    @property
+    def formula(self) -> str:
+        """How the cells are computed. It is the same for selections that differ only in their column names."""
+        return str([self.condition, *self.columns.values()])
+
 
 @dataclass
 class Call:
