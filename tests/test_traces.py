@@ -93,8 +93,9 @@ def test_loader_steps_share_their_scans(spark, untidy_folder):
     plan = plan_of(figures).partition("== Initial Plan ==")[0].splitlines()
     # Roster and sheet have five different steps. A quiz is scanned for its own steps and for the one merge.
     assert sum("FileScan csv" in line for line in plan) <= 5 + 4 * 2
+    # Only emails carry the counts of several steps: in the three quizzes with rows, and in the merge of all four.
     counts_per_key = [line.count("partial_") for line in plan if "keys=[key" in line and "partial_" in line]
-    assert sorted(counts_per_key)[:6] == [2] * 5 + [4]
+    assert sorted(counts_per_key) == [4, 4, 4, 8]
 
 
 def test_each_merged_step_is_the_sheet_of_the_quizzes_so_far(spark, untidy_folder):
